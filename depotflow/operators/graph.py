@@ -1,0 +1,122 @@
+"""Searches through ``(member, link)`` pairs, in which members that share a link are neighbours.
+
+The members of a link are never paired with each other, so a link with millions of them costs no
+more than its rows. Each step is written to the shared folder: plans stay short, and a lost executor
+costs at most that step.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotflow.operators.skew import HotKeys, hot_keys, salted_join
+from depotflow.sources.scratch import materialize, scratch_path
+
+_POINTER_JUMPS = 2
+
+
+def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
+    """For each member, the group that chains of shared links connect it to.
+
+    Returns ``member``, ``group_id`` (the group's least member), ``n_members`` and ``n_links``.
+    """
+    pairs = materialize(pairs.select(F.col(member).alias("node"), link).distinct(), "pairs")
+    anchors = pairs.groupBy(link).agg(F.min("node").alias("other"))
+    spokes = materialize(salted_join(pairs, anchors, link).select("node", "other"), "spokes")
+    is_anchor = F.col("node") == F.col("other")
+    nodes = spokes.groupBy("node").agg(F.count_if(is_anchor).alias("n_anchored"))
+    labelled = materialize(
+        nodes.join(connected_components(spokes.where(~is_anchor)), "node", "left").withColumn(
+            "label", F.coalesce("label", "node")
+        ),
+        "components",
+    )
+    groups = labelled.groupBy("label").agg(
+        F.min("node").alias("group_id"),
+        F.count("*").alias("n_members"),
+        F.sum("n_anchored").alias("n_links"),
+    )
+    return salted_join(labelled, groups, "label").select(
+        F.col("node").alias(member), "group_id", "n_members", "n_links"
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, label`` for the ends of the edges ``node, other``: one label per component.
+
+    Each pass merges nodes into a neighbour and rewrites the edges between what is left. Neighbours
+    are ranked by a hash that changes with the pass, so the graph is expected to shrink by a
+    constant factor however its ids are ordered, and the number of passes is logarithmic even for
+    one long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    merges = []
+    for seed in count():
+        if edges.isEmpty():
+            break
+        both_ways = edges.union(edges.select("other", "node"))
+        hubs = hot_keys(both_ways, "node")
+        merges.append(materialize(_merge_targets(both_ways, seed, hubs), "merges"))
+        edges = materialize(_contract(edges, merges[-1], hubs), "edges")
+
+    labels = merges.pop() if merges else edges.toDF("node", "label")
+    for merge in reversed(merges):
+        labels = _follow(merge, labels)
+    return labels
+
+
+def _merge_targets(both_ways: DataFrame, seed: int, hubs: HotKeys) -> DataFrame:
+    def rank(name: str):
+        return F.xxhash64(F.lit(seed), name)
+
+    best = both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("other"))
+    target = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
+    parents = targets = best.select("node", target.alias("label"))
+    for _ in range(_POINTER_JUMPS):
+        targets = _follow(parents, targets, hubs)
+    return targets
+
+
+def _follow(first: DataFrame, then: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Chain two mappings of ``node, label``; a label that the second one lacks stays."""
+    joined = salted_join(first, then.toDF("label", "next_label"), "label", "left", hot)
+    return joined.select("node", F.coalesce("next_label", "label").alias("label"))
+
+
+def _contract(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    for end in ("node", "other"):
+        edges = salted_join(edges, labels.toDF(end, f"{end}_label"), end, hot=hubs)
+    ends = ("node_label", "other_label")
+    return (
+        edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+        .where(F.col("node") != F.col("other"))
+        .distinct()
+    )
+
+
+def hop_distances(pairs: DataFrame, sources: DataFrame, member: str, link: str) -> DataFrame:
+    """Every member that can be reached from ``sources``, by breadth-first search from all at once.
+
+    Returns ``member``, the least number of ``hops`` and the least ``source`` at that distance.
+    """
+    spark = pairs.sparkSession
+    pairs = materialize(pairs.select(member, link).distinct(), "pairs")
+    hot = {side: hot_keys(pairs, side) for side in (member, link)}
+
+    def cross(reached: DataFrame, start: str, end: str) -> DataFrame:
+        joined = salted_join(pairs, reached, start, hot=hot[start])
+        return joined.groupBy(end).agg(F.min("source").alias("source"))
+
+    folder = scratch_path(spark, "hops")
+    frontier = sources.select(member, F.col(member).alias("source")).distinct()
+    reader = spark.read.schema(frontier.schema)
+    behind = frontier.limit(0)
+    for hops in count():
+        frontier.write.parquet(f"{folder}/hops={hops}")
+        frontier = reader.parquet(f"{folder}/hops={hops}")
+        if frontier.isEmpty():
+            break
+        neighbours = cross(cross(frontier, member, link), link, member)
+        # Links work both ways, so a neighbour that was seen before lies in the last two levels.
+        frontier, behind = neighbours.join(frontier.union(behind), member, "left_anti"), frontier
+    return reader.parquet(folder).select(member, F.col("hops").cast("int"), "source")

@@ -1,0 +1,97 @@
+"""Running a stream batch by batch, so that a restart neither loses nor repeats anything.
+
+Spark offers a batch again if the job stopped before recording it as done. Every batch therefore
+comes with a key that stays the same on a second offer, and tables accept each key once.
+"""
+
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from depotflow.sources.scratch import cached
+
+logger = logging.getLogger(__name__)
+
+BatchHandler = Callable[[DataFrame, str], None]
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How often a stream takes a batch, and how many rows at most.
+
+    With an ``interval`` such as ``"5 seconds"`` the stream runs until it is stopped. Without one it
+    works through what has arrived, batch after batch, and then ends.
+    """
+
+    interval: str | None = None
+    max_rows: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def checkpoint_path(root: str, application: str, source: str, version: int = 1) -> str:
+    """Where an application keeps its position in a source. A new version starts from scratch."""
+    return f"{root.rstrip('/')}/{application}/{source}/v{version}"
+
+
+def start_batches(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Call ``handle(rows, key)`` for each batch that is not empty, resuming from ``checkpoint``.
+
+    The rows are computed once, however often the handler uses them. The key includes the identity
+    of the checkpoint, because batch numbers start again at 0 with a new one.
+    """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(rows):
+            n_rows = rows.count()
+            logger.info("Batch %d of %s has %d rows", batch_id, checkpoint, n_rows)
+            if n_rows:
+                handle(rows, f"{stream_id}.{batch_id}")
+
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(on_batch)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def finish(query: StreamingQuery) -> None:
+    """Let the stream handle everything that has arrived, then stop it. Raises if it failed."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started inside the block in RocksDB instead of on the heap.
+
+    Settings that the session makes itself are left as they are.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
