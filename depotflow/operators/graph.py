@@ -5,15 +5,18 @@ more than its rows. Each step is written to the shared folder: plans stay short,
 costs at most that step.
 """
 
+from collections.abc import Callable, Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.operators.skew import HotKeys, hot_keys, salted_join
+from depotflow.operators.skew import hot_keys, is_one_of, salted_join, tasks_for
 from depotflow.sources.scratch import materialize, scratch_path
 
-_POINTER_JUMPS = 2
+_MAX_EDGES_IN_MEMORY = 2_000_000
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -21,23 +24,21 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
 
     Returns ``member``, ``group_id`` (the group's least member), ``n_members`` and ``n_links``.
     """
-    pairs = materialize(pairs.select(F.col(member).alias("node"), link).distinct(), "pairs")
-    anchors = pairs.groupBy(link).agg(F.min("node").alias("other"))
-    spokes = materialize(salted_join(pairs, anchors, link).select("node", "other"), "spokes")
-    is_anchor = F.col("node") == F.col("other")
-    nodes = spokes.groupBy("node").agg(F.count_if(is_anchor).alias("n_anchored"))
-    labelled = materialize(
-        nodes.join(connected_components(spokes.where(~is_anchor)), "node", "left").withColumn(
-            "label", F.coalesce("label", "node")
-        ),
-        "components",
+    pairs = pairs.select(F.col(member).alias("node"), link)
+    anchors = materialize(pairs.groupBy(link).agg(F.min("node").alias("other")), "anchors")
+    spokes = salted_join(pairs, anchors, link).select("node", "other")
+    labels = materialize(connected_components(spokes), "components")
+    anchored = anchors.groupBy(F.col("other").alias("node")).count()
+    groups = (
+        labels.join(anchored, "node", "left")
+        .groupBy("label")
+        .agg(
+            F.min("node").alias("group_id"),
+            F.count("*").alias("n_members"),
+            F.sum("count").alias("n_links"),
+        )
     )
-    groups = labelled.groupBy("label").agg(
-        F.min("node").alias("group_id"),
-        F.count("*").alias("n_members"),
-        F.sum("n_anchored").alias("n_links"),
-    )
-    return salted_join(labelled, groups, "label").select(
+    return salted_join(labels, groups, "label").select(
         F.col("node").alias(member), "group_id", "n_members", "n_links"
     )
 
@@ -45,53 +46,79 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label`` for the ends of the edges ``node, other``: one label per component.
 
-    Each pass merges nodes into a neighbour and rewrites the edges between what is left. Neighbours
-    are ranked by a hash that changes with the pass, so the graph is expected to shrink by a
-    constant factor however its ids are ordered, and the number of passes is logarithmic even for
+    In each pass a task gets the edges around its share of the nodes and merges all that they
+    connect into pieces. A node that lies in several pieces links those, and these links are the
+    edges of the next pass. Pieces are named after their first node in an order that is shuffled
+    anew each time, so the graph is expected to shrink by a constant factor per pass even if it is
     one long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     for seed in count():
-        if edges.isEmpty():
+        edges = materialize(edges.distinct(), "edges")
+        n_edges = edges.count()
+        if n_edges == 0:
             break
-        both_ways = edges.union(edges.select("other", "node"))
-        hubs = hot_keys(both_ways, "node")
-        merges.append(materialize(_merge_targets(both_ways, seed, hubs), "merges"))
-        edges = materialize(_contract(edges, merges[-1], hubs), "edges")
+        pieces = _around_nodes(edges, n_edges, seed).mapInArrow(
+            _piece_finder(seed), "node long, piece long"
+        )
+        # A node occurs once per task that saw it, however many edges it has.
+        of_node = Window.partitionBy("node").orderBy("piece")
+        marks = {"label": F.min("piece").over(of_node), "turn": F.row_number().over(of_node)}
+        pieces = materialize(pieces.withColumns(marks), "pieces")
+        merges.append(pieces.where(F.col("turn") == 1).select("node", "label"))
+        overlaps = pieces.where(F.col("piece") != F.col("label"))
+        edges = overlaps.select("piece", "label").toDF("node", "other")
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
     for merge in reversed(merges):
-        labels = _follow(merge, labels)
+        labels = salted_join(merge, labels.toDF("label", "final"), "label", "left").select(
+            "node", F.coalesce("final", "label").alias("label")
+        )
     return labels
 
 
-def _merge_targets(both_ways: DataFrame, seed: int, hubs: HotKeys) -> DataFrame:
-    def rank(name: str):
-        return F.xxhash64(F.lit(seed), name)
-
-    best = both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("other"))
-    target = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
-    parents = targets = best.select("node", target.alias("label"))
-    for _ in range(_POINTER_JUMPS):
-        targets = _follow(parents, targets, hubs)
-    return targets
-
-
-def _follow(first: DataFrame, then: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Chain two mappings of ``node, label``; a label that the second one lacks stays."""
-    joined = salted_join(first, then.toDF("label", "next_label"), "label", "left", hot)
-    return joined.select("node", F.coalesce("next_label", "label").alias("label"))
-
-
-def _contract(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    for end in ("node", "other"):
-        edges = salted_join(edges, labels.toDF(end, f"{end}_label"), end, hot=hubs)
-    ends = ("node_label", "other_label")
-    return (
-        edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
-        .where(F.col("node") != F.col("other"))
-        .distinct()
-    )
+def _around_nodes(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    """Each edge in both directions, gathered by its first node; a hub's are spread instead."""
+    both_ways = edges.union(edges.select("other", "node"))
+    tasks = tasks_for(edges.sparkSession, 2 * n_edges)
+    hubs = set(hot_keys(both_ways, "node")) if tasks > 1 else set()
+    spread = F.when(is_one_of(F.col("node"), hubs), F.col("other"))
+    gathered = both_ways.repartition(tasks, F.xxhash64(F.lit(seed), "node", spread))
+    return gathered.sortWithinPartitions("node")
+
+
+def _piece_finder(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task. It is self-contained, so executors need not have this package."""
+    multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    max_edges = _MAX_EDGES_IN_MEMORY
+
+    def pieces_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(batches).columns])
+        # Multiplying by an odd number and folding in the high bits never maps two ids to one rank.
+        ranks = ends.astype(np.uint64) * multiplier
+        ranks = (ranks ^ (ranks >> np.uint64(32))) * multiplier
+        _, firsts, numbered = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes, (one, other) = ends[firsts], numbered.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (apart := one != other).any():
+            one, other = one[apart], other[apart]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while (root != root[root]).any():
+                root = root[root]
+            one, other = root[one], root[other]
+        return pa.record_batch([nodes, nodes[root]], names=["node", "piece"])
+
+    def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= max_edges:
+                yield pieces_of(held)
+                held = []
+        if held:
+            yield pieces_of(held)
+
+    return find_pieces
 
 
 def hop_distances(pairs: DataFrame, sources: DataFrame, member: str, link: str) -> DataFrame:

@@ -31,8 +31,9 @@ def left_any_join(
     joined = salted_join(left, chosen, key, "left")
     found = F.col("_matched").isNotNull()
     if fill_defaults:
+        defaults = {field.name: type_default(field.dataType) for field in added}
         joined = joined.withColumns(
-            {f.name: F.when(found, F.col(f.name)).otherwise(type_default(f.dataType)) for f in added}
+            {name: F.when(found, F.col(name)).otherwise(value) for name, value in defaults.items()}
         )
     flag = [found.alias(matched)] if matched else []
     return joined.select(*left.columns, *[field.name for field in added], *flag)

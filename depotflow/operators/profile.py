@@ -20,6 +20,12 @@ class ProfiledColumn:
     filled_metric: str | None = None
     distinct_metric: str | None = None
 
+    @property
+    def metrics(self) -> list[str]:
+        """The names of the wanted metrics, in the order in which a profile has them."""
+        names = (self.filled_metric, self.distinct_metric, self.sentinel_metric)
+        return [name for name in names if name]
+
     @property
     def is_null(self) -> Column:
         return F.col(self.name).isNull()

@@ -26,8 +26,9 @@ def exact_percentiles(
         .measure(reached=running_sum("n_values"), overall=total("n_values"))
         .rows
     )
+    reached, overall = F.col("reached"), F.col("overall")
     picks = [
-        F.min(F.when(100 * F.col("reached") >= percent * F.col("overall"), F.col(value))).alias(name)
+        F.min(F.when(100 * reached >= percent * overall, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return ranked.groupBy(key).agg(

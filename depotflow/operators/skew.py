@@ -1,9 +1,11 @@
 """Finding the keys that are too large for one task, and spreading them in joins."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from math import ceil
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
@@ -11,10 +13,17 @@ MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+# Salts reach tasks by hash, and many small shares even out better than a few large ones.
+_SALTS_PER_SLICE = 8
 
 HotKeys = Mapping[Any, int]
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks the rows are worth, up to the number of shuffle partitions."""
+    return max(1, min(ceil(n_rows / _min_slice_rows(spark)), _shuffle_partitions(spark)))
+
+
 def sample_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame | None:
@@ -24,9 +33,8 @@ def sample_cuts(
     size of the sample and the number of cuts therefore follow the number of shuffle partitions and
     never the data. Returns ``None`` if all the rows together are too few to be worth cutting.
     """
-    conf = rows.sparkSession.conf
-    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
+    min_rows = _min_slice_rows(rows.sparkSession)
     total = rows.count()
     if total <= min_rows:
         return None
@@ -61,7 +69,7 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join that deals the left rows of each hot key out to several tasks.
 
-    Only the right rows of hot keys are copied, once per slice, so ``right`` should have few rows
+    Only the right rows of hot keys are copied, once per salt, so ``right`` should have few rows
     per key. Pass ``hot`` to save finding the hot keys again for the same left side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -69,17 +77,26 @@ def salted_join(
     hot = hot_keys(left, key) if hot is None else hot
     if not hot:
         return left.join(right, key, how)
-    slices = _slices_of(F.col(key), hot)
-    # The task number spreads identical rows too. Unlike a random number, it is the same on a retry.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), slices).cast("int")
+    salts = _salts_for(F.col(key), hot)
+    # Adding the task number deals identical rows out in turn. Unlike a random number, it is the
+    # same when a task is run again.
+    spread = F.pmod(F.hash(*left.columns) % salts + F.spark_partition_id(), salts)
     dealt = left.withColumn("_salt", F.when(is_one_of(F.col(key), set(hot)), spread).otherwise(0))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _slices_of(key: Column, hot: HotKeys) -> Column:
-    by_size: dict[int, set] = {}
+def _salts_for(key: Column, hot: HotKeys) -> Column:
+    by_salts = defaultdict(set)
     for value, slices in hot.items():
-        by_size.setdefault(slices, set()).add(value)
-    sizes = [F.when(is_one_of(key, values), slices) for slices, values in by_size.items()]
-    return F.coalesce(*sizes, F.lit(1))
+        by_salts[slices * _SALTS_PER_SLICE].add(value)
+    choices = [F.when(is_one_of(key, values), salts) for salts, values in by_salts.items()]
+    return F.coalesce(*choices, F.lit(1))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))

@@ -38,7 +38,7 @@ def with_smoothed_rate(
 def with_likeliest_label(
     cases: DataFrame, examples: DataFrame, context: Sequence[str], label: str, strength: float
 ) -> DataFrame:
-    """Add to each case the likeliest of the examples' labels, as ``label``, and its ``probability``.
+    """Add to each case the likeliest ``label`` of the examples, and its ``probability``.
 
     Both are null without examples. Cases are not paired with all labels: the likeliest one was
     either seen in the case's context or is the likeliest of the next coarser context.
@@ -52,7 +52,8 @@ def with_likeliest_label(
         keys = context[:depth]
         level = counts.groupBy(*keys, label).agg(F.sum("count").alias("count"))
         weight = F.sum("count").over(Window.partitionBy(*keys)) + strength
-        seen = _look_up(level.withColumn("_weight", weight), shares, [*keys[:-1], label]).withColumn(
+        with_priors = _look_up(level.withColumn("_weight", weight), shares, [*keys[:-1], label])
+        seen = with_priors.withColumn(
             "probability", (F.col("count") + strength * F.col("probability")) / F.col("_weight")
         )
         shares = seen.select(*keys, label, "probability")

@@ -10,6 +10,7 @@ from depotflow.plans.containers.contents import item_current_tare, tare_contents
 from depotflow.plans.containers.publishing import (
     item_tare_preview,
     item_tare_publish,
+    secured_topic_roundtrip,
     topic_table_reconciliation,
 )
 from depotflow.plans.containers.tracing import (
@@ -31,6 +32,7 @@ from depotflow.plans.items.history import (
     state_history_late_repair,
 )
 from depotflow.plans.items.ingest import (
+    buffer_insert_audit,
     buffered_log_ingest,
     log_clustered_by_item,
     stream_log_dedup,
@@ -58,10 +60,13 @@ from depotflow.plans.items.status import item_status_mart, stalled_items
 from depotflow.plans.items.volume import distinct_items_rollup, scan_volume_forecast
 from depotflow.plans.losses.exchange import database_extract, json_record_export
 from depotflow.plans.losses.mart import (
+    loss_counts,
+    loss_mart_final_counts,
     loss_mart_load_changes,
     loss_mart_reconciliation,
     loss_mart_refresh_and_sync,
     loss_mart_subtotals,
+    refreshed_loss_mart,
     stream_loss_mart_sync,
 )
 from depotflow.plans.losses.risk import (
@@ -73,16 +78,22 @@ from depotflow.plans.losses.risk import (
 from depotflow.plans.losses.scans import loss_last_state_check, lost_item_screen, scan_loss_lookup
 from depotflow.plans.losses.sightings import stream_lost_items_seen_again
 from depotflow.plans.places.directory import (
+    block_office_history,
     office_place_summary,
     stream_place_directory,
     writeoffs_by_office,
 )
 from depotflow.plans.places.enrichment import (
     open_date_backfill,
+    places_with_open_dates,
     storage_place_enrichment,
     stream_changing_office_lookup,
 )
-from depotflow.plans.places.messages import database_bulk_load, place_messages_parse
+from depotflow.plans.places.messages import (
+    database_bulk_load,
+    place_messages_parse,
+    staged_place_rows,
+)
 from depotflow.plans.places.offices import (
     office_csv_load,
     office_dimension_upsert,
@@ -101,9 +112,11 @@ from depotflow.plans.quality.monitoring import (
 from depotflow.plans.quality.names import id_name_conflicts, writeoff_name_backfill
 from depotflow.plans.quality.report import (
     daily_quality_report,
+    exact_daily_quality,
     hourly_quality_profile,
     quality_report_late_refresh,
 )
+from depotflow.plans.quality.timeliness import input_freshness, writeoff_booking_delays
 from depotflow.plans.quality.validation import barcode_integrity, writeoff_quality_gate
 from depotflow.plans.topics.inspection import (
     topic_field_census,
@@ -115,7 +128,9 @@ from depotflow.plans.topics.routing import stream_topic_routing
 
 __all__ = [
     "barcode_integrity",
+    "block_office_history",
     "block_quality_clusters",
+    "buffer_insert_audit",
     "buffered_log_ingest",
     "common_item_routes",
     "current_state_merge",
@@ -128,9 +143,11 @@ __all__ = [
     "delivery_lead_times",
     "distinct_items_rollup",
     "dwell_time_quantiles",
+    "exact_daily_quality",
     "heavy_barcodes",
     "hourly_quality_profile",
     "id_name_conflicts",
+    "input_freshness",
     "item_current_state",
     "item_current_tare",
     "item_loss_risk",
@@ -145,7 +162,9 @@ __all__ = [
     "log_arrival_profile",
     "log_clustered_by_item",
     "loss_contact_distance",
+    "loss_counts",
     "loss_last_state_check",
+    "loss_mart_final_counts",
     "loss_mart_load_changes",
     "loss_mart_reconciliation",
     "loss_mart_refresh_and_sync",
@@ -160,12 +179,16 @@ __all__ = [
     "office_place_summary",
     "open_date_backfill",
     "place_messages_parse",
+    "places_with_open_dates",
     "quality_alerts",
     "quality_rates_by_block",
     "quality_report_late_refresh",
+    "refreshed_loss_mart",
     "relabelled_item_writeoffs",
     "scan_loss_lookup",
     "scan_volume_forecast",
+    "secured_topic_roundtrip",
+    "staged_place_rows",
     "stalled_items",
     "state_history_late_repair",
     "state_loss_probability",
@@ -192,6 +215,7 @@ __all__ = [
     "topic_table_reconciliation",
     "unusual_item_journeys",
     "view_without_backfill",
+    "writeoff_booking_delays",
     "writeoff_name_backfill",
     "writeoff_quality_gate",
     "writeoffs_by_office",

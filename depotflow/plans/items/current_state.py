@@ -4,49 +4,35 @@ An item's latest scan is the one with the greatest scanner time ``dt``. Scans ti
 then the one inserted last, with the greatest ``seq``, wins.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from depotflow.operators.latest import latest_by_key
-from depotflow.schemas import LOGGED_SCAN, LONG, NUMBERED_SCAN, SCAN, TEXT, TIME, columns
+from depotflow.schemas import LOGGED_SCAN, LONG, SCAN, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
 from depotflow.sources.tables import KeyedTable, Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 SCAN_ORDER = ["dt", "seq"]
 ITEM_STATE = columns(shk_id=LONG, seq=LONG, dt=TIME, state_id=TEXT)
 
 
-@dataclass(frozen=True)
-class ItemTables:
-    """The raw log of all scans and the table of each item's latest one."""
-
-    log: Table
-    current: KeyedTable
+def scan_log(warehouse: Warehouse) -> Table:
+    """The raw log of all scans, repeats included."""
+    return warehouse.table("stage", "item_state_log", LOGGED_SCAN, order_by=["shk_id"])
 
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> "ItemTables":
-        log_path = warehouse.path("stage", "item_state_log")
-        log = Table(warehouse.spark, log_path, LOGGED_SCAN, order_by=["shk_id"])
-        return cls(log, latest_scan_table(warehouse, "item_states"))
 
-    @classmethod
-    def create(cls, warehouse: Warehouse) -> "ItemTables":
-        """Create the layers and tables that are missing, and leave the others as they are."""
-        tables = cls.of(warehouse.create_layers())
-        return cls(tables.log.create(), tables.current.create())
+def latest_scan_table(warehouse: Warehouse, name: str = "item_states") -> KeyedTable:
+    """A table in the current layer that keeps each item's latest scan, in any order of arrival."""
+    return warehouse.keyed_table("current", name, ITEM_STATE, ["shk_id"], version=SCAN_ORDER)
 
 
-def latest_scan_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    """A table in the current layer that keeps each item's latest scan, in any order of arrival."""
-    path = warehouse.path("current", name)
-    return KeyedTable(warehouse.spark, path, ITEM_STATE, ["shk_id"], SCAN_ORDER)
+def item_state_rows(warehouse: Warehouse, schema: StructType | None = None) -> Table:
+    """The rows of the current table as they are stored, superseded versions included."""
+    return warehouse.table("current", "item_states", schema, order_by=["shk_id"])
 
 
 def latest_scans(scans: DataFrame) -> DataFrame:
@@ -54,16 +40,22 @@ def latest_scans(scans: DataFrame) -> DataFrame:
     return latest_by_key(scans.select(ITEM_STATE.names), ["shk_id"], SCAN_ORDER)
 
 
-def track_item_states(
-    scans: Source, tables: ItemTables, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Append every arriving scan to the log and offer it to the current table."""
+class ItemTracking(StreamJob):
+    """Appends every arriving scan to the log and offers it to the table of current states."""
+
+    name = "item_states"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.create_layers())
+        self.log = scan_log(warehouse).create()
+        self.current = latest_scan_table(warehouse).create()
 
-    def store(batch: DataFrame, key: str) -> None:
-        tables.log.append(batch, key)
-        tables.current.upsert(tables.log.read_load(key).select(ITEM_STATE.names), key)
+    def apply(self, batch: DataFrame, key: str) -> None:
+        self.log.append(batch, key)
+        self.current.upsert(self.log.read_load(key).select(ITEM_STATE.names), key)
 
-    return start_batches(scans.stream(pace.max_rows), store, checkpoint, pace)
+    def read(self) -> DataFrame:
+        return self.current.read().select(SCAN.names)
 
 
 def rebuild_item_states(scans: DataFrame, warehouse: Warehouse) -> Table:
@@ -71,17 +63,16 @@ def rebuild_item_states(scans: DataFrame, warehouse: Warehouse) -> Table:
 
     The rebuilt current table also says how many log rows, ``n_versions``, each item has.
     """
-    tables = ItemTables.of(warehouse.create_layers())
-    counted = columns(ITEM_STATE, n_versions=LONG)
-    current = Table(warehouse.spark, tables.current.changes.path, counted, order_by=["shk_id"])
-    tables.log.recreate().append(scans)
-    current.recreate().append(
-        tables.log.read()
+    log = scan_log(warehouse.create_layers()).recreate()
+    current = item_state_rows(warehouse, columns(ITEM_STATE, n_versions=LONG)).recreate()
+    log.append(scans)
+    current.append(
+        log.read()
         .groupBy("shk_id")
         .agg(F.max(F.struct(*SCAN_ORDER, "state_id")).alias("scan"), F.count("*").alias("n"))
         .select("shk_id", "scan.*", F.col("n").alias("n_versions"))
     )
-    check_rebuild(scans, tables.log.read(), current.read())
+    check_rebuild(scans, log.read(), current.read())
     return current
 
 
@@ -138,11 +129,8 @@ def latest_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest state, after streaming all scans through the log to the current table."""
-    warehouse = Warehouse.scratch(spark)
-    tables = ItemTables.create(warehouse)
-    scans, pace = replay_table(spark, data_dir, "item_state_log")
-    finish(track_item_states(scans, tables, warehouse.checkpoint("item_states"), pace))
-    return tables.current.read().select(SCAN.names)
+    scans = replay_table(spark, data_dir, "item_state_log")
+    return ItemTracking(Warehouse.scratch(spark)).catch_up(scans).read()
 
 
 def current_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +151,6 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_of_stored_states(spark: SparkSession, data_dir: str) -> Table:
-    path = Warehouse.scratch(spark).path("current", "item_states")
-    states = Table(spark, path, order_by=["shk_id"])
-    states.append(read_table(spark, data_dir, "stored_item_states").select(NUMBERED_SCAN.names))
+    states = item_state_rows(Warehouse.scratch(spark))
+    states.append(read_table(spark, data_dir, "stored_item_states"))
     return states

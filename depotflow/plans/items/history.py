@@ -23,6 +23,11 @@ from depotflow.sources.warehouse import Warehouse
 PERIOD = columns(shk_id=LONG, start_seq=LONG, state_id=TEXT, valid_from=TIME, valid_to=TIME)
 
 
+def scan_sequences(scans: DataFrame) -> Sequences:
+    """Each item's scans in the order in which they happened."""
+    return Sequences.of(scans.select(NUMBERED_SCAN.names), ["shk_id"], SCAN_ORDER)
+
+
 def state_runs(scans: DataFrame) -> DataFrame:
     """One row per run: its number, its period, its scans and the state that came next.
 
@@ -30,7 +35,7 @@ def state_runs(scans: DataFrame) -> DataFrame:
     ``next_state_id`` are null.
     """
     first_scans = (
-        Sequences.of(scans.select(NUMBERED_SCAN.names), ["shk_id"], SCAN_ORDER)
+        scan_sequences(scans)
         .measure(state_before=previous("state_id"), scan_no=row_number(), n_all=total(F.lit(1)))
         .where(~F.col("state_id").eqNullSafe(F.col("state_before")))
         .measure(
@@ -53,9 +58,9 @@ def state_runs(scans: DataFrame) -> DataFrame:
     )
 
 
-def item_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of all real items in the scan log, leaving out sentinel barcodes."""
-    return state_runs(read_table(spark, data_dir, "item_state_log").where(known("shk_id")))
+def real_item_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scan log without the sentinel barcodes."""
+    return read_table(spark, data_dir, "item_state_log").where(known("shk_id"))
 
 
 def store_history(scans: DataFrame, history: Table) -> Table:
@@ -64,14 +69,9 @@ def store_history(scans: DataFrame, history: Table) -> Table:
 
 
 def period_table(warehouse: Warehouse) -> KeyedTable:
-    """A history that can be repaired. It has no run numbers, which one late scan would all shift."""
-    return KeyedTable(
-        warehouse.spark,
-        warehouse.path("history", "item_state_periods"),
-        columns(PERIOD, deleted=BOOLEAN),
-        keys=["shk_id", "start_seq"],
-        deleted="deleted",
-    )
+    """A history that can be repaired. It has no run numbers, as one late scan shifts them all."""
+    schema, keys = columns(PERIOD, deleted=BOOLEAN), ["shk_id", "start_seq"]
+    return warehouse.keyed_table("history", "item_state_periods", schema, keys, deleted="deleted")
 
 
 def repair_history(periods: KeyedTable, log: DataFrame, new_scans: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def repair_history(periods: KeyedTable, log: DataFrame, new_scans: DataFrame) ->
 
 def item_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of the whole scan log: each item's states with their periods."""
-    history = Table(spark, Warehouse.scratch(spark).path("history", "item_state_history"))
+    history = Warehouse.scratch(spark).table("history", "item_state_history")
     return store_history(read_table(spark, data_dir, "item_state_log"), history).read()
 
 

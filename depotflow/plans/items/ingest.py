@@ -11,7 +11,7 @@ from depotflow.functions.times import Moment, moment
 from depotflow.operators.conform import first_broken
 from depotflow.operators.lookup import not_yet_in
 from depotflow.operators.messages import computed_once
-from depotflow.plans.items.current_state import SCAN_ORDER, ItemTables
+from depotflow.plans.items.current_state import SCAN_ORDER, scan_log
 from depotflow.schemas import (
     BUFFER_INSERT,
     INT,
@@ -29,13 +29,12 @@ from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.buffer import WriteBuffer
 from depotflow.streaming.dedup import first_occurrences
+from depotflow.streaming.job import Pace, StreamJob, finish, start_batches, state_on_disk
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches, state_on_disk
 from depotflow.streaming.views import InsertView
 
 INSERTED_SCAN = columns(columns(insert_id=LONG, tuple_no=INT), SCAN)
 REJECTED_INSERT = columns(BUFFER_INSERT, reason=TEXT)
-DEFAULT_FLUSH = Pace(interval="10 seconds", max_rows=100_000)
 
 
 def coerce_inserts(inserts: DataFrame) -> DataFrame:
@@ -55,91 +54,120 @@ def coerce_inserts(inserts: DataFrame) -> DataFrame:
     return coerced.withColumn("reason", first_broken(rules))
 
 
-def ingest_inserts(
-    inserts: Source, log: Table, rejects: Table, checkpoint: str, flush: Pace = DEFAULT_FLUSH
-) -> StreamingQuery:
-    """Gather small inserts of text literals and append them to the log in one write per flush.
+class InsertIngest(StreamJob):
+    """Gathers small inserts of text literals and appends them to a log in one write per flush.
 
-    ``flush`` gives the time between flushes and the most inserts in one. An insert is accepted or
-    rejected whole, and one that is sent again counts once. End the job with ``finish``, which
+    The pace gives the time between flushes and the most inserts in one. An insert is accepted or
+    quarantined whole, and one that is sent again counts once. End the job with ``finish``, which
     flushes whatever still waits.
     """
 
-    def store(batch: DataFrame, key: str) -> None:
-        seen = log.read().select("insert_id").union(rejects.read().select("insert_id"))
-        fresh = coerce_inserts(not_yet_in(batch.dropDuplicates(["insert_id"]), seen, "insert_id"))
-        with cached(fresh):
-            accepted = fresh.where(F.col("reason").isNull())
+    name = "inserted_scans"
+    default_pace = Pace(interval="10 seconds", max_rows=100_000)
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.log = warehouse.table("stage", self.name, INSERTED_SCAN, ["shk_id"]).create()
+        self.rejects = warehouse.table("quarantine", "rejected_inserts", REJECTED_INSERT).create()
+
+    def apply(self, batch: DataFrame, key: str) -> None:
+        seen = self.log.read().select("insert_id").union(self.rejects.read().select("insert_id"))
+        unseen = not_yet_in(batch.dropDuplicates(["insert_id"]), seen, "insert_id")
+        with cached(coerce_inserts(unseen)) as inserts:
+            accepted = inserts.where(F.col("reason").isNull())
             scans = accepted.select("insert_id", F.posexplode("scans").alias("index", "scan"))
             numbered = scans.select("insert_id", (F.col("index") + 1).alias("tuple_no"), "scan.*")
-            log.append(numbered.hint("rebalance"), key)
-            rejects.append(fresh.where(F.col("reason").isNotNull()), key)
+            self.log.append(numbered.hint("rebalance"), key)
+            self.rejects.append(inserts.where(F.col("reason").isNotNull()), key)
 
-    return start_batches(inserts.stream(flush.max_rows), store, checkpoint, flush)
+    def read(self) -> DataFrame:
+        return self.log.read()
 
 
-def insert_tables(warehouse: Warehouse) -> tuple[Table, Table]:
-    """The log and the quarantine that ``ingest_inserts`` fills, created if they are missing."""
-    spark = warehouse.spark
-    log = Table(spark, warehouse.path("stage", "inserted_scans"), INSERTED_SCAN, ["shk_id"])
-    rejects = Table(spark, warehouse.path("quarantine", "inserts"), REJECTED_INSERT)
-    return log.create(), rejects.create()
+class ScanDeduplication(StreamJob):
+    """Appends each distinct scan to a table once, however late its copies arrive."""
 
+    name = "distinct_scans"
 
-def scan_buffer(warehouse: Warehouse) -> WriteBuffer:
-    """The write buffer in front of the scan log, through which unflushed scans can be read too."""
-    waiting = Table(warehouse.spark, warehouse.path("buffer", "item_state_log"), LOGGED_SCAN)
-    return WriteBuffer(waiting.create(), ItemTables.of(warehouse).log.create(), row_id="seq")
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.scans = warehouse.table("stage", self.name, SCAN).create()
 
+    def start(self, *sources: Source, **options) -> StreamingQuery:
+        with state_on_disk(self.warehouse.spark):
+            return super().start(*sources, **options)
 
-def drop_repeated_scans(
-    scans: Source, target: Table, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Append each distinct scan to ``target`` once, however late its copies arrive."""
-    distinct = first_occurrences(scans.stream(pace.max_rows).select(SCAN.names))
-    with state_on_disk(target.spark):
-        return start_batches(distinct, target.append, checkpoint, pace)
+    def prepare(self, scans: DataFrame) -> DataFrame:
+        return first_occurrences(scans.select(SCAN.names))
 
+    def apply(self, batch: DataFrame, key: str) -> None:
+        self.scans.append(batch, key)
 
-def cluster_log(scans: DataFrame, path: str, rows_per_file: int = 10_000_000) -> Table:
+    def read(self) -> DataFrame:
+        return self.scans.read()
+
+
+def scan_buffer(warehouse: Warehouse) -> WriteBuffer:
+    """The write buffer in front of the scan log, through which unflushed scans can be read too."""
+    waiting = warehouse.table("buffer", "waiting_scans", LOGGED_SCAN)
+    return WriteBuffer(waiting.create(), scan_log(warehouse).create(), row_id="seq")
+
+
+def cluster_log(scans: DataFrame, warehouse: Warehouse, rows_per_file: int = 10_000_000) -> Table:
     """Store the scans in files of disjoint barcode ranges, so that one item's history is cheap.
 
     Time and ``seq`` are part of the order, which lets a very frequent barcode span several files.
     """
-    spark = scans.sparkSession
-    files = max(2, spark.sparkContext.defaultParallelism, ceil(scans.count() / rows_per_file))
-    return Table(spark, path, order_by=["shk_id", *SCAN_ORDER]).replace(scans, files)
-
-
-def forward_new_scans(log: Table, target: Table, checkpoint: str) -> InsertView:
-    """Attach a view that copies barcode, time and state of scans logged from now on."""
-    view = InsertView(log, lambda scans: scans.select(SCAN.names), target, checkpoint)
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    clustered = warehouse.table("history", "scans_by_item", order_by=["shk_id", *SCAN_ORDER])
+    return clustered.replace(scans, files=max(2, cores, ceil(scans.count() / rows_per_file)))
+
+
+def forward_new_scans(warehouse: Warehouse) -> InsertView:
+    """Attach a view that copies barcode, time and state of the scans logged from now on."""
+    view = InsertView(
+        source=scan_log(warehouse).create(),
+        transform=lambda scans: scans.select(SCAN.names),
+        target=warehouse.table("stage", "forwarded_scans", SCAN).create(),
+        checkpoint=warehouse.checkpoint("forwarded_scans"),
+    )
     view.attach()
     return view
 
 
 def buffered_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after streaming all buffered inserts into it: one row per accepted tuple."""
-    warehouse = Warehouse.scratch(spark)
-    log, rejects = insert_tables(warehouse)
-    inserts, flush = replay_table(spark, data_dir, "buffer_inserts")
-    finish(ingest_inserts(inserts, log, rejects, warehouse.checkpoint("inserts"), flush))
-    return log.read()
+    inserts = replay_table(spark, data_dir, "buffer_inserts")
+    return InsertIngest(Warehouse.scratch(spark)).catch_up(inserts).read()
+
+
+def buffer_insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the buffered inserts: accepted, empty, or rejected for which reason."""
+    inserts = coerce_inserts(read_table(spark, data_dir, "buffer_inserts"))
+    n_tuples = F.zeroifnull(F.array_size("tuples"))
+    outcome = F.coalesce("reason", F.when(n_tuples == 0, "empty").otherwise("accepted"))
+    return (
+        inserts.groupBy("insert_id", outcome.alias("outcome"), n_tuples.alias("n_tuples"))
+        .count()
+        .groupBy("outcome")
+        .agg(
+            F.count("*").alias("n_inserts"),
+            F.sum(F.col("count") - 1).alias("n_resends"),
+            F.sum("n_tuples").alias("n_tuples"),
+            F.min("insert_id").alias("first_insert_id"),
+        )
+    )
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct scans that remain after streaming the whole log."""
-    warehouse = Warehouse.scratch(spark)
-    target = Table(spark, warehouse.path("stage", "distinct_scans"), SCAN).create()
-    scans, pace = replay_table(spark, data_dir, "item_state_log")
-    finish(drop_repeated_scans(scans, target, warehouse.checkpoint("distinct_scans"), pace))
-    return target.read()
+    scans = replay_table(spark, data_dir, "item_state_log")
+    return ScanDeduplication(Warehouse.scratch(spark)).catch_up(scans).read()
 
 
 def log_clustered_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan log after clustering it by barcode, each row with the file that holds it."""
-    path = Warehouse.scratch(spark).path("stage", "item_state_log")
-    log = cluster_log(read_table(spark, data_dir, "item_state_log"), path)
+    log = cluster_log(read_table(spark, data_dir, "item_state_log"), Warehouse.scratch(spark))
     return log.read().select(*NUMBERED_SCAN.names, "_metadata.file_name")
 
 
@@ -148,14 +176,12 @@ def view_without_backfill(
 ) -> DataFrame:
     """What a view would have forwarded had it been attached to the scan log at ``attached_at``."""
     warehouse = Warehouse.scratch(spark)
-    log = ItemTables.of(warehouse).log
-    target = Table(spark, warehouse.path("stage", "forwarded_scans"), SCAN).create()
+    log = scan_log(warehouse)
     came_before = F.col("inserted_at") < moment(attached_at)
 
     log.append(read_table(spark, data_dir, "item_state_log").where(came_before))
-    view = forward_new_scans(log, target, warehouse.checkpoint("view"))
-    scans, pace = replay_table(spark, data_dir, "item_state_log")
-    later = scans.stream(pace.max_rows).where(~came_before)
-    finish(start_batches(later, log.append, warehouse.checkpoint("log"), pace))
+    view = forward_new_scans(warehouse)
+    later = replay_table(spark, data_dir, "item_state_log").stream().where(~came_before)
+    finish(start_batches(later, log.append, warehouse.checkpoint("log")))
     finish(view.start())
-    return target.read()
+    return view.target.read()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.sentinels import known
 from depotflow.functions.times import day_of, seconds_between
 from depotflow.operators.quantiles import exact_percentiles
+from depotflow.operators.sequences import previous
 from depotflow.operators.skew import salted_join
-from depotflow.plans.items.history import item_runs
+from depotflow.plans.items.current_state import SCAN_ORDER
+from depotflow.plans.items.history import real_item_scans, scan_sequences, state_runs
 from depotflow.plans.items.states import DELIVERED, RECEIVED
 from depotflow.plans.losses.facts import with_lost_flag
 from depotflow.sources.inputs import read_table
@@ -21,9 +22,10 @@ _QUANTILE_ACCURACY = 2_000
 _MIN_LOG_SPREAD = 0.5
 
 
-def state_moves(runs: DataFrame) -> DataFrame:
+def state_moves(scans: DataFrame) -> DataFrame:
     """One row per change of state, with the ``seconds`` that the item spent in ``from_state``."""
-    return runs.where(F.col("valid_to").isNotNull()).select(
+    ended = state_runs(scans).where(F.col("valid_to").isNotNull())
+    return ended.select(
         "shk_id",
         F.col("state_id").alias("from_state"),
         F.col("next_state_id").alias("to_state"),
@@ -35,7 +37,7 @@ def state_moves(runs: DataFrame) -> DataFrame:
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of states: how often items move so, with what share and after how long."""
     pairs = (
-        state_moves(item_runs(spark, data_dir))
+        state_moves(real_item_scans(spark, data_dir))
         .groupBy("from_state", "to_state")
         .agg(
             F.count("*").alias("n_transitions"),
@@ -54,7 +56,7 @@ def dwell_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     percents = (50, 90, 99)
     estimates = F.percentile_approx("seconds", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        state_moves(item_runs(spark, data_dir))
+        state_moves(real_item_scans(spark, data_dir))
         .groupBy(F.col("from_state").alias("state_id"))
         .agg(
             F.count("*").alias("n_dwells"),
@@ -70,7 +72,13 @@ def common_item_routes(spark: SparkSession, data_dir: str, min_items: int = 5) -
     first compared by a checksum that can be aggregated, and spelled out only for items whose
     checksum is common enough. Equal texts always have equal checksums, so no route is missed.
     """
-    runs = materialize(item_runs(spark, data_dir).select("shk_id", "run_no", "state_id"), "runs")
+    runs = materialize(
+        scan_sequences(real_item_scans(spark, data_dir))
+        .measure(state_before=previous("state_id"))
+        .rows.where(~F.col("state_id").eqNullSafe(F.col("state_before")))
+        .drop("state_before"),
+        "runs",
+    )
     checksums = (
         runs.select("shk_id", F.explode(F.split("state_id", ROUTE_SEPARATOR)).alias("step"))
         .groupBy("shk_id")
@@ -79,7 +87,7 @@ def common_item_routes(spark: SparkSession, data_dir: str, min_items: int = 5) -
     checksums = materialize(checksums, "route-checksums")
     common = checksums.groupBy("checksum").count().where(F.col("count") >= min_items)
     candidates = salted_join(checksums, common, "checksum", "left_semi").select("shk_id")
-    steps = F.sort_array(F.collect_list(F.struct("run_no", "state_id")))["state_id"]
+    steps = F.sort_array(F.collect_list(F.struct(*SCAN_ORDER, "state_id")))["state_id"]
     routes = (
         salted_join(runs, candidates, "shk_id", "left_semi")
         .groupBy("shk_id")
@@ -95,7 +103,7 @@ def common_item_routes(spark: SparkSession, data_dir: str, min_items: int = 5) -
 
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day's received items: how many were delivered, and exact percentiles of the wait."""
-    scans = read_table(spark, data_dir, "item_state_log").where(known("shk_id"))
+    scans = real_item_scans(spark, data_dir)
     receipts = (
         scans.where(F.col("state_id") == RECEIVED)
         .groupBy("shk_id")
@@ -169,6 +177,6 @@ def score_journeys(moves: DataFrame) -> DataFrame:
 def unusual_item_journeys(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
     """The ``top`` items whose order and timing of states deviate most, for loss investigators."""
     most_unusual_first = [F.desc("score"), "shk_id"]
-    scores = score_journeys(state_moves(item_runs(spark, data_dir)))
+    scores = score_journeys(state_moves(real_item_scans(spark, data_dir)))
     rank = F.row_number().over(Window.orderBy(*most_unusual_first))
     return scores.orderBy(*most_unusual_first).limit(top).select(rank.alias("item_rank"), "*")

@@ -10,43 +10,35 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import hour_start
 from depotflow.operators.sequences import Sequences, greatest_before
-from depotflow.plans.items.current_state import (
-    ITEM_STATE,
-    SCAN_ORDER,
-    latest_scan_table,
-    latest_scans,
-)
+from depotflow.plans.items.current_state import ITEM_STATE, SCAN_ORDER, latest_scan_table
 from depotflow.schemas import LOGGED_SCAN, LONG, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
 from depotflow.sources.scratch import cached
-from depotflow.sources.tables import KeyedTable, Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import ascending_parts, empty_landing, replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 STATE_CHANGE = columns(seq=LONG, shk_id=LONG, dt=TIME, old_state_id=TEXT, state_id=TEXT)
 STATE_STOCK = columns(state_id=TEXT, n_items=LONG)
 HOURLY_COUNT = columns(window_start=TIME, state_id=TEXT, n_on_time=LONG, n_late=LONG)
 
 
-class ChangeFeed:
+class ChangeFeed(StreamJob):
     """Emits a row whenever an item's current state changes. Batches must come in ``seq`` order."""
 
+    name = "state_changes"
+
     def __init__(self, warehouse: Warehouse):
-        path = warehouse.path("history", "state_changes")
-        self.changes = Table(warehouse.spark, path, STATE_CHANGE).create()
-        self.items = latest_scan_table(warehouse, "state_changes_items").create()
-        self.checkpoint = warehouse.checkpoint("state_changes")
+        super().__init__(warehouse)
+        self.changes = warehouse.table("history", self.name, STATE_CHANGE).create()
+        self.items = latest_scan_table(warehouse, f"{self.name}_items").create()
 
-    def start(self, scans: Source, pace: Pace = CATCH_UP) -> StreamingQuery:
-        stream = scans.stream(pace.max_rows).select(ITEM_STATE.names)
-        return start_batches(stream, self.apply, self.checkpoint, pace)
+    def prepare(self, scans: DataFrame) -> DataFrame:
+        return scans.select(ITEM_STATE.names)
 
     def apply(self, scans: DataFrame, key: str) -> None:
         if self.items.has_load(key):
@@ -56,6 +48,9 @@ class ChangeFeed:
             self.changes.append(_state_changes(timeline), key)
         self.items.upsert(scans, key)
 
+    def read(self) -> DataFrame:
+        return self.changes.read()
+
 
 def _state_changes(timeline: DataFrame) -> DataFrame:
     """The new scans that become current with another state than the scan they replace."""
@@ -69,18 +64,18 @@ def _state_changes(timeline: DataFrame) -> DataFrame:
     )
 
 
-class StateStock:
+class StateStock(StreamJob):
     """Counts the items per current state, moving an item between counts as its state changes."""
 
+    name = "state_stock"
+
     def __init__(self, warehouse: Warehouse):
-        path = warehouse.path("report", "state_stock")
-        self.counts = KeyedTable(warehouse.spark, path, STATE_STOCK, ["state_id"]).create()
-        self.items = latest_scan_table(warehouse, "state_stock_items").create()
-        self.checkpoint = warehouse.checkpoint("state_stock")
+        super().__init__(warehouse)
+        self.counts = warehouse.keyed_table("report", self.name, STATE_STOCK, ["state_id"]).create()
+        self.items = latest_scan_table(warehouse, f"{self.name}_items").create()
 
-    def start(self, scans: Source, pace: Pace = CATCH_UP) -> StreamingQuery:
-        stream = scans.stream(pace.max_rows).where(known("shk_id")).select(ITEM_STATE.names)
-        return start_batches(stream, self.apply, self.checkpoint, pace)
+    def prepare(self, scans: DataFrame) -> DataFrame:
+        return scans.where(known("shk_id")).select(ITEM_STATE.names)
 
     def apply(self, scans: DataFrame, key: str) -> None:
         if self.items.has_load(key):
@@ -104,24 +99,22 @@ class StateStock:
         return self.counts.read().where(F.col("n_items") > 0)
 
 
-class HourlyCounts:
+class HourlyCounts(StreamJob):
     """Counts scans per hour and state, and keeps those that came late in a side table.
 
     A scan is late if it reached the log ``late_after`` the start of its hour or later. That depends
     on the scan alone and not, as with a watermark, on how the stream was cut into batches.
     """
 
+    name = "hourly_state_counts"
+
     def __init__(self, warehouse: Warehouse, late_after: timedelta = timedelta(hours=2)):
-        spark = warehouse.spark
-        path = warehouse.path("report", "hourly_state_counts")
-        self.counts = KeyedTable(spark, path, HOURLY_COUNT, ["window_start", "state_id"]).create()
-        self.late_scans = Table(spark, warehouse.path("stage", "late_scans"), LOGGED_SCAN).create()
-        self.checkpoint = warehouse.checkpoint("hourly_state_counts")
+        super().__init__(warehouse)
+        keys = ["window_start", "state_id"]
+        self.counts = warehouse.keyed_table("report", self.name, HOURLY_COUNT, keys).create()
+        self.late_scans = warehouse.table("stage", "late_scans", LOGGED_SCAN).create()
         self.late_after = late_after
 
-    def start(self, scans: Source, pace: Pace = CATCH_UP) -> StreamingQuery:
-        return start_batches(scans.stream(pace.max_rows), self.apply, self.checkpoint, pace)
-
     def apply(self, scans: DataFrame, key: str) -> None:
         window_start = hour_start(F.col("dt"))
         is_late = F.col("inserted_at") >= window_start + F.lit(self.late_after)
@@ -134,6 +127,9 @@ class HourlyCounts:
         )
         self.counts.add(ones, key)
 
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
 
 def stream_state_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an item's current state, from streaming the log in insertion order."""
@@ -141,19 +137,17 @@ def stream_state_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     scans = empty_landing(spark, "item_state_log")
     for part in ascending_parts(read_table(spark, data_dir, "item_state_log"), "seq"):
         scans.add(part)
-        finish(feed.start(scans))
-    return feed.changes.read()
+        feed.catch_up(scans)
+    return feed.read()
 
 
 def stream_state_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of items in each current state after streaming the whole log."""
-    stock = StateStock(Warehouse.scratch(spark))
-    finish(stock.start(*replay_table(spark, data_dir, "item_state_log")))
-    return stock.read()
+    scans = replay_table(spark, data_dir, "item_state_log")
+    return StateStock(Warehouse.scratch(spark)).catch_up(scans).read()
 
 
 def stream_hourly_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctual and late scans per hour and state after streaming the whole log."""
-    hourly = HourlyCounts(Warehouse.scratch(spark))
-    finish(hourly.start(*replay_table(spark, data_dir, "item_state_log")))
-    return hourly.counts.read()
+    scans = replay_table(spark, data_dir, "item_state_log")
+    return HourlyCounts(Warehouse.scratch(spark)).catch_up(scans).read()

@@ -6,48 +6,43 @@ sessions are the state, and a late scan extends or joins them whenever it comes.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import epoch_seconds, seconds_between
 from depotflow.plans.items.current_state import ITEM_STATE
 from depotflow.schemas import BOOLEAN, LONG, TEXT, TIME, columns
-from depotflow.sources.landing import Source
 from depotflow.sources.scratch import cached
-from depotflow.sources.tables import KeyedTable
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 SESSION = columns(
     shk_id=LONG, first_dt=TIME, last_dt=TIME, n_scans=LONG, last_state_id=TEXT, last_seq=LONG
 )
 
 
-class ScanSessions:
+class ScanSessions(StreamJob):
     """Keeps a table of sessions up to date; a pause of over ``max_pause_seconds`` ends one."""
 
+    name = "scan_sessions"
+
     def __init__(self, warehouse: Warehouse, max_pause_seconds: int = 1800):
-        self.sessions = KeyedTable(
-            warehouse.spark,
-            warehouse.path("history", "scan_sessions"),
-            columns(SESSION, deleted=BOOLEAN),
-            keys=["shk_id", "first_dt"],
-            deleted="deleted",
-        ).create()
-        self.checkpoint = warehouse.checkpoint("scan_sessions")
+        super().__init__(warehouse)
+        schema, keys = columns(SESSION, deleted=BOOLEAN), ["shk_id", "first_dt"]
+        sessions = warehouse.keyed_table("history", self.name, schema, keys, deleted="deleted")
+        self.sessions = sessions.create()
         self.max_pause_seconds = max_pause_seconds
 
-    def start(self, scans: Source, pace: Pace = CATCH_UP) -> StreamingQuery:
-        stream = scans.stream(pace.max_rows).where(known("shk_id")).select(ITEM_STATE.names)
-        return start_batches(stream, self.apply, self.checkpoint, pace)
+    def prepare(self, scans: DataFrame) -> DataFrame:
+        return scans.where(known("shk_id")).select(ITEM_STATE.names)
 
     def apply(self, scans: DataFrame, key: str) -> None:
         """Write the sessions that the scans start or extend, and delete those they swallow."""
         stored = self.sessions.read_matching(scans, ["shk_id"]).withColumn("is_new", F.lit(False))
         with cached(self._chain(stored.unionByName(self._pieces(scans)))) as pieces:
             touched = _combine(pieces, "session_start").where("is_new")
-            swallowed = pieces.where(~F.col("is_new") & (F.col("first_dt") != F.col("session_start")))
+            starts_later = F.col("first_dt") > F.col("session_start")
+            swallowed = pieces.where(~F.col("is_new") & starts_later)
             changes = touched.select(*SESSION.names, F.lit(False).alias("deleted")).union(
                 swallowed.select(*SESSION.names, F.lit(True))
             )
@@ -98,6 +93,5 @@ def _combine(pieces: DataFrame, group: str) -> DataFrame:
 
 def stream_scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's handling sessions after streaming the whole log."""
-    sessions = ScanSessions(Warehouse.scratch(spark))
-    finish(sessions.start(*replay_table(spark, data_dir, "item_state_log")))
-    return sessions.read()
+    scans = replay_table(spark, data_dir, "item_state_log")
+    return ScanSessions(Warehouse.scratch(spark)).catch_up(scans).read()

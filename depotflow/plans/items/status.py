@@ -48,7 +48,7 @@ def store_item_status(
 def item_status_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of each item's current state, last loss, last write-off and containers."""
     table = partial(read_table, spark, data_dir)
-    mart = Table(spark, Warehouse.scratch(spark).path("report", "item_status"))
+    mart = Warehouse.scratch(spark).table("report", "item_status")
     inputs = map(table, ["item_state_log", "lost_items", "writeoff_records", "item_tares"])
     return store_item_status(*inputs, mart).read()
 

@@ -59,7 +59,7 @@ def roll_up_summaries(summaries: DataFrame) -> DataFrame:
 
 def distinct_items_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct items per state and period, answered from stored daily summaries of the log."""
-    summaries = Table(spark, Warehouse.scratch(spark).path("report", "daily_item_summaries"))
+    summaries = Warehouse.scratch(spark).table("report", "daily_item_summaries")
     store_daily_summaries(read_table(spark, data_dir, "item_state_log"), summaries)
     return roll_up_summaries(summaries.read())
 

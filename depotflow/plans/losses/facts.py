@@ -10,7 +10,8 @@ LOSS_GROUP = ["lostreason_id", "state_id_last"]
 
 def count_losses(losses: DataFrame) -> DataFrame:
     """``qty`` per reason and last state: the rows that have a barcode, repeats included."""
-    return losses.groupBy(*LOSS_GROUP).agg(F.count("shk_id").alias("qty")).select("qty", *LOSS_GROUP)
+    counts = losses.groupBy(*LOSS_GROUP).agg(F.count("shk_id").alias("qty"))
+    return counts.select("qty", *LOSS_GROUP)
 
 
 def lost_barcodes(losses: DataFrame) -> DataFrame:

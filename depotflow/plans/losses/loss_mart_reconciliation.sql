@@ -1,11 +1,3 @@
-WITH mart AS (
-    SELECT * FROM loss_mart_loads
-    QUALIFY row_number() OVER (
-        PARTITION BY lostreason_id, state_id_last ORDER BY load_id DESC, qty DESC
-    ) = 1
-), facts AS (
-    SELECT lostreason_id, state_id_last, count(shk_id) AS qty FROM lost_items GROUP BY ALL
-)
 SELECT coalesce(m.lostreason_id, f.lostreason_id) AS lostreason_id,
        coalesce(m.state_id_last, f.state_id_last) AS state_id_last,
        load_id, m.qty AS mart_qty, f.qty AS fact_qty,
@@ -13,6 +5,7 @@ SELECT coalesce(m.lostreason_id, f.lostreason_id) AS lostreason_id,
             WHEN f.qty IS NULL THEN 'vanished'
             WHEN m.qty = f.qty THEN 'equal'
             ELSE 'different' END AS status
-FROM mart m
-FULL JOIN facts f ON m.lostreason_id IS NOT DISTINCT FROM f.lostreason_id
-                 AND m.state_id_last IS NOT DISTINCT FROM f.state_id_last
+FROM {{loss_mart_final_counts}} m
+FULL JOIN {{loss_counts}} f
+       ON m.lostreason_id IS NOT DISTINCT FROM f.lostreason_id
+      AND m.state_id_last IS NOT DISTINCT FROM f.state_id_last

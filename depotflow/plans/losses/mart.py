@@ -6,7 +6,6 @@ count is the one in the newest load that has the group.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.times import Moment, run_time
 from depotflow.operators.changes import side_by_side
@@ -15,20 +14,19 @@ from depotflow.plans.losses.exchange import export_records
 from depotflow.plans.losses.facts import LOSS_GROUP, count_losses
 from depotflow.schemas import LONG, LOSS_MART, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
 from depotflow.sources.receivers import FolderReceiver, Receiver
 from depotflow.sources.scratch import scratch_path
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 SYNCED_COUNT = columns(dt_last_load=TIME, qty=LONG, lostreason_id=LONG, state_id_last=TEXT)
 RUNNING_COUNT = columns(lostreason_id=LONG, state_id_last=TEXT, qty=LONG, last_lost=TIME)
 
 
 def mart_table(warehouse: Warehouse) -> Table:
-    return Table(warehouse.spark, warehouse.path("report", "loss_mart"), LOSS_MART).create()
+    return warehouse.table("report", "loss_mart", LOSS_MART).create()
 
 
 def final_counts(loads: DataFrame) -> DataFrame:
@@ -56,29 +54,49 @@ def refresh_and_sync(
     sync_mart(mart, receiver, run_at)
 
 
-def running_count_table(warehouse: Warehouse) -> KeyedTable:
-    path = warehouse.path("report", "running_loss_counts")
-    return KeyedTable(warehouse.spark, path, RUNNING_COUNT, LOSS_GROUP).create()
+class RunningLossCounts(StreamJob):
+    """After each batch of new losses, upserts the running totals of the groups that it touched."""
 
+    name = "running_loss_counts"
 
-def sync_running_counts(
-    losses: Source, receiver: KeyedTable, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """After each batch of new losses, upsert the running totals of the groups that it touched."""
-    totals = (
-        losses.stream(pace.max_rows)
-        .groupBy(*LOSS_GROUP)
-        .agg(F.count("shk_id").alias("qty"), F.max("dt_lost").alias("last_lost"))
-    )
-    return start_batches(totals, receiver.upsert, checkpoint, pace)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.counts = warehouse.keyed_table("report", self.name, RUNNING_COUNT, LOSS_GROUP).create()
+
+    def prepare(self, losses: DataFrame) -> DataFrame:
+        return losses.groupBy(*LOSS_GROUP).agg(
+            F.count("shk_id").alias("qty"), F.max("dt_lost").alias("last_lost")
+        )
+
+    def apply(self, batch: DataFrame, key: str) -> None:
+        self.counts.upsert(batch, key)
+
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
+
+def loss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh count of the lost items by reason and last state."""
+    return count_losses(read_table(spark, data_dir, "lost_items"))
+
+
+def loss_mart_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart as its readers should see it: each group's row of its newest load."""
+    return final_counts(read_table(spark, data_dir, "loss_mart_loads"))
+
+
+def refreshed_loss_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All loads of a copy of the stored mart, after appending a recount."""
+    mart = _copy_of_mart(spark, data_dir)
+    refresh_mart(read_table(spark, data_dir, "lost_items"), mart)
+    return mart.read()
 
 
 def loss_mart_refresh_and_sync(
     spark: SparkSession, data_dir: str, run_at: Moment | None = None
 ) -> DataFrame:
     """What a receiver gets from one run on a copy of the stored mart: one row per group."""
-    mart = mart_table(Warehouse.scratch(spark))
-    mart.append(read_table(spark, data_dir, "loss_mart_loads"))
+    mart = _copy_of_mart(spark, data_dir)
     receiver = FolderReceiver(spark, scratch_path(spark, "receiver"))
     refresh_and_sync(read_table(spark, data_dir, "lost_items"), mart, receiver, run_at)
     return receiver.records(SYNCED_COUNT).drop("chunk_id")
@@ -86,11 +104,8 @@ def loss_mart_refresh_and_sync(
 
 def stream_loss_mart_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receiver's counts after streaming all losses instead of recounting them."""
-    warehouse = Warehouse.scratch(spark)
-    receiver = running_count_table(warehouse)
-    losses, pace = replay_table(spark, data_dir, "lost_items")
-    finish(sync_running_counts(losses, receiver, warehouse.checkpoint("loss_counts"), pace))
-    return receiver.read()
+    losses = replay_table(spark, data_dir, "lost_items")
+    return RunningLossCounts(Warehouse.scratch(spark)).catch_up(losses).read()
 
 
 def loss_mart_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +166,9 @@ def loss_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         fact_qty.alias("fact_qty"),
         status.alias("status"),
     )
+
+
+def _copy_of_mart(spark: SparkSession, data_dir: str) -> Table:
+    mart = mart_table(Warehouse.scratch(spark))
+    mart.append(read_table(spark, data_dir, "loss_mart_loads"))
+    return mart

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from depotflow.functions.sentinels import is_missing, is_zero, known
 from depotflow.functions.times import SECONDS_PER_DAY, Moment, as_datetime, moment, seconds_between
 from depotflow.operators.markov import absorption_probabilities
+from depotflow.operators.sequences import following
 from depotflow.operators.smoothing import with_likeliest_label, with_smoothed_rate
 from depotflow.plans.items.current_state import SCAN_ORDER
-from depotflow.plans.items.history import item_runs
+from depotflow.plans.items.history import real_item_scans, scan_sequences
 from depotflow.plans.losses.facts import with_lost_flag
 from depotflow.sources.inputs import read_table
 
@@ -29,11 +30,7 @@ def loss_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``lift`` compares it with the share among all items.
     """
-    visits = (
-        read_table(spark, data_dir, "item_state_log")
-        .where(known("shk_id"))
-        .select("shk_id", "state_id")
-    )
+    visits = real_item_scans(spark, data_dir).select("shk_id", "state_id")
     losses = read_table(spark, data_dir, "lost_items")
     items = with_lost_flag(visits.select("shk_id").distinct(), losses)
     overall_rate = items.select(F.avg(F.col("is_lost").cast("int"))).scalar()
@@ -52,7 +49,13 @@ def state_loss_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     Each item votes once for each kind of move that it made, so a service label cannot outvote the
     rest. Its last state moves to the ending lost or safe.
     """
-    votes = item_runs(spark, data_dir).select("shk_id", "state_id", "next_state_id").distinct()
+    votes = (
+        scan_sequences(real_item_scans(spark, data_dir))
+        .measure(next_state_id=following("state_id"))
+        .rows.where(~F.col("state_id").eqNullSafe(F.col("next_state_id")))
+        .select("shk_id", "state_id", "next_state_id")
+        .distinct()
+    )
     moves = (
         with_lost_flag(votes, read_table(spark, data_dir, "lost_items"))
         .groupBy(

@@ -12,7 +12,6 @@ from depotflow.plans.items.current_state import SCAN_ORDER
 from depotflow.plans.losses.facts import lost_barcodes
 from depotflow.schemas import NUMBERED_SCAN
 from depotflow.sources.inputs import read_table
-from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 
 
@@ -64,7 +63,7 @@ def screen_scans(scans: DataFrame, lost: BloomFilter) -> DataFrame:
 
 def lost_item_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scanned items that are lost and about one in 200 others, from a stored Bloom filter."""
-    summary = Table(spark, Warehouse.scratch(spark).path("report", "lost_barcode_filter"))
+    summary = Warehouse.scratch(spark).table("report", "lost_barcode_filter")
     losses = read_table(spark, data_dir, "lost_items").where(known("shk_id"))
     lost = BloomFilter.build(losses, "shk_id", summary)
     return screen_scans(read_table(spark, data_dir, "item_state_log"), lost)

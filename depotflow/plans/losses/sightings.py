@@ -8,47 +8,41 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import epoch_seconds
 from depotflow.operators.lookup import as_of_join, having_keys
 from depotflow.schemas import LONG, NUMBERED_SCAN, TEXT, TIME, columns
-from depotflow.sources.landing import Source
-from depotflow.sources.tables import KeyedTable, Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 DATED_LOSS = columns(shk_id=LONG, dt_lost=TIME)
 SIGHTING = columns(DATED_LOSS, found_dt=TIME, found_state_id=TEXT, found_seq=LONG)
 
 
-class LostItemSightings:
-    """Keeps, for each loss, the item's first scan after it, if that came ``within`` a set time."""
+class LostItemSightings(StreamJob):
+    """Keeps, for each loss, the item's first scan after it, if that came ``within`` a set time.
+
+    Its sources are the losses and the scans, in that order.
+    """
+
+    name = "lost_items_seen_again"
 
     def __init__(self, warehouse: Warehouse, within: timedelta = timedelta(days=14)):
-        spark, path = warehouse.spark, warehouse.path
-        self.losses = Table(spark, path("stage", "sighting_losses"), DATED_LOSS).create()
-        self.scans = Table(spark, path("stage", "sighting_scans"), NUMBERED_SCAN, ["dt"]).create()
-        self.sightings = KeyedTable(
-            spark,
-            path("report", "lost_items_seen_again"),
-            SIGHTING,
-            keys=DATED_LOSS.names,
-            version=[-epoch_seconds(F.col("found_dt")), -F.col("found_seq")],
+        super().__init__(warehouse)
+        earliest_wins = [-epoch_seconds(F.col("found_dt")), -F.col("found_seq")]
+        self.sightings = warehouse.keyed_table(
+            "report", self.name, SIGHTING, DATED_LOSS.names, version=earliest_wins
         ).create()
-        self.checkpoint = warehouse.checkpoint("lost_items_seen_again")
+        self.losses = warehouse.table("stage", "sighting_losses", DATED_LOSS, ["dt_lost"]).create()
+        self.scans = warehouse.table("stage", "sighting_scans", NUMBERED_SCAN, ["dt"]).create()
         self.within = within
 
-    def start(
-        self, losses: Source, scans: Source, pace: Pace = CATCH_UP, max_losses: int | None = None
-    ) -> StreamingQuery:
-        """Consume both sources under one checkpoint. The cap of ``pace`` applies to the scans."""
-        new_losses = losses.stream(max_losses).select(DATED_LOSS.names).dropna()
-        new_scans = scans.stream(pace.max_rows).select(NUMBERED_SCAN.names)
-        both = new_losses.unionByName(new_scans, allowMissingColumns=True).where(known("shk_id"))
-        return start_batches(both, self.apply, self.checkpoint, pace)
+    def prepare(self, losses: DataFrame, scans: DataFrame) -> DataFrame:
+        dated = losses.select(DATED_LOSS.names).dropna()
+        both = dated.unionByName(scans.select(NUMBERED_SCAN.names), allowMissingColumns=True)
+        return both.where(known("shk_id"))
 
     def apply(self, batch: DataFrame, key: str) -> None:
         """Match the new scans with all losses, and the new losses with all scans."""
@@ -58,7 +52,7 @@ class LostItemSightings:
         self.losses.append(new_losses, key)
         losses = having_keys(self.losses.read(), batch, ["shk_id"]).distinct()
         candidates = having_keys(new_scans, self.losses.read(), ["shk_id"]).union(
-            having_keys(self.scans.read(), new_losses, ["shk_id"])
+            self._stored_scans_for(new_losses)
         )
         self.sightings.upsert(first_scans_after(losses, candidates, self.within), key)
         self.scans.append(new_scans, key)
@@ -66,6 +60,13 @@ class LostItemSightings:
     def read(self) -> DataFrame:
         return self.sightings.read().drop("found_seq")
 
+    def _stored_scans_for(self, losses: DataFrame) -> DataFrame:
+        """Earlier scans that might match. New losses are recent, so few files are read."""
+        span = [bound("dt_lost").cast("string") for bound in (F.min, F.max)]
+        first, last = (F.lit(text).cast(TIME) for text in losses.select(span).first())
+        in_reach = self.scans.read().where(F.col("dt").between(first, last + F.lit(self.within)))
+        return having_keys(in_reach, losses, ["shk_id"])
+
 
 def first_scans_after(losses: DataFrame, scans: DataFrame, within: timedelta) -> DataFrame:
     """Each loss with its item's first scan that is later than the loss by at most ``within``.
@@ -84,8 +85,5 @@ def first_scans_after(losses: DataFrame, scans: DataFrame, within: timedelta) ->
 
 def stream_lost_items_seen_again(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses whose item was scanned again within two weeks, after streaming both tables."""
-    job = LostItemSightings(Warehouse.scratch(spark))
-    losses, loss_pace = replay_table(spark, data_dir, "lost_items")
-    scans, pace = replay_table(spark, data_dir, "item_state_log")
-    finish(job.start(losses, scans, pace, loss_pace.max_rows))
-    return job.read()
+    sources = [replay_table(spark, data_dir, table) for table in ("lost_items", "item_state_log")]
+    return LostItemSightings(Warehouse.scratch(spark)).catch_up(*sources).read()

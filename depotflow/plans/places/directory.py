@@ -2,53 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import month_start
 from depotflow.operators.latest import latest_by_key
 from depotflow.operators.lookup import as_of_join
+from depotflow.operators.sequences import Sequences, following, previous, row_number
 from depotflow.plans.places.messages import place_updates, valid_messages
 from depotflow.plans.places.offices import with_open_date
 from depotflow.schemas import BOOLEAN, INT, LONG, MESSAGE_ORDER, POSITION, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
-from depotflow.sources.tables import KeyedTable
+from depotflow.sources.scratch import materialize
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 PLACE = columns(place_cod=LONG, office_id=LONG, wh_id=INT, place_name=TEXT, sent_at=TIME)
 PLACE_VERSION = columns(PLACE, POSITION, isdeleted=BOOLEAN)
 
 
-def directory_table(warehouse: Warehouse) -> KeyedTable:
-    """Live places by their latest message. Deletions are remembered, to outrank older messages."""
-    return KeyedTable(
-        warehouse.spark,
-        warehouse.path("current", "places"),
-        PLACE_VERSION,
-        keys=["place_cod"],
-        version=MESSAGE_ORDER,
-        deleted="isdeleted",
-    ).create()
+class PlaceDirectory(StreamJob):
+    """Applies a topic's updates and deletes to a table of live places, in any order of arrival.
 
+    Deletions are remembered, so that an older message cannot bring a place back.
+    """
+
+    name = "places"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.places = warehouse.keyed_table(
+            "current",
+            self.name,
+            PLACE_VERSION,
+            keys=["place_cod"],
+            version=MESSAGE_ORDER,
+            deleted="isdeleted",
+        ).create()
 
-def maintain_directory(
-    topic: Source, directory: KeyedTable, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Apply the topic's updates and deletes to the directory, in whatever order they arrive."""
-    updates = place_updates(topic.stream(pace.max_rows)).select(PLACE_VERSION.names)
-    return start_batches(updates, directory.upsert, checkpoint, pace)
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return place_updates(messages).select(PLACE_VERSION.names)
+
+    def apply(self, batch: DataFrame, key: str) -> None:
+        self.places.upsert(batch, key)
+
+    def read(self) -> DataFrame:
+        return self.places.read().select(PLACE.names)
 
 
 def stream_place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live storage places after streaming the whole place topic."""
-    warehouse = Warehouse.scratch(spark)
-    directory = directory_table(warehouse)
-    topic, pace = replay_table(spark, data_dir, "place_topic")
-    finish(maintain_directory(topic, directory, warehouse.checkpoint("places"), pace))
-    return directory.read().select(PLACE.names)
+    topic = replay_table(spark, data_dir, "place_topic")
+    return PlaceDirectory(Warehouse.scratch(spark)).catch_up(topic).read()
 
 
 def office_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +74,31 @@ def office_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def block_owners(messages: DataFrame) -> DataFrame:
+    """The office that each valid message names for a real block, and when it does so."""
+    real_blocks = valid_messages(messages).where(known("wh_id"))
+    return real_blocks.select("wh_id", *MESSAGE_ORDER, "office_id")
+
+
+def block_office_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each block belonged to one office; its last period is open."""
+    owners = materialize(block_owners(read_table(spark, data_dir, "place_topic")), "block-owners")
+    return (
+        Sequences.of(owners, ["wh_id"], MESSAGE_ORDER)
+        .measure(office_before=previous("office_id"))
+        .where(~F.col("office_id").eqNullSafe(F.col("office_before")))
+        .measure(period_no=row_number(), valid_to=following("sent_at"))
+        .rows.withColumnRenamed("sent_at", "valid_from")
+        .select("wh_id", "period_no", "office_id", "valid_from", "valid_to")
+    )
+
+
 def writeoffs_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly write-offs per office; a block counts for the office that it belonged to then.
 
     Write-offs of blocks that no message had named yet are reported under a null office.
     """
-    owners = (
-        valid_messages(read_table(spark, data_dir, "place_topic"))
-        .where(known("wh_id"))
-        .select("wh_id", *MESSAGE_ORDER, "office_id")
-    )
+    owners = block_owners(read_table(spark, data_dir, "place_topic"))
     writeoffs = (
         read_table(spark, data_dir, "writeoff_records")
         .where(F.col("dt_writeoff").isNotNull())

@@ -1,20 +1,17 @@
 """Place messages as typed rows with their office's opening date."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.sentinels import type_default
 from depotflow.functions.times import Moment, moment
 from depotflow.operators.lookup import as_of_join
 from depotflow.operators.sequences import Sequences, greatest_before
 from depotflow.plans.places.messages import (
+    REJECTED_MESSAGE,
     STAGED_PLACE,
     TOPIC_ORIGIN,
     judge_messages,
-    rejected_message_table,
     split_by_verdict,
     stage_places,
     valid_messages,
@@ -22,49 +19,43 @@ from depotflow.plans.places.messages import (
 from depotflow.plans.places.offices import office_tables, with_open_date
 from depotflow.schemas import BOOLEAN, DATE, POSITION, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
 from depotflow.sources.scratch import materialize
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import Pace, StreamJob
 from depotflow.streaming.replay import empty_landing, replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, checkpoint_path, finish, start_batches
 
 _ORIGIN = columns(POSITION, sent_at=TIME)
 ENRICHED_PLACE = columns(_ORIGIN, STAGED_PLACE, open_date=DATE, matched=BOOLEAN)
-DEFAULT_PACE = Pace(interval="5 seconds", max_rows=100)
 
 
-@dataclass(frozen=True)
-class PlaceEnrichment:
+class PlaceEnrichment(StreamJob):
     """Streams a topic of place messages into ``target`` and the unloadable ones into ``rejects``.
 
     Each batch looks its offices up in the dimension as it stands then. Rows already written are
     not revised when the dimension changes; ``backfill_open_dates`` does that on request.
     """
 
-    offices: Table
-    target: Table
-    rejects: Table
-    checkpoint_root: str
-    application: str = "storage_places"
-    version: int = 1
+    name = "storage_places"
+    default_pace = Pace(interval="5 seconds", max_rows=100)
 
-    @classmethod
-    def of(cls, warehouse: Warehouse, **naming) -> "PlaceEnrichment":
-        offices, _ = office_tables(warehouse)
-        target = Table(warehouse.spark, warehouse.path("stage", "storage_places"), ENRICHED_PLACE)
-        rejects = rejected_message_table(warehouse)
-        return cls(offices, target.create(), rejects.create(), warehouse.checkpoints, **naming)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.offices, _ = office_tables(warehouse)
+        self.target = warehouse.table("stage", self.name, ENRICHED_PLACE).create()
+        self.rejects = warehouse.table("quarantine", "rejected_places", REJECTED_MESSAGE).create()
 
-    def start(self, topic: Source, pace: Pace = DEFAULT_PACE) -> StreamingQuery:
-        position = checkpoint_path(self.checkpoint_root, self.application, topic.name, self.version)
-        return start_batches(judge_messages(topic.stream(pace.max_rows)), self.apply, position, pace)
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return judge_messages(messages)
 
     def apply(self, judged: DataFrame, key: str) -> None:
         valid, invalid = split_by_verdict(judged)
         self.rejects.append(invalid, key)
         self.target.append(with_open_date(_typed(valid), self.offices.read(), "matched"), key)
 
+    def read(self) -> DataFrame:
+        return self.target.read()
+
 
 def _typed(valid: DataFrame) -> DataFrame:
     """Staged rows whose ``entry`` says that they came by the topic, whatever the sender wrote."""
@@ -114,32 +105,38 @@ def backfill_open_dates(enriched: Table, offices: DataFrame) -> DataFrame:
     return corrections
 
 
+def places_with_open_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid message with its office's opening date, in one batch and without storing it."""
+    places = _typed(valid_messages(read_table(spark, data_dir, "place_topic")))
+    return with_open_date(places, read_table(spark, data_dir, "branch_offices"), "matched")
+
+
 def storage_place_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target table after streaming the whole place topic: one row per valid message."""
-    job = PlaceEnrichment.of(Warehouse.scratch(spark))
+    job = PlaceEnrichment(Warehouse.scratch(spark))
     job.offices.append(read_table(spark, data_dir, "branch_offices"))
-    finish(job.start(*replay_table(spark, data_dir, "place_topic")))
-    return job.target.read().select("office_id", "wh_id", "open_date", "isdeleted", "entry")
+    job.catch_up(replay_table(spark, data_dir, "place_topic"))
+    return job.read().select("office_id", "wh_id", "open_date", "isdeleted", "entry")
 
 
 def stream_changing_office_lookup(
     spark: SparkSession, data_dir: str, changed_at: Moment = "2024-06-17"
 ) -> DataFrame:
     """The target table of a stream whose dimension got its later rows at ``changed_at``."""
-    job = PlaceEnrichment.of(Warehouse.scratch(spark))
+    job = PlaceEnrichment(Warehouse.scratch(spark))
     topic = empty_landing(spark, "place_topic")
     offices = read_table(spark, data_dir, "branch_offices")
     messages = read_table(spark, data_dir, "place_topic")
     for is_early in (True, False):
         job.offices.append(offices.where((F.col("loaded_at") < moment(changed_at)) == is_early))
         topic.add(messages.where((F.col("sent_at") < moment(changed_at)) == is_early))
-        finish(job.start(topic, CATCH_UP))
-    return job.target.read().drop("sent_at", "entry")
+        job.catch_up(topic)
+    return job.read().drop("sent_at", "entry")
 
 
 def open_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections to rows that were enriched before their office reached the dimension."""
     offices = read_table(spark, data_dir, "branch_offices")
-    enriched = PlaceEnrichment.of(Warehouse.scratch(spark)).target
+    enriched = PlaceEnrichment(Warehouse.scratch(spark)).target
     enriched.append(enrich_as_sent(read_table(spark, data_dir, "place_topic"), offices))
     return backfill_open_dates(enriched, offices)

@@ -31,13 +31,12 @@ def with_open_date(rows: DataFrame, offices: DataFrame, matched: str | None = No
 
 def office_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     """The stored dimension and the quarantine for lines of its CSV exports."""
-    dimension = Table(warehouse.spark, warehouse.path("stage", "branch_offices"))
-    rejects = Table(warehouse.spark, warehouse.path("quarantine", "office_lines"), REJECTED_LINE)
-    return dimension, rejects
+    rejects = warehouse.table("quarantine", "rejected_office_lines", REJECTED_LINE)
+    return warehouse.table("stage", "branch_offices"), rejects
 
 
 def judge_office_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of an export with their typed fields and a ``status``: loaded, or the fault."""
+    """An export's data lines with their typed fields and a ``status``: loaded, or the fault."""
     text, fields = F.col("line_text"), F.col("fields")
     typed = {
         "office_id": parse_integer(fields["office_id"], signed=False),

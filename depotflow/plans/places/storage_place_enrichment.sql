@@ -1,5 +1 @@
-SELECT office_id, wh_id::INTEGER AS wh_id,
-       if(row_no IS NULL, DATE '1970-01-01', open_date) AS open_date,
-       isdeleted::SMALLINT AS isdeleted, 'kafka' AS entry
-FROM {{valid_place_messages}} messages
-LEFT JOIN {{first_office_rows}} offices USING (office_id)
+SELECT office_id, wh_id, open_date, isdeleted, entry FROM {{places_with_open_dates}}

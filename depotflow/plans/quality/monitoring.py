@@ -4,17 +4,14 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.times import day_of
 from depotflow.plans.quality.rules import PROFILED
 from depotflow.schemas import LONG, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
-from depotflow.sources.tables import KeyedTable
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 BASELINE_DAYS = 7
 
@@ -98,41 +95,40 @@ def state_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def window_metric_table(warehouse: Warehouse) -> KeyedTable:
-    path = warehouse.path("report", "quality_windows")
-    return KeyedTable(warehouse.spark, path, WINDOW_METRICS, ["window_start"]).create()
-
-
-def monitor_quality(
-    records: Source,
-    metrics: KeyedTable,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
-    length: str = "24 hours",
-    every: str = "6 hours",
-) -> StreamingQuery:
-    """Count missing values in sliding windows and store the windows that each batch changes.
+class QualityMonitor(StreamJob):
+    """Counts missing values in sliding windows and stores the windows that each batch changes.
 
     Write-offs are booked days after the fact, so there is no watermark. The state is one small row
     per window.
     """
-    gaps = [F.count_if(PROFILED[c].is_missing).alias(name) for name, c in WATCHED_COLUMNS.items()]
-    windows = (
-        records.stream(pace.max_rows)
-        .groupBy(F.window("dt_last", length, every))
-        .agg(F.count("*").alias("n_rows"), *gaps)
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return start_batches(windows, metrics.upsert, checkpoint, pace)
+
+    name = "quality_windows"
+
+    def __init__(self, warehouse: Warehouse, length: str = "24 hours", every: str = "6 hours"):
+        super().__init__(warehouse)
+        keys = ["window_start"]
+        self.metrics = warehouse.keyed_table("report", self.name, WINDOW_METRICS, keys).create()
+        self.length, self.every = length, every
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        gaps = [F.count_if(PROFILED[c].is_missing).alias(n) for n, c in WATCHED_COLUMNS.items()]
+        return (
+            records.groupBy(F.window("dt_last", self.length, self.every))
+            .agg(F.count("*").alias("n_rows"), *gaps)
+            .withColumn("window_start", F.col("window.start"))
+        )
+
+    def apply(self, batch: DataFrame, key: str) -> None:
+        self.metrics.upsert(batch, key)
+
+    def read(self) -> DataFrame:
+        return self.metrics.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per sliding 24-hour window after streaming all write-offs."""
-    warehouse = Warehouse.scratch(spark)
-    metrics = window_metric_table(warehouse)
-    records, pace = replay_table(spark, data_dir, "writeoff_records")
-    finish(monitor_quality(records, metrics, warehouse.checkpoint("quality_windows"), pace))
-    return metrics.read()
+    records = replay_table(spark, data_dir, "writeoff_records")
+    return QualityMonitor(Warehouse.scratch(spark)).catch_up(records).read()
 
 
 def _dated_records(spark: SparkSession, data_dir: str) -> DataFrame:

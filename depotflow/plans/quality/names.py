@@ -11,7 +11,6 @@ from depotflow.operators.latest import most_frequent
 from depotflow.operators.skew import hot_keys, salted_join
 from depotflow.sources.inputs import read_table
 from depotflow.sources.scratch import materialize
-from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 
 
@@ -89,7 +88,7 @@ def id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def writeoff_name_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and names of all write-offs, after storing the records with their names filled in."""
-    repaired = Table(spark, Warehouse.scratch(spark).path("stage", "repaired_writeoffs"))
+    repaired = Warehouse.scratch(spark).table("stage", "repaired_writeoffs")
     repaired.replace(fill_names(read_table(spark, data_dir, "writeoff_records")))
     named_ids = [name for pair in OPERATION_NAMES for name in (pair.id_column, pair.name_column)]
     return repaired.read().select("shk_id", "dt_last", *named_ids, "n_filled")

@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import Moment, day_of, hour_start, moment, within
 from depotflow.operators.profile import profile
 from depotflow.plans.quality.rules import REPORT_COLUMNS
+from depotflow.schemas import DATE, LONG, columns
 from depotflow.sources.inputs import read_table
+from depotflow.sources.scratch import scratch_path
 from depotflow.sources.tables import KeyedTable, Table
 from depotflow.sources.warehouse import Warehouse
 
@@ -29,8 +31,9 @@ def store_quality_report(
 
 def refreshable_report(warehouse: Warehouse) -> KeyedTable:
     """An exact daily report whose days can be replaced one by one."""
-    path = warehouse.path("report", "exact_daily_quality")
-    return KeyedTable(warehouse.spark, path, None, ["dt_date"])
+    metrics = [name for column in REPORT_COLUMNS for name in column.metrics]
+    schema = columns(dt_date=DATE, **dict.fromkeys(metrics, LONG))
+    return warehouse.keyed_table("report", "exact_daily_quality", schema, ["dt_date"]).create()
 
 
 def refresh_days(report: KeyedTable, records: DataFrame, late_records: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def refresh_days(report: KeyedTable, records: DataFrame, late_records: DataFrame
     return stored.select(day, action.otherwise("added").alias("action"), *stored.columns[1:])
 
 
-def _day():
+def _day() -> Column:
     return day_of(F.col("dt_last"))
 
 
@@ -59,11 +62,19 @@ def daily_quality_report(
     spark: SparkSession, data_dir: str, start: Moment = "2024-06-01", end: Moment = "2024-07-01"
 ) -> DataFrame:
     """The stored daily report for the dashboard, with estimated distinct counts."""
-    target = Warehouse.scratch(spark).path("report", "daily_quality")
+    target = scratch_path(spark, "daily-quality")
     records = read_table(spark, data_dir, "writeoff_records")
     return store_quality_report(records, target, start, end).read()
 
 
+def exact_daily_quality(
+    spark: SparkSession, data_dir: str, start: Moment = "2024-06-01", end: Moment = "2024-07-01"
+) -> DataFrame:
+    """The daily metrics with exact distinct counts, to hold the dashboard's estimates against."""
+    records = read_table(spark, data_dir, "writeoff_records")
+    return daily_profile(records.where(within(F.col("dt_last"), start, end)), exact=True)
+
+
 def hourly_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact metrics for every hour; records without a time form one more row."""
     records = read_table(spark, data_dir, "writeoff_records")

@@ -31,9 +31,8 @@ def writeoff_faults() -> dict[str, Column]:
 
 def gate_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     """The table of clean write-offs and the quarantine for the others."""
-    spark, path = warehouse.spark, warehouse.path
-    clean = Table(spark, path("stage", "clean_writeoffs"), WRITEOFF)
-    return clean, Table(spark, path("quarantine", "writeoffs"), columns(WRITEOFF, outcome=TEXT))
+    rejects = warehouse.table("quarantine", "rejected_writeoffs", columns(WRITEOFF, outcome=TEXT))
+    return warehouse.table("stage", "clean_writeoffs", WRITEOFF), rejects
 
 
 def gate_writeoffs(records: DataFrame, clean: Table, quarantine: Table) -> DataFrame:

@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.schemas import LONG, POSITION, TEXT, columns
-from depotflow.sources.landing import Source
-from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import Pace, StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 LEDGER_ENTRY = columns(
     batch_key=TEXT,
@@ -22,17 +19,20 @@ LEDGER_ENTRY = columns(
 )
 
 
-def ledger_table(warehouse: Warehouse, topic_name: str) -> Table:
-    path = warehouse.path("report", f"{topic_name}_ledger")
-    return Table(warehouse.spark, path, LEDGER_ENTRY).create()
+class BatchLedger(StreamJob):
+    """Records for each batch and partition of a topic how much came, and at which offsets."""
 
+    name = "message_ledger"
+    default_pace = Pace(interval="5 seconds", max_rows=100)
 
-def keep_ledger(
-    topic: Source, ledger: Table, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Record for each batch and partition how many messages and bytes came, at which offsets."""
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.entries = warehouse.table("report", self.name, LEDGER_ENTRY).create()
 
-    def record(batch: DataFrame, key: str) -> None:
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*POSITION.names, F.length("payload").alias("size"))
+
+    def apply(self, batch: DataFrame, key: str) -> None:
         entries = batch.groupBy("partition_no").agg(
             F.count("*").alias("n_messages"),
             F.count_if(F.col("size").isNull()).alias("n_null"),
@@ -40,26 +40,23 @@ def keep_ledger(
             F.min("offset_no").alias("first_offset"),
             F.max("offset_no").alias("last_offset"),
         )
-        ledger.append(entries.withColumn("batch_key", F.lit(key)), key)
-
-    sizes = topic.stream(pace.max_rows).select(*POSITION.names, F.length("payload").alias("size"))
-    return start_batches(sizes, record, checkpoint, pace)
-
-
-def sum_up_ledger(entries: DataFrame) -> DataFrame:
-    """The ledger's totals per partition."""
-    return entries.groupBy("partition_no").agg(
-        *[F.sum(name).alias(name) for name in ("n_messages", "n_null", "n_bytes")],
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-        F.count("*").alias("n_batches"),
-    )
+        self.entries.append(entries.withColumn("batch_key", F.lit(key)), key)
+
+    def read(self) -> DataFrame:
+        """The ledger's totals per partition."""
+        return (
+            self.entries.read()
+            .groupBy("partition_no")
+            .agg(
+                *[F.sum(name).alias(name) for name in ("n_messages", "n_null", "n_bytes")],
+                F.min("first_offset").alias("first_offset"),
+                F.max("last_offset").alias("last_offset"),
+                F.count("*").alias("n_batches"),
+            )
+        )
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's totals per partition after consuming the place topic at a capped pace."""
-    warehouse = Warehouse.scratch(spark)
-    topic, pace = replay_table(spark, data_dir, "place_topic")
-    ledger = ledger_table(warehouse, topic.name)
-    finish(keep_ledger(topic, ledger, warehouse.checkpoint("ledger"), pace))
-    return sum_up_ledger(ledger.read())
+    topic = replay_table(spark, data_dir, "place_topic")
+    return BatchLedger(Warehouse.scratch(spark)).catch_up(topic).read()

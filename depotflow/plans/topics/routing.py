@@ -1,11 +1,12 @@
 """Sorting messages by what they hold, since senders do not always pick the right topic."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from depotflow.plans.containers.publishing import has_both_ids
 from depotflow.plans.places.messages import STAGED_PLACE, VALID, judge_messages, stage_places
@@ -14,44 +15,59 @@ from depotflow.schemas import BINARY, ITEM_TARE, POSITION, TEXT, TIME, columns
 from depotflow.sources.landing import Source
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
-from depotflow.streaming.runner import CATCH_UP, Pace, finish, start_batches
 
 _ORIGIN = columns(columns(topic_name=TEXT), POSITION, sent_at=TIME)
 
 
-class MessageRouter:
-    """Puts every message into exactly one table: places, item-container pairs or dead letters."""
+@dataclass(frozen=True)
+class _Labelled:
+    """A topic whose messages carry its name."""
+
+    topic: Source
+
+    @property
+    def name(self) -> str:
+        return self.topic.name
+
+    def stream(self, max_rows: int | None = None) -> DataFrame:
+        return self.topic.stream(max_rows).withColumn("topic_name", F.lit(self.name))
+
+
+class MessageRouter(StreamJob):
+    """Puts every message of its topics into one table: places, item containers or dead letters."""
+
+    name = "message_routing"
 
     def __init__(self, warehouse: Warehouse):
-        def table(layer: str, name: str, content) -> Table:
-            path = warehouse.path(layer, name)
-            return Table(warehouse.spark, path, columns(_ORIGIN, content)).create()
+        def table(layer: str, name: str, content: StructType) -> Table:
+            return warehouse.table(layer, name, columns(_ORIGIN, content)).create()
 
+        super().__init__(warehouse)
         self.tables = {
             "place": table("stage", "routed_places", STAGED_PLACE),
             "tare": table("stage", "routed_item_tares", ITEM_TARE),
             "dead_letter": table("quarantine", "dead_letters", columns(payload=BINARY)),
         }
-        self.checkpoint = warehouse.checkpoint("message_routing")
 
-    def start(self, topics: Sequence[Source], pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Consume the topics as one stream; the cap of ``pace`` applies to each of them."""
-        streams = [t.stream(pace.max_rows).withColumn("topic_name", F.lit(t.name)) for t in topics]
+    def start(self, *sources: Source, **options) -> StreamingQuery:
+        return super().start(*map(_Labelled, sources), **options)
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         route = (
             F.when(F.col("verdict") == VALID, "place")
             .when(has_both_ids(), "tare")
             .otherwise("dead_letter")
         )
-        judged = judge_messages(reduce(DataFrame.union, streams), ITEM_TARE)
-        return start_batches(judged.withColumn("route", route), self.apply, self.checkpoint, pace)
+        return judge_messages(super().prepare(*streams), ITEM_TARE).withColumn("route", route)
 
     def apply(self, routed: DataFrame, key: str) -> None:
         for route, table in self.tables.items():
             rows = routed.where(F.col("route") == route)
             table.append(stage_places(rows, _ORIGIN) if route == "place" else rows, key)
 
-    def summary(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The stored messages counted by topic, partition and route."""
         stored = [
             table.read().select("topic_name", *POSITION.names, F.lit(route).alias("route"))
@@ -66,7 +82,5 @@ class MessageRouter:
 
 def stream_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic and partition took each route, after streaming both."""
-    router = MessageRouter(Warehouse.scratch(spark))
-    topics, paces = zip(*[replay_table(spark, data_dir, name) for name in TOPICS])
-    finish(router.start(topics, max(paces, key=lambda pace: pace.max_rows)))
-    return router.summary()
+    topics = [replay_table(spark, data_dir, name) for name in TOPICS]
+    return MessageRouter(Warehouse.scratch(spark)).catch_up(*topics).read()

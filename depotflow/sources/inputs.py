@@ -1,8 +1,10 @@
 """Reading the input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from depotflow.schemas import INPUT_TABLES
+from depotflow.sources.tables import Table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,4 +13,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table, repeats included, under its fixed schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_rows(spark, table_path(data_dir, name), INPUT_TABLES[name])
+
+
+def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The given columns of plain Parquet data, or of the present version of a stored table."""
+    stored = Table(spark, path, schema)
+    return stored.read() if stored.exists() else spark.read.schema(schema).parquet(path)

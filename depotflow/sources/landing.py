@@ -1,7 +1,7 @@
 """A folder in which senders drop Parquet files for a stream to pick up."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,18 +23,22 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder whose files hold at most ``rows_per_file`` rows of a fixed schema."""
+    """A landing folder whose files hold at most ``rows_per_file`` rows of a fixed schema.
+
+    ``files_per_batch`` caps the batches of a job that sets no cap of its own.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     rows_per_file: int = DEFAULT_ROWS_PER_FILE
+    files_per_batch: int | None = None
 
     @property
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
 
-    def create(self) -> "Landing":
+    def create(self) -> Self:
         """Create the folder, so that a stream can start before the first file arrives."""
         Folder(self.spark, self.path).create()
         return self
@@ -54,7 +58,8 @@ class Landing:
     def stream(self, max_rows: int | None = None) -> DataFrame:
         """The rows as a stream. A batch takes whole files: as many as fit the cap, at least one."""
         reader = self.spark.readStream.schema(self.schema)
-        if max_rows:
-            reader = reader.option("maxFilesPerTrigger", max(1, max_rows // self.rows_per_file))
+        max_files = max(1, max_rows // self.rows_per_file) if max_rows else self.files_per_batch
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         # By default Spark ignores files that are a week older than the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(self.path)

@@ -12,6 +12,7 @@ streaming checkpoints do. Nothing is ever deleted; see ``Table.superseded_paths`
 import json
 import re
 from collections.abc import Iterable, Sequence
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,10 +35,18 @@ def _load_prefix(number: int) -> str:
     return f"{number:09d}_"
 
 
-def _load_name(number: int, key: str | None) -> str:
-    if key is not None and not re.fullmatch(r"[A-Za-z0-9.-]+", key):
+def _checked(key: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9.-]+", key):
         raise ValueError(f"A load key may hold only letters, digits, dots and dashes: {key!r}")
-    return f"{_LOAD}={_load_prefix(number)}{key or uuid4().hex}"
+    return key
+
+
+def _load_name(number: int, key: str | None) -> str:
+    return f"{_LOAD}={_load_prefix(number)}{_checked(key or uuid4().hex)}"
+
+
+def _load_pattern(key: str) -> str:
+    return f"{_LOAD}=*_{_checked(key)}"
 
 
 class Table:
@@ -70,7 +79,7 @@ class Table:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def create(self) -> "Table":
+    def create(self) -> Self:
         """Create the table empty. If it exists, check that it has the columns, and leave it."""
         if not self.exists():
             return self.recreate()
@@ -79,7 +88,7 @@ class Table:
             raise ValueError(f"The table at {self.path} lacks {', '.join(sorted(lacking))}")
         return self
 
-    def recreate(self) -> "Table":
+    def recreate(self) -> Self:
         """Drop whatever the table holds and start again with an empty one."""
         self._publish_version(self._staging(), self.schema)
         return self
@@ -90,7 +99,8 @@ class Table:
 
     def read_load(self, key: str) -> DataFrame:
         """Only the rows that were appended under ``key``."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.location()}/{_LOAD}=*_{key}")
+        load = self._newest() / _load_pattern(key)
+        return self.spark.read.schema(self.schema).parquet(load.path)
 
     def append(self, rows: DataFrame, key: str | None = None) -> None:
         """Add the rows as one load, matching columns by name.
@@ -120,7 +130,7 @@ class Table:
         omitted = {name: F.lit(None) for name in self.schema.names if name not in names}
         self.append(rows.withColumns(omitted))
 
-    def replace(self, rows: DataFrame, files: int | None = None) -> "Table":
+    def replace(self, rows: DataFrame, files: int | None = None) -> Self:
         """Make ``rows`` the table's whole content. They may be computed from the table itself.
 
         With ``order_by`` the files cover disjoint ranges; ``files`` then sets their number, which
@@ -129,7 +139,7 @@ class Table:
         self._replace(rows, files, key=None)
         return self
 
-    def rewrite(self, rows: DataFrame) -> "Table":
+    def rewrite(self, rows: DataFrame) -> Self:
         """Like ``replace``, for content that stands for the same loads, such as a compacted copy.
 
         The newest load still counts as present afterwards. It is the only one that a stream
@@ -140,7 +150,7 @@ class Table:
         return self
 
     def has_load(self, key: str) -> bool:
-        return self.exists() and self._newest().count(f"{_LOAD}=*_{key}") > 0
+        return self.exists() and self._newest().count(_load_pattern(key)) > 0
 
     def appended_loads(self) -> int:
         """How many loads were appended since the table was created or last replaced."""
@@ -223,21 +233,19 @@ class KeyedTable:
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None,
+        changes: Table,
         keys: Sequence[str],
         version: Sequence[str | Column] = (),
         deleted: str | None = None,
         compact_after: int = 200,
     ):
-        self.changes = Table(spark, path, schema, order_by=keys)
+        self.changes = changes
         self.keys = list(keys)
         self.version = list(version)
         self.deleted = deleted
         self.compact_after = compact_after
 
-    def create(self) -> "KeyedTable":
+    def create(self) -> Self:
         self.changes.create()
         return self
 
@@ -270,11 +278,6 @@ class KeyedTable:
             both = self.read_matching(increments).unionByName(increments)
             self.upsert(both.groupBy(*self.keys).agg(*sums), key)
 
-    def replace(self, rows: DataFrame) -> "KeyedTable":
-        """Start again from ``rows``, as if they were upserted into an empty table."""
-        self.changes.replace(self._one_per_key(rows))
-        return self
-
     def compact(self) -> None:
         """Rewrite the table without superseded rows. Readers see no difference.
 

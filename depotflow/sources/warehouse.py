@@ -1,10 +1,15 @@
 """A warehouse: one root folder with a layer of tables for each stage of the data's life."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from depotflow.sources.files import Folder
 from depotflow.sources.scratch import scratch_path
-from depotflow.sources.tables import Table
+from depotflow.sources.tables import KeyedTable, Table
 
 LAYERS = {
     "buffer": "rows that wait to be flushed to a log",
@@ -16,35 +21,46 @@ LAYERS = {
 }
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """Names the locations of tables and streaming checkpoints under one root."""
+    """Where tables and streaming checkpoints lie: ``<root>/<layer>/<table>`` by default.
+
+    ``locations`` places single tables elsewhere, by name, and ``checkpoints`` the checkpoints.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._root = Folder(spark, root)
+    spark: SparkSession
+    root: str
+    checkpoints: str | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse that lasts as long as the application, for trial runs of a job."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def create_layers(self) -> "Warehouse":
+    def create_layers(self) -> Self:
         """Create the layers that are missing."""
         for layer in LAYERS:
-            (self._root / layer).create()
+            (Folder(self.spark, self.root) / layer).create()
         return self
 
-    def path(self, layer: str, table: str) -> str:
+    def table(
+        self, layer: str, name: str, schema: StructType | None = None, order_by: Sequence[str] = ()
+    ) -> Table:
+        """A table of the warehouse, which need not exist yet."""
         if layer not in LAYERS:
             raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-        return (self._root / layer / table).path
+        path = self.locations.get(name) or f"{self.root}/{layer}/{name}"
+        return Table(self.spark, path, schema, order_by)
 
-    @property
-    def checkpoints(self) -> str:
-        return (self._root / "checkpoints").path
+    def keyed_table(
+        self, layer: str, name: str, schema: StructType, keys: Sequence[str], **options
+    ) -> KeyedTable:
+        """A table with one row per key; ``options`` are those of ``KeyedTable``."""
+        return KeyedTable(self.table(layer, name, schema, order_by=keys), keys, **options)
 
-    def checkpoint(self, stream: str) -> str:
-        return f"{self.checkpoints}/{stream}"
+    def checkpoint(self, *names: str) -> str:
+        return "/".join([self.checkpoints or f"{self.root}/checkpoints", *names])
 
 
 def register_table(table: Table, database: str, name: str) -> DataFrame:

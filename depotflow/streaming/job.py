@@ -1,34 +1,38 @@
-"""Running a stream batch by batch, so that a restart neither loses nor repeats anything.
+"""Streaming jobs that neither lose nor repeat anything when they stop and resume.
 
 Spark offers a batch again if the job stopped before recording it as done. Every batch therefore
 comes with a key that stays the same on a second offer, and tables accept each key once.
 """
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from depotflow.sources.landing import Source
 from depotflow.sources.scratch import cached
+from depotflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-BatchHandler = Callable[[DataFrame, str], None]
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How often a stream takes a batch, and how many rows at most.
+    """How often a stream takes a batch, and how many rows at most from each source.
 
     With an ``interval`` such as ``"5 seconds"`` the stream runs until it is stopped. Without one it
     works through what has arrived, batch after batch, and then ends.
@@ -38,16 +42,50 @@ class Pace:
     max_rows: int | None = None
 
 
-CATCH_UP = Pace()
+class StreamJob(ABC):
+    """A job that keeps tables of a warehouse up to date from one or more sources.
+
+    Its checkpoint is named by the job's ``name``, the sources and a ``version``. Raise the version
+    to read the sources again from their start.
+    """
+
+    name: ClassVar[str]
+    default_pace: ClassVar[Pace] = Pace(interval="1 minute")
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Turn the streams of the sources into the one whose batches go to ``apply``."""
+        return reduce(DataFrame.unionByName, streams)
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, key: str) -> None:
+        """Store a batch. Calling it again with the same key must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
 
+    def start(self, *sources: Source, pace: Pace | None = None, version: int = 1) -> StreamingQuery:
+        """Start or resume the job and return at once."""
+        pace = pace or self.default_pace
+        origin = "+".join(source.name for source in sources)
+        checkpoint = self.warehouse.checkpoint(self.name, origin, f"v{version}")
+        stream = self.prepare(*[source.stream(pace.max_rows) for source in sources])
+        return start_batches(stream, self.apply, checkpoint, pace.interval)
 
-def checkpoint_path(root: str, application: str, source: str, version: int = 1) -> str:
-    """Where an application keeps its position in a source. A new version starts from scratch."""
-    return f"{root.rstrip('/')}/{application}/{source}/v{version}"
+    def catch_up(self, *sources: Source, max_rows: int | None = None) -> Self:
+        """Work through everything that has arrived, and return when it is stored."""
+        finish(self.start(*sources, pace=Pace(max_rows=max_rows)))
+        return self
 
 
 def start_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace = CATCH_UP
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, key)`` for each batch that is not empty, resuming from ``checkpoint``.
 
@@ -63,7 +101,7 @@ def start_batches(
             if n_rows:
                 handle(rows, f"{stream_id}.{batch_id}")
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")

@@ -1,6 +1,7 @@
 """Feeding a stored table to a streaming job, to backfill its output or to try it out."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 from math import ceil
 
@@ -11,7 +12,6 @@ from depotflow.schemas import INPUT_TABLES
 from depotflow.sources.inputs import read_table, table_path
 from depotflow.sources.landing import DEFAULT_ROWS_PER_FILE, Landing
 from depotflow.sources.scratch import scratch_path
-from depotflow.streaming.runner import Pace
 
 DEFAULT_BATCHES = 3
 _MIN_ROWS_PER_FILE = 20_000
@@ -27,8 +27,8 @@ def empty_landing(
 
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, batches: int = DEFAULT_BATCHES
-) -> tuple[Landing, Pace]:
-    """A source and a pace that deliver a whole input table in about ``batches`` batches.
+) -> Landing:
+    """A source that delivers a whole input table in about ``batches`` batches.
 
     A table with enough files is streamed from where it lies. Only one with fewer files than
     batches is first copied into smaller ones.
@@ -36,14 +36,14 @@ def replay_table(
     rows = read_table(spark, data_dir, table)
     n_rows, n_files = max(rows.count(), 1), len(rows.inputFiles())
     if n_files >= max(batches, 2):
-        source = Landing(spark, table_path(data_dir, table), rows.schema, ceil(n_rows / n_files))
-        return source, Pace(max_rows=source.rows_per_file * ceil(n_files / batches))
+        path = table_path(data_dir, table)
+        return Landing(spark, path, rows.schema, ceil(n_rows / n_files), ceil(n_files / batches))
     files_per_batch = min(
         ceil(n_rows / batches / _MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism
     )
     source = empty_landing(spark, table, ceil(n_rows / batches / files_per_batch))
     source.add(rows)
-    return source, Pace(max_rows=source.rows_per_file * ceil(source.count_files() / batches))
+    return replace(source, files_per_batch=ceil(source.count_files() / batches))
 
 
 def ascending_parts(

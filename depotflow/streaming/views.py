@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.sources.files import Folder
 from depotflow.sources.tables import Table
-from depotflow.streaming.runner import Pace, start_batches
+from depotflow.streaming.job import start_batches
 
 _ATTACHED = "attached-at-"
 
@@ -39,5 +39,5 @@ class InsertView:
             self.source.stream_appends(self.attach(), max_files),
             lambda rows, key: self.target.append(self.transform(rows), key),
             f"{self.checkpoint}/stream",
-            Pace(interval),
+            interval,
         )
