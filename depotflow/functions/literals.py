@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
+_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -36,11 +36,18 @@ def parse_time(text: Column) -> Column:
 
 
 def parse_csv_line(line: Column, fields: list[str]) -> Column:
-    """A struct with the line's unquoted, untrimmed text fields; an empty field is null.
+    """A struct with the line's unquoted, untrimmed text fields.
 
-    The struct is null if the line has another number of fields or leaves a quote open. That is
-    checked first because Spark's CSV reader repairs such lines without saying so.
+    The struct is null if the line has another number of fields or leaves a quote open. ``from_csv``
+    would repair such a line without saying so. It also drops NUL characters, and lets a line that
+    holds U+FFFF spill into the next row.
     """
-    schema = ", ".join(f"`{name}` string" for name in fields)
-    well_formed = matches_whole(line, ",".join([_CSV_FIELD] * len(fields)))
-    return F.when(well_formed, F.from_csv(line, schema, {"escape": '"'}))
+    pattern = ",".join([_CSV_FIELD] * len(fields))
+
+    def unquoted(number: int) -> Column:
+        text = F.regexp_extract(line, rf"\A{pattern}\z", number)
+        inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inside).otherwise(text)
+
+    values = [unquoted(number).alias(name) for number, name in enumerate(fields, start=1)]
+    return F.when(matches_whole(line, pattern), F.struct(*values))

@@ -1,71 +1,70 @@
-"""A Bloom filter kept as a table of 64-bit words, so that it can be of any size.
+"""A Bloom filter kept as a table of 512-bit blocks, so that it can be of any size.
 
-Each key sets a few bits within a single word. Building is one aggregation and probing is one
-equi-join on the word's number.
+Each key belongs to one block and sets one bit in each of the block's eight words. Building the
+filter is one aggregation, and probing it is one equi-join on the block's number.
 """
 
 from functools import cached_property, reduce
+from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.sources.tables import Table
 
-# Sixteen bits per key let about one absent key in 200 through.
-_KEYS_PER_WORD = 4
-_BITS_SET_PER_KEY = 5
-_MAX_BROADCAST_WORDS = 4_000_000
+# About 13 bits per key let one absent key in 300 through.
+_KEYS_PER_BLOCK = 40
+_WORDS_PER_BLOCK = 8
+_MAX_BROADCAST_BLOCKS = 500_000
 
 
 class BloomFilter:
     """A stored summary of a set of keys that never denies a member and seldom admits another."""
 
-    def __init__(self, words: Table, max_broadcast_words: int = _MAX_BROADCAST_WORDS):
-        self._words = words.read()
-        self._max_broadcast_words = max_broadcast_words
+    def __init__(self, blocks: Table, max_broadcast_blocks: int = _MAX_BROADCAST_BLOCKS):
+        self._blocks = blocks.read()
+        self._max_broadcast_blocks = max_broadcast_blocks
 
     @classmethod
-    def build(cls, members: DataFrame, key: str, words: Table) -> "BloomFilter":
-        """Summarise the values of ``key`` into ``words``, replacing what the table held."""
-        n_words = members.select(F.approx_count_distinct(key)).first()[0] // _KEYS_PER_WORD + 1
-        words.replace(
-            members.groupBy(_word_no(key, n_words).alias("word_no"))
-            .agg(F.bit_or(_bit_mask(key)).alias("bits"))
-            .withColumn("n_words", F.lit(n_words).cast("long"))
+    def build(cls, members: DataFrame, key: str, blocks: Table) -> Self:
+        """Summarise the values of ``key`` into ``blocks``, replacing what the table held."""
+        n_blocks = members.select(F.approx_count_distinct(key)).first()[0] // _KEYS_PER_BLOCK + 1
+        one = F.lit(1).cast("long")
+        words = [F.bit_or(F.call_function("shiftleft", one, bit)) for bit in _bit_numbers(key)]
+        blocks.replace(
+            members.groupBy(_block_no(key, n_blocks).alias("block_no"))
+            .agg(F.array(*words).alias("words"))
+            .withColumn("n_blocks", F.lit(n_blocks).cast("long"))
         )
-        return cls(words)
+        return cls(blocks)
 
     @cached_property
-    def n_words(self) -> int:
-        stored = self._words.select("n_words").first()
-        return stored.n_words if stored else 1
+    def n_blocks(self) -> int:
+        stored = self._blocks.select("n_blocks").first()
+        return stored.n_blocks if stored else 1
 
     @property
     def fits_in_memory(self) -> bool:
         """Whether ``screen`` broadcasts the filter. If not, it shuffles the screened rows."""
-        return self.n_words <= self._max_broadcast_words
+        return self.n_blocks <= self._max_broadcast_blocks
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key``, of the same type as when building, may be a member."""
-        words = self._words.select(F.col("word_no").alias("_word_no"), F.col("bits").alias("_bits"))
-        mask = _bit_mask(key)
-        all_bits_set = [
-            _word_no(key, self.n_words) == F.col("_word_no"),
-            F.col("_bits").bitwiseAND(mask) == mask,
-        ]
-        probed = F.broadcast(words) if self.fits_in_memory else words
-        return rows.join(probed, all_bits_set, "left_semi")
+        blocks = self._blocks.select("block_no", "words").toDF("_block_no", "_words")
+        bits = [F.bit_get(F.col("_words")[n], bit) == 1 for n, bit in enumerate(_bit_numbers(key))]
+        admitted = reduce(and_, bits, _block_no(key, self.n_blocks) == F.col("_block_no"))
+        probed = F.broadcast(blocks) if self.fits_in_memory else blocks
+        return rows.join(probed, admitted, "left_semi")
 
 
-def _word_no(key: str, n_words: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_words))
+def _block_no(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks))
 
 
-def _bit_mask(key: str) -> Column:
+def _bit_numbers(key: str) -> list[Column]:
     digest = F.xxhash64(F.lit("bits"), key)
-    places = [
-        F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int")
-        for n in range(_BITS_SET_PER_KEY)
+    return [
+        F.shiftrightunsigned(digest, 6 * word).bitwiseAND(63).cast("int")
+        for word in range(_WORDS_PER_BLOCK)
     ]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

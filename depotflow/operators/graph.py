@@ -143,7 +143,8 @@ def hop_distances(pairs: DataFrame, sources: DataFrame, member: str, link: str)
         frontier = reader.parquet(f"{folder}/hops={hops}")
         if frontier.isEmpty():
             break
-        neighbours = cross(cross(frontier, member, link), link, member)
+        # Written out, a small frontier is known to be small, and the pairs need not be shuffled.
+        neighbours = cross(materialize(cross(frontier, member, link), "links"), link, member)
         # Links work both ways, so a neighbour that was seen before lies in the last two levels.
         frontier, behind = neighbours.join(frontier.union(behind), member, "left_anti"), frontier
     return reader.parquet(folder).select(member, F.col("hops").cast("int"), "source")

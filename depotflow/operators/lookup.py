@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.sentinels import type_default
 from depotflow.operators.latest import Order, first_by_key
 from depotflow.operators.sequences import Sequences, greatest_before
-from depotflow.operators.skew import salted_join
+from depotflow.operators.skew import HotKeys, add_salt, salted_join
 from depotflow.sources.scratch import materialize
 
 
@@ -75,10 +75,16 @@ def same_keys(keys: Sequence[str], prefix: str) -> list[Column]:
     return [F.col(key).eqNullSafe(F.col(f"{prefix}{key}")) for key in keys]
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``; null is a key like any other."""
-    twins = wanted.select([F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
-    return rows.join(twins, same_keys(keys, "_wanted_"), "left_semi")
+def having_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``; null is a key like any other.
+
+    ``hot`` names the values of the first key that hold too many of the rows for one task.
+    """
+    salted, distinct, salt = add_salt(rows, wanted.select(*keys).distinct(), keys[0], hot or {})
+    twins = distinct.toDF(*[f"_wanted_{name}" for name in distinct.columns])
+    return salted.join(twins, same_keys([*keys, *salt], "_wanted_"), "left_semi").drop(*salt)
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, row_id: str) -> DataFrame:

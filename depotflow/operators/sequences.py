@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -119,10 +120,19 @@ class Sequences:
     _is_hot: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Plan the slices. This counts and samples ``rows``, so they should be cheap to reread."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+    ) -> Self:
+        """Plan the slices by counting and sampling the rows.
+
+        If they are costly to read again, give a cheaper DataFrame that is skewed ``like`` them.
+        """
         sliced = rows.withColumn(_SLICE, F.lit(0))
-        sample = sample_cuts(rows, keys, order)
+        sample = sample_cuts(rows if like is None else like, keys, order)
         place = F.struct(*keys, *order)
         cuts = [] if sample is None else sample.select(*keys, F.to_json(place)).collect()
         if not cuts:
@@ -134,11 +144,11 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self._sliced.drop(_SLICE)
 
-    def where(self, condition: Column) -> "Sequences":
+    def where(self, condition: Column) -> Self:
         """Keep some rows; later measures see only those."""
         return Sequences(self.keys, self.order, self._sliced.where(condition), self._is_hot)
 
-    def measure(self, **measures: Measure) -> "Sequences":
+    def measure(self, **measures: Measure) -> Self:
         """Add a column for each measure."""
         if self._is_hot is None:
             rows, groups = self._sliced, self.keys

@@ -75,15 +75,23 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched right rows")
     hot = hot_keys(left, key) if hot is None else hot
+    left, right, salt = add_salt(left, right, key, hot)
+    return left.join(right, [key, *salt], how).drop(*salt)
+
+
+def add_salt(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a salted join, and the columns to join them on besides their keys."""
     if not hot:
-        return left.join(right, key, how)
+        return left, right, []
     salts = _salts_for(F.col(key), hot)
     # Adding the task number deals identical rows out in turn. Unlike a random number, it is the
     # same when a task is run again.
     spread = F.pmod(F.hash(*left.columns) % salts + F.spark_partition_id(), salts)
     dealt = left.withColumn("_salt", F.when(is_one_of(F.col(key), set(hot)), spread).otherwise(0))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt, copied, ["_salt"]
 
 
 def _salts_for(key: Column, hot: HotKeys) -> Column:

@@ -81,7 +81,6 @@ from depotflow.plans.places.directory import (
     block_office_history,
     office_place_summary,
     stream_place_directory,
-    writeoffs_by_office,
 )
 from depotflow.plans.places.enrichment import (
     open_date_backfill,
@@ -99,6 +98,7 @@ from depotflow.plans.places.offices import (
     office_dimension_upsert,
     office_lookup_audit,
 )
+from depotflow.plans.places.writeoffs import top_writeoff_places, writeoffs_by_office
 from depotflow.plans.quality.gaps import (
     block_quality_clusters,
     missing_value_patterns,
@@ -209,6 +209,7 @@ __all__ = [
     "stream_state_stock",
     "stream_topic_routing",
     "tare_contents_status",
+    "top_writeoff_places",
     "topic_field_census",
     "topic_offset_gaps",
     "topic_replay_as_text",

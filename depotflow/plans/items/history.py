@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import Moment, as_datetime, day_of, moment
 from depotflow.operators.changes import side_by_side
+from depotflow.operators.lookup import having_keys
 from depotflow.operators.sequences import Sequences, following, previous, row_number, total
-from depotflow.operators.skew import salted_join
+from depotflow.operators.skew import hot_keys
 from depotflow.plans.items.current_state import SCAN_ORDER
 from depotflow.schemas import BOOLEAN, LONG, NUMBERED_SCAN, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
@@ -81,12 +82,13 @@ def repair_history(periods: KeyedTable, log: DataFrame, new_scans: DataFrame) ->
     those, with their ``change``; a deleted period shows its old values.
     """
     items = materialize(new_scans.select("shk_id").distinct(), "touched-items")
-    scans = salted_join(log.select(NUMBERED_SCAN.names), items, "shk_id", "left_semi")
+    hot = hot_keys(log, "shk_id")
+    scans = having_keys(log.select(NUMBERED_SCAN.names), items, ["shk_id"], hot)
     recomputed = state_runs(materialize(scans, "touched-scans")).select(PERIOD.names)
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     changes = materialize(
-        side_by_side(periods.read_matching(items, ["shk_id"]), recomputed, periods.keys)
+        side_by_side(periods.read_matching(items, ["shk_id"], hot), recomputed, periods.keys)
         .where(~old.eqNullSafe(new))
         .withColumn("period", F.coalesce(new, old))
         .select("start_seq", change.alias("change"), "shk_id", "period.*"),

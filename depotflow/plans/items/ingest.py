@@ -4,7 +4,6 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.literals import parse_integer, parse_time
 from depotflow.functions.times import Moment, moment
@@ -23,13 +22,12 @@ from depotflow.schemas import (
     columns,
 )
 from depotflow.sources.inputs import read_table
-from depotflow.sources.landing import Source
-from depotflow.sources.scratch import cached
+from depotflow.sources.scratch import materialize
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.buffer import WriteBuffer
 from depotflow.streaming.dedup import first_occurrences
-from depotflow.streaming.job import Pace, StreamJob, finish, start_batches, state_on_disk
+from depotflow.streaming.job import STATE_ON_DISK, Pace, StreamJob, finish, start_batches
 from depotflow.streaming.replay import replay_table
 from depotflow.streaming.views import InsertView
 
@@ -73,12 +71,12 @@ class InsertIngest(StreamJob):
     def apply(self, batch: DataFrame, key: str) -> None:
         seen = self.log.read().select("insert_id").union(self.rejects.read().select("insert_id"))
         unseen = not_yet_in(batch.dropDuplicates(["insert_id"]), seen, "insert_id")
-        with cached(coerce_inserts(unseen)) as inserts:
-            accepted = inserts.where(F.col("reason").isNull())
-            scans = accepted.select("insert_id", F.posexplode("scans").alias("index", "scan"))
-            numbered = scans.select("insert_id", (F.col("index") + 1).alias("tuple_no"), "scan.*")
-            self.log.append(numbered.hint("rebalance"), key)
-            self.rejects.append(inserts.where(F.col("reason").isNotNull()), key)
+        inserts = materialize(coerce_inserts(unseen), "inserts")
+        accepted = inserts.where(F.col("reason").isNull())
+        scans = accepted.select("insert_id", F.posexplode("scans").alias("index", "scan"))
+        numbered = scans.select("insert_id", (F.col("index") + 1).alias("tuple_no"), "scan.*")
+        self.log.append(numbered, key)
+        self.rejects.append(inserts.where(F.col("reason").isNotNull()), key)
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -88,15 +86,12 @@ class ScanDeduplication(StreamJob):
     """Appends each distinct scan to a table once, however late its copies arrive."""
 
     name = "distinct_scans"
+    settings = STATE_ON_DISK
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.scans = warehouse.table("stage", self.name, SCAN).create()
 
-    def start(self, *sources: Source, **options) -> StreamingQuery:
-        with state_on_disk(self.warehouse.spark):
-            return super().start(*sources, **options)
-
     def prepare(self, scans: DataFrame) -> DataFrame:
         return first_occurrences(scans.select(SCAN.names))
 

@@ -17,7 +17,6 @@ from depotflow.operators.sequences import Sequences, greatest_before
 from depotflow.plans.items.current_state import ITEM_STATE, SCAN_ORDER, latest_scan_table
 from depotflow.schemas import LOGGED_SCAN, LONG, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.scratch import cached
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import ascending_parts, empty_landing, replay_table
@@ -44,20 +43,20 @@ class ChangeFeed(StreamJob):
         if self.items.has_load(key):
             return
         remembered = self.items.read_matching(scans).withColumn("is_new", F.lit(False))
-        with cached(remembered.unionByName(scans.withColumn("is_new", F.lit(True)))) as timeline:
-            self.changes.append(_state_changes(timeline), key)
+        timeline = remembered.unionByName(scans.withColumn("is_new", F.lit(True)))
+        self.changes.append(_state_changes(timeline, scans), key)
         self.items.upsert(scans, key)
 
     def read(self) -> DataFrame:
         return self.changes.read()
 
 
-def _state_changes(timeline: DataFrame) -> DataFrame:
+def _state_changes(timeline: DataFrame, new_scans: DataFrame) -> DataFrame:
     """The new scans that become current with another state than the scan they replace."""
     replaced = F.col("replaced")
     changes = (F.col("dt") >= replaced["dt"]) & (F.col("state_id") != replaced["state_id"])
     return (
-        Sequences.of(timeline, ["shk_id"], ["seq"])
+        Sequences.of(timeline, ["shk_id"], ["seq"], like=new_scans)
         .measure(replaced=greatest_before(F.struct(*SCAN_ORDER, "state_id")))
         .rows.where(F.col("is_new") & (replaced.isNull() | changes))
         .withColumn("old_state_id", replaced["state_id"])

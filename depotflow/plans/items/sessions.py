@@ -11,7 +11,6 @@ from depotflow.functions.sentinels import known
 from depotflow.functions.times import epoch_seconds, seconds_between
 from depotflow.plans.items.current_state import ITEM_STATE
 from depotflow.schemas import BOOLEAN, LONG, TEXT, TIME, columns
-from depotflow.sources.scratch import cached
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
@@ -39,14 +38,14 @@ class ScanSessions(StreamJob):
     def apply(self, scans: DataFrame, key: str) -> None:
         """Write the sessions that the scans start or extend, and delete those they swallow."""
         stored = self.sessions.read_matching(scans, ["shk_id"]).withColumn("is_new", F.lit(False))
-        with cached(self._chain(stored.unionByName(self._pieces(scans)))) as pieces:
-            touched = _combine(pieces, "session_start").where("is_new")
-            starts_later = F.col("first_dt") > F.col("session_start")
-            swallowed = pieces.where(~F.col("is_new") & starts_later)
-            changes = touched.select(*SESSION.names, F.lit(False).alias("deleted")).union(
-                swallowed.select(*SESSION.names, F.lit(True))
-            )
-            self.sessions.upsert(changes, key)
+        pieces = self._chain(stored.unionByName(self._pieces(scans)))
+        is_swallowed = ~F.col("is_new") & (F.col("first_dt") > F.col("session_start"))
+        # A swallowed session counts towards the merged one, and once more as its own deletion.
+        fates = F.when(is_swallowed, F.lit([False, True])).otherwise(F.lit([False]))
+        start = F.when(F.col("deleted"), F.col("first_dt")).otherwise(F.col("session_start"))
+        fated = pieces.withColumn("deleted", F.explode(fates)).withColumn("session_start", start)
+        sessions = _combine(fated, "session_start", "deleted")
+        self.sessions.upsert(sessions.where(F.col("is_new") | F.col("deleted")), key)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("last_seq")
@@ -66,7 +65,7 @@ class ScanSessions(StreamJob):
             F.col("seq").alias("last_seq"),
             F.lit(True).alias("is_new"),
         )
-        return _combine(single_scans, "slot")
+        return _combine(single_scans, "slot").drop("slot")
 
     def _chain(self, pieces: DataFrame) -> DataFrame:
         """Add to each piece the ``session_start`` of the session that it belongs to."""
@@ -78,16 +77,16 @@ class ScanSessions(StreamJob):
         return paused.withColumn("session_start", F.max(own_start).over(in_order)).drop("pause")
 
 
-def _combine(pieces: DataFrame, group: str) -> DataFrame:
+def _combine(pieces: DataFrame, *groups: str) -> DataFrame:
     return (
-        pieces.groupBy("shk_id", group)
+        pieces.groupBy("shk_id", *groups)
         .agg(
             F.min("first_dt").alias("first_dt"),
             F.sum("n_scans").alias("n_scans"),
             F.max(F.struct("last_dt", "last_seq", "last_state_id")).alias("last"),
             F.bool_or("is_new").alias("is_new"),
         )
-        .select("shk_id", "first_dt", "n_scans", "last.*", "is_new")
+        .select("shk_id", *groups, "first_dt", "n_scans", "last.*", "is_new")
     )
 
 

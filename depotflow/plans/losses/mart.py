@@ -18,7 +18,7 @@ from depotflow.sources.receivers import FolderReceiver, Receiver
 from depotflow.sources.scratch import scratch_path
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
-from depotflow.streaming.job import StreamJob
+from depotflow.streaming.job import SMALL_STATE, StreamJob
 from depotflow.streaming.replay import replay_table
 
 SYNCED_COUNT = columns(dt_last_load=TIME, qty=LONG, lostreason_id=LONG, state_id_last=TEXT)
@@ -58,6 +58,7 @@ class RunningLossCounts(StreamJob):
     """After each batch of new losses, upserts the running totals of the groups that it touched."""
 
     name = "running_loss_counts"
+    settings = SMALL_STATE
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -62,7 +62,7 @@ def screen_scans(scans: DataFrame, lost: BloomFilter) -> DataFrame:
 
 
 def lost_item_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scanned items that are lost and about one in 200 others, from a stored Bloom filter."""
+    """All scanned items that are lost and about one in 300 others, from a stored Bloom filter."""
     summary = Warehouse.scratch(spark).table("report", "lost_barcode_filter")
     losses = read_table(spark, data_dir, "lost_items").where(known("shk_id"))
     lost = BloomFilter.build(losses, "shk_id", summary)

@@ -5,6 +5,7 @@ would hold the whole scan log in its state store and pair every loss with every
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import epoch_seconds
 from depotflow.operators.lookup import as_of_join, having_keys
+from depotflow.operators.skew import hot_keys
 from depotflow.schemas import LONG, NUMBERED_SCAN, TEXT, TIME, columns
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
@@ -50,9 +52,10 @@ class LostItemSightings(StreamJob):
         new_losses = batch.where(is_loss).select(DATED_LOSS.names)
         new_scans = batch.where(~is_loss).select(NUMBERED_SCAN.names)
         self.losses.append(new_losses, key)
-        losses = having_keys(self.losses.read(), batch, ["shk_id"]).distinct()
-        candidates = having_keys(new_scans, self.losses.read(), ["shk_id"]).union(
-            self._stored_scans_for(new_losses)
+        of_items_in = partial(having_keys, keys=["shk_id"], hot=hot_keys(batch, "shk_id"))
+        losses = of_items_in(self.losses.read(), batch).distinct()
+        candidates = of_items_in(new_scans, self.losses.read()).union(
+            of_items_in(self._stored_scans_after(new_losses), new_losses)
         )
         self.sightings.upsert(first_scans_after(losses, candidates, self.within), key)
         self.scans.append(new_scans, key)
@@ -60,12 +63,11 @@ class LostItemSightings(StreamJob):
     def read(self) -> DataFrame:
         return self.sightings.read().drop("found_seq")
 
-    def _stored_scans_for(self, losses: DataFrame) -> DataFrame:
-        """Earlier scans that might match. New losses are recent, so few files are read."""
+    def _stored_scans_after(self, losses: DataFrame) -> DataFrame:
+        """The scans within reach of the losses. New losses are recent, so few files are read."""
         span = [bound("dt_lost").cast("string") for bound in (F.min, F.max)]
         first, last = (F.lit(text).cast(TIME) for text in losses.select(span).first())
-        in_reach = self.scans.read().where(F.col("dt").between(first, last + F.lit(self.within)))
-        return having_keys(in_reach, losses, ["shk_id"])
+        return self.scans.read().where(F.col("dt").between(first, last + F.lit(self.within)))
 
 
 def first_scans_after(losses: DataFrame, scans: DataFrame, within: timedelta) -> DataFrame:

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.sentinels import known
-from depotflow.functions.times import month_start
 from depotflow.operators.latest import latest_by_key
-from depotflow.operators.lookup import as_of_join
 from depotflow.operators.sequences import Sequences, following, previous, row_number
 from depotflow.plans.places.messages import place_updates, valid_messages
 from depotflow.plans.places.offices import with_open_date
@@ -91,28 +89,3 @@ def block_office_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .rows.withColumnRenamed("sent_at", "valid_from")
         .select("wh_id", "period_no", "office_id", "valid_from", "valid_to")
     )
-
-
-def writeoffs_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly write-offs per office; a block counts for the office that it belonged to then.
-
-    Write-offs of blocks that no message had named yet are reported under a null office.
-    """
-    owners = block_owners(read_table(spark, data_dir, "place_topic"))
-    writeoffs = (
-        read_table(spark, data_dir, "writeoff_records")
-        .where(F.col("dt_writeoff").isNotNull())
-        .groupBy(F.col("wh_id_writeoff").alias("wh_id"), "dt_writeoff", "shk_id")
-        .count()
-    )
-    months = (
-        as_of_join(writeoffs, owners, "wh_id", "dt_writeoff", MESSAGE_ORDER)
-        .groupBy(month_start(F.col("dt_writeoff")).alias("month_start"), "office_id")
-        .agg(
-            F.sum("count").alias("n_records"),
-            F.count_distinct(F.when(known("shk_id"), F.col("shk_id"))).alias("n_items"),
-        )
-    )
-    return with_open_date(months, read_table(spark, data_dir, "branch_offices")).select(
-        "month_start", "office_id", "open_date", "n_records", "n_items"
-    )

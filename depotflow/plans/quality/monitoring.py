@@ -10,7 +10,7 @@ from depotflow.plans.quality.rules import PROFILED
 from depotflow.schemas import LONG, TIME, columns
 from depotflow.sources.inputs import read_table
 from depotflow.sources.warehouse import Warehouse
-from depotflow.streaming.job import StreamJob
+from depotflow.streaming.job import SMALL_STATE, StreamJob
 from depotflow.streaming.replay import replay_table
 
 BASELINE_DAYS = 7
@@ -83,12 +83,13 @@ def state_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("share", F.try_divide("n", F.sum("n").over(in_day)))
         .withColumn("base_share", F.try_divide("base", F.sum("base").over(in_day)))
     )
+    half_the_gaps = F.sum(F.abs(F.col("share") - F.col("base_share"))) / 2
     return (
         states.groupBy("dt_date")
         .agg(
             F.sum("n").alias("n_rows"),
             F.sum("base").alias("base_rows"),
-            (F.sum(F.abs(F.col("share") - F.col("base_share"))) / 2).alias("distance"),
+            F.when(half_the_gaps > 1, 1.0).otherwise(half_the_gaps).alias("distance"),
             F.count_if(F.col("base") == 0).alias("n_new_states"),
         )
         .where(F.col("n_rows") > 0)
@@ -103,6 +104,7 @@ class QualityMonitor(StreamJob):
     """
 
     name = "quality_windows"
+    settings = SMALL_STATE
 
     def __init__(self, warehouse: Warehouse, length: str = "24 hours", every: str = "6 hours"):
         super().__init__(warehouse)

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names, through Spark's Hadoop client."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -54,16 +56,6 @@ class Folder:
         finally:
             stream.close()
 
-    def create_temporary(self, name: str) -> "Folder":
-        """Create a new folder inside this one that is removed when the application ends."""
-        child = self / name
-        files, path = child._resolve()
-        if files.exists(path):
-            raise FileExistsError(child.path)
-        files.mkdirs(path)
-        files.deleteOnExit(path)
-        return child
-
     def _glob(self, pattern: str):
         files, path = (self / pattern)._resolve()
         return files.globStatus(path) or []
@@ -71,3 +63,18 @@ class Folder:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, removed by ``discard`` or when the application ends."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self.create()
+        files, path = self._resolve()
+        files.deleteOnExit(path)
+
+    def discard(self) -> None:
+        files, path = self._resolve()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)

@@ -3,14 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.sources.files import Folder
+from depotflow.sources.files import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the executors are threads of the application's own process."""
@@ -34,9 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the application."""
-    parent = Folder(spark, shared_folder(spark))
-    return parent.create_temporary(f"depotflow-{label}-{uuid4().hex}").path
+    """A new, empty folder in the shared folder.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = TemporaryFolder(Folder(spark, shared_folder(spark)), f"depotflow-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a long-lived job must."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -53,7 +72,10 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of the block, to use them several times."""
+    """Keep ``rows`` on the executors for the length of the block, to use them several times.
+
+    After a shuffle prefer ``materialize``: a cache keeps Spark from merging small partitions.
+    """
     rows.persist()
     try:
         yield rows

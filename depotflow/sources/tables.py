@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from depotflow.operators.latest import latest_by_key
 from depotflow.operators.lookup import having_keys
+from depotflow.operators.skew import HotKeys
 from depotflow.schemas import TEXT, columns
 from depotflow.sources.files import Folder
-from depotflow.sources.scratch import cached
 
 _VERSION = "_version"
 _LOAD = "_load"
@@ -253,9 +253,11 @@ class KeyedTable:
         """The winning row of every key."""
         return self._without_deleted(self._winners(self.changes._read_loads()))
 
-    def read_matching(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The winners whose key columns ``on`` occur in ``wanted``; only those are collapsed."""
-        stored = having_keys(self.changes._read_loads(), wanted, on or self.keys)
+    def read_matching(
+        self, wanted: DataFrame, on: Sequence[str] | None = None, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """The winners whose key columns ``on`` occur in ``wanted``; see ``having_keys``."""
+        stored = having_keys(self.changes._read_loads(), wanted, on or self.keys, hot)
         return self._without_deleted(self._winners(stored))
 
     def has_load(self, key: str) -> bool:
@@ -274,9 +276,8 @@ class KeyedTable:
     def add(self, amounts: DataFrame, key: str | None = None) -> None:
         """Add the rows' other columns to their keys' stored totals, once per ``key``."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        with cached(amounts.groupBy(*self.keys).agg(*sums)) as increments:
-            both = self.read_matching(increments).unionByName(increments)
-            self.upsert(both.groupBy(*self.keys).agg(*sums), key)
+        both = self.read_matching(amounts).unionByName(amounts)
+        self.upsert(both.groupBy(*self.keys).agg(*sums), key)
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows. Readers see no difference.

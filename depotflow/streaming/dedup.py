@@ -10,7 +10,7 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` shuffles every copy of a row to one task, which a stuck scanner would swamp.
     An aggregation merges the copies before the shuffle. It emits the rows that a batch touched, and
     the new ones among them are those seen at a single batch time. There is no watermark, so the
-    state holds every distinct row; keep it on disk with ``state_on_disk``.
+    state holds every distinct row and belongs on disk, in RocksDB.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

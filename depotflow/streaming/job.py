@@ -5,8 +5,9 @@ comes with a key that stays the same on a second offer, and tables accept each k
 """
 
 import logging
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -16,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.sources.landing import Source
-from depotflow.sources.scratch import cached
+from depotflow.sources.scratch import cached, scratch_scope
 from depotflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_STATE_ON_DISK = {
+_starting = threading.Lock()
+
+# Settings for a stream whose state is a few rows: a state store per shuffle partition is waste.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# Settings for a stream whose state grows with the data and must not lie on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,11 +52,12 @@ class StreamJob(ABC):
     """A job that keeps tables of a warehouse up to date from one or more sources.
 
     Its checkpoint is named by the job's ``name``, the sources and a ``version``. Raise the version
-    to read the sources again from their start.
+    to read the sources again from their start. ``settings`` are Spark settings for this stream.
     """
 
     name: ClassVar[str]
     default_pace: ClassVar[Pace] = Pace(interval="1 minute")
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -73,7 +80,8 @@ class StreamJob(ABC):
         origin = "+".join(source.name for source in sources)
         checkpoint = self.warehouse.checkpoint(self.name, origin, f"v{version}")
         stream = self.prepare(*[source.stream(pace.max_rows) for source in sources])
-        return start_batches(stream, self.apply, checkpoint, pace.interval)
+        with _overriding(stream.sparkSession, self.settings):
+            return start_batches(stream, self.apply, checkpoint, pace.interval)
 
     def catch_up(self, *sources: Source, max_rows: int | None = None) -> Self:
         """Work through everything that has arrived, and return when it is stored."""
@@ -95,7 +103,7 @@ def start_batches(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
+        with cached(rows), scratch_scope():
             n_rows = rows.count()
             logger.info("Batch %d of %s has %d rows", batch_id, checkpoint, n_rows)
             if n_rows:
@@ -120,16 +128,17 @@ def finish(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started inside the block in RocksDB instead of on the heap.
-
-    Settings that the session makes itself are left as they are.
-    """
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment: a stream keeps a copy of those that it was started with."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -14,7 +14,7 @@ from depotflow.sources.landing import DEFAULT_ROWS_PER_FILE, Landing
 from depotflow.sources.scratch import scratch_path
 
 DEFAULT_BATCHES = 3
-_MIN_ROWS_PER_FILE = 20_000
+_MIN_ROWS_PER_FILE = 5_000
 
 
 def empty_landing(

@@ -50,7 +50,8 @@ def test_literals_are_read_only_if_written_exactly(strained, parse, readings):
 def test_csv_lines_keep_their_text_and_are_never_repaired(spark):
     readings = {
         ' a ,"b,""c"""': {"one": " a ", "two": 'b,"c"'},
-        "#a\\,": {"one": "#a\\", "two": None},
+        "#a\\,": {"one": "#a\\", "two": ""},
+        "\0,\uffff": {"one": "\0", "two": "\uffff"},
         '"a\\",b': {"one": "a\\", "two": "b"},
         'a,"b': None,
         "a": None,

@@ -116,9 +116,9 @@ def test_absorption_is_the_same_solved_or_iterated(spark, max_direct_states):
 
 
 def test_a_stored_bloom_filter_screens_alike_broadcast_or_shuffled(strained, tmp_path):
-    words = Table(strained, str(tmp_path))
-    small = BloomFilter.build(strained.range(0, 100_000, 10), "id", words)
-    large = BloomFilter(words, max_broadcast_words=0)
+    blocks = Table(strained, str(tmp_path))
+    small = BloomFilter.build(strained.range(0, 100_000, 10), "id", blocks)
+    large = BloomFilter(blocks, max_broadcast_blocks=0)
     candidates = strained.range(100_000)
 
     flagged = {key for key, in bag(small.screen(candidates, "id"))}
