@@ -39,8 +39,8 @@ from depotflow.plans.items.history import period_table, repair_history
 from depotflow.plans.items.ingest import (
     InsertIngest,
     ScanDeduplication,
+    flush_scans,
     forward_new_scans,
-    scan_buffer,
 )
 from depotflow.plans.items.live import ChangeFeed, HourlyCounts, StateStock
 from depotflow.plans.items.sessions import ScanSessions
@@ -173,8 +173,8 @@ def _forward_scans(spark: SparkSession, args: Namespace) -> None:
 
 @_command("flush-scans", *WAREHOUSE_OPTIONS)
 def _flush_scans(spark: SparkSession, args: Namespace) -> None:
-    """Move the scans that wait in the write buffer to the log."""
-    scan_buffer(warehouse_from(spark, args)).flush()
+    """Move the scans that wait in the write buffer to the log and the current states."""
+    flush_scans(warehouse_from(spark, args))
 
 
 @_command("rebuild-items", _INPUT, *WAREHOUSE_OPTIONS)

@@ -4,7 +4,11 @@
 and move a time that falls into a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +41,17 @@ def within(time: Column, start: Moment, end: Moment) -> Column:
     return (time >= moment(start)) & (time < moment(end))
 
 
+def on_days(time: Column, days: Sequence[date]) -> Column:
+    """Whether ``time`` falls on one of the days.
+
+    Only ranges reach the file scan, so the days are also given as one range per year. A single
+    range would span the whole table as soon as one day comes from a clock that was reset.
+    """
+    years = [list(of_year) for _, of_year in groupby(sorted(days), key=lambda day: day.year)]
+    spans = [day_of(time).between(year[0], year[-1]) for year in years]
+    return reduce(or_, spans, F.lit(False)) & day_of(time).isin(days)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``; negative if they are the other way about."""
     return (later - earlier).cast("long")

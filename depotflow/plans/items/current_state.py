@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from depotflow.operators.latest import latest_by_key
 from depotflow.schemas import LOGGED_SCAN, LONG, SCAN, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay_table
@@ -22,7 +23,7 @@ ITEM_STATE = columns(shk_id=LONG, seq=LONG, dt=TIME, state_id=TEXT)
 
 def scan_log(warehouse: Warehouse) -> Table:
     """The raw log of all scans, repeats included."""
-    return warehouse.table("stage", "item_state_log", LOGGED_SCAN, order_by=["shk_id"])
+    return warehouse.table("stage", "item_state_log", LOGGED_SCAN, order_by=["shk_id", "seq"])
 
 
 def latest_scan_table(warehouse: Warehouse, name: str = "item_states") -> KeyedTable:

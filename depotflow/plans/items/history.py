@@ -17,8 +17,9 @@ from depotflow.operators.skew import hot_keys
 from depotflow.plans.items.current_state import SCAN_ORDER
 from depotflow.schemas import BOOLEAN, LONG, NUMBERED_SCAN, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.scratch import materialize
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 
 PERIOD = columns(shk_id=LONG, start_seq=LONG, state_id=TEXT, valid_from=TIME, valid_to=TIME)
@@ -111,7 +112,7 @@ def state_history_late_repair(
     log = read_table(spark, data_dir, "item_state_log")
     came_before = F.col("inserted_at") < moment(built_at)
     periods = period_table(Warehouse.scratch(spark))
-    periods.upsert(state_runs(log.where(came_before)))
+    periods.upsert(state_runs(log.where(came_before)).withColumn("deleted", F.lit(False)))
     return repair_history(periods, log, log.where(~came_before))
 
 

@@ -10,7 +10,7 @@ from depotflow.functions.times import Moment, moment
 from depotflow.operators.conform import first_broken
 from depotflow.operators.lookup import not_yet_in
 from depotflow.operators.messages import computed_once
-from depotflow.plans.items.current_state import SCAN_ORDER, scan_log
+from depotflow.plans.items.current_state import ITEM_STATE, SCAN_ORDER, latest_scan_table, scan_log
 from depotflow.schemas import (
     BUFFER_INSERT,
     INT,
@@ -108,6 +108,17 @@ def scan_buffer(warehouse: Warehouse) -> WriteBuffer:
     return WriteBuffer(waiting.create(), scan_log(warehouse).create(), row_id="seq")
 
 
+def flush_scans(warehouse: Warehouse) -> None:
+    """Carry the scans that wait in the buffer to the log and the current table.
+
+    The current table comes first. Offering it a scan again after a stop is harmless, whereas a scan
+    that has left the buffer would never be offered.
+    """
+    buffer = scan_buffer(warehouse)
+    latest_scan_table(warehouse).upsert(buffer.pending().select(ITEM_STATE.names))
+    buffer.flush()
+
+
 def cluster_log(scans: DataFrame, warehouse: Warehouse, rows_per_file: int = 10_000_000) -> Table:
     """Store the scans in files of disjoint barcode ranges, so that one item's history is cheap.
 

@@ -101,7 +101,7 @@ def backfill_open_dates(enriched: Table, offices: DataFrame) -> DataFrame:
     )
     if not corrections.isEmpty():
         matched = F.when(differs, F.col("matched")).otherwise(F.col("old_matched"))
-        enriched.replace(checked.withColumn("matched", matched))
+        enriched.rewrite(checked.withColumn("matched", matched))
     return corrections
 
 

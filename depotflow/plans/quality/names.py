@@ -61,23 +61,26 @@ def usual_names(records: DataFrame, pairs: Sequence[NamedId]) -> DataFrame:
 def fill_names(records: DataFrame) -> DataFrame:
     """Replace null or empty names of the last operation by their id's usual name, if it has one.
 
-    ``n_filled`` counts the names that were replaced in each row.
+    ``n_filled`` counts the names that were replaced in each row. Only rows that lack a name are
+    joined; the others pass through without a shuffle.
     """
     names = materialize(usual_names(records, OPERATION_NAMES), "usual-names")
-    filled = records.withColumn("n_filled", F.lit(0))
-    in_order = filled.columns
-    for kind, id_column, name_column in OPERATION_NAMES:
+    records = records.withColumn("n_filled", F.lit(0))
+    lacks = {pair: is_missing(F.col(pair.name_column), is_empty) for pair in OPERATION_NAMES}
+    lacks_any = F.greatest(*lacks.values())
+    filled = incomplete = records.where(lacks_any)
+    for (kind, id_column, name_column), lacks_name in lacks.items():
         usual = names.where(F.col("kind") == kind).select(
             F.col("entity_id").alias(id_column), "usual_name"
         )
-        fills = is_missing(F.col(name_column), is_empty) & F.col("usual_name").isNotNull()
+        fills = lacks_name & F.col("usual_name").isNotNull()
         repairs = {
             name_column: F.when(fills, F.col("usual_name")).otherwise(F.col(name_column)),
             "n_filled": F.col("n_filled") + fills.cast("int"),
         }
-        joined = salted_join(filled, usual, id_column, "left", hot_keys(records, id_column))
-        filled = joined.withColumns(repairs).select(in_order)
-    return filled
+        joined = salted_join(filled, usual, id_column, "left", hot_keys(incomplete, id_column))
+        filled = joined.withColumns(repairs).drop("usual_name")
+    return records.where(~lacks_any).unionByName(filled)
 
 
 def id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

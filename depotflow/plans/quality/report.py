@@ -1,17 +1,16 @@
 """The quality report: 33 fill, cardinality and sentinel metrics of the write-offs per period."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.times import Moment, day_of, hour_start, moment, within
+from depotflow.functions.times import Moment, day_of, hour_start, moment, on_days, within
 from depotflow.operators.profile import profile
 from depotflow.plans.quality.rules import REPORT_COLUMNS
 from depotflow.schemas import DATE, LONG, columns
 from depotflow.sources.inputs import read_table
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.scratch import scratch_path
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 
 
@@ -46,8 +45,7 @@ def refresh_days(report: KeyedTable, records: DataFrame, late_records: DataFrame
     touched = [day for day, in late_records.select(_day()).dropna().distinct().collect()]
     reported = [day for day, in report.read().select("dt_date").collect()]
     if touched:
-        span = within(F.col("dt_last"), min(touched), max(touched) + timedelta(days=1))
-        report.upsert(daily_profile(records.where(span & _day().isin(touched)), exact=True))
+        report.upsert(daily_profile(records.where(on_days(F.col("dt_last"), touched)), exact=True))
     day = F.col("dt_date")
     action = F.when(~day.isin(touched), "kept").when(day.isin(reported), "replaced")
     stored = report.read()

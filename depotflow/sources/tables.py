@@ -15,13 +15,10 @@ from collections.abc import Iterable, Sequence
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotflow.operators.latest import latest_by_key
-from depotflow.operators.lookup import having_keys
-from depotflow.operators.skew import HotKeys
 from depotflow.schemas import TEXT, columns
 from depotflow.sources.files import Folder
 
@@ -95,7 +92,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        return self._read_loads().drop(_LOAD)
+        return self._read(self._newest()).drop(_LOAD)
+
+    def read_by_load(self, load_no: str) -> tuple[DataFrame, int]:
+        """The rows, each with the ``load_no`` that brought it, and how many loads there are."""
+        version = self._newest()
+        number = F.substring_index(_LOAD, "_", 1).cast("int")
+        rows = self._read(version).withColumn(load_no, number).drop(_LOAD)
+        return rows, version.count(f"{_LOAD}=*")
 
     def read_load(self, key: str) -> DataFrame:
         """Only the rows that were appended under ``key``."""
@@ -183,9 +187,8 @@ class Table:
         """The folders of earlier versions, for a retention policy to remove once they are idle."""
         return [(self._root / name).path for name in self._versions()[:-1]]
 
-    def _read_loads(self) -> DataFrame:
-        schema = columns(self.schema, **{_LOAD: TEXT})
-        return self.spark.read.schema(schema).parquet(self.location())
+    def _read(self, version: Folder) -> DataFrame:
+        return self.spark.read.schema(columns(self.schema, **{_LOAD: TEXT})).parquet(version.path)
 
     def _replace(self, rows: DataFrame, files: int | None, key: str | None) -> None:
         if self._declared:
@@ -223,85 +226,5 @@ class Table:
         return StructType.fromJson(json.loads(self._newest().read_text(_SCHEMA_FILE)))
 
 
-class KeyedTable:
-    """A table with one row per key, upserted at a cost that follows the change and not the table.
-
-    Upserts are appended to ``changes`` and readers see each key's winner: the row with the
-    greatest ``version`` columns, then the one written last. Without version columns the last write
-    simply wins. A winner whose boolean ``deleted`` column is true hides its key.
-    """
-
-    def __init__(
-        self,
-        changes: Table,
-        keys: Sequence[str],
-        version: Sequence[str | Column] = (),
-        deleted: str | None = None,
-        compact_after: int = 200,
-    ):
-        self.changes = changes
-        self.keys = list(keys)
-        self.version = list(version)
-        self.deleted = deleted
-        self.compact_after = compact_after
-
-    def create(self) -> Self:
-        self.changes.create()
-        return self
-
-    def read(self) -> DataFrame:
-        """The winning row of every key."""
-        return self._without_deleted(self._winners(self.changes._read_loads()))
-
-    def read_matching(
-        self, wanted: DataFrame, on: Sequence[str] | None = None, hot: HotKeys | None = None
-    ) -> DataFrame:
-        """The winners whose key columns ``on`` occur in ``wanted``; see ``having_keys``."""
-        stored = having_keys(self.changes._read_loads(), wanted, on or self.keys, hot)
-        return self._without_deleted(self._winners(stored))
-
-    def has_load(self, key: str) -> bool:
-        return self.changes.has_load(key)
-
-    def upsert(self, rows: DataFrame, key: str | None = None) -> None:
-        """Offer rows to the table as one load, once per ``key``.
-
-        Without version columns the rows must not repeat a key, since nothing could choose among
-        them. The table is compacted whenever ``compact_after`` loads have piled up.
-        """
-        self.changes.append(self._one_per_key(rows), key)
-        if self.changes.appended_loads() >= self.compact_after:
-            self.compact()
-
-    def add(self, amounts: DataFrame, key: str | None = None) -> None:
-        """Add the rows' other columns to their keys' stored totals, once per ``key``."""
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        both = self.read_matching(amounts).unionByName(amounts)
-        self.upsert(both.groupBy(*self.keys).agg(*sums), key)
-
-    def compact(self) -> None:
-        """Rewrite the table without superseded rows. Readers see no difference.
-
-        A versioned table keeps its deletions, which must go on beating older rows that come late.
-        """
-        winners = self._winners(self.changes._read_loads())
-        if self.deleted and not self.version:
-            winners = winners.where(~F.col(self.deleted))
-        self.changes.rewrite(winners)
-
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        if self.deleted and self.deleted not in rows.columns:
-            rows = rows.withColumn(self.deleted, F.lit(False))
-        return latest_by_key(rows, self.keys, self.version) if self.version else rows
-
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        if self.changes._newest().count(f"{_LOAD}=*") > 1:
-            stored = latest_by_key(stored, self.keys, [*self.version, _LOAD])
-        return stored.drop(_LOAD)
-
-    def _without_deleted(self, winners: DataFrame) -> DataFrame:
-        return winners.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else winners
-
-
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depotflow.sources.files import Folder
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.scratch import scratch_path
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.tables import Table
 
 LAYERS = {
     "buffer": "rows that wait to be flushed to a log",

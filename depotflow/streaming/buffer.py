@@ -31,6 +31,9 @@ class WriteBuffer:
         return flushed.unionByName(self.pending().withColumn("pending", F.lit(True)))
 
     def flush(self) -> None:
-        """Move all waiting rows to the log as one load of few, large files."""
+        """Move all waiting rows to the log as one load of few, large files.
+
+        The buffer has a single writer, so nothing may be appended to it meanwhile.
+        """
         self.log.append(self.pending().hint("rebalance"))
         self.waiting.recreate()

@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from depotflow import plans
-from depotflow.functions.times import within
+from depotflow.functions.times import on_days, within
 from depotflow.plans.items.history import real_item_scans, state_runs
 from depotflow.plans.quality.report import daily_profile
 from depotflow.sources.inputs import read_table
@@ -34,6 +35,20 @@ def test_the_quality_profile_is_one_filtered_scan_and_one_shuffle(plan_of):
     assert "dt_writeoff" not in plan
 
 
+def test_a_list_of_days_reaches_the_scan_as_ranges(plan_of):
+    def two_days(spark, data_dir):
+        days = [date(1970, 1, 1), date(2024, 6, 5)]
+        records = read_table(spark, data_dir, "writeoff_records")
+        return records.where(on_days(F.col("dt_last"), days))
+
+    pushed = plan_of(two_days).partition("PushedFilters")[2]
+    assert "LessThan(dt_last,1970-01-02" in pushed and "OrEqual(dt_last,2024-06-05" in pushed
+
+
+def test_top_places_are_cut_to_the_leaders_before_the_shuffle(plan_of):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(plans.top_writeoff_places))
+
+
 def test_latest_states_are_reduced_before_their_only_shuffle(plan_of):
     _, before_shuffle = plan_of(plans.latest_item_states).split("Exchange")
     assert "partial_max" in before_shuffle and "inserted_at" not in before_shuffle

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.plans.definitions import sql_definition
-from depotflow.plans.items.current_state import ItemTracking, scan_log
+from depotflow.plans.items.current_state import ItemTracking, latest_scan_table, scan_log
 from depotflow.plans.items.ingest import (
     InsertIngest,
     ScanDeduplication,
+    flush_scans,
     forward_new_scans,
     scan_buffer,
 )
@@ -27,10 +28,11 @@ from depotflow.plans.places.offices import office_tables
 from depotflow.plans.quality.monitoring import QualityMonitor
 from depotflow.plans.topics.ledger import BatchLedger
 from depotflow.plans.topics.routing import MessageRouter
-from depotflow.schemas import LOGGED_SCAN
+from depotflow.schemas import LOGGED_SCAN, NUMBERED_SCAN
 from depotflow.sources.inputs import table_path
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.landing import Landing, Source
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import Pace, StreamJob, finish
 from depotflow.streaming.replay import empty_landing, replay_table
@@ -258,6 +260,24 @@ def test_a_flush_after_an_interrupted_one_changes_only_the_pending_flag(spark, w
     assert buffer.waiting.read().isEmpty()
 
 
+def test_literal_rows_pass_from_the_buffer_through_the_log_to_the_current_table(warehouse):
+    literals = [
+        (1, 10_000_000_001, "2024-06-26 10:00:02", "FIRST AT THAT SECOND"),
+        (2, 10_000_000_001, "2024-06-26 10:00:02", "LAST AT THAT SECOND"),
+        (3, 10_000_000_001, "2024-06-26 10:00:01", "OLDER"),
+        (4, 10_000_000_002, "2024-06-26 10:00:00", "REPEATED"),
+        (5, 10_000_000_002, "2024-06-26 10:00:00", "REPEATED"),
+    ]
+    scan_buffer(warehouse).waiting.insert_values(literals, NUMBERED_SCAN.names)
+
+    for _ in range(2):
+        flush_scans(warehouse)
+
+    assert scan_log(warehouse).read().count() == 5
+    current = latest_scan_table(warehouse).read().select("seq", "state_id")
+    assert bag(current) == bag([(2, "LAST AT THAT SECOND"), (5, "REPEATED")])
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, warehouse, tmp_path):
     scans = frame(spark, LOGGED_SCAN, [scan(seq, seq) for seq in range(60)])
     scans.repartition(6).write.parquet(table_path(tmp_path, "item_state_log"))
