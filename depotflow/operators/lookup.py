@@ -1,4 +1,4 @@
-"""Joins that give each left row at most one right row, and so never change the row count."""
+"""Joins that look at most one right row up for each left row, and so never multiply rows."""
 
 from collections.abc import Sequence
 

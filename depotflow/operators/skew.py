@@ -70,10 +70,13 @@ def salted_join(
     """An equi-join that deals the left rows of each hot key out to several tasks.
 
     Only the right rows of hot keys are copied, once per salt, so ``right`` should have few rows
-    per key. Pass ``hot`` to save finding the hot keys again for the same left side.
+    per key. Pass ``hot`` to save finding the hot keys again for the same left side. If ``right`` is
+    small enough to be broadcast, the left rows stay where they are and need no salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched right rows")
+    if _fits_broadcast(right):
+        return left.join(right, key, how)
     hot = hot_keys(left, key) if hot is None else hot
     left, right, salt = add_salt(left, right, key, hot)
     return left.join(right, [key, *salt], how).drop(*salt)
@@ -102,6 +105,12 @@ def _salts_for(key: Column, hot: HotKeys) -> Column:
     return F.coalesce(*choices, F.lit(1))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -24,6 +24,7 @@ from depotflow.plans.items.current_state import (
     current_table_compaction,
     item_current_state,
     latest_item_states,
+    stored_current_states,
 )
 from depotflow.plans.items.history import (
     daily_state_stock,
@@ -61,7 +62,6 @@ from depotflow.plans.items.volume import distinct_items_rollup, scan_volume_fore
 from depotflow.plans.losses.exchange import database_extract, json_record_export
 from depotflow.plans.losses.mart import (
     loss_counts,
-    loss_mart_final_counts,
     loss_mart_load_changes,
     loss_mart_reconciliation,
     loss_mart_refresh_and_sync,
@@ -164,7 +164,6 @@ __all__ = [
     "loss_contact_distance",
     "loss_counts",
     "loss_last_state_check",
-    "loss_mart_final_counts",
     "loss_mart_load_changes",
     "loss_mart_reconciliation",
     "loss_mart_refresh_and_sync",
@@ -196,6 +195,7 @@ __all__ = [
     "state_tie_conflicts",
     "state_transitions",
     "storage_place_enrichment",
+    "stored_current_states",
     "stream_batch_ledger",
     "stream_changing_office_lookup",
     "stream_hourly_state_counts",

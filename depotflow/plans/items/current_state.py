@@ -128,6 +128,11 @@ def latest_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_scans(read_table(spark, data_dir, "item_state_log")).select(SCAN.names)
 
 
+def stored_current_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored item states as readers should see them before any compaction: one row per item."""
+    return latest_scans(read_table(spark, data_dir, "stored_item_states"))
+
+
 def item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest state, after streaming all scans through the log to the current table."""
     scans = replay_table(spark, data_dir, "item_state_log")

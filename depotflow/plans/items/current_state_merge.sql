@@ -5,7 +5,7 @@ WITH paired AS (
                 WHEN l.dt IS NULL THEN 'untouched'
                 WHEN l.dt >= s.dt THEN 'updated'
                 ELSE 'kept' END AS action
-    FROM {{current_table_compaction}} s
+    FROM {{stored_current_states}} s
     FULL JOIN {{latest_item_states}} l USING (shk_id)
 )
 SELECT shk_id,

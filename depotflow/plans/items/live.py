@@ -27,7 +27,11 @@ HOURLY_COUNT = columns(window_start=TIME, state_id=TEXT, n_on_time=LONG, n_late=
 
 
 class ChangeFeed(StreamJob):
-    """Emits a row whenever an item's current state changes. Batches must come in ``seq`` order."""
+    """Emits a row whenever an item's current state changes.
+
+    Scans take effect batch by batch, and in ``seq`` order within a batch. As long as they arrive in
+    that order, the feed does not depend on how they are cut into batches.
+    """
 
     name = "state_changes"
 
@@ -42,22 +46,22 @@ class ChangeFeed(StreamJob):
     def apply(self, scans: DataFrame, key: str) -> None:
         if self.items.has_load(key):
             return
-        remembered = self.items.read_matching(scans).withColumn("is_new", F.lit(False))
-        timeline = remembered.unionByName(scans.withColumn("is_new", F.lit(True)))
-        self.changes.append(_state_changes(timeline, scans), key)
+        self.changes.append(_state_changes(self.items.read_matching(scans), scans), key)
         self.items.upsert(scans, key)
 
     def read(self) -> DataFrame:
         return self.changes.read()
 
 
-def _state_changes(timeline: DataFrame, new_scans: DataFrame) -> DataFrame:
-    """The new scans that become current with another state than the scan they replace."""
-    replaced = F.col("replaced")
-    changes = (F.col("dt") >= replaced["dt"]) & (F.col("state_id") != replaced["state_id"])
+def _state_changes(current: DataFrame, scans: DataFrame) -> DataFrame:
+    """The scans that become current with another state than the scan that they replace."""
+    arrived = scans.withColumn("is_new", F.lit(True))
+    timeline = current.withColumn("is_new", F.lit(False)).unionByName(arrived)
+    scan, replaced = F.struct(*SCAN_ORDER, "state_id"), F.col("replaced")
+    changes = (scan > replaced) & (F.col("state_id") != replaced["state_id"])
     return (
-        Sequences.of(timeline, ["shk_id"], ["seq"], like=new_scans)
-        .measure(replaced=greatest_before(F.struct(*SCAN_ORDER, "state_id")))
+        Sequences.of(timeline, ["shk_id"], ["is_new", "seq"], like=arrived)
+        .measure(replaced=greatest_before(scan))
         .rows.where(F.col("is_new") & (replaced.isNull() | changes))
         .withColumn("old_state_id", replaced["state_id"])
     )

@@ -81,11 +81,6 @@ def loss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_losses(read_table(spark, data_dir, "lost_items"))
 
 
-def loss_mart_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart as its readers should see it: each group's row of its newest load."""
-    return final_counts(read_table(spark, data_dir, "loss_mart_loads"))
-
-
 def refreshed_loss_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loads of a copy of the stored mart, after appending a recount."""
     mart = _copy_of_mart(spark, data_dir)

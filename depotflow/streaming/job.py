@@ -68,7 +68,7 @@ class StreamJob(ABC):
         return reduce(DataFrame.unionByName, streams)
 
     @abstractmethod
-    def apply(self, batch: DataFrame, key: str) -> None:
+    def apply(self, batch: DataFrame, key: str, /) -> None:
         """Store a batch. Calling it again with the same key must change nothing."""
 
     @abstractmethod

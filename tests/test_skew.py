@@ -21,7 +21,7 @@ from depotflow.operators.sequences import (
     total,
 )
 from depotflow.operators.skew import hot_keys, salted_join
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 FEW_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -109,6 +109,12 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert bag(salted_join(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 
+def test_a_join_with_a_small_side_does_not_even_sample_the_large_one(spark):
+    unreadable = spark.range(10**6).where(F.raise_error("read too early").isNull())
+    plan = physical_plan(salted_join(unreadable, spark.range(10), "id", "left"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_right_rows(lopsided):
     with pytest.raises(ValueError, match="full"):
         salted_join(lopsided, lopsided, "key", "full")

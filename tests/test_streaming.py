@@ -206,6 +206,14 @@ def test_the_stock_adds_up_to_the_items_after_every_batch(spark, warehouse):
         assert bag(stock.catch_up(land(landing, batch)).read()) == bag(expected)
 
 
+def test_the_feed_ends_in_the_current_state_even_if_batches_are_out_of_order(spark, warehouse):
+    landing, feed = empty_landing(spark, "item_state_log"), ChangeFeed(warehouse)
+    feed.catch_up(land(landing, [scan(5, 0, "RCV")]))
+    feed.catch_up(land(landing, [scan(1, 0, "LOSES THE TIE"), scan(2, 9, "STO")]))
+    changes = feed.read().select("old_state_id", "state_id")
+    assert bag(changes) == bag([(None, "RCV"), ("RCV", "STO")])
+
+
 def test_a_late_scan_joins_two_sessions(spark, warehouse):
     landing, sessions = empty_landing(spark, "item_state_log"), ScanSessions(warehouse)
     sessions.catch_up(land(landing, [scan(1, 0), scan(2, 60, "PCK"), scan(3, 90.5)]))
