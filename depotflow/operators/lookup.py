@@ -49,23 +49,22 @@ def as_of_join(
     instead of being paired up, so the work stays linear however many rows share a key.
     """
     others = [name for name in right.columns if name != key and name not in version]
-    probes = left.select(
-        F.col(key).alias("_key"),
-        F.col(at).alias("_time"),
-        F.xxhash64(*left.columns).alias("_turn"),
-        F.struct(*left.columns).alias("_left"),
-    )
-    # Their null turn sorts the right rows ahead of the left rows of the same time.
-    versions = right.dropna(subset=[key, version[0]]).select(
-        F.col(key).alias("_key"),
-        F.col(version[0]).alias("_time"),
-        F.struct(*version, *others).alias("_right"),
+
+    def entries(rows: DataFrame, time: str, is_probe: bool, content: Column) -> DataFrame:
+        place = {"_key": F.col(key), "_time": F.col(time), "_is_probe": F.lit(is_probe)}
+        return rows.select(*[value.alias(name) for name, value in place.items()], content)
+
+    usable = right.dropna(subset=[key, version[0]])
+    both = entries(left, at, True, F.struct(*left.columns).alias("_left")).unionByName(
+        entries(usable, version[0], False, F.struct(*version, *others).alias("_right")),
+        allowMissingColumns=True,
     )
-    timeline = materialize(probes.unionByName(versions, allowMissingColumns=True), "timeline")
+    # A stored serial number lets even rows that share both key and time be cut into slices.
+    timeline = materialize(both.withColumn("_serial", F.monotonically_increasing_id()), "timeline")
     return (
-        Sequences.of(timeline, ["_key"], ["_time", "_turn"])
+        Sequences.of(timeline, ["_key"], ["_time", "_is_probe", "_serial"])
         .measure(_in_force=greatest_before("_right"))
-        .rows.where(F.col("_turn").isNotNull())
+        .rows.where("_is_probe")
         .select("_left.*", *[F.col("_in_force")[n].alias(n) for n in right.columns if n != key])
     )
 

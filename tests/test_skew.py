@@ -91,6 +91,12 @@ def test_a_hot_key_is_windowed_by_several_tasks_even_if_its_times_tie(lopsided):
     assert largest_task_share(measured.where("before IS NOT NULL")) < 0.6
 
 
+def test_an_as_of_join_spreads_rows_that_share_key_and_time(lopsided):
+    probes = lopsided.select("key", F.col("dt").alias("at"))
+    joined = as_of_join(probes, lopsided, "key", "at", ["dt", "seq"])
+    assert largest_task_share(joined.dropna()) < 0.6
+
+
 def test_only_frequent_keys_are_hot(lopsided):
     assert set(hot_keys(lopsided, "key")) == {-7}
     assert hot_keys(lopsided, "seq") == {}
