@@ -180,12 +180,20 @@ class Sequences:
 
 
 def _number_slices(rows: DataFrame, place: Column, is_hot: Column, cuts: list[Row]) -> DataFrame:
-    """Give each hot row the number of cuts at or before it, found by binary search."""
+    """Give each hot row the number of cuts at or before it, found by binary search.
+
+    The search is one ``aggregate`` over its steps. As a chain of columns it would be inlined by the
+    optimizer, to a size that triples with every step.
+    """
     kind = ArrayType(rows.select(place).schema[0].dataType)
     sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut[-1] for cut in cuts)}]"), kind))
-    passed = F.col(_SLICE)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + (1 << bit)
-        beyond = is_hot & (F.get(sorted_cuts, further - 1) <= place)
-        rows = rows.withColumn(_SLICE, F.when(beyond, further).otherwise(passed))
-    return rows
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    hot_place = F.col("_place")
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = hot_place >= F.get(sorted_cuts, passed + step - 1)
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    number = F.when(hot_place.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+    placed = rows.withColumn("_place", F.when(is_hot, place))
+    return placed.withColumn(_SLICE, number).drop("_place")

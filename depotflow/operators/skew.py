@@ -8,20 +8,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
+MIN_HOT_ROWS_SETTING = "spark.depotflow.minHotKeyRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
-# Salts reach tasks by hash, and many small shares even out better than a few large ones.
-_SALTS_PER_SLICE = 8
+_DEFAULT_MIN_HOT_ROWS = 50_000
+# A key is hot if it would fill more than a quarter of an average shuffle partition.
+_HOT_KEYS_PER_PARTITION = 4
+_SAMPLES_OF_A_HOT_KEY = 32
+# Slices and salts reach tasks by hash, and many small ones even out better than a few large ones.
+_MIN_SLICES = 4
+_SALTS_PER_SLICE = 2
 
 HotKeys = Mapping[Any, int]
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks the rows are worth, up to the number of shuffle partitions."""
-    return max(1, min(ceil(n_rows / _min_slice_rows(spark)), _shuffle_partitions(spark)))
+    return max(1, min(ceil(n_rows / _min_hot_rows(spark)), _shuffle_partitions(spark)))
 
 
 def sample_cuts(
@@ -29,24 +31,25 @@ def sample_cuts(
 ) -> DataFrame | None:
     """Rows of ``keys`` and ``order`` at which to cut hot keys into slices of about equal size.
 
-    A slice is a quarter of an average shuffle partition, and a key is hot if it exceeds one. The
-    size of the sample and the number of cuts therefore follow the number of shuffle partitions and
-    never the data. Returns ``None`` if all the rows together are too few to be worth cutting.
+    They come from a sample whose size follows the number of shuffle partitions and never the data:
+    there are about 16 cuts per partition at most. Returns ``None`` if all the rows together are too
+    few to be worth cutting.
     """
-    slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
-    min_rows = _min_slice_rows(rows.sparkSession)
-    total = rows.count()
+    spark = rows.sparkSession
+    total, min_rows = rows.count(), _min_hot_rows(spark)
     if total <= min_rows:
         return None
-    slice_rows = max(total // slices, min_rows)
-    step = min(slice_rows, _SAMPLES_PER_SLICE)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
+    hot_rows = max(total // (_HOT_KEYS_PER_PARTITION * _shuffle_partitions(spark)), min_rows)
+    hot_samples = min(hot_rows, _SAMPLES_OF_A_HOT_KEY)
+    of_key = Window.partitionBy(*keys)
+    rank = F.row_number().over(of_key.orderBy(*(order or keys)))
+    is_hot = F.count("*").over(of_key) >= hot_samples
     return (
         rows.select(*keys, *order)
-        .sample(step / slice_rows, seed=0)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % step == 0)
-        .drop("_rank")
+        .sample(fraction=hot_samples / hot_rows, seed=0)
+        .withColumn("_is_cut", is_hot & (rank % ceil(hot_samples / _MIN_SLICES) == 0))
+        .where("_is_cut")
+        .drop("_is_cut")
     )
 
 
@@ -115,5 +118,5 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))

@@ -15,7 +15,7 @@ from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 SCAN_ORDER = ["dt", "seq"]
 ITEM_STATE = columns(shk_id=LONG, seq=LONG, dt=TIME, state_id=TEXT)
@@ -45,6 +45,7 @@ class ItemTracking(StreamJob):
     """Appends every arriving scan to the log and offers it to the table of current states."""
 
     name = "item_states"
+    cache_batches = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.create_layers())
@@ -135,8 +136,7 @@ def stored_current_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest state, after streaming all scans through the log to the current table."""
-    scans = replay_table(spark, data_dir, "item_state_log")
-    return ItemTracking(Warehouse.scratch(spark)).catch_up(scans).read()
+    return replay(ItemTracking(Warehouse.scratch(spark)), data_dir, "item_state_log")
 
 
 def current_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.buffer import WriteBuffer
 from depotflow.streaming.dedup import first_occurrences
 from depotflow.streaming.job import STATE_ON_DISK, Pace, StreamJob, finish, start_batches
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay, replay_table
 from depotflow.streaming.views import InsertView
 
 INSERTED_SCAN = columns(columns(insert_id=LONG, tuple_no=INT), SCAN)
@@ -143,8 +143,7 @@ def forward_new_scans(warehouse: Warehouse) -> InsertView:
 
 def buffered_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after streaming all buffered inserts into it: one row per accepted tuple."""
-    inserts = replay_table(spark, data_dir, "buffer_inserts")
-    return InsertIngest(Warehouse.scratch(spark)).catch_up(inserts).read()
+    return replay(InsertIngest(Warehouse.scratch(spark)), data_dir, "buffer_inserts")
 
 
 def buffer_insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +166,7 @@ def buffer_insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct scans that remain after streaming the whole log."""
-    scans = replay_table(spark, data_dir, "item_state_log")
-    return ScanDeduplication(Warehouse.scratch(spark)).catch_up(scans).read()
+    return replay(ScanDeduplication(Warehouse.scratch(spark)), data_dir, "item_state_log")
 
 
 def log_clustered_by_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from depotflow.schemas import LOGGED_SCAN, LONG, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
-from depotflow.streaming.replay import ascending_parts, empty_landing, replay_table
+from depotflow.streaming.replay import ascending_parts, empty_landing, replay
 
 STATE_CHANGE = columns(seq=LONG, shk_id=LONG, dt=TIME, old_state_id=TEXT, state_id=TEXT)
 STATE_STOCK = columns(state_id=TEXT, n_items=LONG)
@@ -146,11 +146,9 @@ def stream_state_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_state_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of items in each current state after streaming the whole log."""
-    scans = replay_table(spark, data_dir, "item_state_log")
-    return StateStock(Warehouse.scratch(spark)).catch_up(scans).read()
+    return replay(StateStock(Warehouse.scratch(spark)), data_dir, "item_state_log")
 
 
 def stream_hourly_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctual and late scans per hour and state after streaming the whole log."""
-    scans = replay_table(spark, data_dir, "item_state_log")
-    return HourlyCounts(Warehouse.scratch(spark)).catch_up(scans).read()
+    return replay(HourlyCounts(Warehouse.scratch(spark)), data_dir, "item_state_log")

@@ -13,7 +13,7 @@ from depotflow.plans.items.current_state import ITEM_STATE
 from depotflow.schemas import BOOLEAN, LONG, TEXT, TIME, columns
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 SESSION = columns(
     shk_id=LONG, first_dt=TIME, last_dt=TIME, n_scans=LONG, last_state_id=TEXT, last_seq=LONG
@@ -92,5 +92,4 @@ def _combine(pieces: DataFrame, *groups: str) -> DataFrame:
 
 def stream_scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's handling sessions after streaming the whole log."""
-    scans = replay_table(spark, data_dir, "item_state_log")
-    return ScanSessions(Warehouse.scratch(spark)).catch_up(scans).read()
+    return replay(ScanSessions(Warehouse.scratch(spark)), data_dir, "item_state_log")

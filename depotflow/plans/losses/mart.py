@@ -19,7 +19,7 @@ from depotflow.sources.scratch import scratch_path
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import SMALL_STATE, StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 SYNCED_COUNT = columns(dt_last_load=TIME, qty=LONG, lostreason_id=LONG, state_id_last=TEXT)
 RUNNING_COUNT = columns(lostreason_id=LONG, state_id_last=TEXT, qty=LONG, last_lost=TIME)
@@ -100,8 +100,7 @@ def loss_mart_refresh_and_sync(
 
 def stream_loss_mart_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receiver's counts after streaming all losses instead of recounting them."""
-    losses = replay_table(spark, data_dir, "lost_items")
-    return RunningLossCounts(Warehouse.scratch(spark)).catch_up(losses).read()
+    return replay(RunningLossCounts(Warehouse.scratch(spark)), data_dir, "lost_items")
 
 
 def loss_mart_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from depotflow.operators.skew import hot_keys
 from depotflow.schemas import LONG, NUMBERED_SCAN, TEXT, TIME, columns
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 DATED_LOSS = columns(shk_id=LONG, dt_lost=TIME)
 SIGHTING = columns(DATED_LOSS, found_dt=TIME, found_state_id=TEXT, found_seq=LONG)
@@ -87,5 +87,5 @@ def first_scans_after(losses: DataFrame, scans: DataFrame, within: timedelta) ->
 
 def stream_lost_items_seen_again(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses whose item was scanned again within two weeks, after streaming both tables."""
-    sources = [replay_table(spark, data_dir, table) for table in ("lost_items", "item_state_log")]
-    return LostItemSightings(Warehouse.scratch(spark)).catch_up(*sources).read()
+    job = LostItemSightings(Warehouse.scratch(spark))
+    return replay(job, data_dir, "lost_items", "item_state_log")

@@ -13,7 +13,7 @@ from depotflow.sources.inputs import read_table
 from depotflow.sources.scratch import materialize
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 PLACE = columns(place_cod=LONG, office_id=LONG, wh_id=INT, place_name=TEXT, sent_at=TIME)
 PLACE_VERSION = columns(PLACE, POSITION, isdeleted=BOOLEAN)
@@ -26,6 +26,7 @@ class PlaceDirectory(StreamJob):
     """
 
     name = "places"
+    cache_batches = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -50,8 +51,7 @@ class PlaceDirectory(StreamJob):
 
 def stream_place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live storage places after streaming the whole place topic."""
-    topic = replay_table(spark, data_dir, "place_topic")
-    return PlaceDirectory(Warehouse.scratch(spark)).catch_up(topic).read()
+    return replay(PlaceDirectory(Warehouse.scratch(spark)), data_dir, "place_topic")
 
 
 def office_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from depotflow.sources.scratch import materialize
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import Pace, StreamJob
-from depotflow.streaming.replay import empty_landing, replay_table
+from depotflow.streaming.replay import empty_landing, replay
 
 _ORIGIN = columns(POSITION, sent_at=TIME)
 ENRICHED_PLACE = columns(_ORIGIN, STAGED_PLACE, open_date=DATE, matched=BOOLEAN)
@@ -115,8 +115,8 @@ def storage_place_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target table after streaming the whole place topic: one row per valid message."""
     job = PlaceEnrichment(Warehouse.scratch(spark))
     job.offices.append(read_table(spark, data_dir, "branch_offices"))
-    job.catch_up(replay_table(spark, data_dir, "place_topic"))
-    return job.read().select("office_id", "wh_id", "open_date", "isdeleted", "entry")
+    enriched = replay(job, data_dir, "place_topic")
+    return enriched.select("office_id", "wh_id", "open_date", "isdeleted", "entry")
 
 
 def stream_changing_office_lookup(

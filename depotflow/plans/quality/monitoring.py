@@ -11,7 +11,7 @@ from depotflow.schemas import LONG, TIME, columns
 from depotflow.sources.inputs import read_table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import SMALL_STATE, StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 BASELINE_DAYS = 7
 
@@ -129,8 +129,7 @@ class QualityMonitor(StreamJob):
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per sliding 24-hour window after streaming all write-offs."""
-    records = replay_table(spark, data_dir, "writeoff_records")
-    return QualityMonitor(Warehouse.scratch(spark)).catch_up(records).read()
+    return replay(QualityMonitor(Warehouse.scratch(spark)), data_dir, "writeoff_records")
 
 
 def _dated_records(spark: SparkSession, data_dir: str) -> DataFrame:

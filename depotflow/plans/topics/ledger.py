@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotflow.schemas import LONG, POSITION, TEXT, columns
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import Pace, StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 LEDGER_ENTRY = columns(
     batch_key=TEXT,
@@ -24,6 +24,7 @@ class BatchLedger(StreamJob):
 
     name = "message_ledger"
     default_pace = Pace(interval="5 seconds", max_rows=100)
+    cache_batches = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -58,5 +59,4 @@ class BatchLedger(StreamJob):
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's totals per partition after consuming the place topic at a capped pace."""
-    topic = replay_table(spark, data_dir, "place_topic")
-    return BatchLedger(Warehouse.scratch(spark)).catch_up(topic).read()
+    return replay(BatchLedger(Warehouse.scratch(spark)), data_dir, "place_topic")

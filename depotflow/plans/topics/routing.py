@@ -16,7 +16,7 @@ from depotflow.sources.landing import Source
 from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
-from depotflow.streaming.replay import replay_table
+from depotflow.streaming.replay import replay
 
 _ORIGIN = columns(columns(topic_name=TEXT), POSITION, sent_at=TIME)
 
@@ -82,5 +82,4 @@ class MessageRouter(StreamJob):
 
 def stream_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic and partition took each route, after streaming both."""
-    topics = [replay_table(spark, data_dir, name) for name in TOPICS]
-    return MessageRouter(Warehouse.scratch(spark)).catch_up(*topics).read()
+    return replay(MessageRouter(Warehouse.scratch(spark)), data_dir, *TOPICS)

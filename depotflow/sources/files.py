@@ -15,9 +15,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def exists(self) -> bool:
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
         files, path = self._resolve()
-        return files.exists(path)
+        return files.exists(path) and files.getFileStatus(path).isFile()
 
     def create(self) -> None:
         files, path = self._resolve()

@@ -49,7 +49,8 @@ class Landing:
         writer.option("maxRecordsPerFile", self.rows_per_file).parquet(self.path)
 
     def count_files(self) -> int:
-        return Folder(self.spark, self.path).count("*.parquet")
+        """How many data files the folder holds; Spark's own markers do not count."""
+        return Folder(self.spark, self.path).count("[^_.]*")
 
     def read(self) -> DataFrame:
         """Everything that has landed so far."""
@@ -61,5 +62,7 @@ class Landing:
         max_files = max(1, max_rows // self.rows_per_file) if max_rows else self.files_per_batch
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+        path = f"{self.path}{{}}" if Folder(self.spark, self.path).is_file() else self.path
         # By default Spark ignores files that are a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        return reader.option("maxFileAge", "36500d").parquet(path)

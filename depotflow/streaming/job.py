@@ -8,7 +8,7 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, Self
@@ -53,12 +53,14 @@ class StreamJob(ABC):
 
     Its checkpoint is named by the job's ``name``, the sources and a ``version``. A new version
     reads the sources from their start and stores their rows again, so give it empty tables.
-    ``settings`` are Spark settings for this stream alone.
+    ``settings`` are Spark settings for this stream alone. For ``cache_batches`` see
+    ``start_batches``.
     """
 
     name: ClassVar[str]
     default_pace: ClassVar[Pace] = Pace(interval="1 minute")
     settings: ClassVar[Mapping[str, str]] = {}
+    cache_batches: ClassVar[bool] = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -82,7 +84,7 @@ class StreamJob(ABC):
         checkpoint = self.warehouse.checkpoint(self.name, origin, f"v{version}")
         stream = self.prepare(*[source.stream(pace.max_rows) for source in sources])
         with _overriding(stream.sparkSession, self.settings):
-            return start_batches(stream, self.apply, checkpoint, pace.interval)
+            return start_batches(stream, self.apply, checkpoint, pace.interval, self.cache_batches)
 
     def catch_up(self, *sources: Source, max_rows: int | None = None) -> Self:
         """Work through everything that has arrived, and return when it is stored."""
@@ -95,20 +97,23 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     checkpoint: str,
     interval: str | None = None,
+    cache: bool = False,
 ) -> StreamingQuery:
     """Call ``handle(rows, key)`` for each batch that is not empty, resuming from ``checkpoint``.
 
-    The rows are computed once, however often the handler uses them. The key includes the identity
-    of the checkpoint, because batch numbers start again at 0 with a new one.
+    The key includes the identity of the checkpoint, because batch numbers start again at 0 with a
+    new one. With ``cache`` each batch is first computed in full, once. A handler that uses its rows
+    several times needs that, and so does a stream with state, which must see every row even if the
+    handler finds the batch already stored.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows), scratch_scope():
-            n_rows = rows.count()
-            logger.info("Batch %d of %s has %d rows", batch_id, checkpoint, n_rows)
-            if n_rows:
+        with scratch_scope(), cached(rows) if cache else nullcontext():
+            is_empty = rows.count() == 0 if cache else rows.isEmpty()
+            if not is_empty:
                 handle(rows, f"{stream_id}.{batch_id}")
+                logger.info("Stored batch %d of %s", batch_id, checkpoint)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

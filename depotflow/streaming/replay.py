@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.schemas import INPUT_TABLES
-from depotflow.sources.inputs import read_table, table_path
+from depotflow.sources.inputs import table_path
 from depotflow.sources.landing import DEFAULT_ROWS_PER_FILE, Landing
-from depotflow.sources.scratch import scratch_path
+from depotflow.sources.scratch import scratch_path, scratch_scope
+from depotflow.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
 _MIN_ROWS_PER_FILE = 5_000
+_MAX_BATCH_ROWS_PER_CORE = 10_000_000
+
+
+def replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+    """Stream whole input tables through a job, and return what it has stored by then."""
+    with scratch_scope():
+        job.catch_up(*[replay_table(job.warehouse.spark, data_dir, table) for table in tables])
+    return job.read()
 
 
 def empty_landing(
@@ -30,20 +39,20 @@ def replay_table(
 ) -> Landing:
     """A source that delivers a whole input table in about ``batches`` batches.
 
-    A table with enough files is streamed from where it lies. Only one with fewer files than
-    batches is first copied into smaller ones.
+    A very large table takes more, so that a batch fits the cluster's memory. A table with enough
+    files is streamed from where it lies; only one with too few is first copied into smaller ones.
     """
-    rows = read_table(spark, data_dir, table)
-    n_rows, n_files = max(rows.count(), 1), len(rows.inputFiles())
-    if n_files >= max(batches, 2):
-        path = table_path(data_dir, table)
-        return Landing(spark, path, rows.schema, ceil(n_rows / n_files), ceil(n_files / batches))
-    files_per_batch = min(
-        ceil(n_rows / batches / _MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism
-    )
-    source = empty_landing(spark, table, ceil(n_rows / batches / files_per_batch))
-    source.add(rows)
-    return replace(source, files_per_batch=ceil(source.count_files() / batches))
+    source = Landing(spark, table_path(data_dir, table), INPUT_TABLES[table])
+    n_rows, n_files = max(source.read().count(), 1), source.count_files()
+    cores = spark.sparkContext.defaultParallelism
+    batches = max(batches, ceil(n_rows / cores / _MAX_BATCH_ROWS_PER_CORE))
+    if n_files >= batches:
+        rows_per_file = ceil(n_rows / n_files)
+        return replace(source, rows_per_file=rows_per_file, files_per_batch=n_files // batches)
+    files_per_batch = min(ceil(n_rows / batches / _MIN_ROWS_PER_FILE), cores)
+    copy = empty_landing(spark, table, ceil(n_rows / batches / files_per_batch))
+    copy.add(source.read())
+    return replace(copy, files_per_batch=ceil(copy.count_files() / batches))
 
 
 def ascending_parts(

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from depotflow.operators.skew import MIN_SLICE_ROWS_SETTING
+from depotflow.operators.skew import MIN_HOT_ROWS_SETTING
 from depotflow.session import local_session
 from depotflow.sources.warehouse import Warehouse
 from tests.odd_tables import odd_rows
@@ -25,7 +25,7 @@ def spark() -> SparkSession:
 def strained(spark: SparkSession) -> SparkSession:
     """A session that treats tiny data as if it were huge, in a zone with daylight saving."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, 3)
+    session.conf.set(MIN_HOT_ROWS_SETTING, 3)
     session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

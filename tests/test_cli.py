@@ -65,14 +65,13 @@ def test_places_are_enriched_from_an_export_and_repaired_from_a_newer(run, store
     header = "office_id,office_name,open_date\n"
     (tmp_path / "old.csv").write_text(header + "1,North,2020-01-01\nbroken\n")
     (tmp_path / "new.csv").write_text(header + "2,South,2021-02-02\n")
-    odd.table("place_topic").write.parquet(str(tmp_path / "topic"))
     target = "--location storage_places={tmp}/places"
 
     def dates() -> set:
         return set(bag(stored("places").where("matched").select("office_id", "open_date")))
 
     run("load-offices --csv {tmp}/old.csv {warehouse}")
-    run("stream storage_places --source {tmp}/topic --once {warehouse} " + target)
+    run("stream storage_places --source {place_topic} --once {warehouse} " + target)
     assert dates() == {(1, date(2020, 1, 1))}
     rejected = stored("warehouse/quarantine/rejected_office_lines")
     assert bag(rejected) == bag([(3, "broken", "bad_shape")])

@@ -20,7 +20,8 @@ from depotflow.operators.sequences import (
     running_sum,
     total,
 )
-from depotflow.operators.skew import hot_keys, salted_join
+from depotflow.operators.skew import MIN_HOT_ROWS_SETTING, hot_keys, salted_join
+from depotflow.sources.scratch import materialize
 from tests.support import bag, frame, physical_plan
 
 FEW_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -91,6 +92,19 @@ def test_a_hot_key_is_windowed_by_several_tasks_even_if_its_times_tie(lopsided):
     assert largest_task_share(measured.where("before IS NOT NULL")) < 0.6
 
 
+def test_the_thousands_of_slices_of_a_large_cluster_can_be_planned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5000)
+    session.conf.set(MIN_HOT_ROWS_SETTING, 3)
+    rows = materialize(session.range(60_000).withColumn("key", F.lit(1)))
+    sequences = Sequences.of(rows, ["key"], ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+
+    numbered = sequences.measure(number=row_number()).rows
+
+    assert bag(numbered.select(F.col("number") - F.col("id"))) == {(1,): 60_000}
+
+
 def test_an_as_of_join_spreads_rows_that_share_key_and_time(lopsided):
     probes = lopsided.select("key", F.col("dt").alias("at"))
     joined = as_of_join(probes, lopsided, "key", "at", ["dt", "seq"])

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.skew import MIN_SLICE_ROWS_SETTING
+from depotflow.operators.skew import MIN_HOT_ROWS_SETTING
 from depotflow.schemas import BOOLEAN, LONG, SCAN, TEXT, columns
 from depotflow.sources.scratch import materialize, shared_folder
 from depotflow.sources.tables import Table
@@ -132,7 +132,7 @@ def test_lines_are_numbered_in_file_order_across_splits(strained, tmp_path):
     (tmp_path / "export.csv").write_text("\r\n".join(lines))
     session = strained.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
-    session.conf.set(MIN_SLICE_ROWS_SETTING, 20)
+    session.conf.set(MIN_HOT_ROWS_SETTING, 20)
     assert bag(read_lines(session, str(tmp_path / "export.csv"))) == bag(enumerate(lines, start=1))
 
 
