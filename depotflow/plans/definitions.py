@@ -2,7 +2,8 @@
 
 A ``.sql`` file beside a query's code defines its result in DuckDB's dialect over the input tables,
 with no regard for scale. The tests hold each query to its definition. ``{{name}}`` in a file stands
-for the result of another one.
+for the result of another one. Where a result is partly open, as with estimates, a file with
+another name defines the part that is not.
 """
 
 import re

@@ -4,7 +4,8 @@ WITH scans AS (
     SELECT 'new', * FROM item_state_log
 ), first_scans AS (
     SELECT * FROM scans
-    QUALIFY state_id IS DISTINCT FROM lag(state_id) OVER (PARTITION BY side, shk_id ORDER BY dt, seq)
+    QUALIFY state_id IS DISTINCT FROM
+            lag(state_id) OVER (PARTITION BY side, shk_id ORDER BY dt, seq)
 ), runs AS (
     SELECT side, seq AS start_seq, shk_id, state_id, dt AS valid_from,
            lead(dt) OVER (PARTITION BY side, shk_id ORDER BY dt, seq) AS valid_to

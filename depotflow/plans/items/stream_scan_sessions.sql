@@ -4,7 +4,8 @@ WITH marked AS (
     FROM item_state_log
     WHERE shk_id >= 1
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY shk_id ORDER BY dt, seq) AS session_no
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY shk_id ORDER BY dt, seq) AS session_no
     FROM marked
 )
 SELECT shk_id, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS n_scans,

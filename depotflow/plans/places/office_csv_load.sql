@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT line_no, regexp_extract(
                line_text,
-               '^(' || repeat('("(?:[^"]|"")*"|[^",][^,]*|),', 2) || '("(?:[^"]|"")*"|[^",][^,]*|))$',
+               '^(' || repeat('("(?:[^"]|"")*"|[^",][^,]*|),', 2)
+                    || '("(?:[^"]|"")*"|[^",][^,]*|))$',
                ['whole', 'id', 'name', 'day']
            ) AS f
     FROM office_csv_lines
@@ -14,7 +15,8 @@ WITH split AS (
     SELECT *, CASE
         WHEN misshapen THEN 'bad_shape'
         WHEN NOT regexp_full_match(v[1], '[0-9]+') OR try_cast(v[1] AS BIGINT) IS NULL THEN 'bad_id'
-        WHEN v[3] = '' OR (try_cast(v[3] AS DATE)::VARCHAR = v[3] AND length(v[3]) = 10) THEN 'loaded'
+        WHEN v[3] = '' OR (try_cast(v[3] AS DATE)::VARCHAR = v[3] AND length(v[3]) = 10)
+            THEN 'loaded'
         ELSE 'bad_date' END AS status
     FROM unquoted
 )

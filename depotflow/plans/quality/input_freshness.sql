@@ -12,7 +12,8 @@ SELECT table_name, max(arrived) AS newest,
        count(*) FILTER (arrived >= '2024-07-07' AND arrived < '2024-07-14') AS n_week_before,
        7 * n_last_day / nullif(n_week_before, 0) AS volume_ratio
 FROM unnest([
-    'item_state_log', 'buffer_inserts', 'place_topic', 'tare_topic', 'lost_items', 'writeoff_records'
+    'item_state_log', 'buffer_inserts', 'place_topic', 'tare_topic',
+    'lost_items', 'writeoff_records'
 ]) feeds(table_name)
 LEFT JOIN (SELECT * FROM arrivals WHERE arrived < '2024-07-15') USING (table_name)
 GROUP BY table_name

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT dt_last::DATE AS day, state_id, count(*) AS n FROM writeoff_records GROUP BY ALL
 ), states AS (
-    SELECT dt_date, state_id, sum(if(day = dt_date, n, 0)) AS n, sum(if(day < dt_date, n, 0)) AS base
+    SELECT dt_date, state_id,
+           sum(if(day = dt_date, n, 0)) AS n, sum(if(day < dt_date, n, 0)) AS base
     FROM (SELECT DISTINCT day AS dt_date FROM counts)
     JOIN counts ON dt_date - day BETWEEN 0 AND 7
     GROUP BY dt_date, state_id

@@ -4,5 +4,6 @@ WITH decoded AS (
     UNION ALL
     SELECT 'tare_topic', *, try(decode(payload)) FROM tare_topic
 )
-SELECT *, CASE WHEN json_type(CASE WHEN json_valid(text) THEN text END) = 'OBJECT' THEN text END AS doc
+SELECT *, CASE WHEN json_type(CASE WHEN json_valid(text) THEN text END) = 'OBJECT'
+               THEN text END AS doc
 FROM decoded

@@ -51,9 +51,9 @@ class Pace:
 class StreamJob(ABC):
     """A job that keeps tables of a warehouse up to date from one or more sources.
 
-    Its checkpoint is named by the job's ``name``, the sources and a ``version``. A new version
-    reads the sources from their start and stores their rows again, so give it empty tables.
-    ``settings`` are Spark settings for this stream alone. For ``cache_batches`` see
+    Its checkpoint is named by the job's ``name``, the sources and a ``version``. Changing any of
+    them reads the sources from their start and stores their rows again, so use empty tables then.
+    ``settings`` are Spark settings for this stream alone, and ``cache_batches`` is the ``cache`` of
     ``start_batches``.
     """
 

@@ -13,21 +13,12 @@ from depotflow import plans
 from depotflow.plans.definitions import sql_definition
 from depotflow.schemas import WRITEOFF
 from tests.odd_tables import odd_rows
-from tests.support import Dataset, at, bag, write_tables
+from tests.support import Dataset, assert_same_table, at, bag, write_tables
 
 
 def test_risk_scores_cover_the_recent_items_that_are_not_lost_yet(dataset):
-    expected = dataset.sql(
-        """
-        SELECT DISTINCT shk_id,
-               EXISTS (FROM lost_items l WHERE l.shk_id = s.shk_id AND dt_lost < '2024-07-15')
-        FROM item_state_log s
-        WHERE shk_id >= 1 AND inserted_at >= '2024-06-24' AND inserted_at < '2024-07-01'
-          AND NOT EXISTS (FROM lost_items l WHERE l.shk_id = s.shk_id AND dt_lost < '2024-07-01')
-        """
-    )
     scores = dataset.result("item_loss_risk")
-    assert bag(scores.drop_columns("risk")) == bag(expected)
+    assert_same_table(scores.drop_columns("risk"), dataset.defined("items_at_risk"))
     assert all(0 <= risk <= 1 for risk in scores["risk"].to_pylist())
 
 
@@ -40,10 +31,7 @@ def test_risk_ranks_later_losses_above_other_items(supplied):
 
 
 def test_suggestions_cover_every_state_and_block(dataset):
-    expected = dataset.sql(
-        "SELECT state_id, wh_id, count(*) FILTER (coalesce(lostreason_id, 0) = 0)"
-        " FROM writeoff_records GROUP BY ALL"
-    )
+    expected = dataset.defined("unexplained_writeoffs")
     learnt = dataset.sql(
         "SELECT DISTINCT lostreason_id FROM writeoff_records"
         " WHERE lostreason_id >= 1 AND dt_last < '2024-07-01'"
@@ -73,8 +61,7 @@ def test_nothing_is_suggested_without_explained_writeoffs(odd):
 
 
 def test_forecast_has_every_hour_of_the_week(dataset):
-    counts = dataset.sql("SELECT date_trunc('hour', dt), count(*) FROM item_state_log GROUP BY 1")
-    actual = dict(counts)
+    actual = dict(bag(dataset.defined("hourly_scan_counts")).keys())
     hours = [at("2024-07-08") + timedelta(hours=number) for number in range(168)]
     forecast = dataset.result("scan_volume_forecast")
     assert bag(forecast.drop_columns("forecast")) == bag((h, actual.get(h, 0)) for h in hours)

@@ -6,9 +6,8 @@ from itertools import pairwise
 
 import pytest
 
-from depotflow.plans.definitions import sql_definition
 from tests.brute_force import breadth_first, groups_of
-from tests.support import bag
+from tests.support import assert_same_table, bag
 
 
 def close_enough(estimate: int, truth: int) -> bool:
@@ -80,12 +79,7 @@ def test_daily_report_is_exact_but_for_close_distinct_counts(dataset):
 
 
 def test_rolled_up_sketches_are_close_to_the_distinct_counts(dataset):
-    exact = dataset.sql(
-        "SELECT grain, date_trunc(nullif(grain, 'all'), dt)::DATE, state_id,"
-        " count(*), count(DISTINCT shk_id)"
-        " FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain FROM item_state_log)"
-        " GROUP BY ALL"
-    )
+    exact = bag(dataset.defined("exact_distinct_items"))
     estimates = {row[:4]: row[4] for row in bag(dataset.result("distinct_items_rollup"))}
     assert len(dataset.result("distinct_items_rollup")) == len(exact)
     assert all(close_enough(estimates[row[:4]], row[4]) for row in exact)
@@ -107,11 +101,7 @@ def test_dwell_quantiles_lie_within_half_a_percent_of_their_rank(dataset):
 
 
 def test_screen_flags_every_lost_item_and_few_others(dataset):
-    scanned = set(
-        dataset.sql(
-            "SELECT shk_id, count(*), max(dt) FROM item_state_log WHERE shk_id >= 1 GROUP BY shk_id"
-        )
-    )
+    scanned = set(bag(dataset.defined("scanned_items")))
     losses = {item for item, in dataset.sql("SELECT shk_id FROM lost_items")}
     lost = {row for row in scanned if row[0] in losses}
     flagged = bag(dataset.result("lost_item_screen"))
@@ -135,32 +125,20 @@ def test_clustered_log_keeps_all_rows_in_files_of_disjoint_barcode_ranges(datase
 
 def test_exported_records_arrive_unchanged_in_bounded_chunks(dataset):
     received = dataset.result("json_record_export")
-    sent = dataset.sql(
-        "SELECT * REPLACE (strftime(dt_lost, '%Y-%m-%dT%H:%M:%S') AS dt_lost) FROM lost_items"
-    )
-    assert bag(received.drop_columns("chunk_id")) == bag(sent)
+    assert_same_table(received.drop_columns("chunk_id"), dataset.defined("exported_loss_records"))
     assert all(size <= 1000 for size in bag(received.select(["chunk_id"])).values())
 
 
 def test_synced_mart_has_the_recount_and_keeps_vanished_groups(dataset):
     received = dataset.result("loss_mart_refresh_and_sync")
-    expected = dataset.sql(
-        "SELECT coalesce(fact_qty, mart_qty), lostreason_id, state_id_last"
-        f" FROM ({sql_definition('loss_mart_reconciliation')})"
-    )
-    assert bag(received.drop_columns("dt_last_load")) == bag(expected)
+    assert_same_table(received.drop_columns("dt_last_load"), dataset.defined("synced_loss_counts"))
     stamps = set(received["dt_last_load"].to_pylist())
     assert len(stamps) <= 1 and all(stamp.microsecond == 0 for stamp in stamps)
 
 
 def test_ledger_accounts_for_every_message(dataset):
     ledger = dataset.result("stream_batch_ledger")
-    expected = dataset.sql(
-        "SELECT partition_no, count(*), count(*) - count(payload),"
-        " coalesce(sum(octet_length(payload)), 0), min(offset_no), max(offset_no)"
-        " FROM place_topic GROUP BY partition_no"
-    )
-    assert bag(ledger.drop_columns("n_batches")) == bag(expected)
+    assert_same_table(ledger.drop_columns("n_batches"), dataset.defined("ledger_totals"))
     assert max(ledger["n_batches"].to_pylist(), default=2) > 1
 
 
@@ -172,8 +150,6 @@ def test_preview_shows_ten_publishable_rows_as_messages(dataset):
 
 
 def test_without_a_broker_the_secured_topic_is_a_labelled_dry_run(dataset):
-    expected = dataset.sql(
-        "SELECT shk_id, tare_id, count(*), count(*), 'folder' FROM item_tares"
-        " WHERE shk_id IS NOT NULL AND tare_id IS NOT NULL GROUP BY ALL"
-    )
-    assert bag(dataset.result("secured_topic_roundtrip")) == bag(expected)
+    counts = dataset.result("secured_topic_roundtrip")
+    assert_same_table(counts.drop_columns("transport"), dataset.defined("published_pair_counts"))
+    assert set(counts["transport"].to_pylist()) <= {"folder"}
