@@ -1,4 +1,4 @@
-"""Searches through ``(member, link)`` pairs, in which members that share a link are neighbours.
+"""Connected groups in ``(member, link)`` pairs, where members that share a link are neighbours.
 
 The members of a link are never paired with each other, so a link with millions of them costs no
 more than its rows. Each step is written to the shared folder: plans stay short, and a lost executor
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.skew import hot_keys, is_one_of, salted_join, tasks_for
-from depotflow.sources.scratch import materialize, scratch_path
+from depotflow.sources.scratch import materialize
 
 _MAX_EDGES_IN_MEMORY = 2_000_000
 
@@ -119,32 +119,3 @@ def _piece_finder(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             yield pieces_of(held)
 
     return find_pieces
-
-
-def hop_distances(pairs: DataFrame, sources: DataFrame, member: str, link: str) -> DataFrame:
-    """Every member that can be reached from ``sources``, by breadth-first search from all at once.
-
-    Returns ``member``, the least number of ``hops`` and the least ``source`` at that distance.
-    """
-    spark = pairs.sparkSession
-    pairs = materialize(pairs.select(member, link).distinct(), "pairs")
-    hot = {side: hot_keys(pairs, side) for side in (member, link)}
-
-    def cross(reached: DataFrame, start: str, end: str) -> DataFrame:
-        joined = salted_join(pairs, reached, start, hot=hot[start])
-        return joined.groupBy(end).agg(F.min("source").alias("source"))
-
-    folder = scratch_path(spark, "hops")
-    frontier = sources.select(member, F.col(member).alias("source")).distinct()
-    reader = spark.read.schema(frontier.schema)
-    behind = frontier.limit(0)
-    for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        frontier = reader.parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            break
-        # Written out, a small frontier is known to be small, and the pairs need not be shuffled.
-        neighbours = cross(materialize(cross(frontier, member, link), "links"), link, member)
-        # Links work both ways, so a neighbour that was seen before lies in the last two levels.
-        frontier, behind = neighbours.join(frontier.union(behind), member, "left_anti"), frontier
-    return reader.parquet(folder).select(member, F.col("hops").cast("int"), "source")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import Moment, within
-from depotflow.operators.graph import hop_distances, linked_groups
+from depotflow.operators.components import linked_groups
+from depotflow.operators.distances import hop_distances
 from depotflow.plans.containers.contents import real_pairs
 from depotflow.plans.losses.facts import lost_barcodes
 from depotflow.sources.inputs import read_table

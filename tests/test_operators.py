@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from depotflow.operators.bloom import BloomFilter
 from depotflow.operators.clustering import assign_clusters
+from depotflow.operators.components import linked_groups
 from depotflow.operators.conform import conform
-from depotflow.operators.graph import hop_distances, linked_groups
+from depotflow.operators.distances import hop_distances
 from depotflow.operators.latest import latest_by_key
 from depotflow.operators.lookup import left_any_join
 from depotflow.operators.markov import absorption_probabilities
@@ -82,7 +83,7 @@ def test_a_long_chain_and_a_hub_are_grouped(strained):
 
 
 def test_components_are_right_when_a_task_cannot_hold_all_its_edges(strained, monkeypatch):
-    monkeypatch.setattr("depotflow.operators.graph._MAX_EDGES_IN_MEMORY", 10_000)
+    monkeypatch.setattr("depotflow.operators.components._MAX_EDGES_IN_MEMORY", 10_000)
     random = Random(0)
     pairs = [(random.randrange(60_000), random.randrange(60_000)) for _ in range(70_000)]
     groups = linked_groups(frame(strained, "item long, tare long", pairs), "item", "tare")
@@ -102,6 +103,28 @@ def test_the_least_source_wins_at_equal_distance(strained):
     assert bag(reached) == bag(breadth_first(ring, sources))
 
 
+def test_a_chain_of_thousands_of_hops_is_searched_to_its_end(spark):
+    chain = [(item + step, item) for item in range(3000) for step in (0, 1)]
+    pairs, sources = frame(spark, "item long, tare long", chain), frame(spark, "item long", [(0,)])
+    reached = hop_distances(pairs, sources, "item", "tare", patience=2)
+    assert bag(reached) == bag((item, item, 0) for item in range(3001))
+
+
+def test_groups_too_large_for_one_task_are_searched_hop_by_hop(spark, monkeypatch):
+    monkeypatch.setattr("depotflow.operators.distances._MAX_PAIRS_IN_MEMORY", 25)
+    random = Random(0)
+    pairs = [(random.randrange(400), random.randrange(400)) for _ in range(400)]
+    sources = set(range(0, 400, 8))
+    reached = hop_distances(
+        frame(spark, "item long, tare long", pairs),
+        frame(spark, "item long", zip(sources)),
+        "item",
+        "tare",
+        patience=1,
+    )
+    assert bag(reached) == bag(breadth_first(pairs, sources))
+
+
 @pytest.mark.parametrize("max_direct_states", [0, 10])
 def test_absorption_is_the_same_solved_or_iterated(spark, max_direct_states):
     moves = frame(
