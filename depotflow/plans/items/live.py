@@ -17,6 +17,7 @@ from depotflow.operators.sequences import Sequences, greatest_before
 from depotflow.plans.items.current_state import ITEM_STATE, SCAN_ORDER, latest_scan_table
 from depotflow.schemas import LOGGED_SCAN, LONG, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
+from depotflow.sources.scratch import materialize
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import ascending_parts, empty_landing, replay
@@ -46,7 +47,8 @@ class ChangeFeed(StreamJob):
     def apply(self, scans: DataFrame, key: str) -> None:
         if self.items.has_load(key):
             return
-        self.changes.append(_state_changes(self.items.read_matching(scans), scans), key)
+        current = materialize(self.items.read_matching(scans), "current-states")
+        self.changes.append(_state_changes(current, scans), key)
         self.items.upsert(scans, key)
 
     def read(self) -> DataFrame:

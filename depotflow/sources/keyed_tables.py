@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotflow.operators.latest import Order, latest_by_key
 from depotflow.operators.lookup import having_keys
 from depotflow.operators.skew import HotKeys
+from depotflow.sources.scratch import materialize
 from depotflow.sources.tables import Table
 
 _LOAD_NO = "_load_no"
@@ -63,7 +64,8 @@ class KeyedTable:
     def add(self, amounts: DataFrame, key: str | None = None) -> None:
         """Add the rows' other columns to their keys' stored totals, once per ``key``."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        both = self.read_matching(amounts).unionByName(amounts)
+        increments = materialize(amounts.groupBy(*self.keys).agg(*sums), "increments")
+        both = self.read_matching(increments).unionByName(increments)
         self.upsert(both.groupBy(*self.keys).agg(*sums), key)
 
     def compact(self) -> None:
