@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from depotflow import plans
 from depotflow.operators.skew import MIN_HOT_ROWS_SETTING
 from depotflow.session import local_session
 from depotflow.sources.warehouse import Warehouse
@@ -39,7 +40,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def supplied(spark: SparkSession) -> Iterator[Dataset]:
-    with closing(Dataset(spark, supplied_tables("sf0.01"))) as tables:
+    with closing(Dataset(spark.newSession(), supplied_tables("sf0.01"))) as tables:
         yield tables
 
 
@@ -52,10 +53,16 @@ def odd(strained: SparkSession, tmp_path_factory) -> Iterator[Dataset]:
 
 @pytest.fixture(scope="session")
 def empty(spark: SparkSession, tmp_path_factory) -> Iterator[Dataset]:
-    with closing(Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))) as tables:
+    path = write_tables(tmp_path_factory.mktemp("empty"))
+    with closing(Dataset(spark.newSession(), path)) as tables:
         yield tables
 
 
 @pytest.fixture(params=["supplied", "odd", "empty"])
 def dataset(request) -> Dataset:
-    return request.getfixturevalue(request.param)
+    """Each set of tables in turn. A large run needs all queries, and starts them all at once."""
+    tables = request.getfixturevalue(request.param)
+    if len(request.session.items) > len(plans.__all__):
+        for name in plans.__all__:
+            tables.begin(name)
+    return tables

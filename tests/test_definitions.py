@@ -10,10 +10,5 @@ DEFINED = [name for name in plans.__all__ if has_definition(name)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(request, dataset, name):
-    dataset.begin(name)
-    for test in request.session.items:
-        if test.module is request.module:
-            dataset.begin(test.callspec.params["name"])
-
+def test_query_matches_its_definition(dataset, name):
     assert_same_table(dataset.result(name), dataset.defined(name))
