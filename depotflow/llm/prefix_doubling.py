@@ -1,13 +1,14 @@
 """Ranking the suffixes of byte strings by distributed prefix doubling with discarding.
 
-A suffix's first rank is its first eight bytes. In each pass Spark sorts the pairs (rank at i, rank
-at i + offset), and equal pairs take their least position as the rank of the longer prefix. A suffix
-whose pair is unique drops out. The offset doubles until the prefixes are as long as the threshold
-(Manber and Myers, 1993; Dementiev and others, "Better external memory suffix array construction").
+A suffix's first rank is a 64-bit fingerprint of its first 8 to 16 bytes. In each pass Spark sorts
+the pairs (rank at i, rank at i + offset), and equal pairs take their least position as the rank of
+the longer prefix. A suffix whose pair is unique drops out. The offset doubles until the prefixes
+are as long as the threshold (Manber and Myers, 1993; Dementiev and others, "Better external memory
+suffix array construction", 2008).
 
 Ranks stay in blocks, in the order of their positions, so pairing them is a shift and not a join. A
 block sends each of its distinct pairs once, so no string is hot however often it occurs, and gets
-an answer only for those that other blocks have too. No hashes are involved.
+an answer only for those that other blocks have too.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import Utf8, eight_bytes, numbered, offsets_of, owners, slices
+from depotflow.llm.arrays import Utf8, eight_bytes, mix, numbered, offsets_of, slices
 from depotflow.llm.corpus import stored
 
-SEED_BYTES = 8
-
+_MAX_SEED_BYTES = 16
+_PAIR_MULTIPLIER = 0x2545F4914F6CDD1D
 # A position is the number of a task, of a block of that task, and of a byte in that block.
 _BLOCK_BITS = 18
 _BYTE_BITS = 24
@@ -37,44 +38,47 @@ _SPANS = "text_no long, start long, end long"
 
 
 class Pass(NamedTuple):
-    """Ranks of prefixes of ``length`` bytes are paired with those ``offset`` bytes further on."""
+    """Pairs the ranks of ``length`` bytes at the first of the ``offsets``; the rest are to come."""
 
     length: int
-    offset: int
+    offsets: list[int]
 
 
-def repeated_spans(regions: DataFrame, min_bytes: int, block_bytes: int = 1 << 21) -> DataFrame:
+def repeated_spans(regions: DataFrame, min_bytes: int, block_bytes: int = 1 << 19) -> DataFrame:
     """The bytes covered by a string of ``min_bytes`` that a region with a smaller id has too.
 
     ``regions`` has ``text_no, doc_id, start, bytes``: stretches of texts, of a few megabytes at
     most. Fewer pairs are shuffled if similar regions are neighbours. Returns ``text_no, start,
-    end``, where spans of different regions may overlap.
+    end``, where spans may overlap.
     """
+    lengths = [-(-min_bytes // 2), min_bytes]
+    while lengths[0] > _MAX_SEED_BYTES:
+        lengths.insert(0, -(-lengths[0] // 2))
+    *steps, last = (Pass(n, np.diff(lengths[at:]).tolist()) for at, n in enumerate(lengths[:-1]))
     blocks = regions.mapInArrow(lambda batches: _blocks(batches, block_bytes), _BLOCKS)
-    length = SEED_BYTES
-    while 2 * length < min_bytes:
-        step = Pass(length, length)
+    for step in steps:
         blocks = _sort_pairs(stored(blocks, "ranks"), step, "position", _reranked, _BLOCKS)
-        length *= 2
-    last = Pass(length, min_bytes - length)
     return _sort_pairs(stored(blocks, "ranks"), last, "doc_id", _seen_earlier, _SPANS)
 
 
-def _sort_pairs(blocks: DataFrame, step: Pass, label: str, finish: Callable, schema: str) -> DataFrame:
+def _sort_pairs(
+    blocks: DataFrame, step: Pass, label: str, finish: Callable, schema: str
+) -> DataFrame:
     """Find the least ``label`` among the suffixes of each rank pair, and ``finish`` each block."""
     sent = list(dict.fromkeys(["left", "right", "position", label]))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield pa.record_batch(_Pairs(batch.slice(row, 1), step).distinct).select(sent)
+                pairs = _Pairs(batch.slice(row, 1), step)
+                yield pa.record_batch({name: getattr(pairs, name) for name in sent})
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         pairs = _Pairs(block, step)
-        least, repeats = pairs.distinct[label].copy(), np.bincount(pairs.numbers) > 1
-        answered = np.searchsorted(pairs.distinct["position"], answers["position"].to_numpy())
+        least, repeats = getattr(pairs, label).copy(), np.bincount(pairs.numbers) > 1
+        answered = np.searchsorted(pairs.position, answers["position"].to_numpy())
         least[answered], repeats[answered] = answers["least"].to_numpy(), True
-        return finish(block, pairs, least[pairs.numbers], repeats[pairs.numbers])
+        return finish(block, pairs, least, repeats)
 
     equal = Window.partitionBy("left", "right")
     answers = (
@@ -87,42 +91,59 @@ def _sort_pairs(blocks: DataFrame, step: Pass, label: str, finish: Callable, sch
 
 
 class _Pairs:
-    """The rank pairs of one block: they begin ``at`` these bytes, and are ``numbers`` in ``distinct``."""
+    """The distinct rank pairs of a block: ``left``, ``right``, first ``position``, least ``doc_id``.
+
+    The suffixes that are still wanted begin ``at`` these bytes and have the pairs of ``numbers``.
+    """
 
     def __init__(self, block: pa.Table | pa.RecordBatch, step: Pass):
-        self.length, self.sizes = step.length + step.offset, _listed(block, "size")
-        regions = owners(self.sizes)
-        if step.length == SEED_BYTES:
-            ranks = eight_bytes(np.frombuffer(block["ranks"][0].as_buffer(), np.uint8)).view(np.int64)
-            ranked = np.arange(len(ranks)) + SEED_BYTES <= np.cumsum(self.sizes)[regions]
+        offset, *later = step.offsets
+        self._block, self.length, self.sizes = block, step.length + offset, _listed(block, "size")
+        n_strings = np.maximum(self.sizes - self.length - sum(later) + 1, 0)
+        extents = np.column_stack([n_strings, self.sizes - n_strings]).ravel()
+        wanted = np.tile([True, False], len(n_strings)).repeat(extents)
+        for ahead in later:
+            wanted[ahead:] |= wanted[:-ahead].copy()
+        if step.length <= _MAX_SEED_BYTES:
+            ranks = _seeds(block["ranks"][0].as_buffer(), step.length)
         else:
             ranks = _unpacked(block["ranks"][0].as_buffer())
-            ranked = ranks >= 0
-        here, ahead = slice(-step.offset), slice(step.offset, None)
-        self.at = np.flatnonzero(ranked[here] & ranked[ahead] & (regions[here] == regions[ahead]))
-        self.doc_ids = _listed(block, "doc_id")[regions[self.at]]
-
-        small = numbered(ranks)[0].astype(np.int64)
-        self.numbers, is_first = numbered(small[self.at] << 32 | small[self.at + step.offset])
-        firsts, least_ids = self.at[is_first], self.doc_ids[is_first]
-        np.minimum.at(least_ids, self.numbers, self.doc_ids)
-        self.distinct = {
-            "left": ranks[firsts],
-            "right": ranks[firsts + step.offset],
-            "position": (block["block"][0].as_py() << _BYTE_BITS) + firsts,
-            "doc_id": least_ids,
-        }
+            wanted[:-offset] &= (ranks[:-offset] >= 0) & (ranks[offset:] >= 0)
+        self.at = np.flatnonzero(wanted)
+
+        left, right = ranks[self.at], ranks[offset:][self.at]
+        for salt in count():
+            self.numbers, is_first = numbered(left * (_PAIR_MULTIPLIER + 2 * salt) + right)
+            self.left, self.right = left[is_first], right[is_first]
+            if np.array_equal(self.left[self.numbers], left):
+                break
+        self.position = (block["block"][0].as_py() << _BYTE_BITS) + self.at[is_first]
+
+    @property
+    def doc_id(self) -> np.ndarray:
+        least = np.full(len(self.left), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.numbers, self.own_ids())
+        return least
+
+    def own_ids(self) -> np.ndarray:
+        return _listed(self._block, "doc_id").repeat(self.sizes)[self.at]
+
+
+def _seeds(content: pa.Buffer, length: int) -> np.ndarray:
+    words = eight_bytes(np.frombuffer(content, np.uint8))
+    rest = words[length - 8 :]
+    return (mix(words[: len(rest)]) + rest).view(np.int64)
 
 
 def _reranked(block: pa.Table, pairs: _Pairs, least: np.ndarray, repeats: np.ndarray) -> pa.Table:
     ranks = np.full(pairs.sizes.sum(), -1)
-    ranks[pairs.at[repeats]] = least[repeats]
+    ranks[pairs.at] = np.where(repeats, least, -1)[pairs.numbers]
     return block.drop_columns("ranks").append_column("ranks", [[_packed(ranks)]])
 
 
 def _seen_earlier(block: pa.Table, pairs: _Pairs, least: np.ndarray, _: np.ndarray) -> pa.Table:
     """Runs of consecutive suffixes whose prefix begins in an earlier document as well."""
-    at = pairs.at[least < pairs.doc_ids]
+    at = pairs.at[least[pairs.numbers] < pairs.own_ids()]
     firsts, lasts = at[np.diff(at, prepend=-2) > 1], at[np.diff(at, append=1 << 62) > 1]
     offsets = offsets_of(pairs.sizes)
     regions = np.searchsorted(offsets, firsts, "right") - 1

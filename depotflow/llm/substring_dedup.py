@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import MULTIPLIER, Utf8, eight_bytes, ranges, run_starts, text_slices
 from depotflow.llm.corpus import distinct_texts, stored, stored_for_now, text_key
-from depotflow.llm.prefix_doubling import SEED_BYTES, repeated_spans
+from depotflow.llm.prefix_doubling import repeated_spans
 from depotflow.operators.skew import salted_join
 
+_WORD_BYTES = 8
 _ANCHOR_CHUNK_BYTES = 1 << 16
 # Regions are cut at one anchor in so many, which cuts copies alike, and at least this often.
 _ANCHORS_PER_REGION = 128
@@ -38,8 +39,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
     A null text is empty. Rows with the same id, such as repeated rows, remove nothing from each
     other. A null id is neither smaller nor larger than any. Other columns are ignored.
     """
-    if min_bytes < 2 * SEED_BYTES:
-        raise ValueError(f"Strings of fewer than {2 * SEED_BYTES} bytes repeat by chance")
+    if min_bytes < 2 * _WORD_BYTES:
+        raise ValueError(f"Strings of fewer than {2 * _WORD_BYTES} bytes repeat by chance")
     comparable = F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)
     with stored_for_now(distinct_texts(docs.where(comparable)), "texts") as texts:
         catalog = stored(texts.drop("text"), "text-keys")
@@ -66,8 +67,9 @@ def _candidate_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
     Regions that hold the same passage mostly have the same ``leader``: the first text with it.
     """
     runs = texts.select("text_no", "text").mapInArrow(lambda rows: _anchors(rows, min_bytes), _RUNS)
-    # A total order spreads even one anchor over many tasks.
-    shared = runs.orderBy("anchor", "text_no").mapInArrow(_shared_runs, f"{_RUNS}, leader long")
+    # Ranges of both columns spread even one anchor over many tasks.
+    by_anchor = runs.repartitionByRange("anchor", "text_no").sortWithinPartitions("anchor")
+    shared = by_anchor.mapInArrow(_shared_runs, f"{_RUNS}, leader long")
     by_text = shared.repartition("text_no").sortWithinPartitions("text_no", "start")
     with stored_for_now(by_text.mapInArrow(_joined_runs, _REGIONS), "bounds") as bounds:
         size = F.col("end") - F.col("start") + min_bytes - 1
@@ -84,16 +86,16 @@ def _candidate_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per run of consecutive strings, from ``start`` until ``end``, with one anchor."""
-    n_seeds = min_bytes // (2 * SEED_BYTES)
-    choices = min_bytes - n_seeds * SEED_BYTES + 1
+    n_words = min_bytes // (2 * _WORD_BYTES)
+    choices = min_bytes - n_words * _WORD_BYTES + 1
     for batch in batches:
         for rows in text_slices(batch["text"], _ANCHOR_CHUNK_BYTES):
             texts = Utf8(batch["text"][rows])
-            seeds = eight_bytes(texts.data) * MULTIPLIER
-            seeds ^= seeds >> np.uint64(32)
-            least = seeds * MULTIPLIER
-            for ahead in range(SEED_BYTES, n_seeds * SEED_BYTES, SEED_BYTES):
-                least = (least[:-SEED_BYTES] + seeds[ahead:]) * MULTIPLIER
+            words = eight_bytes(texts.data) * MULTIPLIER
+            words ^= words >> np.uint64(32)
+            least = words * MULTIPLIER
+            for ahead in range(_WORD_BYTES, n_words * _WORD_BYTES, _WORD_BYTES):
+                least = (least[:-_WORD_BYTES] + words[ahead:]) * MULTIPLIER
             seen = 1
             while ahead := min(seen, choices - seen):
                 least, seen = np.minimum(least[:-ahead], least[ahead:]), seen + ahead
@@ -119,10 +121,11 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = batch["text_no"].to_numpy()
         firsts = np.flatnonzero(run_starts(batch["anchor"].to_numpy()))
         counts = np.diff(firsts, append=len(batch))
-        shared = numbers[firsts] != numbers[firsts + counts - 1]
+        leaders = np.minimum.reduceat(numbers, firsts)
+        shared = leaders != np.maximum.reduceat(numbers, firsts)
         shared[[0, -1]] = True
         runs = batch.take(ranges(firsts[shared], counts[shared]))
-        yield runs.append_column("leader", pa.array(numbers[firsts[shared]].repeat(counts[shared])))
+        yield runs.append_column("leader", pa.array(leaders[shared].repeat(counts[shared])))
 
 
 def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
