@@ -12,6 +12,7 @@ an answer only for those that other blocks have too.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ from depotflow.llm.arrays import Utf8, eight_bytes, mix, numbered, offsets_of, s
 from depotflow.llm.corpus import stored
 
 _MAX_SEED_BYTES = 16
+# A pass sorts its pairs in so many parts, one after the other, which divides the disk that it needs.
+_SORT_PARTS = 2
 _PAIR_MULTIPLIER = 0x2545F4914F6CDD1D
 # A position is the number of a task, of a block of that task, and of a byte in that block.
 _BLOCK_BITS = 18
@@ -67,11 +70,21 @@ def _sort_pairs(
     """Find the least ``label`` among the suffixes of each rank pair, and ``finish`` each block."""
     sent = list(dict.fromkeys(["left", "right", "position", label]))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 pairs = _Pairs(batch.slice(row, 1), step)
-                yield pa.record_batch({name: getattr(pairs, name) for name in sent})
+                distinct = pa.record_batch({name: getattr(pairs, name) for name in sent})
+                yield distinct.filter(pairs.left % _SORT_PARTS == part)
+
+    def shared_pairs(part: int) -> DataFrame:
+        equal = Window.partitionBy("left", "right")
+        return (
+            blocks.mapInArrow(partial(send, part), ", ".join(f"{name} long" for name in sent))
+            .withColumns({"least": F.min(label).over(equal), "n_blocks": F.count("*").over(equal)})
+            .where("n_blocks > 1")
+            .select(F.shiftright("position", _BYTE_BITS).alias("asker"), "position", "least")
+        )
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         pairs = _Pairs(block, step)
@@ -80,13 +93,8 @@ def _sort_pairs(
         least[answered], repeats[answered] = answers["least"].to_numpy(), True
         return finish(block, pairs, least, repeats)
 
-    equal = Window.partitionBy("left", "right")
-    answers = (
-        blocks.mapInArrow(send, ", ".join(f"{name} long" for name in sent))
-        .withColumns({"least": F.min(label).over(equal), "n_blocks": F.count("*").over(equal)})
-        .where("n_blocks > 1")
-        .select(F.shiftright("position", _BYTE_BITS).alias("asker"), "position", "least")
-    )
+    parts = [stored(shared_pairs(part), "shared-pairs") for part in range(_SORT_PARTS)]
+    answers = reduce(DataFrame.union, parts)
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(receive, schema)
 
 
