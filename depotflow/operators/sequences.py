@@ -2,8 +2,9 @@
 
 ``Window.partitionBy(key)`` sends all of a key's rows to one task. Here a hot key is cut along its
 order into slices, and the window runs inside each slice. What a slice needs to know of the others
-(the row before it, a running total) comes from one summary row per slice. Other keys form a single
-slice and pay for none of this. The result equals that of the plain window wherever the cuts fall.
+(the row before it, a running total) comes from one summary row per slice. The hot rows are stored
+once for this; all others go through one plain window and pay for none of it. The result equals that
+of the plain window wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from depotflow.operators.skew import is_one_of, sample_cuts
+from depotflow.sources.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -116,8 +118,8 @@ class Sequences:
 
     keys: Sequence[str]
     order: Sequence[str]
-    _sliced: DataFrame
-    _is_hot: Column | None
+    _plain: DataFrame
+    _sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -131,43 +133,47 @@ class Sequences:
 
         If they are costly to read again, give a cheaper DataFrame that is skewed ``like`` them.
         """
-        sliced = rows.withColumn(_SLICE, F.lit(0))
         sample = sample_cuts(rows if like is None else like, keys, order)
         place = F.struct(*keys, *order)
         cuts = [] if sample is None else sample.select(*keys, F.to_json(place)).collect()
         if not cuts:
-            return cls(keys, order, sliced, None)
+            return cls(keys, order, rows)
         is_hot = reduce(and_, [is_one_of(F.col(key), {cut[key] for cut in cuts}) for key in keys])
-        return cls(keys, order, _number_slices(sliced, place, is_hot, cuts), is_hot)
+        is_hot = F.coalesce(is_hot, F.lit(False))
+        sliced = materialize(_number_slices(rows.where(is_hot), place, cuts), "hot-rows")
+        return cls(keys, order, rows.where(~is_hot), sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE)
+        if self._sliced is None:
+            return self._plain
+        return self._plain.unionByName(self._sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> Self:
         """Keep some rows; later measures see only those."""
-        return Sequences(self.keys, self.order, self._sliced.where(condition), self._is_hot)
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return Sequences(self.keys, self.order, self._plain.where(condition), sliced)
 
     def measure(self, **measures: Measure) -> Self:
         """Add a column for each measure."""
-        if self._is_hot is None:
-            rows, groups = self._sliced, self.keys
-            carried = dict.fromkeys(measures, F.lit(None))
-        else:
-            rows, groups = self._with_carries(measures), [*self.keys, _SLICE]
-            carried = {name: F.col(f"_carried_{name}") for name in measures}
-        window = Window.partitionBy(*groups).orderBy(*self.order)
-        values = [m.value(window, carried[name]).alias(name) for name, m in measures.items()]
-        measured = rows.select(*self._sliced.columns, *values)
-        return Sequences(self.keys, self.order, measured, self._is_hot)
+
+        def values(groups: Sequence[str], carried: Callable[[str], Column]) -> list[Column]:
+            window = Window.partitionBy(*groups).orderBy(*self.order)
+            return [m.value(window, carried(name)).alias(name) for name, m in measures.items()]
+
+        plain = self._plain.select("*", *values(self.keys, lambda _: F.lit(None)))
+        if self._sliced is None:
+            return Sequences(self.keys, self.order, plain)
+        in_slices = values([*self.keys, _SLICE], lambda name: F.col(f"_carried_{name}"))
+        sliced = self._with_carries(measures).select(*self._sliced.columns, *in_slices)
+        return Sequences(self.keys, self.order, plain, sliced)
 
     def _with_carries(self, measures: dict[str, Measure]) -> DataFrame:
         groups = [*self.keys, _SLICE]
         position = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = (
-            self._sliced.where(self._is_hot)
-            .groupBy(*groups)
+            self._sliced.groupBy(*groups)
             .agg(*[m.summary(position).alias(name) for name, m in measures.items()])
             .select(
                 *[F.col(name).alias(f"_of_{name}") for name in groups],
@@ -179,7 +185,13 @@ class Sequences:
         return self._sliced.join(F.broadcast(carries), same_slice, "left")
 
 
-def _number_slices(rows: DataFrame, place: Column, is_hot: Column, cuts: list[Row]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position from 1 in the ascending ``order`` of all rows, in parallel."""
+    together = Sequences.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    return together.measure(**{name: row_number()}).rows.drop("_all")
+
+
+def _number_slices(rows: DataFrame, place: Column, cuts: list[Row]) -> DataFrame:
     """Give each hot row the number of cuts at or before it, found by binary search.
 
     The search is one ``aggregate`` over its steps. As a chain of columns it would be inlined by the
@@ -194,6 +206,5 @@ def _number_slices(rows: DataFrame, place: Column, is_hot: Column, cuts: list[Ro
         is_beyond = hot_place >= F.get(sorted_cuts, passed + step - 1)
         return F.when(is_beyond, passed + step).otherwise(passed)
 
-    number = F.when(hot_place.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
-    placed = rows.withColumn("_place", F.when(is_hot, place))
-    return placed.withColumn(_SLICE, number).drop("_place")
+    number = F.aggregate(steps, F.lit(0), advance)
+    return rows.withColumn("_place", place).withColumn(_SLICE, number).drop("_place")

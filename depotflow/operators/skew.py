@@ -78,7 +78,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched right rows")
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, key, how)
     hot = hot_keys(left, key) if hot is None else hot
     left, right, salt = add_salt(left, right, key, hot)
@@ -108,7 +108,7 @@ def _salts_for(key: Column, hot: HotKeys) -> Column:
     return F.coalesce(*choices, F.lit(1))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.operators.lookup import same_keys
+from depotflow.operators.skew import salted_join
 from depotflow.sources.scratch import materialize
 
 
@@ -69,6 +69,7 @@ def with_likeliest_label(
 
 
 def _look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    twins = {key: f"_for_{key}" for key in keys}
-    joined = rows.join(table.withColumnsRenamed(twins), same_keys(keys, "_for_"), "left")
-    return joined.drop(*twins.values())
+    """A left join in which null is a key too. Contexts are few, so each may be hot."""
+    context = F.to_json(F.struct(*keys))
+    known = table.withColumn("_context", context).drop(*keys)
+    return salted_join(rows.withColumn("_context", context), known, "_context", "left").drop("_context")

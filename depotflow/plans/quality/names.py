@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.sentinels import is_empty, is_missing, known
 from depotflow.operators.latest import most_frequent
-from depotflow.operators.skew import hot_keys, salted_join
+from depotflow.operators.skew import fits_broadcast, hot_keys, salted_join
 from depotflow.sources.inputs import read_table
 from depotflow.sources.scratch import materialize
 from depotflow.sources.warehouse import Warehouse
@@ -78,7 +78,8 @@ def fill_names(records: DataFrame) -> DataFrame:
             name_column: F.when(fills, F.col("usual_name")).otherwise(F.col(name_column)),
             "n_filled": F.col("n_filled") + fills.cast("int"),
         }
-        joined = salted_join(filled, usual, id_column, "left", hot_keys(incomplete, id_column))
+        hot = {} if fits_broadcast(usual) else hot_keys(incomplete, id_column)
+        joined = salted_join(filled, usual, id_column, "left", hot)
         filled = joined.withColumns(repairs).drop("usual_name")
     return records.where(~lacks_any).unionByName(filled)
 

@@ -59,6 +59,12 @@ def test_runs_take_one_shuffle(plan_of):
     assert plan.count("Exchange") == 1
 
 
+def test_runs_with_a_hot_key_scan_the_log_once_beside_their_stored_hot_rows(strained):
+    plan = physical_plan(state_runs(real_item_scans(strained, supplied_tables("sf0.001"))))
+    scans = re.findall("FileScan.*", plan)
+    assert len(scans) > 1 and sum("_slice" not in scan for scan in scans) == 1
+
+
 @pytest.mark.parametrize("name", ["staged_place_rows", "office_lookup_audit", "topic_field_census"])
 def test_filters_do_not_parse_a_payload_again(plan_of, name):
     assert plan_of(getattr(plans, name)).count("parseJson") == 1
