@@ -131,7 +131,8 @@ def latest_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_current_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored item states as readers should see them before any compaction: one row per item."""
-    return latest_scans(read_table(spark, data_dir, "stored_item_states"))
+    stored = KeyedTable(_copy_of_stored_states(spark, data_dir), ["shk_id"], SCAN_ORDER)
+    return stored.read().select(ITEM_STATE.names)
 
 
 def item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

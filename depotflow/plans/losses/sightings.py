@@ -5,16 +5,17 @@ would hold the whole scan log in its state store and pair every loss with every
 """
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.sentinels import known
-from depotflow.functions.times import epoch_seconds
-from depotflow.operators.lookup import as_of_join, having_keys
-from depotflow.operators.skew import hot_keys
+from depotflow.functions.times import EPOCH, epoch_seconds, moment
+from depotflow.operators.lookup import as_of_join
+from depotflow.operators.pruning import covering_ranges, in_any_range
+from depotflow.operators.skew import salted_join
 from depotflow.schemas import LONG, NUMBERED_SCAN, TEXT, TIME, columns
+from depotflow.sources.scratch import materialize
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay
@@ -47,27 +48,38 @@ class LostItemSightings(StreamJob):
         return both.where(known("shk_id"))
 
     def apply(self, batch: DataFrame, key: str) -> None:
-        """Match the new scans with all losses, and the new losses with all scans."""
+        """Match the new scans with stored losses, and the new losses with stored scans.
+
+        Both tables are sorted by time, and only the stretches within reach of the batch are read.
+        """
         is_loss = F.col("dt_lost").isNotNull()
         new_losses = batch.where(is_loss).select(DATED_LOSS.names)
         new_scans = batch.where(~is_loss).select(NUMBERED_SCAN.names)
-        self.losses.append(new_losses, key)
-        of_items_in = partial(having_keys, keys=["shk_id"], hot=hot_keys(batch, "shk_id"))
-        losses = of_items_in(self.losses.read(), batch).distinct()
-        candidates = of_items_in(new_scans, self.losses.read()).union(
-            of_items_in(self._stored_scans_after(new_losses), new_losses)
-        )
+        at_once = timedelta(0)
+        earlier = self.losses.read().where(_near("dt_lost", new_scans, "dt", self.within, at_once))
+        later = self.scans.read().where(_near("dt", new_losses, "dt_lost", at_once, self.within))
+        losses = _of_items_in(earlier, new_scans).unionByName(new_losses)
+        losses = materialize(losses.distinct(), "losses")
+        candidates = _of_items_in(new_scans, losses).unionByName(_of_items_in(later, new_losses))
         self.sightings.upsert(first_scans_after(losses, candidates, self.within), key)
+        self.losses.append(new_losses, key)
         self.scans.append(new_scans, key)
 
     def read(self) -> DataFrame:
         return self.sightings.read().drop("found_seq")
 
-    def _stored_scans_after(self, losses: DataFrame) -> DataFrame:
-        """The scans within reach of the losses. New losses are recent, so few files are read."""
-        span = [bound("dt_lost").cast("string") for bound in (F.min, F.max)]
-        first, last = (F.lit(text).cast(TIME) for text in losses.select(span).first())
-        return self.scans.read().where(F.col("dt").between(first, last + F.lit(self.within)))
+
+def _of_items_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return salted_join(rows, others.select("shk_id").distinct(), "shk_id", "left_semi")
+
+
+def _near(time: str, rows: DataFrame, other: str, before: timedelta, after: timedelta) -> Column:
+    """Whether ``time`` can be at most so long before or after an ``other`` time of the rows."""
+    ranges = [
+        (timedelta(seconds=low) - before, timedelta(seconds=high) + after)
+        for low, high in covering_ranges(rows, epoch_seconds(F.col(other)))
+    ]
+    return in_any_range(F.col(time), [[moment(EPOCH) + F.lit(end) for end in r] for r in ranges])
 
 
 def first_scans_after(losses: DataFrame, scans: DataFrame, within: timedelta) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from depotflow.operators.latest import Order, latest_by_key
 from depotflow.operators.lookup import having_keys
-from depotflow.operators.skew import HotKeys
+from depotflow.operators.pruning import covering_ranges, in_any_range
+from depotflow.operators.skew import HotKeys, fits_broadcast
+from depotflow.schemas import LONG
 from depotflow.sources.scratch import materialize
 from depotflow.sources.tables import Table
 
@@ -38,15 +40,21 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
-        return self._visible(self._winners(*self.changes.read_by_load(_LOAD_NO)))
+        return self._visible(self._winners(self.changes.read_by_load(_LOAD_NO)))
 
     def read_matching(
         self, wanted: DataFrame, on: Sequence[str] | None = None, hot: HotKeys | None = None
     ) -> DataFrame:
-        """The winners whose key columns ``on`` occur in ``wanted``; see ``having_keys``."""
-        stored, n_loads = self.changes.read_by_load(_LOAD_NO)
-        matching = having_keys(stored, wanted, on or self.keys, hot) if n_loads else stored
-        return self._visible(self._winners(matching, n_loads))
+        """The winners whose key columns ``on`` occur in ``wanted``; see ``having_keys``.
+
+        Loads are sorted by key. If the first of ``on`` is a long, only the pages of a large table
+        that can hold the wanted values are read.
+        """
+        on, stored = on or self.keys, self.changes.read_by_load(_LOAD_NO)
+        if stored.schema[on[0]].dataType == LONG and not fits_broadcast(stored):
+            key = F.col(on[0])
+            stored = stored.where(key.isNull() | in_any_range(key, covering_ranges(wanted, key)))
+        return self._visible(self._winners(having_keys(stored, wanted, on, hot)))
 
     def has_load(self, key: str) -> bool:
         return self.changes.has_load(key)
@@ -73,16 +81,13 @@ class KeyedTable:
 
         A versioned table keeps its deletions, which must go on beating older rows that come late.
         """
-        winners = self._winners(*self.changes.read_by_load(_LOAD_NO))
+        winners = self._winners(self.changes.read_by_load(_LOAD_NO))
         if self.deleted and not self.version:
             winners = winners.where(~F.col(self.deleted))
         self.changes.rewrite(winners)
 
-    def _winners(self, stored: DataFrame, n_loads: int) -> DataFrame:
-        # No load repeats a key, so a freshly compacted table is read without a shuffle.
-        if n_loads > 1:
-            stored = latest_by_key(stored, self.keys, [*self.version, _LOAD_NO])
-        return stored.drop(_LOAD_NO)
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        return latest_by_key(stored, self.keys, [*self.version, _LOAD_NO]).drop(_LOAD_NO)
 
     def _visible(self, winners: DataFrame) -> DataFrame:
         return winners.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else winners

@@ -24,6 +24,7 @@ from depotflow.sources.files import Folder
 
 _VERSION = "_version"
 _LOAD = "_load"
+_RETIRED = "_retired-"
 _SCHEMA_FILE = "_schema.json"
 _FIRST_CONTENT = 0
 
@@ -94,12 +95,21 @@ class Table:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
         return self._read(self._newest()).drop(_LOAD)
 
-    def read_by_load(self, load_no: str) -> tuple[DataFrame, int]:
-        """The rows, each with the ``load_no`` that brought it, and how many loads there are."""
-        version = self._newest()
+    def read_by_load(self, load_no: str) -> DataFrame:
+        """The rows, each with the ``load_no`` that brought it."""
         number = F.substring_index(_LOAD, "_", 1).cast("int")
-        rows = self._read(version).withColumn(load_no, number).drop(_LOAD)
-        return rows, version.count(f"{_LOAD}=*")
+        return self._read(self._newest()).withColumn(load_no, number).drop(_LOAD)
+
+    def loads(self) -> list[str]:
+        """The names of the loads that make up the table now."""
+        return self._newest().names(f"{_LOAD}=*")
+
+    def retire(self, loads: Iterable[str]) -> None:
+        """Take these loads out of the table, and leave those that were appended since."""
+        version, retired = self._newest(), self._root / f"{_RETIRED}{uuid4().hex}"
+        for name in loads:
+            retired.create()
+            (version / name).move_to(retired / name)
 
     def read_load(self, key: str) -> DataFrame:
         """Only the rows that were appended under ``key``."""
@@ -184,8 +194,9 @@ class Table:
         return self._newest().path
 
     def superseded_paths(self) -> list[str]:
-        """The folders of earlier versions, for a retention policy to remove once they are idle."""
-        return [(self._root / name).path for name in self._versions()[:-1]]
+        """Earlier versions and retired loads, for a retention policy to remove once idle."""
+        names = self._versions()[:-1] + self._root.names(f"{_RETIRED}*")
+        return [(self._root / name).path for name in names]
 
     def _read(self, version: Folder) -> DataFrame:
         return self.spark.read.schema(columns(self.schema, **{_LOAD: TEXT})).parquet(version.path)

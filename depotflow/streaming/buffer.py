@@ -1,5 +1,6 @@
 """A write buffer: a table of waiting rows in front of a log."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from depotflow.sources.tables import Table
 class WriteBuffer:
     """Small appends go to ``waiting`` and reach ``log`` in large flushes.
 
-    A flush first appends to the log and then empties the buffer. If it stops in between, rows lie
-    in both; the unique column ``row_id`` keeps readers and the next flush from taking them twice.
+    A flush first appends to the log and then retires the flushed loads. If it stops in between,
+    rows lie in both; ``row_id`` keeps readers and the next flush from taking them twice. Rows that
+    share an id must arrive together.
     """
 
     waiting: Table
@@ -30,10 +32,14 @@ class WriteBuffer:
         flushed = self.log.read().withColumn("pending", F.lit(False))
         return flushed.unionByName(self.pending().withColumn("pending", F.lit(True)))
 
-    def flush(self) -> None:
-        """Move all waiting rows to the log as one load of few, large files.
+    def flush(self, key: str | None = None, offer: Callable[[DataFrame], None] | None = None) -> None:
+        """Move the waiting rows to the log as one load of few, large files, once per ``key``.
 
-        The buffer has a single writer, so nothing may be appended to it meanwhile.
+        ``offer`` gets the same rows first. Rows that are inserted meanwhile wait for the next flush.
         """
-        self.log.append(self.pending().hint("rebalance"))
-        self.waiting.recreate()
+        if key is None or not self.log.has_load(key):
+            flushed, rows = self.waiting.loads(), self.pending()
+            if offer:
+                offer(rows)
+            self.log.append(rows.hint("rebalance"), key)
+            self.waiting.retire(flushed)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from depotflow.operators.skew import MIN_HOT_ROWS_SETTING
 from depotflow.schemas import BOOLEAN, LONG, SCAN, TEXT, columns
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.scratch import materialize, shared_folder
 from depotflow.sources.tables import Table
 from depotflow.sources.text import read_lines
@@ -118,6 +119,29 @@ def test_the_greatest_version_wins_and_a_deletion_outlives_compaction(spark, war
     assert bag(keyed.read_matching(frame(spark, "key long", [(None,)]))) == bag([(None, "tie", 2)])
 
 
+def test_a_single_load_with_repeated_keys_reads_as_one_row_per_key(spark, warehouse):
+    keyed = warehouse.keyed_table("current", "rows", VERSIONED, ["key"], version=["version"])
+    keyed.changes.append(frame(spark, VERSIONED, [(1, "old", 1, False), *[(1, "new", 2, False)] * 2]))
+    assert bag(keyed.read()) == bag([(1, "new", 2, False)])
+    keyed.compact()
+    assert bag(keyed.changes.read()) == bag([(1, "new", 2, False)])
+
+
+def test_a_small_batch_reads_no_more_of_a_table_ten_times_as_large(strained, tmp_path):
+    def rows_scanned(n_keys: int) -> int:
+        changes = Table(strained, str(tmp_path / str(n_keys)), ROW, order_by=["key"])
+        changes.append(strained.range(n_keys, numPartitions=2).selectExpr("id key", "'' value"))
+        found = KeyedTable(changes, ["key"]).read_matching(frame(strained, "key long", zip(wanted)))
+        assert sorted(row.key for row in found.collect()) == wanted
+        plan = found._jdf.queryExecution().executedPlan().executedPlan()
+        while not plan.nodeName().startswith("Scan parquet"):
+            plan = plan.plan() if plan.nodeName().endswith("QueryStage") else plan.children().head()
+        return plan.metrics().apply("numOutputRows").value()
+
+    wanted = [7, 8, 150_000]
+    assert rows_scanned(2_000_000) <= 1.1 * rows_scanned(200_000) < 100_000
+
+
 def test_a_repeated_batch_is_not_added_twice_after_compaction(spark, warehouse):
     schema = columns(key=LONG, n=LONG)
     totals = warehouse.keyed_table("report", "totals", schema, ["key"], compact_after=2).create()
