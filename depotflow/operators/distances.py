@@ -5,53 +5,40 @@ never paired with each other. Each level is written to the shared folder: plans
 lost executor costs at most that level.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.components import linked_groups
 from depotflow.operators.skew import HotKeys, hot_keys, salted_join
 from depotflow.sources.scratch import materialize, scratch_path
 
-_MAX_PAIRS_IN_MEMORY = 500_000
+_HOPS_BETWEEN_TRIMS = 4
 
 
-def hop_distances(
-    pairs: DataFrame, sources: DataFrame, member: str, link: str, patience: int = 12
-) -> DataFrame:
+def hop_distances(pairs: DataFrame, sources: DataFrame, member: str, link: str) -> DataFrame:
     """Every member that can be reached from ``sources``, searching from all of them at once.
 
     Returns ``member``, the least number of ``hops`` and the least ``source`` at that distance.
 
-    Each hop is a pass over the pairs, which a long thin chain would make endless. So after
-    ``patience`` hops, and again whenever the depth has doubled, what is left is split into its
-    connected groups. Those that are small are searched to their end, each inside one task.
+    Each hop is a pass over the pairs that still lie ahead: those of the members that the search has
+    passed, which include all of every used link, are dropped every few hops.
     """
-    spark = pairs.sparkSession
     pairs = materialize(pairs.select(member, link).toDF("node", "link").distinct(), "pairs")
     hot = {side: hot_keys(pairs, side) for side in pairs.columns}
-    folder = scratch_path(spark, "hops")
-    reader = spark.read.schema("node long, hops int, source long")
-
-    def store(found: DataFrame, name: str) -> DataFrame:
-        found.write.parquet(f"{folder}/{name}")
-        return reader.parquet(f"{folder}/{name}")
-
+    folder = scratch_path(pairs.sparkSession, "hops")
+    reader = pairs.sparkSession.read.schema("node long, hops int, source long")
     reached = sources.select(member, member).toDF("node", "source").distinct()
     behind = None
     for hops in count():
-        frontier = store(reached.withColumn("hops", F.lit(hops)), f"level-{hops}")
+        reached.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/level-{hops}")
+        frontier = reader.parquet(f"{folder}/level-{hops}")
         if frontier.isEmpty():
             break
-        if hops == patience:
-            passed = reader.parquet(f"{folder}/*").where(F.col("hops") < hops).select("node")
-            ahead = salted_join(pairs, passed, "node", "left_anti", hot["node"])
-            found, pairs = _search_small_groups(materialize(ahead, "pairs"), frontier)
-            store(found, f"beyond-{hops}")
-            patience *= 2
+        if hops and hops % _HOPS_BETWEEN_TRIMS == 0:
+            levels = [f"{folder}/level-{n}" for n in range(hops - _HOPS_BETWEEN_TRIMS, hops)]
+            ahead = salted_join(pairs, reader.parquet(*levels), "node", "left_anti", hot["node"])
+            pairs = materialize(ahead, "pairs")
         # Written out, a small frontier is known to be small, and the pairs need not be shuffled.
         links = materialize(_cross(pairs, frontier, "node", "link", hot["node"]), "links")
         # Links work both ways, so a neighbour that was seen before lies in the last two levels.
@@ -64,39 +51,3 @@ def hop_distances(
 def _cross(pairs: DataFrame, reached: DataFrame, start: str, end: str, hot: HotKeys) -> DataFrame:
     joined = salted_join(pairs, reached, start, hot=hot)
     return joined.groupBy(end).agg(F.min("source").alias("source"))
-
-
-def _search_small_groups(pairs: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All that lies beyond the frontier in small groups, and the pairs of the large ones.
-
-    Groups that the frontier does not touch are out of reach and are in neither.
-    """
-
-    def search(group: pa.Table) -> pa.Table:
-        links_of, nodes_of, level = defaultdict(list), defaultdict(list), set()
-        for row in group.to_pylist():
-            links_of[row["node"]].append(row["link"])
-            nodes_of[row["link"]].append(row["node"])
-            if row["source"] is not None:
-                level.add((row["hops"], row["source"], row["node"]))
-        # The queue stays sorted by hops and source, so a node's first visit is its best.
-        queue, seen = sorted(level), {node for *_, node in level}
-        for hops, source, node in queue:
-            for link in links_of[node]:
-                fresh = set(nodes_of.pop(link, ())) - seen
-                seen |= fresh
-                queue.extend((hops + 1, source, neighbour) for neighbour in fresh)
-        found = [dict(zip(("hops", "source", "node"), entry)) for entry in queue[len(level) :]]
-        return pa.Table.from_pylist(found, group.select(["node", "hops", "source"]).schema)
-
-    groups = linked_groups(pairs, "node", "link").select("node", "group_id")
-    nodes = groups.join(frontier, "node", "left")
-    marked = materialize(salted_join(pairs, nodes, "node"), "groups")
-    touched = (
-        marked.groupBy("group_id")
-        .agg((F.count("*") <= _MAX_PAIRS_IN_MEMORY).alias("is_small"), F.count("source").alias("n"))
-        .where(F.col("n") > 0)
-    )
-    in_reach = salted_join(marked, touched, "group_id")
-    found = in_reach.where("is_small").groupBy("group_id").applyInArrow(search, frontier.schema)
-    return found, materialize(in_reach.where(~F.col("is_small")).select(pairs.columns), "pairs")

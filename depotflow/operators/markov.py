@@ -1,72 +1,46 @@
 """Where a random walk over counted moves ends up."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.skew import hot_keys, salted_join
+from depotflow.operators.skew import salted_join
 from depotflow.sources.scratch import materialize
 
-_MAX_STATES_TO_SOLVE_DIRECTLY = 500
 _TOLERANCE = 1e-12
 
 
-def absorption_probabilities(
-    moves: DataFrame, max_direct_states: int = _MAX_STATES_TO_SOLVE_DIRECTLY
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, max_passes: int = 48) -> DataFrame:
     """For each state, the chance that a walk from it ends in the goal.
 
     ``moves`` has ``state, next_state, weight, to_goal``. A null ``next_state`` ends the walk, in
     the goal if ``to_goal`` and elsewhere otherwise; some ending must be reachable from every state.
     Returns ``state``, its total ``weight``, ``p_direct`` (the goal in one move) and ``p_goal``.
 
-    A chain with few states is a small linear system and is solved as one. A larger chain is
-    iterated on the cluster.
+    Each pass joins the walks so far with themselves, which doubles their length, until all but a
+    negligible share have ended. Raises if they have not after ``max_passes``.
     """
     moves = materialize(moves, "moves")
-    ends = F.col("next_state").isNull()
-
-    def share(condition):
-        return F.sum(F.when(condition, F.col("weight")).otherwise(0)) / F.sum("weight")
-
+    goes_on = F.col("next_state").isNotNull()
+    direct = F.sum(F.when(~goes_on & F.col("to_goal"), F.col("weight")).otherwise(0))
     states = moves.groupBy("state").agg(
-        F.sum("weight").alias("total"),
-        share(ends & F.col("to_goal")).alias("p_direct"),
-        share(ends).alias("p_stop"),
+        F.sum("weight").alias("total"), (direct / F.sum("weight")).alias("p_direct")
     )
-    steps = salted_join(moves.where(~ends), states, "state").select(
-        "state", "next_state", (F.col("weight") / F.col("total")).alias("p_step")
+    # A walk with a null next state is in the goal; those that ended elsewhere are left out.
+    walks = salted_join(moves.where(goes_on | F.col("to_goal")), states, "state").select(
+        "state", "next_state", (F.col("weight") / F.col("total")).alias("p")
     )
-    solve = _solve_directly if states.count() <= max_direct_states else _iterate
-    return states.join(solve(states, steps), "state").select(
+    for _ in range(max_passes):
+        walks = materialize(walks.groupBy("state", "next_state").agg(F.sum("p").alias("p")), "walks")
+        if (walks.where(goes_on).agg(F.sum("p")).first()[0] or 0) < _TOLERANCE:
+            break
+        halves = walks.where(goes_on).toDF("state", "via", "p"), walks.toDF("via", "next_state", "q")
+        doubled = salted_join(*halves, "via").select("state", "next_state", F.col("p") * F.col("q"))
+        walks = walks.where(~goes_on).union(doubled)
+    else:
+        raise RuntimeError(f"Some walks have not ended after {max_passes} passes")
+    return states.join(walks.where(~goes_on), "state", "left").select(
         "state",
         F.col("total").alias("weight"),
         "p_direct",
-        F.least(F.greatest("p_goal", "p_direct"), F.lit(1.0)).alias("p_goal"),
+        F.least(F.greatest("p", "p_direct"), F.lit(1.0)).alias("p_goal"),
     )
-
-
-def _solve_directly(states: DataFrame, steps: DataFrame) -> DataFrame:
-    known = states.select("state", F.col("p_direct").alias("p_goal"))
-    direct = dict(sorted(known.collect()))
-    index = {state: number for number, state in enumerate(direct)}
-    system = np.identity(len(index))
-    for state, next_state, p_step in steps.groupBy("state", "next_state").sum("p_step").collect():
-        system[index[state], index[next_state]] -= p_step
-    solution = np.linalg.solve(system, list(direct.values())).tolist()
-    return states.sparkSession.createDataFrame(list(zip(direct, solution)), known.schema)
-
-
-def _iterate(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Lengthen the walks move by move until nearly all of them have ended."""
-    states, steps = materialize(states, "states"), materialize(steps, "steps")
-    popular = hot_keys(steps, "next_state")
-    at_once = chances = states.select("state", F.col("p_direct").alias("p_goal"), "p_stop")
-    while chances.select(F.min("p_stop")).first()[0] < 1 - _TOLERANCE:
-        onward = chances.withColumnRenamed("state", "next_state")
-        later = salted_join(steps, onward, "next_state", hot=popular).select(
-            "state", F.col("p_step") * F.col("p_goal"), F.col("p_step") * F.col("p_stop")
-        )
-        sums = [F.sum(name).alias(name) for name in ("p_goal", "p_stop")]
-        chances = materialize(at_once.union(later).groupBy("state").agg(*sums), "chances")
-    return chances.select("state", "p_goal")

@@ -103,41 +103,38 @@ def test_the_least_source_wins_at_equal_distance(strained):
     assert bag(reached) == bag(breadth_first(ring, sources))
 
 
-def test_a_chain_of_thousands_of_hops_is_searched_to_its_end(spark):
-    chain = [(item + step, item) for item in range(3000) for step in (0, 1)]
-    pairs, sources = frame(spark, "item long, tare long", chain), frame(spark, "item long", [(0,)])
-    reached = hop_distances(pairs, sources, "item", "tare", patience=2)
-    assert bag(reached) == bag((item, item, 0) for item in range(3001))
-
-
-def test_groups_too_large_for_one_task_are_searched_hop_by_hop(spark, monkeypatch):
-    monkeypatch.setattr("depotflow.operators.distances._MAX_PAIRS_IN_MEMORY", 25)
+def test_long_chains_and_a_random_graph_are_searched_to_their_ends(spark):
     random = Random(0)
     pairs = [(random.randrange(400), random.randrange(400)) for _ in range(400)]
-    sources = set(range(0, 400, 8))
+    pairs += [(item + step, item) for item in range(1000, 1030) for step in (0, 1)]
+    sources = {*range(0, 400, 8), 1000}
     reached = hop_distances(
         frame(spark, "item long, tare long", pairs),
         frame(spark, "item long", zip(sources)),
         "item",
         "tare",
-        patience=1,
     )
     assert bag(reached) == bag(breadth_first(pairs, sources))
 
 
-@pytest.mark.parametrize("max_direct_states", [0, 10])
-def test_absorption_is_the_same_solved_or_iterated(spark, max_direct_states):
-    moves = frame(
-        spark,
-        "state string, next_state string, weight long, to_goal boolean",
-        [("a", "b", 1, False), ("a", None, 99, True), ("b", "a", 1, False), ("b", None, 99, False)],
-    )
+MOVES = "state string, next_state string, weight long, to_goal boolean"
+
+
+def test_absorption_through_a_cycle_and_a_chain_of_hundreds_of_states(spark):
+    cycle = [("a", "b", 1, False), ("a", None, 99, True), ("b", "a", 1, False), ("b", None, 99, False)]
+    chain = [(str(n), str(n - 1) if n else None, 1, n == 0) for n in range(600)]
     from_a = 0.99 / (1 - 0.01 * 0.01)
-    assert bag(absorption_probabilities(moves, max_direct_states)) == bag(
+    assert bag(absorption_probabilities(frame(spark, MOVES, cycle + chain))) == bag(
         [("a", 100, 0.99, from_a), ("b", 100, 0.0, 0.01 * from_a)]
+        + [(str(n), 1, float(n == 0), 1.0) for n in range(600)]
     )
 
 
+def test_walks_that_never_end_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="have not ended"):
+        absorption_probabilities(frame(spark, MOVES, [("a", "a", 1, False)]), max_passes=2)
+
+
 def test_a_stored_bloom_filter_screens_alike_broadcast_or_shuffled(strained, tmp_path):
     blocks = Table(strained, str(tmp_path))
     small = BloomFilter.build(strained.range(0, 100_000, 10), "id", blocks)
