@@ -1,11 +1,11 @@
 """How items travel through the states: usual moves, times and routes, and the exceptions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import day_of, seconds_between
 from depotflow.operators.quantiles import exact_percentiles
-from depotflow.operators.sequences import previous
+from depotflow.operators.sequences import previous, running_sum, with_position
 from depotflow.operators.skew import salted_join
 from depotflow.plans.items.current_state import SCAN_ORDER
 from depotflow.plans.items.history import real_item_scans, scan_sequences, state_runs
@@ -20,6 +20,7 @@ ROUTE_SEPARATOR = ">"
 _QUANTILE_ACCURACY = 2_000
 # The least spread assumed for a move's log duration, so that near-constant moves do not dominate.
 _MIN_LOG_SPREAD = 0.5
+_MOVE_FIELDS = ("from_state", "to_state", "moved_at", "seconds")
 
 
 def state_moves(scans: DataFrame) -> DataFrame:
@@ -69,20 +70,24 @@ def common_item_routes(spark: SparkSession, data_dir: str, min_items: int = 5) -
     """The whole sequences of states that at least ``min_items`` items share, with their losses.
 
     A service label's route has millions of steps and must not be built in one task. So routes are
-    first compared by a checksum that can be aggregated, and spelled out only for items whose
-    checksum is common enough. Equal texts always have equal checksums, so no route is missed.
+    first compared by a sum of hashes of their steps and positions, and spelled out only where that
+    is common enough. Equal texts always have equal checksums, so no route is missed.
     """
+    # A state may itself hold the separator, and then counts as several steps.
+    parts = F.split("state_id", ROUTE_SEPARATOR)
     runs = materialize(
         scan_sequences(real_item_scans(spark, data_dir))
         .measure(state_before=previous("state_id"))
-        .rows.where(~F.col("state_id").eqNullSafe(F.col("state_before")))
-        .drop("state_before"),
+        .where(~F.col("state_id").eqNullSafe(F.col("state_before")))
+        .measure(steps_so_far=running_sum(F.size(parts)))
+        .rows.drop("state_before"),
         "runs",
     )
+    placed_step = F.hash("step", F.col("steps_so_far") - F.size(parts) + F.col("index"))
     checksums = (
-        runs.select("shk_id", F.explode(F.split("state_id", ROUTE_SEPARATOR)).alias("step"))
+        runs.select("*", F.posexplode(parts).alias("index", "step"))
         .groupBy("shk_id")
-        .agg(F.xxhash64(F.count("*"), F.sum(F.shiftright(F.hash("step"), 12))).alias("checksum"))
+        .agg(F.xxhash64(F.count("*"), F.sum(placed_step)).alias("checksum"))
     )
     checksums = materialize(checksums, "route-checksums")
     common = checksums.groupBy("checksum").count().where(F.col("count") >= min_items)
@@ -125,41 +130,72 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def journey_moves(scans: DataFrame) -> DataFrame:
+    """Like ``state_moves``, with two more moves per item, whose other state is null.
+
+    One leads into its first state. The other leads out of its last, and lasts until the newest
+    arrival in the log: how long the item has not moved on.
+    """
+    log_end = scans.select(F.max("inserted_at")).scalar()
+    began, ended = F.col("valid_from"), F.coalesce("valid_to", F.greatest("log_end", "valid_from"))
+
+    def move(*fields: Column) -> Column:
+        return F.struct(*map(Column.alias, fields, _MOVE_FIELDS))
+
+    start = move(F.lit(None), F.col("state_id"), began, F.lit(0))
+    onward = move(F.col("state_id"), F.col("next_state_id"), ended, seconds_between(began, ended))
+    moves = F.when(F.col("run_no") == 1, F.array(start, onward)).otherwise(F.array(onward))
+    return state_runs(scans).withColumn("log_end", log_end).select("shk_id", F.inline(moves))
+
+
 def score_journeys(moves: DataFrame) -> DataFrame:
-    """Score each item by how much less likely its moves are than those of all items.
+    """Score each item by how much less likely its ``journey_moves`` are than those of all items.
 
     The model of normal journeys is a Markov chain with a log-normal duration for each move. A
     move's ``order`` surprise is how much more information it carries than the average move from its
-    state; its ``timing`` surprise grows with the logarithm of its duration's squared z-score, so
-    that a single broken clock does not outweigh everything else. Both are about 0 for a typical
-    move. An item's sums are divided by the root of its number of moves, so that length alone is
-    not unusual. The most surprising move is named for the investigator.
+    state, so an odd first state and an odd place to stop both count. Its ``timing`` surprise grows
+    with the logarithm of its duration's squared z-score, so that a single broken clock does not
+    outweigh everything else. Both are about 0 for a typical move. A wait that is still open is held
+    against the finished stays in its state: it counts only if it is longer, and only as far as
+    items do leave that state. An item's sums are divided by the root of its number of moves, so
+    that length alone is not unusual. The most surprising move is named for the investigator.
     """
-    moves = materialize(moves.withColumn("move", F.xxhash64("from_state", "to_state")), "moves")
-    log_seconds = F.log1p("seconds")
+    move = F.to_json(F.struct("from_state", "to_state"))
+    moves = materialize(moves.withColumn("move", F.xxhash64(move)), "moves")
+    log_seconds, is_open = F.log1p("seconds"), F.col("to_state").isNull()
     from_state = Window.partitionBy("from_state")
-    information = -F.log("share")
+
+    def usual(total: str) -> Column:
+        finished = F.sum(F.when(~is_open, F.col(total))).over(from_state)
+        return F.when(is_open, finished).otherwise(F.col(total))
+
+    information, log_mean = -F.log("share"), usual("sum") / usual("n")
+    variance = F.greatest(usual("squares") / usual("n") - log_mean**2, F.lit(_MIN_LOG_SPREAD**2))
     model = (
-        moves.groupBy("move", "from_state")
+        moves.groupBy("move", "from_state", "to_state")
         .agg(
             F.count("*").alias("n"),
-            F.avg(log_seconds).alias("log_mean"),
-            F.greatest(F.stddev_pop(log_seconds), F.lit(_MIN_LOG_SPREAD)).alias("log_spread"),
+            F.sum(log_seconds).alias("sum"),
+            F.sum(log_seconds**2).alias("squares"),
         )
         .withColumn("share", F.col("n") / F.sum("n").over(from_state))
-        .withColumn("order", information - F.sum(F.col("share") * information).over(from_state))
-        .select("move", "order", "log_mean", "log_spread")
+        .select(
+            "move",
+            "share",
+            (information - F.sum(F.col("share") * information).over(from_state)).alias("order"),
+            log_mean.alias("log_mean"),
+            F.sqrt(variance).alias("log_spread"),
+        )
     )
     z_score = (log_seconds - F.col("log_mean")) / F.col("log_spread")
-    scored = salted_join(moves, model, "move").withColumn("timing", F.log((1 + z_score**2) / 2))
-    worst = F.struct(
-        F.col("order") + F.col("timing"), "from_state", "to_state", "moved_at", "seconds"
-    )
+    overdue = (1 - F.col("share")) * F.log1p(F.greatest(z_score, F.lit(0.0)) ** 2)
+    timing = F.when(is_open, overdue).otherwise(F.log((1 + z_score**2) / 2))
+    scored = salted_join(moves, model, "move").withColumn("timing", timing)
     items = scored.groupBy("shk_id").agg(
         F.count("*").alias("n_moves"),
         (F.sum("order") / F.sqrt(F.count("*"))).alias("order_score"),
         (F.sum("timing") / F.sqrt(F.count("*"))).alias("timing_score"),
-        F.max(worst).alias("worst"),
+        F.max(F.struct(F.col("order") + F.col("timing"), *_MOVE_FIELDS)).alias("worst"),
     )
     return items.select(
         "shk_id",
@@ -167,16 +203,17 @@ def score_journeys(moves: DataFrame) -> DataFrame:
         "order_score",
         "timing_score",
         "n_moves",
-        *[
-            F.col("worst")[name].alias(f"oddest_{name}")
-            for name in ("from_state", "to_state", "moved_at", "seconds")
-        ],
+        *[F.col("worst")[name].alias(f"oddest_{name}") for name in _MOVE_FIELDS],
     )
 
 
-def unusual_item_journeys(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
-    """The ``top`` items whose order and timing of states deviate most, for loss investigators."""
-    most_unusual_first = [F.desc("score"), "shk_id"]
-    scores = score_journeys(state_moves(real_item_scans(spark, data_dir)))
-    rank = F.row_number().over(Window.orderBy(*most_unusual_first))
-    return scores.orderBy(*most_unusual_first).limit(top).select(rank.alias("item_rank"), "*")
+def unusual_item_journeys(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """Every item, ranked by how far its order and timing of states deviate, for loss investigators.
+
+    With ``top``, only that many of the most unusual.
+    """
+    scores = score_journeys(journey_moves(real_item_scans(spark, data_dir)))
+    scores = materialize(scores.withColumn("usualness", -F.col("score")), "scores")
+    ranked = with_position(scores, ["usualness", "shk_id"], "item_rank")
+    ranked = ranked.select("item_rank", *scores.drop("usualness").columns)
+    return ranked if top is None else ranked.where(F.col("item_rank") <= top)

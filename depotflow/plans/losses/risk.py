@@ -1,9 +1,8 @@
 """Which states and items are at risk of loss, and why written-off items were probably lost."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.sentinels import is_missing, is_zero, known
@@ -15,12 +14,12 @@ from depotflow.plans.items.current_state import SCAN_ORDER
 from depotflow.plans.items.history import real_item_scans, scan_sequences
 from depotflow.plans.losses.facts import with_lost_flag
 from depotflow.sources.inputs import read_table
+from depotflow.sources.scratch import materialize
 
 RECENT = timedelta(days=7)
 HORIZON = timedelta(days=14)
 RISK_FEATURES = ["state_id", "idle_band", "scans_band"]
 
-_TRAINING_SNAPSHOTS = 3
 _RISK_SMOOTHING = 30.0
 _REASON_SMOOTHING = 20.0
 
@@ -68,26 +67,28 @@ def state_loss_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return absorption_probabilities(moves).toDF("state_id", "n_moves", "p_direct", "p_lost")
 
 
-def risk_snapshots(scans: DataFrame, losses: DataFrame, times: Sequence[datetime]) -> DataFrame:
-    """At each of the times ``at``: the recently scanned items that were not lost yet.
+def risk_snapshots(scans: DataFrame, losses: DataFrame, last: datetime) -> DataFrame:
+    """Weekly, ``at`` all times up to ``last``: the recently scanned items that were not lost yet.
 
     Their features use only the scans that had arrived by then. ``was_lost`` says whether they were
-    declared lost within the horizon that followed.
+    declared lost within the horizon that followed. Scans are first reduced to one row per item and
+    week, so the whole history costs one pass.
     """
-    at = F.col("at")
+    at, week = F.col("at"), int(RECENT.total_seconds())
+    weeks_back = F.floor((seconds_between(F.col("inserted_at"), moment(last)) - 1) / week)
     # A clock that runs ahead cannot make a scan newer than its arrival.
     scan = F.struct(F.least("dt", "inserted_at"), *SCAN_ORDER, "state_id")
+    so_far = Window.partitionBy("shk_id").orderBy("at")
     items = (
-        scans.where(known("shk_id") & (F.col("inserted_at") < moment(max(times))))
-        .withColumn("at", F.explode(F.array(*map(moment, times))))
-        .where(F.col("inserted_at") < at)
-        .groupBy("shk_id", "at")
+        scans.where(known("shk_id") & (F.col("inserted_at") < moment(last)))
+        .groupBy("shk_id", (moment(last) - weeks_back * F.lit(RECENT)).alias("at"))
         .agg(
-            F.max(scan)["state_id"].alias("state_id"),
+            F.max(scan).alias("scan"),
             F.max("inserted_at").alias("last_arrival"),
-            F.floor(F.log2(F.count("*"))).alias("scans_band"),
+            F.count("*").alias("n_scans"),
         )
-        .where(F.col("last_arrival") >= at - F.lit(RECENT))
+        .withColumn("state_id", F.max("scan").over(so_far)["state_id"])
+        .withColumn("scans_band", F.floor(F.log2(F.sum("n_scans").over(so_far))))
     )
     first_losses = losses.groupBy("shk_id").agg(F.min("dt_lost").alias("first_lost"))
     first_lost = F.col("first_lost")
@@ -104,14 +105,13 @@ def risk_snapshots(scans: DataFrame, losses: DataFrame, times: Sequence[datetime
 def score_loss_risk(scans: DataFrame, losses: DataFrame, at: Moment) -> DataFrame:
     """The ``risk`` that each recently scanned item is lost within the horizon after ``at``.
 
-    It is the smoothed loss rate of similar items in earlier weekly snapshots, whose horizons all
+    It is the smoothed loss rate of similar items in all earlier weekly snapshots whose horizons
     end by ``at``. Nothing that became known later affects it.
     """
-    now = as_datetime(at)
-    past = [now - HORIZON - number * RECENT for number in range(_TRAINING_SNAPSHOTS)]
+    snapshots = materialize(risk_snapshots(scans, losses, as_datetime(at)), "snapshots")
     scored = with_smoothed_rate(
-        risk_snapshots(scans, losses, [now]),
-        risk_snapshots(scans, losses.where(F.col("dt_lost") < moment(now)), past),
+        snapshots.where(F.col("at") == moment(at)),
+        snapshots.where(F.col("at") + F.lit(HORIZON) <= moment(at)),
         RISK_FEATURES,
         "was_lost",
         _RISK_SMOOTHING,

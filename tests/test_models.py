@@ -137,10 +137,10 @@ def test_clusters_explain_most_of_the_differences_between_blocks(supplied):
 
 
 def test_unusual_journeys_are_ranked_by_score(dataset):
-    moved = set(dataset.defined("state_moves").drop_null()["shk_id"].to_pylist())
+    items = set(dataset.defined("state_moves")["shk_id"].to_pylist())
     rows = sorted(dataset.records("unusual_item_journeys"), key=lambda row: row["item_rank"])
-    assert [row["item_rank"] for row in rows] == list(range(1, min(len(moved), 200) + 1))
-    assert {row["shk_id"] for row in rows} <= moved
+    assert [row["item_rank"] for row in rows] == list(range(1, len(items) + 1))
+    assert {row["shk_id"] for row in rows} == items
     assert all(higher["score"] >= lower["score"] for higher, lower in pairwise(rows))
 
 
@@ -162,3 +162,21 @@ def test_a_wrong_order_and_a_long_wait_outrank_normal_journeys(spark, tmp_path):
     assert set(found) == {901, 902}
     assert found[901].order_score > found[901].timing_score
     assert (found[902].oddest_from_state, found[902].oddest_to_state) == ("STO", "PCK")
+
+
+def test_vanished_never_received_and_single_scan_items_rank_in_the_top_percent(spark, tmp_path):
+    random = Random(1)
+    usual = ["RCV", "STO", "PCK", "DLV"]
+    odd = {2001: usual[:2], 2002: usual[1:], 2003: usual[3:], 2004: usual[:1]}
+    scans = []
+    for item, states in (dict.fromkeys(range(1, 1000), usual) | odd).items():
+        when = at("2024-06-01") + timedelta(hours=item % 1000)
+        for state in states:
+            when += timedelta(seconds=random.randrange(3600, 10_800))
+            scans.append((len(scans), item, when, state, when))
+
+    top = plans.unusual_item_journeys(spark, write_tables(tmp_path, item_state_log=scans), top=10)
+
+    found = {row.shk_id: (row.oddest_from_state, row.oddest_to_state) for row in top.collect()}
+    expected = [("STO", None), (None, "STO"), (None, "DLV"), ("RCV", None)]
+    assert [found.get(item) for item in odd] == expected
