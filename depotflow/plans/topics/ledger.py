@@ -57,6 +57,12 @@ class BatchLedger(StreamJob):
         )
 
 
-def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's totals per partition after consuming the place topic at a capped pace."""
-    return replay(BatchLedger(Warehouse.scratch(spark)), data_dir, "place_topic")
+def stream_batch_ledger(
+    spark: SparkSession, data_dir: str, interval: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """The ledger's totals per partition after consuming the place topic at the given ``Pace``.
+
+    Without ``max_rows``, a batch is about a third of the topic.
+    """
+    job = BatchLedger(Warehouse.scratch(spark))
+    return replay(job, data_dir, "place_topic", pace=Pace(interval, max_rows))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from depotflow.sources.files import Folder
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
+_BATCH_BYTES_PER_CORE = 1 << 30
 
 
 class Source(Protocol):
@@ -18,14 +19,14 @@ class Source(Protocol):
     def name(self) -> str: ...
 
     def stream(self, max_rows: int | None = None) -> DataFrame:
-        """A streaming DataFrame whose batches hold at most ``max_rows`` rows."""
+        """A streaming DataFrame. A source that can count rows offers ``max_rows`` at a time."""
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder whose files hold at most ``rows_per_file`` rows of a fixed schema.
+    """A landing folder with a fixed schema, to which ``add`` writes files of ``rows_per_file``.
 
-    ``files_per_batch`` caps the batches of a job that sets no cap of its own.
+    A stream takes ``files_per_batch`` files at a time, or else all up to a gigabyte per core.
     """
 
     spark: SparkSession
@@ -57,11 +58,13 @@ class Landing:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self, max_rows: int | None = None) -> DataFrame:
-        """The rows as a stream. A batch takes whole files: as many as fit the cap, at least one."""
+        """The rows as a stream of whole files, which the job cuts to its cap by their real rows."""
         reader = self.spark.readStream.schema(self.schema)
-        max_files = max(1, max_rows // self.rows_per_file) if max_rows else self.files_per_batch
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{self.path}{{}}" if Folder(self.spark, self.path).is_file() else self.path
         # By default Spark ignores files that are a week older than the newest one it has seen.

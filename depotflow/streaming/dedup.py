@@ -3,19 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 64
+
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch where it first appears. Needs update mode.
+    """Each distinct row of a stream, in the batch where it first appears.
 
     ``dropDuplicates`` shuffles every copy of a row to one task, which a stuck scanner would swamp.
-    An aggregation merges the copies before the shuffle. It emits the rows that a batch touched, and
-    the new ones among them are those seen at a single batch time. There is no watermark, so the
-    state holds every distinct row and belongs on disk, in RocksDB.
+    So copies are first thinned out under a salt, to one per salt. There is no watermark: the state
+    holds every distinct row and belongs on disk, in RocksDB.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()

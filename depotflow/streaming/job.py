@@ -5,24 +5,27 @@ comes with a key that stays the same on a second offer, and tables accept each k
 """
 
 import logging
-import threading
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from depotflow.sources.files import Folder
 from depotflow.sources.landing import Source
 from depotflow.sources.scratch import cached, scratch_scope
 from depotflow.sources.warehouse import Warehouse
+from depotflow.streaming.parts import capped_parts
 
 logger = logging.getLogger(__name__)
 
-_starting = threading.Lock()
+_STOP_CHECK_SECONDS = 0.2
 
 # Settings for a stream whose state is a few rows: a state store per shuffle partition is waste.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -38,7 +41,7 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How often a stream takes a batch, and how many rows at most from each source.
+    """How often a stream takes a batch, and how many rows at most.
 
     With an ``interval`` such as ``"5 seconds"`` the stream runs until it is stopped. Without one it
     works through what has arrived, batch after batch, and then ends.
@@ -83,8 +86,10 @@ class StreamJob(ABC):
         origin = "+".join(source.name for source in sources)
         checkpoint = self.warehouse.checkpoint(self.name, origin, f"v{version}")
         stream = self.prepare(*[source.stream(pace.max_rows) for source in sources])
-        with _overriding(stream.sparkSession, self.settings):
-            return start_batches(stream, self.apply, checkpoint, pace.interval, self.cache_batches)
+        stream = _in_own_session(stream, self.settings) if self.settings else stream
+        return start_batches(
+            stream, self.apply, checkpoint, pace.interval, self.cache_batches, pace.max_rows
+        )
 
     def catch_up(self, *sources: Source, max_rows: int | None = None) -> Self:
         """Work through everything that has arrived, and return when it is stored."""
@@ -98,6 +103,7 @@ def start_batches(
     checkpoint: str,
     interval: str | None = None,
     cache: bool = False,
+    max_rows: int | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, key)`` for each batch that is not empty, resuming from ``checkpoint``.
 
@@ -105,16 +111,43 @@ def start_batches(
     new one. With ``cache`` each batch is first computed in full, once. A handler that uses its rows
     several times needs that, and so does a stream with state, which must see every row even if the
     handler finds the batch already stored.
+
+    A batch of over ``max_rows``, as a large file brings, is handed over in parts, an ``interval``
+    apart and each under its own key. Finished parts are noted beside the checkpoint, so only the
+    last one that was begun can be offered again.
     """
+    streams, cache = stream.sparkSession.streams, cache or bool(max_rows)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(), cached(rows) if cache else nullcontext():
-            is_empty = rows.count() == 0 if cache else rows.isEmpty()
-            if not is_empty:
+            n_rows = rows.count() if cache else int(not rows.isEmpty())
+            notes = Folder(rows.sparkSession, checkpoint) / f"parts/{batch_id}"
+            # A batch that was begun under another cap is finished under that one.
+            caps = [int(name.removeprefix("cap-")) for name in notes.names("cap-*")]
+            if caps or (max_rows and n_rows > max_rows):
+                in_parts(rows, stream_id, batch_id, notes, *caps or [max_rows])
+            elif n_rows:
                 handle(rows, f"{stream_id}.{batch_id}")
-                logger.info("Stored batch %d of %s", batch_id, checkpoint)
-
+            logger.info("Finished batch %d of %s", batch_id, checkpoint)
+
+    def in_parts(rows: DataFrame, stream_id: str, batch_id: int, notes: Folder, cap: int) -> None:
+        (notes / f"cap-{cap}").create()
+        done, due = notes.count("done-*"), 0.0
+        for number, part in enumerate(capped_parts(rows, rows.count(), cap)):
+            if number < done:
+                continue
+            while (query := streams.get(stream_id)) and query.isActive and time.monotonic() < due:
+                time.sleep(_STOP_CHECK_SECONDS)
+            if not (query and query.isActive):
+                raise InterruptedError(f"Stopped before part {number} of batch {batch_id}")
+            due = time.monotonic() + pause
+            with scratch_scope():
+                handle(part, f"{stream_id}.{batch_id}.{number}")
+            (notes / f"done-{number}").create()
+
+    triggers = getattr(stream.sparkSession._jvm, "org.apache.spark.sql.streaming.Trigger")
+    pause = triggers.ProcessingTime(interval).intervalMs() / 1000 if interval else 0
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
@@ -133,18 +166,15 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment: a stream keeps a copy of those that it was started with."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session with further settings, which no other query can see."""
+    spark, name = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for setting, value in [*inherited, *settings.items()]:
+        own.conf.set(setting, value)
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -12,17 +12,18 @@ from depotflow.schemas import INPUT_TABLES
 from depotflow.sources.inputs import table_path
 from depotflow.sources.landing import DEFAULT_ROWS_PER_FILE, Landing
 from depotflow.sources.scratch import scratch_path, scratch_scope
-from depotflow.streaming.job import StreamJob
+from depotflow.streaming.job import Pace, StreamJob, finish
 
 DEFAULT_BATCHES = 3
 _MIN_ROWS_PER_FILE = 5_000
 _MAX_BATCH_ROWS_PER_CORE = 10_000_000
 
 
-def replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+def replay(job: StreamJob, data_dir: str, *tables: str, pace: Pace = Pace()) -> DataFrame:
     """Stream whole input tables through a job, and return what it has stored by then."""
     with scratch_scope():
-        job.catch_up(*[replay_table(job.warehouse.spark, data_dir, table) for table in tables])
+        sources = [replay_table(job.warehouse.spark, data_dir, table) for table in tables]
+        finish(job.start(*sources, pace=pace))
     return job.read()
 
 
@@ -47,8 +48,7 @@ def replay_table(
     cores = spark.sparkContext.defaultParallelism
     batches = max(batches, ceil(n_rows / cores / _MAX_BATCH_ROWS_PER_CORE))
     if n_files >= batches:
-        rows_per_file = ceil(n_rows / n_files)
-        return replace(source, rows_per_file=rows_per_file, files_per_batch=n_files // batches)
+        return replace(source, files_per_batch=n_files // batches)
     files_per_batch = min(ceil(n_rows / batches / _MIN_ROWS_PER_FILE), cores)
     copy = empty_landing(spark, table, ceil(n_rows / batches / files_per_batch))
     copy.add(source.read())
