@@ -21,13 +21,17 @@ SECONDS_PER_DAY = 86400
 
 
 def as_datetime(value: Moment) -> datetime:
-    """A date, time or ISO text as a ``datetime``; a date means its midnight."""
-    return datetime.fromisoformat(str(value))
+    """A date, time or ISO text as a ``datetime``; a date means its midnight.
+
+    A time with an offset becomes the same instant in UTC, without a zone.
+    """
+    time = datetime.fromisoformat(str(value))
+    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
 def moment(value: Moment) -> Column:
     """A literal time without a zone."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.lit(str(as_datetime(value))).cast("timestamp_ntz")
 
 
 def run_time(value: Moment | None = None) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.literals import parse_csv_line, parse_date, parse_integer, parse_time
 from depotflow.functions.payloads import json_field, json_object, json_record
 from depotflow.functions.sketches import distinct_sketch
-from depotflow.functions.times import epoch_seconds, hour_start, month_start, week_start
+from depotflow.functions.times import epoch_seconds, hour_start, month_start, run_time, week_start
 from depotflow.schemas import BOOLEAN, LONG, LOSS, TEXT
 from tests.support import at, frame
 
@@ -105,3 +105,8 @@ def test_calendar_arithmetic_ignores_the_session_time_zone(strained, function, e
 def test_a_sketch_counts_empty_text_but_not_null(spark):
     rows = frame(spark, "value string", [("",), (" ",), ("",), (None,)])
     assert rows.select(F.hll_sketch_estimate(distinct_sketch(F.col("value")))).first()[0] == 2
+
+
+def test_a_run_time_with_an_offset_is_converted_to_utc(spark):
+    stamp = spark.range(1).select(run_time("2024-06-01T01:30:00.5+03:00")).first()[0]
+    assert stamp == at("2024-05-31 22:30:00")
