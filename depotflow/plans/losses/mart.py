@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.times import Moment, run_time
 from depotflow.operators.changes import side_by_side
 from depotflow.operators.latest import latest_by_key
-from depotflow.plans.losses.exchange import export_records
+from depotflow.plans.losses.exchange import RECORDS_PER_CHUNK, export_records
 from depotflow.plans.losses.facts import LOSS_GROUP, count_losses
 from depotflow.schemas import LONG, LOSS_MART, TEXT, TIME, columns
 from depotflow.sources.inputs import read_table
@@ -40,10 +40,18 @@ def refresh_mart(losses: DataFrame, mart: Table) -> None:
     mart.insert(count_losses(losses).select(F.lit(load_id), "*"))
 
 
-def sync_mart(mart: Table, receiver: Receiver, run_at: Moment | None = None) -> None:
-    """Deliver the mart's final counts, all stamped with the time of this run."""
+def sync_mart(
+    mart: Table,
+    receiver: Receiver,
+    run_at: Moment | None = None,
+    max_records: int = RECORDS_PER_CHUNK,
+) -> None:
+    """Deliver the mart's final counts, all stamped with the time of this run.
+
+    With a ``StagedReceiver`` or a ``FolderReceiver`` a failure leaves the earlier delivery in place.
+    """
     stamped = final_counts(mart.read()).withColumn("dt_last_load", run_time(run_at))
-    export_records(stamped.select(SYNCED_COUNT.names), receiver)
+    export_records(stamped.select(SYNCED_COUNT.names), receiver, max_records)
 
 
 def refresh_and_sync(

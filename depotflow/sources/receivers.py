@@ -1,9 +1,10 @@
 """Receivers of exported records, which arrive as ``chunk_id, records``: JSON arrays of objects."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any, Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class ProcedureReceiver:
     ``connect`` opens a DB-API connection. ``statement`` has one placeholder, as in
     ``CALL sync.import_losses(%s)``: the JSON is bound to it as data, never pasted into the SQL.
     Each chunk is its own transaction. A retried task sends its chunks again, so the procedure
-    should upsert.
+    should upsert. For a delivery that is all or nothing, see ``StagedReceiver``.
     """
 
     connect: Callable[[], Any]
@@ -35,15 +36,42 @@ class ProcedureReceiver:
     connections: int = 8
 
     def deliver(self, chunks: DataFrame) -> None:
-        connect, statement = self.connect, self.statement
+        records = chunks.repartition(self.connections, "chunk_id").select("records")
+        _execute_for_each(records, self.connect, self.statement)
 
-        def send(rows):
-            with closing(connect()) as connection, closing(connection.cursor()) as cursor:
-                for row in rows:
-                    cursor.execute(statement, (row.records,))
-                    connection.commit()
 
-        chunks.repartition(self.connections, "chunk_id").foreachPartition(send)
+@dataclass(frozen=True)
+class StagedReceiver:
+    """A database whose readers see a whole delivery or none of it.
+
+    Executors bind a new delivery id, a chunk id and its JSON array to ``stage``, which must store
+    them out of sight, and only once if a retried task sends them again. When all have arrived, each
+    ``publish`` statement is run with the delivery id, together in one transaction.
+    """
+
+    connect: Callable[[], Any]
+    stage: str
+    publish: Sequence[str]
+    connections: int = 8
+
+    def deliver(self, chunks: DataFrame) -> None:
+        delivery = uuid4().hex
+        staged = chunks.repartition(self.connections, "chunk_id")
+        _execute_for_each(staged.select(F.lit(delivery), *CHUNK.names), self.connect, self.stage)
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            for statement in self.publish:
+                cursor.execute(statement, (delivery,))
+            connection.commit()
+
+
+def _execute_for_each(parameters: DataFrame, connect: Callable[[], Any], statement: str) -> None:
+    def send(rows):
+        with closing(connect()) as connection, closing(connection.cursor()) as cursor:
+            for row in rows:
+                cursor.execute(statement, tuple(row))
+                connection.commit()
+
+    parameters.foreachPartition(send)
 
 
 class FolderReceiver:

@@ -36,12 +36,13 @@ class _Log:
     def records(self) -> list[tuple]:
         files = sorted(self.folder.glob("*"))
         sent = [message for file in files for message in pickle.loads(file.read_bytes())]
-        return [(value, 0, offset, stamp) for offset, (value, stamp) in enumerate(sent)]
+        return [(*content, 0, offset, stamp) for offset, (content, stamp) in enumerate(sent)]
 
 
 class _Writer(_Log, DataSourceWriter):
     def write(self, rows):
-        messages = [(row.value, datetime.now(timezone.utc)) for row in rows]
+        contents = [(row.value, [tuple(header) for header in row.headers]) for row in rows]
+        messages = [(content, datetime.now(timezone.utc)) for content in contents]
         self.folder.mkdir(parents=True, exist_ok=True)
         (self.folder / f"{time.time_ns()}-{uuid4()}").write_bytes(pickle.dumps(messages))
         return WriterCommitMessage()
@@ -73,10 +74,11 @@ class FakeBroker(DataSource):
         return "fake_broker"
 
     def schema(self):
-        return "value binary, partition int, offset long, timestamp timestamp"
+        headers = "headers array<struct<key: string, value: binary>>"
+        return f"value binary, {headers}, partition int, offset long, timestamp timestamp"
 
     def writer(self, schema, overwrite):
-        assert schema.names == ["value"], "messages must be unkeyed"
+        assert schema.names == ["value", "headers"], "messages must be unkeyed"
         return _Writer(self.options)
 
     def reader(self, schema):
