@@ -13,21 +13,24 @@ from depotflow import plans
 from depotflow.cli.options import (
     BROKER_OPTIONS,
     DATABASE_OPTIONS,
+    DIMENSION_OPTIONS,
     RECEIVER_OPTIONS,
     TARGET_OPTIONS,
     WAREHOUSE_OPTIONS,
     Option,
     assignments,
     database_from,
+    dimension_from,
     optional,
     receiver_from,
     register_if_asked,
     required,
+    sink_from,
     topic_from,
     warehouse_from,
 )
 from depotflow.functions.times import EPOCH, moment
-from depotflow.plans.containers.publishing import publish_item_tares
+from depotflow.plans.containers.publishing import publish_item_tares, publish_query
 from depotflow.plans.items.current_state import (
     ItemTracking,
     compact_item_states,
@@ -38,24 +41,29 @@ from depotflow.plans.items.current_state import (
 from depotflow.plans.items.history import period_table, repair_history
 from depotflow.plans.items.ingest import (
     InsertIngest,
+    InsertTracking,
     ScanDeduplication,
     flush_scans,
     forward_new_scans,
 )
 from depotflow.plans.items.live import ChangeFeed, HourlyCounts, StateStock
+from depotflow.plans.items.retention import archive_scans, retention_tables
 from depotflow.plans.items.sessions import ScanSessions
-from depotflow.plans.losses.mart import RunningLossCounts, mart_table, refresh_and_sync
+from depotflow.plans.losses.exchange import RECORDS_PER_CHUNK
+from depotflow.plans.losses.mart import RunningLossCounts, mart_table, refresh_and_sync, sync_mart
 from depotflow.plans.losses.sightings import LostItemSightings
 from depotflow.plans.places.directory import PlaceDirectory
 from depotflow.plans.places.enrichment import PlaceEnrichment, backfill_open_dates
 from depotflow.plans.places.messages import bulk_load_places, unloaded_message_table
 from depotflow.plans.places.offices import load_offices, merge_offices, office_tables
+from depotflow.plans.places.redrive import redrive_places
 from depotflow.plans.quality.monitoring import QualityMonitor
 from depotflow.plans.quality.report import refresh_days, refreshable_report, store_quality_report
 from depotflow.plans.quality.validation import gate_tables, gate_writeoffs
 from depotflow.plans.topics.inspection import replay_as_text
 from depotflow.plans.topics.ledger import BatchLedger
 from depotflow.plans.topics.routing import MessageRouter
+from depotflow.plans.topics.transcript import TopicTranscript
 from depotflow.schemas import (
     BUFFER_INSERT,
     ITEM_TARE,
@@ -66,11 +74,11 @@ from depotflow.schemas import (
     WRITEOFF,
 )
 from depotflow.sources.inputs import read_rows
-from depotflow.sources.landing import DEFAULT_ROWS_PER_FILE, Landing, Source
+from depotflow.sources.landing import Landing, Source
 from depotflow.sources.scratch import materialize
 from depotflow.sources.tables import Table
 from depotflow.sources.text import read_lines
-from depotflow.streaming.job import Pace
+from depotflow.streaming.job import Pace, StreamJob
 
 
 class Command(NamedTuple):
@@ -84,6 +92,7 @@ COMMANDS: dict[str, Command] = {}
 _SOURCE_SCHEMAS = {
     ItemTracking: [LOGGED_SCAN],
     InsertIngest: [BUFFER_INSERT],
+    InsertTracking: [BUFFER_INSERT],
     ScanDeduplication: [LOGGED_SCAN],
     ChangeFeed: [LOGGED_SCAN],
     StateStock: [LOGGED_SCAN],
@@ -93,6 +102,7 @@ _SOURCE_SCHEMAS = {
     PlaceDirectory: [MESSAGE],
     BatchLedger: [MESSAGE],
     MessageRouter: [MESSAGE],
+    TopicTranscript: [MESSAGE],
     RunningLossCounts: [LOSS],
     LostItemSightings: [LOSS, LOGGED_SCAN],
     QualityMonitor: [WRITEOFF],
@@ -101,6 +111,18 @@ _STREAM_JOBS = {job.name: job for job in _SOURCE_SCHEMAS}
 
 _INPUT = required("--input", "the Parquet file or folder, or the stored table, to read")
 _TOPIC = required("--topic", "the topic's name, or its folder")
+_RUN_AT = optional("--run-at", "the time to stamp the rows with; by default now, in UTC")
+_QUERY_OPTIONS = [
+    required("--query", "the SQL to run in the database"),
+    required("--split-column", "the integer column to slice its result on"),
+]
+_PACE_OPTIONS = [
+    optional("--interval", 'the time between batches, such as "5 seconds"'),
+    optional("--max-rows", "the most rows in a batch", type=int),
+    optional("--once", "handle what has arrived, then end", action="store_true"),
+    optional("--version", "a new version reads the sources from their start", type=int, default=1),
+]
+_PARSERS = {int: int, int | None: int, Fraction: Fraction}
 
 
 def _command(name: str, *options: Option):
@@ -126,8 +148,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     for name, text in args.set:
         if name not in list(parameters)[2:]:
             raise SystemExit(f"{args.name} has no parameter {name!r}")
-        default = parameters[name].default
-        overrides[name] = type(default)(text) if isinstance(default, (int, Fraction)) else text
+        overrides[name] = _PARSERS.get(parameters[name].annotation, str)(text)
     result = query(spark, args.data_dir, **overrides)
     register_if_asked(Table(spark, args.target).replace(result), args)
 
@@ -136,11 +157,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     "stream",
     required("job", "one of: %(choices)s", choices=list(_STREAM_JOBS), metavar="JOB"),
     required("--source", "a landing folder, or a topic; repeat for several", action="append"),
-    optional("--interval", 'the time between batches, such as "5 seconds"'),
-    optional("--max-rows", "the most rows that a batch takes from each source", type=int),
-    optional("--rows-per-file", "of a landing folder", type=int, default=DEFAULT_ROWS_PER_FILE),
-    optional("--once", "handle what has arrived, then end", action="store_true"),
-    optional("--version", "a new version reads the sources from their start", type=int, default=1),
+    *_PACE_OPTIONS,
     *WAREHOUSE_OPTIONS,
     *BROKER_OPTIONS,
 )
@@ -153,14 +170,47 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         schema = schemas[min(number, len(schemas) - 1)]
         if args.brokers and schema == MESSAGE:
             return topic_from(spark, args, name)
-        return Landing(spark, name, schema, args.rows_per_file)
+        return Landing(spark, name, schema)
+
+    _run_stream(job, [source(number, name) for number, name in enumerate(args.source)], args)
+
+
+@_command(
+    "enrich-places",
+    _TOPIC,
+    required("--target", "where the rows go: a stored table's path, catalog:NAME or jdbc:NAME"),
+    *DIMENSION_OPTIONS,
+    *_PACE_OPTIONS,
+    *WAREHOUSE_OPTIONS,
+    *BROKER_OPTIONS,
+)
+def _enrich_places(spark: SparkSession, args: Namespace) -> None:
+    """Enrich a topic of place messages from your own dimension into your own table."""
+    job = PlaceEnrichment(
+        warehouse_from(spark, args), lambda: dimension_from(spark, args), sink_from(spark, args)
+    )
+    _run_stream(job, [topic_from(spark, args, args.topic)], args)
+
 
+def _run_stream(job: StreamJob, sources: Sequence[Source], args: Namespace) -> None:
     interval = None if args.once else args.interval or job.default_pace.interval
     pace = Pace(interval, args.max_rows or job.default_pace.max_rows)
-    sources = [source(number, name) for number, name in enumerate(args.source)]
     job.start(*sources, pace=pace, version=args.version).awaitTermination()
 
 
+@_command("redrive-places", *DIMENSION_OPTIONS, *WAREHOUSE_OPTIONS)
+def _redrive_places(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined place messages and move them to the enriched places."""
+    job = PlaceEnrichment(warehouse_from(spark, args))
+    redrive_places(job.rejects, dimension_from(spark, args), job.target)
+
+
+@_command("archive-scans", required("--cutoff", "the first arrival to keep"), *WAREHOUSE_OPTIONS)
+def _archive_scans(spark: SparkSession, args: Namespace) -> None:
+    """Move old scans from the log to the archive, and bring the baseline up to date."""
+    archive_scans(*retention_tables(warehouse_from(spark, args)), args.cutoff)
+
+
 @_command(
     "forward-scans",
     optional("--interval", "keep running, with this time between batches"),
@@ -231,7 +281,7 @@ def _backfill_open_dates(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "sync-loss-mart",
     _INPUT,
-    optional("--run-at", "the time to stamp the rows with; by default the present time in UTC"),
+    _RUN_AT,
     *WAREHOUSE_OPTIONS,
     *RECEIVER_OPTIONS,
 )
@@ -241,6 +291,19 @@ def _sync_loss_mart(spark: SparkSession, args: Namespace) -> None:
     refresh_and_sync(read_rows(spark, args.input, LOSS), mart, receiver, args.run_at)
 
 
+@_command(
+    "deliver-loss-mart",
+    _RUN_AT,
+    optional("--chunk-size", "the most records in a chunk", type=int, default=RECORDS_PER_CHUNK),
+    *WAREHOUSE_OPTIONS,
+    *RECEIVER_OPTIONS,
+)
+def _deliver_loss_mart(spark: SparkSession, args: Namespace) -> None:
+    """Deliver the mart's final counts without a recount, as after a failed delivery."""
+    mart = mart_table(warehouse_from(spark, args))
+    sync_mart(mart, receiver_from(spark, args), args.run_at, args.chunk_size)
+
+
 @_command(
     "quality-report",
     _INPUT,
@@ -291,6 +354,15 @@ def _publish_tares(spark: SparkSession, args: Namespace) -> None:
     publish_item_tares(pairs, topic_from(spark, args, args.topic), warehouse_from(spark, args))
 
 
+@_command(
+    "publish-query", _TOPIC, *_QUERY_OPTIONS, *WAREHOUSE_OPTIONS, *BROKER_OPTIONS, *DATABASE_OPTIONS
+)
+def _publish_query(spark: SparkSession, args: Namespace) -> None:
+    """Publish the item-container rows that a query gives in a relational database."""
+    topic, warehouse = topic_from(spark, args, args.topic), warehouse_from(spark, args)
+    publish_query(database_from(spark, args), args.query, args.split_column, topic, warehouse)
+
+
 @_command("replay-topic", _TOPIC, *BROKER_OPTIONS, *TARGET_OPTIONS)
 def _replay_topic(spark: SparkSession, args: Namespace) -> None:
     """Store all retained messages of a topic as text, committing no position."""
@@ -300,15 +372,16 @@ def _replay_topic(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "extract",
-    required("--query", "the SQL to run in the database"),
-    required("--split-column", "the integer column to slice the result on"),
+    *_QUERY_OPTIONS,
+    optional("--tie-column", "a second integer column, to slice a frequent value on"),
     optional("--slices", "how many slices to read in parallel", type=int, default=8),
     *DATABASE_OPTIONS,
     *TARGET_OPTIONS,
 )
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Store the result of a query that runs in a relational database."""
-    rows = database_from(spark, args).extract(args.query, args.split_column, args.slices)
+    database = database_from(spark, args)
+    rows = database.extract(args.query, args.split_column, args.slices, tie_column=args.tie_column)
     register_if_asked(Table(spark, args.target).replace(rows), args)
 
 

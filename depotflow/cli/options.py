@@ -2,16 +2,17 @@
 
 import json
 from argparse import ArgumentTypeError, Namespace
+from collections.abc import Callable
 from functools import partial
 from importlib import import_module
 from pathlib import Path
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.sources.credentials import Credentials
 from depotflow.sources.databases import Database
-from depotflow.sources.receivers import FolderReceiver, ProcedureReceiver, Receiver
+from depotflow.sources.receivers import FolderReceiver, ProcedureReceiver, Receiver, StagedReceiver
 from depotflow.sources.tables import Table
 from depotflow.sources.topics import Broker, FolderTopic, KafkaTopic, Topic
 from depotflow.sources.warehouse import Warehouse, register_table
@@ -64,9 +65,20 @@ DATABASE_OPTIONS = [
 RECEIVER_OPTIONS = [
     optional("--receiver-folder", "deliver to this folder instead of a procedure"),
     optional("--statement", "the procedure call, with one placeholder for the JSON array"),
+    optional(
+        "--publish",
+        "for an all-or-nothing delivery: what makes the chunks of a delivery id visible; "
+        "--statement then stages a delivery id, a chunk id and the array",
+        action="append",
+    ),
     optional("--dbapi", "the DB-API module to call it with", default="psycopg2"),
     optional("--connection", "a local JSON file with the arguments of that module's connect()"),
 ]
+DIMENSION_OPTIONS = [
+    required("--dimension", "the offices: a path, catalog:NAME or jdbc:NAME"),
+    optional("--jdbc-url", "the database of tables that are named jdbc:NAME"),
+    *DATABASE_OPTIONS[1:],
+]
 TARGET_OPTIONS = [
     required("--target", "the table to replace with the result"),
     optional("--register-as", "also list it in the catalog", metavar="DATABASE.TABLE"),
@@ -90,6 +102,28 @@ def database_from(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.jdbc_url, login, dict(args.jdbc_option))
 
 
+def dimension_from(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The office dimension as it stands now."""
+    kind, _, name = args.dimension.partition(":")
+    if kind == "jdbc":
+        return database_from(spark, args).read(f"SELECT * FROM {name}")
+    if kind == "catalog":
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    stored = Table(spark, args.dimension)
+    return stored.read() if stored.exists() else spark.read.parquet(args.dimension)
+
+
+def sink_from(spark: SparkSession, args: Namespace) -> Callable[[DataFrame, str], None]:
+    """Appends a batch to ``--target``. Only a stored table notices a key that it has had."""
+    kind, _, name = args.target.partition(":")
+    if kind == "jdbc":
+        return lambda rows, _: database_from(spark, args).load(rows, name)
+    if kind == "catalog":
+        return lambda rows, _: rows.write.saveAsTable(name, mode="append")
+    return Table(spark, args.target).append
+
+
 def receiver_from(spark: SparkSession, args: Namespace) -> Receiver:
     if args.receiver_folder:
         return FolderReceiver(spark, args.receiver_folder)
@@ -97,6 +131,8 @@ def receiver_from(spark: SparkSession, args: Namespace) -> Receiver:
         raise SystemExit("Give --receiver-folder, or both --statement and --connection")
     arguments = json.loads(Path(args.connection).read_text(encoding="utf-8"))
     connect = partial(import_module(args.dbapi).connect, **arguments)
+    if args.publish:
+        return StagedReceiver(connect, args.statement, args.publish)
     return ProcedureReceiver(connect, args.statement)
 
 

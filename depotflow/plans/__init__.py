@@ -8,6 +8,7 @@ returns what the job stored.
 
 from depotflow.plans.containers.contents import item_current_tare, tare_contents_status
 from depotflow.plans.containers.publishing import (
+    database_query_publish,
     item_tare_preview,
     item_tare_publish,
     secured_topic_roundtrip,
@@ -35,6 +36,7 @@ from depotflow.plans.items.history import (
 from depotflow.plans.items.ingest import (
     buffer_insert_audit,
     buffered_log_ingest,
+    literal_inserts_to_current,
     log_clustered_by_item,
     stream_log_dedup,
     view_without_backfill,
@@ -56,6 +58,7 @@ from depotflow.plans.items.log_health import (
     log_arrival_profile,
     state_tie_conflicts,
 )
+from depotflow.plans.items.retention import log_retention_archive
 from depotflow.plans.items.sessions import stream_scan_sessions
 from depotflow.plans.items.status import item_status_mart, stalled_items
 from depotflow.plans.items.volume import distinct_items_rollup, scan_volume_forecast
@@ -77,6 +80,7 @@ from depotflow.plans.losses.risk import (
 )
 from depotflow.plans.losses.scans import loss_last_state_check, lost_item_screen, scan_loss_lookup
 from depotflow.plans.losses.sightings import stream_lost_items_seen_again
+from depotflow.plans.losses.writeoffs import loss_writeoff_reconciliation
 from depotflow.plans.places.directory import (
     block_office_history,
     office_place_summary,
@@ -98,6 +102,7 @@ from depotflow.plans.places.offices import (
     office_dimension_upsert,
     office_lookup_audit,
 )
+from depotflow.plans.places.redrive import dead_letter_redrive
 from depotflow.plans.places.writeoffs import top_writeoff_places, writeoffs_by_office
 from depotflow.plans.quality.gaps import (
     block_quality_clusters,
@@ -125,6 +130,7 @@ from depotflow.plans.topics.inspection import (
 )
 from depotflow.plans.topics.ledger import stream_batch_ledger
 from depotflow.plans.topics.routing import stream_topic_routing
+from depotflow.plans.topics.transcript import stream_topic_as_text
 
 __all__ = [
     "barcode_integrity",
@@ -140,6 +146,8 @@ __all__ = [
     "daily_state_stock",
     "database_bulk_load",
     "database_extract",
+    "database_query_publish",
+    "dead_letter_redrive",
     "delivery_lead_times",
     "distinct_items_rollup",
     "dwell_time_quantiles",
@@ -159,8 +167,10 @@ __all__ = [
     "item_tare_publish",
     "json_record_export",
     "latest_item_states",
+    "literal_inserts_to_current",
     "log_arrival_profile",
     "log_clustered_by_item",
+    "log_retention_archive",
     "loss_contact_distance",
     "loss_counts",
     "loss_last_state_check",
@@ -170,6 +180,7 @@ __all__ = [
     "loss_mart_subtotals",
     "loss_rate_by_state",
     "loss_reason_suggestion",
+    "loss_writeoff_reconciliation",
     "lost_item_screen",
     "missing_value_patterns",
     "office_csv_load",
@@ -207,6 +218,7 @@ __all__ = [
     "stream_scan_sessions",
     "stream_state_change_feed",
     "stream_state_stock",
+    "stream_topic_as_text",
     "stream_topic_routing",
     "tare_contents_status",
     "top_writeoff_places",

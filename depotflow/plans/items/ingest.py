@@ -10,7 +10,13 @@ from depotflow.functions.times import Moment, moment
 from depotflow.operators.conform import first_broken
 from depotflow.operators.lookup import not_yet_in
 from depotflow.operators.messages import computed_once
-from depotflow.plans.items.current_state import ITEM_STATE, SCAN_ORDER, latest_scan_table, scan_log
+from depotflow.plans.items.current_state import (
+    ITEM_STATE,
+    SCAN_ORDER,
+    check_rebuild,
+    latest_scan_table,
+    scan_log,
+)
 from depotflow.schemas import (
     BUFFER_INSERT,
     INT,
@@ -32,6 +38,7 @@ from depotflow.streaming.replay import replay, replay_table
 from depotflow.streaming.views import InsertView
 
 INSERTED_SCAN = columns(columns(insert_id=LONG, tuple_no=INT), SCAN)
+LATEST_INSERT = columns(SCAN, insert_id=LONG, tuple_no=INT, n_versions=LONG)
 REJECTED_INSERT = columns(BUFFER_INSERT, reason=TEXT)
 
 
@@ -52,6 +59,13 @@ def coerce_inserts(inserts: DataFrame) -> DataFrame:
     return coerced.withColumn("reason", first_broken(rules))
 
 
+def accepted_scans(coerced: DataFrame) -> DataFrame:
+    """One row per tuple of the inserts that have no reason to be rejected."""
+    accepted = coerced.where(F.col("reason").isNull())
+    scans = accepted.select("insert_id", F.posexplode("scans").alias("index", "scan"))
+    return scans.select("insert_id", (F.col("index") + 1).alias("tuple_no"), "scan.*")
+
+
 class InsertIngest(StreamJob):
     """Gathers small inserts of text literals and appends them to a log in one write per flush.
 
@@ -69,17 +83,51 @@ class InsertIngest(StreamJob):
         self.rejects = warehouse.table("quarantine", "rejected_inserts", REJECTED_INSERT).create()
 
     def apply(self, batch: DataFrame, key: str) -> None:
-        seen = self.log.read().select("insert_id").union(self.rejects.read().select("insert_id"))
+        self._accept(batch, key, self.log, self.log.read())
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+    def _accept(self, batch: DataFrame, key: str, target: Table, accepted: DataFrame) -> None:
+        seen = accepted.select("insert_id").union(self.rejects.read().select("insert_id"))
         unseen = not_yet_in(batch.dropDuplicates(["insert_id"]), seen, "insert_id")
         inserts = materialize(coerce_inserts(unseen), "inserts")
-        accepted = inserts.where(F.col("reason").isNull())
-        scans = accepted.select("insert_id", F.posexplode("scans").alias("index", "scan"))
-        numbered = scans.select("insert_id", (F.col("index") + 1).alias("tuple_no"), "scan.*")
-        self.log.append(numbered, key)
+        target.append(accepted_scans(inserts), key)
         self.rejects.append(inserts.where(F.col("reason").isNotNull()), key)
 
+
+class InsertTracking(InsertIngest):
+    """Carries inserts of literals through a write buffer and a log to each item's latest state.
+
+    The latest tuple has the greatest time, then the greatest insert id, then comes last in its
+    insert. Other writers may put typed rows into ``buffer.waiting``; the next flush takes them too.
+    """
+
+    name = "tracked_inserts"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.create_layers())
+        waiting = warehouse.table("buffer", "waiting_inserts", INSERTED_SCAN).create()
+        self.buffer = WriteBuffer(waiting, self.log, row_id="insert_id")
+        current = warehouse.keyed_table("current", "latest_inserts", LATEST_INSERT, ["shk_id"])
+        self.current = current.create()
+
+    def apply(self, batch: DataFrame, key: str) -> None:
+        self._accept(batch, key, self.buffer.waiting, self.buffer.read())
+        self.buffer.flush(key)
+        logged = self.log.read_load(key).withColumn("n_versions", F.lit(1))
+        latest = F.max(F.struct("dt", "insert_id", "tuple_no", "state_id")).alias("latest")
+        items = self.current.read_matching(logged).unionByName(logged).groupBy("shk_id")
+        merged = items.agg(latest, F.sum("n_versions").alias("n_versions"))
+        self.current.upsert(merged.select("shk_id", "latest.*", "n_versions"), key)
+
     def read(self) -> DataFrame:
-        return self.log.read()
+        return self.current.read()
+
+    def check(self, inserts: DataFrame) -> None:
+        """Raise unless the log has all accepted tuples, and the current table each item once."""
+        accepted = accepted_scans(coerce_inserts(inserts.dropDuplicates(["insert_id"])))
+        check_rebuild(accepted, self.log.read(), self.read())
 
 
 class ScanDeduplication(StreamJob):
@@ -114,9 +162,8 @@ def flush_scans(warehouse: Warehouse) -> None:
     The current table comes first. Offering it a scan again after a stop is harmless, whereas a scan
     that has left the buffer would never be offered.
     """
-    buffer = scan_buffer(warehouse)
-    latest_scan_table(warehouse).upsert(buffer.pending().select(ITEM_STATE.names))
-    buffer.flush()
+    current = latest_scan_table(warehouse)
+    scan_buffer(warehouse).flush(offer=lambda scans: current.upsert(scans.select(ITEM_STATE.names)))
 
 
 def cluster_log(scans: DataFrame, warehouse: Warehouse, rows_per_file: int = 10_000_000) -> Table:
@@ -141,9 +188,25 @@ def forward_new_scans(warehouse: Warehouse) -> InsertView:
     return view
 
 
-def buffered_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log after streaming all buffered inserts into it: one row per accepted tuple."""
-    return replay(InsertIngest(Warehouse.scratch(spark)), data_dir, "buffer_inserts")
+def buffered_log_ingest(
+    spark: SparkSession, data_dir: str, interval: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """The log after streaming all buffered inserts into it: one row per accepted tuple.
+
+    Flushes are an ``interval`` apart and take ``max_rows`` inserts, by default a third of all.
+    """
+    job = InsertIngest(Warehouse.scratch(spark))
+    return replay(job, data_dir, "buffer_inserts", pace=Pace(interval, max_rows))
+
+
+def literal_inserts_to_current(
+    spark: SparkSession, data_dir: str, interval: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """Each item's latest state and number of logged versions, after streaming all inserts."""
+    job = InsertTracking(Warehouse.scratch(spark))
+    states = replay(job, data_dir, "buffer_inserts", pace=Pace(interval, max_rows))
+    job.check(read_table(spark, data_dir, "buffer_inserts"))
+    return states
 
 
 def buffer_insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Place messages as typed rows with their office's opening date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,29 +36,49 @@ class PlaceEnrichment(StreamJob):
 
     Each batch looks its offices up in the dimension as it stands then. Rows already written are
     not revised when the dimension changes; ``backfill_open_dates`` does that on request.
+
+    ``dimension`` is called for each batch and may read the offices from anywhere, in place of the
+    warehouse's table; without a ``row_no``, an office's earliest date counts. ``sink`` takes the
+    place of ``target``. It gets each batch's rows and key, and gets a key again only if the job
+    stopped before it could note that the sink had returned.
     """
 
     name = "storage_places"
     default_pace = Pace(interval="5 seconds", max_rows=100)
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        dimension: Callable[[], DataFrame] | None = None,
+        sink: Callable[[DataFrame, str], None] | None = None,
+    ):
         super().__init__(warehouse)
         self.offices, _ = office_tables(warehouse)
         self.target = warehouse.table("stage", self.name, ENRICHED_PLACE).create()
         self.rejects = warehouse.table("quarantine", "rejected_places", REJECTED_MESSAGE).create()
+        self.dimension, self.sink = dimension or self.offices.read, sink or self.target.append
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return judge_messages(messages)
 
     def apply(self, judged: DataFrame, key: str) -> None:
-        valid, invalid = split_by_verdict(judged)
-        self.rejects.append(invalid, key)
-        self.target.append(with_open_date(_typed(valid), self.offices.read(), "matched"), key)
+        """The rejects are written last, and so also note that the batch has been delivered."""
+        if not self.rejects.has_load(key):
+            valid, invalid = split_by_verdict(judged)
+            self.sink(enrich_places(valid, self.dimension()), key)
+            self.rejects.append(invalid, key)
 
     def read(self) -> DataFrame:
         return self.target.read()
 
 
+def enrich_places(valid: DataFrame, offices: DataFrame) -> DataFrame:
+    """Valid messages as the rows of the target table."""
+    if "row_no" not in offices.columns:
+        offices = offices.withColumn("row_no", F.col("open_date").isNull().cast("long"))
+    return with_open_date(_typed(valid), offices, "matched")
+
+
 def _typed(valid: DataFrame) -> DataFrame:
     """Staged rows whose ``entry`` says that they came by the topic, whatever the sender wrote."""
     return stage_places(valid, _ORIGIN).withColumn("entry", F.lit(TOPIC_ORIGIN))
@@ -107,15 +129,21 @@ def backfill_open_dates(enriched: Table, offices: DataFrame) -> DataFrame:
 
 def places_with_open_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with its office's opening date, in one batch and without storing it."""
-    places = _typed(valid_messages(read_table(spark, data_dir, "place_topic")))
-    return with_open_date(places, read_table(spark, data_dir, "branch_offices"), "matched")
+    places = valid_messages(read_table(spark, data_dir, "place_topic"))
+    return enrich_places(places, read_table(spark, data_dir, "branch_offices"))
 
 
-def storage_place_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target table after streaming the whole place topic: one row per valid message."""
-    job = PlaceEnrichment(Warehouse.scratch(spark))
-    job.offices.append(read_table(spark, data_dir, "branch_offices"))
-    enriched = replay(job, data_dir, "place_topic")
+def storage_place_enrichment(
+    spark: SparkSession, data_dir: str, interval: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """The target table after streaming the whole place topic: one row per valid message.
+
+    Batches are an ``interval`` apart and take ``max_rows`` messages, by default a third of all.
+    """
+    job = PlaceEnrichment(
+        Warehouse.scratch(spark), dimension=lambda: read_table(spark, data_dir, "branch_offices")
+    )
+    enriched = replay(job, data_dir, "place_topic", pace=Pace(interval, max_rows))
     return enriched.select("office_id", "wh_id", "open_date", "isdeleted", "entry")
 
 

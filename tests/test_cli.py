@@ -128,3 +128,24 @@ def test_loaded_places_can_be_extracted(run, stored, spark, odd):
         + url
     )
     assert bag(stored("t")) == bag(odd.defined("database_bulk_load"))
+
+
+def test_places_are_enriched_from_a_plain_file_into_a_catalog_table(run, spark, odd, tmp_path):
+    spark.sql(f"CREATE DATABASE own LOCATION '{tmp_path}/own'")
+    run(
+        "enrich-places --topic {place_topic} --dimension {branch_offices} "
+        "--target catalog:own.places --once --max-rows 100000 {warehouse}"
+    )
+    assert bag(spark.table("own.places")) == bag(odd.defined("places_with_open_dates"))
+
+
+def test_maintenance_commands_run_on_a_new_warehouse(run, stored, spark):
+    run("redrive-places --dimension {branch_offices} {warehouse}")
+    run("archive-scans --cutoff 2024-07-01 {warehouse}")
+    run("deliver-loss-mart --receiver-folder {tmp}/mart --chunk-size 5 {warehouse}")
+    run(
+        "publish-query --query 'SELECT * FROM (VALUES (1, 2)) t (shk_id, tare_id)' "
+        "--split-column shk_id --topic {tmp}/topic {warehouse} "
+        f"--jdbc-url '{Database.embedded(spark).url}'"
+    )
+    assert bag(stored("warehouse/report/delivered_tares").select("shk_id", "tare_id")) == {(1, 2): 1}

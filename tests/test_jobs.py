@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow import plans
 from depotflow.plans.definitions import sql_definition
 from depotflow.plans.items.current_state import (
     ItemTracking,
@@ -15,9 +16,12 @@ from depotflow.plans.items.current_state import (
     scan_log,
 )
 from depotflow.plans.items.history import period_table, repair_history
+from depotflow.plans.items.retention import archive_scans, retention_tables
 from depotflow.plans.losses.mart import SYNCED_COUNT, mart_table, refresh_and_sync
 from depotflow.plans.places.enrichment import PlaceEnrichment, backfill_open_dates, enrich_as_sent
+from depotflow.plans.places.messages import judge_messages
 from depotflow.plans.places.offices import merge_offices, office_tables
+from depotflow.plans.places.redrive import redrive_places
 from depotflow.plans.quality.names import OPERATION_NAMES, fill_names
 from depotflow.plans.quality.report import (
     daily_profile,
@@ -26,10 +30,10 @@ from depotflow.plans.quality.report import (
     store_quality_report,
 )
 from depotflow.plans.quality.validation import gate_tables, gate_writeoffs
-from depotflow.schemas import SCAN, WRITEOFF
+from depotflow.schemas import MESSAGE, SCAN, WRITEOFF
 from depotflow.sources.inputs import read_table
 from depotflow.sources.receivers import FolderReceiver
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, write_tables
 
 
 def test_a_rebuild_discards_what_the_tables_held(odd, warehouse):
@@ -164,3 +168,58 @@ def test_filling_names_keeps_the_other_columns_and_a_second_pass_fills_nothing(s
     assert filled.columns == WRITEOFF.names
     assert bag(filled.drop(*names)) == bag(records.drop(*names))
     assert set(bag(fill_names(filled).select("n_filled"))) == {(0,)}
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_a_retention_run_that_stopped_is_finished_by_the_next(odd, warehouse, monkeypatch):
+    log, archive, baseline = retention_tables(warehouse)
+    log.append(odd.table("item_state_log"))
+    for table, write in [(archive, "append"), (log, "rewrite")]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(table, write, stop)
+            archive_scans(log, archive, baseline, "2024-07-01")
+    for _ in range(2):
+        archive_scans(log, archive, baseline, "2024-07-01")
+
+    stores = {"log": log, "archive": archive, "baseline": baseline}
+    rows = [(name, *row) for name, table in stores.items() for row in bag(table.read()).elements()]
+    assert bag(rows) == bag(odd.defined("log_retention_archive"))
+
+
+def test_a_redrive_moves_each_repairable_message_once(spark, odd, warehouse, monkeypatch):
+    payloads = [
+        b'{"office_id": "007", "WH_ID": 5, "isdeleted": 1}',
+        b'{"OFFICE_ID": "1", "wh_id": 65535, "ISDELETED": "false"}',
+        b'{"office_id": null, "OFFICE_ID": 1, "wh_id": 5, "isdeleted": true}',
+        b'{"office_id": 1, "wh_id": "65536", "isdeleted": true}',
+        b'{"office_id": "-0", "wh_id": 5, "isdeleted": true}',
+        b'{"office_id": 1, "wh_id": 5, "isdeleted": 1.0}',
+        b'{"office_id": 1, "wh_id": 5, "isdeleted": "1"}',
+        None,
+    ]
+    messages = frame(spark, MESSAGE, [(0, n, at("2024-06-01"), p) for n, p in enumerate(payloads)])
+    offices = odd.table("branch_offices")
+    job = PlaceEnrichment(warehouse, lambda: offices)
+    job.apply(judge_messages(messages), "batch")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.rejects, "rewrite", stop)
+        redrive_places(job.rejects, offices, job.target)
+    for _ in range(2):
+        redrive_places(job.rejects, offices, job.target)
+
+    moved = job.read().select("office_id", "wh_id", "isdeleted", "entry")
+    assert bag(moved) == bag([(7, 5, 1, "kafka"), (1, 65535, 0, "kafka")])
+    assert bag(job.rejects.read().select("payload")) == bag(zip(payloads[2:]))
+
+
+def test_only_items_on_one_side_are_reconciled(spark, tmp_path):
+    day, later = at("2024-06-01"), at("2024-06-02")
+    losses = [(item, 1, "STO", dt) for item, dt in [(1, day), (1, later), (1, None), (2, day), (0, day)]]
+    writeoffs = [(item, *[None] * 16) for item in (2, 2, 3, None)]
+    data_dir = write_tables(tmp_path, lost_items=losses, writeoff_records=writeoffs)
+    assert bag(plans.loss_writeoff_reconciliation(spark, data_dir)) == bag(
+        [(1, "not_written_off", 3, day, later), (3, "no_declared_loss", 1, None, None)]
+    )

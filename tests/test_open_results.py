@@ -153,3 +153,19 @@ def test_without_a_broker_the_secured_topic_is_a_labelled_dry_run(dataset):
     counts = dataset.result("secured_topic_roundtrip")
     assert_same_table(counts.drop_columns("transport"), dataset.defined("published_pair_counts"))
     assert set(counts["transport"].to_pylist()) <= {"folder"}
+
+
+def test_the_transcript_has_every_message_in_batches_that_follow_the_offsets(dataset):
+    shown = dataset.result("stream_topic_as_text")
+    assert_same_table(shown.drop_columns("batch_no"), dataset.defined("transcript_lines"))
+    places = sorted(bag(shown.select(["partition_no", "offset_no", "batch_no"])))
+    assert all(a[2] <= b[2] for a, b in pairwise(places) if a[0] == b[0])
+
+
+def test_a_published_query_reports_its_own_messages_after_the_earlier_ones(dataset):
+    report = dataset.result("database_query_publish")
+    pairs = dataset.table("item_tares").dropna()
+    ends = dict(dataset.sql("SELECT partition_no, max(offset_no) FROM tare_topic GROUP BY 1"))
+    places = bag(report.select(["partition_no", "offset_no"]))
+    assert bag(report.select(pairs.columns)) == bag(pairs) and len(places) == len(report)
+    assert all(offset > ends.get(partition, -1) for partition, offset in places)

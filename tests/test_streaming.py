@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however they are cut, stopped and resumed."""
 
+import time
 from collections.abc import Sequence
 from datetime import timedelta
 from pathlib import Path
@@ -9,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow import plans
 from depotflow.plans.definitions import sql_definition
 from depotflow.plans.items.current_state import ItemTracking, latest_scan_table, scan_log
 from depotflow.plans.items.ingest import (
     InsertIngest,
+    InsertTracking,
     ScanDeduplication,
     flush_scans,
     forward_new_scans,
@@ -28,6 +31,7 @@ from depotflow.plans.places.offices import office_tables
 from depotflow.plans.quality.monitoring import QualityMonitor
 from depotflow.plans.topics.ledger import BatchLedger
 from depotflow.plans.topics.routing import MessageRouter
+from depotflow.plans.topics.transcript import TopicTranscript
 from depotflow.schemas import LOGGED_SCAN, NUMBERED_SCAN
 from depotflow.sources.inputs import table_path
 from depotflow.sources.keyed_tables import KeyedTable
@@ -37,11 +41,12 @@ from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import Pace, StreamJob, finish
 from depotflow.streaming.replay import empty_landing, replay_table
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_table, at, bag, frame
+from tests.support import assert_same_table, at, bag, frame, write_tables
 
 JOBS = [
     (ItemTracking, ["item_state_log"], "item_current_state"),
     (InsertIngest, ["buffer_inserts"], "buffered_log_ingest"),
+    (InsertTracking, ["buffer_inserts"], "literal_inserts_to_current"),
     (ScanDeduplication, ["item_state_log"], "stream_log_dedup"),
     (ChangeFeed, ["item_state_log"], "stream_state_change_feed"),
     (StateStock, ["item_state_log"], "stream_state_stock"),
@@ -169,6 +174,73 @@ def test_the_cap_sets_the_batches_and_a_stop_does_not_repeat_ledger_rows(spark,
     assert bag(ledger.read()) == bag([(0, 13, 1, 24, 0, 20, 4)])
 
 
+def test_one_large_file_is_cut_into_offset_ranges_across_stops(spark, warehouse):
+    topic = land(empty_landing(spark, "place_topic"), [(0, n, at("2024-06-01"), b"") for n in range(1000)])
+    with pytest.raises(StreamingQueryException, match="PowerCut"):
+        BatchLedger(FailingWarehouse(spark, warehouse.root)).catch_up(topic, max_rows=100)
+
+    entries = BatchLedger(warehouse).catch_up(topic, max_rows=300).entries.read()
+
+    ranges = entries.select("first_offset", "last_offset", "n_messages")
+    assert bag(ranges) == bag((first, first + 99, 100) for first in range(0, 1000, 100))
+
+
+def test_a_query_keeps_the_interval_and_the_cap_that_it_is_given(spark, tmp_path):
+    data_dir = write_tables(tmp_path, place_topic=[(0, n, at("2024-06-01"), b"") for n in range(6)])
+    began = time.monotonic()
+    totals = plans.stream_batch_ledger(spark, data_dir, interval="600 milliseconds", max_rows=1)
+    assert totals.first().n_batches == 6 and time.monotonic() - began > 1.8
+
+
+def test_many_small_inserts_are_one_write_by_default_and_reach_the_current_table(spark, warehouse):
+    def insert(number: int) -> tuple:
+        tuples = [(str(number % 20), "2024-07-15 08:00:00", f"{number}.{place}") for place in (1, 2)]
+        return number, at("2024-07-15"), tuples
+
+    landing, flush_size = empty_landing(spark, "buffer_inserts", 1), InsertIngest.default_pace.max_rows
+    job = InsertTracking(warehouse).catch_up(land(landing, [*map(insert, range(50))]), max_rows=flush_size)
+    assert (landing.count_files(), job.log.appended_loads()) == (50, 1)
+    assert (job.log.read().count(), job.read().count()) == (100, 20)
+
+    job = InsertTracking(warehouse).catch_up(land(landing, [insert(60), insert(0)]))
+
+    assert bag(job.read().where("shk_id = 0").select("state_id", "n_versions")) == bag([("60.2", 8)])
+    job.check(landing.read())
+    with pytest.raises(RuntimeError, match="102 are logged"):
+        job.check(land(landing, [insert(61)]).read())
+
+
+def test_an_insert_during_a_flush_waits_for_the_next(spark, warehouse):
+    buffer = scan_buffer(warehouse)
+    buffer.waiting.append(frame(spark, LOGGED_SCAN, [scan(1, 0)]))
+    buffer.flush(offer=lambda _: buffer.waiting.append(frame(spark, LOGGED_SCAN, [scan(2, 0)])))
+    assert bag(buffer.read().select("seq", "pending")) == bag([(1, False), (2, True)])
+
+
+def test_a_sink_of_the_callers_gets_each_batch_once_across_restarts(odd, warehouse):
+    calls, offices = [], table_path(odd.path, "branch_offices")
+
+    def enrichment(tables: Warehouse) -> PlaceEnrichment:
+        return PlaceEnrichment(
+            tables, lambda: tables.spark.read.parquet(offices), lambda rows, key: calls.append(bag(rows))
+        )
+
+    run_through_failures(enrichment, warehouse, replay_table(warehouse.spark, odd.path, "place_topic", 2))
+
+    assert len(calls) == 2 and calls[0] + calls[1] == bag(odd.defined("places_with_open_dates"))
+
+
+def test_a_follower_waits_at_the_end_of_a_topic_for_more(spark, warehouse):
+    topic, transcript = empty_landing(spark, "tare_topic"), TopicTranscript(warehouse)
+    query = transcript.start(topic, pace=Pace("100 milliseconds"))
+    for first, payloads in [(0, [b" a", None]), (7, [b"\xff", b""])]:
+        land(topic, [(0, n, at("2024-06-01"), payload) for n, payload in enumerate(payloads, first)])
+        query.processAllAvailable()
+    finish(query)
+    lines = ["Received message:  a", "Received an empty message", None, "Received message: "]
+    assert bag(transcript.read().drop("partition_no")) == bag(zip([0, 1, 7, 8], lines, [1, 1, 2, 2]))
+
+
 def test_a_running_stream_skips_empty_batches_and_flushes_before_it_ends(spark, warehouse):
     landing = empty_landing(spark, "item_state_log")
     job = ItemTracking(warehouse)
