@@ -7,7 +7,7 @@ Each stage takes the documents that the one before it kept. The folder of tables
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm.corpus import stored, without_rows
+from depotflow.llm.corpus import row_key, stored, without_rows
 from depotflow.llm.decontamination import find_leaks
 from depotflow.llm.jaccard import jaccard_groups
 from depotflow.llm.packing import cut_pieces, pack_pieces
@@ -28,11 +28,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the least id.
 
-    Of rows that share an id, a null one included, the first by their other columns stays.
+    Of rows with the same id and text, the first by their other columns stays. A null id loses to
+    any other.
     """
-    later = jaccard_groups(docs).where("doc_id IS DISTINCT FROM component_id")
-    firsts = without_rows(docs.select(DOCUMENT_COLUMNS), later)
-    return firsts.groupBy("doc_id").agg(F.min(F.struct("*")).alias("row")).select("row.*")
+    firsts = jaccard_groups(docs).where("doc_id <=> component_id").select("row_key").distinct()
+    rows = docs.groupBy(row_key().alias("row_key")).agg(F.min(F.struct(DOCUMENT_COLUMNS)).alias("row"))
+    return rows.join(firsts, "row_key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
