@@ -14,17 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import MULTIPLIER, Utf8, eight_bytes, ranges, run_starts, text_slices
+from depotflow.llm.arrays import MULTIPLIER, Utf8, eight_bytes, numbered, ranges, run_starts, text_slices
 from depotflow.llm.corpus import distinct_texts, stored, stored_for_now, text_key
 from depotflow.llm.prefix_doubling import repeated_spans
 from depotflow.operators.skew import salted_join
 
 _WORD_BYTES = 8
+# Longer anchors repeat less often by chance, but more strings share a shorter one.
+_ANCHOR_SHARE = 9 / 16
+_FREQUENT_RUNS = 64
 _ANCHOR_CHUNK_BYTES = 1 << 16
 # Regions are cut at one anchor in so many, which cuts copies alike, and at least this often.
 _ANCHORS_PER_REGION = 128
 _MAX_REGION_BYTES = 1 << 16
-_RUNS = "anchor long, text_no long, start int, end int"
+_RUNS = "anchor long, text_no long, span long"
 _REGIONS = "leader long, text_no long, start int, end int"
 
 
@@ -67,10 +70,9 @@ def _candidate_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
     Regions that hold the same passage mostly have the same ``leader``: the first text with it.
     """
     runs = texts.select("text_no", "text").mapInArrow(lambda rows: _anchors(rows, min_bytes), _RUNS)
-    # Ranges of both columns spread even one anchor over many tasks.
-    by_anchor = runs.repartitionByRange("anchor", "text_no").sortWithinPartitions("anchor")
+    by_anchor = runs.repartition("anchor").sortWithinPartitions("anchor")
     shared = by_anchor.mapInArrow(_shared_runs, f"{_RUNS}, leader long")
-    by_text = shared.repartition("text_no").sortWithinPartitions("text_no", "start")
+    by_text = shared.repartition("text_no").sortWithinPartitions("text_no")
     with stored_for_now(by_text.mapInArrow(_joined_runs, _REGIONS), "bounds") as bounds:
         size = F.col("end") - F.col("start") + min_bytes - 1
         contents = texts.select("text_no", "doc_id", F.col("text").cast("binary"))
@@ -85,44 +87,54 @@ def _candidate_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per run of consecutive strings, from ``start`` until ``end``, with one anchor."""
-    n_words = min_bytes // (2 * _WORD_BYTES)
-    choices = min_bytes - n_words * _WORD_BYTES + 1
+    """The runs of each batch, with its frequent anchors salted so that none is hot.
+
+    Those runs are candidates by their number alone. One more row with the unsalted anchor lets the
+    other batches know of them.
+    """
     for batch in batches:
-        for rows in text_slices(batch["text"], _ANCHOR_CHUNK_BYTES):
-            texts = Utf8(batch["text"][rows])
-            words = eight_bytes(texts.data) * MULTIPLIER
-            words ^= words >> np.uint64(32)
-            least = words * MULTIPLIER
-            for ahead in range(_WORD_BYTES, n_words * _WORD_BYTES, _WORD_BYTES):
-                least = (least[:-_WORD_BYTES] + words[ahead:]) * MULTIPLIER
-            seen = 1
-            while ahead := min(seen, choices - seen):
-                least, seen = np.minimum(least[:-ahead], least[ahead:]), seen + ahead
-
-            begins = run_starts(least)
-            begins[texts.offsets[:-1]] = begins[::_MAX_REGION_BYTES] = True
-            starts = np.flatnonzero(begins)
-            counts = np.diff(np.searchsorted(starts, texts.offsets))
-            origins, limits = np.repeat(texts.offsets[:-1], counts), np.repeat(texts.offsets[1:], counts)
-            ends = np.minimum(np.append(starts[1:], len(least)), limits - min_bytes + 1)
-            runs = {
-                "anchor": least[starts].view(np.int64),
-                "text_no": np.repeat(batch["text_no"][rows].to_numpy(), counts),
-                "start": (starts - origins).astype(np.int32),
-                "end": (ends - origins).astype(np.int32),
-            }
-            yield pa.record_batch(runs).filter(starts < ends)
+        chunks = text_slices(batch["text"], _ANCHOR_CHUNK_BYTES)
+        runs = pa.concat_batches([_runs(batch[rows], min_bytes) for rows in chunks])
+        anchors = runs["anchor"].to_numpy()
+        numbers, is_first = numbered(anchors)
+        frequent = (np.bincount(numbers) >= _FREQUENT_RUNS)[numbers]
+        yield runs.filter(frequent & is_first)
+        yield runs.set_column(0, "anchor", anchors + frequent * (runs["text_no"][0].as_py() + 1))
+
+
+def _runs(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """One row per run of consecutive strings with one anchor; ``span`` is ``start << 32 | end``."""
+    texts, anchor_bytes = Utf8(chunk["text"]), int(min_bytes * _ANCHOR_SHARE)
+    words = eight_bytes(texts.data) * MULTIPLIER
+    words ^= words >> np.uint64(32)
+    least = words[anchor_bytes - _WORD_BYTES :] * MULTIPLIER
+    for ahead in range(0, anchor_bytes - _WORD_BYTES, _WORD_BYTES):
+        least = (least + words[ahead : ahead + len(least)]) * MULTIPLIER
+    seen = 1
+    while ahead := min(seen, min_bytes - anchor_bytes + 1 - seen):
+        least, seen = np.minimum(least[:-ahead], least[ahead:]), seen + ahead
+
+    begins = run_starts(least)
+    begins[texts.offsets[:-1]] = begins[::_MAX_REGION_BYTES] = True
+    starts = np.flatnonzero(begins)
+    counts = np.diff(np.searchsorted(starts, texts.offsets))
+    origins, limits = texts.offsets[:-1].repeat(counts), texts.offsets[1:].repeat(counts)
+    ends = np.minimum(np.append(starts[1:], len(least)), limits - min_bytes + 1)
+    runs = {
+        "anchor": least[starts].view(np.int64),
+        "text_no": chunk["text_no"].to_numpy().repeat(counts),
+        "span": (starts - origins) << 32 | (ends - origins),
+    }
+    return pa.record_batch(runs).filter(starts < ends)
 
 
 def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted runs whose anchor several texts have, or may have beyond the batch's edge."""
     for batch in batches:
-        numbers = batch["text_no"].to_numpy()
-        firsts = np.flatnonzero(run_starts(batch["anchor"].to_numpy()))
-        counts = np.diff(firsts, append=len(batch))
-        leaders = np.minimum.reduceat(numbers, firsts)
-        shared = leaders != np.maximum.reduceat(numbers, firsts)
+        anchors, numbers = batch["anchor"].to_numpy(), batch["text_no"].to_numpy()
+        firsts = np.flatnonzero(run_starts(anchors))
+        counts, leaders = np.diff(firsts, append=len(batch)), np.minimum.reduceat(numbers, firsts)
+        shared = (leaders != np.maximum.reduceat(numbers, firsts)) | (counts >= _FREQUENT_RUNS)
         shared[[0, -1]] = True
         runs = batch.take(ranges(firsts[shared], counts[shared]))
         yield runs.append_column("leader", pa.array(leaders[shared].repeat(counts[shared])))
@@ -130,7 +142,9 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchors, numbers, starts, ends, leaders = (column.to_numpy() for column in batch.columns)
+        order = np.lexsort([batch["span"].to_numpy(), batch["text_no"].to_numpy()])
+        anchors, numbers, spans, leaders = (column.to_numpy()[order] for column in batch.columns)
+        starts, ends = (spans >> 32).astype(np.int32), spans.astype(np.int32)
         begins = run_starts(numbers, starts // _MAX_REGION_BYTES)
         begins[1:] |= (starts[1:] != ends[:-1]) | (anchors[1:] % _ANCHORS_PER_REGION == 0)
         firsts = np.flatnonzero(begins)

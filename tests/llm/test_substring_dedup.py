@@ -52,6 +52,14 @@ def test_edges_overlaps_hot_passages_and_odd_rows(strained, width):
     assert bag(found) == bag(plain_removal(rows, width))
 
 
+def test_a_passage_that_is_frequent_in_one_text_or_in_many_is_still_matched(spark):
+    passage = prose(6, 30)
+    texts = ["".join(f"{n} {passage}" for n in range(100)), *(f"{n}{passage}{n}" for n in range(900))]
+    rows = [*enumerate(texts), (-1, "".join(f"{n} {prose(7, 30)}" for n in range(100))), (1000, prose(7, 30))]
+    found = remove_repeated_substrings(documents(spark, rows)).select("doc_id", "kept")
+    assert bag(found) == bag((doc_id, kept) for doc_id, *_, kept in plain_removal(rows, 50))
+
+
 def test_prefix_doubling_alone_ranks_across_many_blocks(spark):
     draw = random.Random(1)
     rows = [(draw.randrange(40), "".join(draw.choices("ab", [7, 1], k=draw.randint(1, 120)))) for _ in range(60)]
