@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from depotflow.sources.files import Folder, TemporaryFolder
 from depotflow.sources.scratch import scratch_path, shared_folder
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 # Rows can be megabytes long, and a reader holds a whole row group of them in memory.
 _STEP_FILES = {
     "compression": "zstd",
@@ -67,6 +69,7 @@ def annotate(
 
     Columns that already have one of these names are replaced.
     """
+    _bound_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -100,8 +103,15 @@ def stored_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Ask for small Arrow batches, unless the session names a size. Each is held several times."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _write_step(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
+    _bound_batches(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
     spark.conf.set(_RELEASE_SHUFFLES_SETTING, True)
     try:

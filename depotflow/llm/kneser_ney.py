@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotflow.llm.arrays import Utf8, eight_bytes, offsets_of, ranges, slices, text_slices
+from depotflow.llm.arrays import CHUNK_BYTES, Utf8, eight_bytes, offsets_of, ranges, slices, text_slices
 from depotflow.llm.corpus import annotate, stored, stored_for_now, whole_text
 
 # Two bytes that never occur in UTF-8.
@@ -29,7 +29,6 @@ TEXT_START = 0xFF
 SAME_WORD_AGAIN = 0xFE
 
 _MAX_ORDER = 7
-_CHUNK_BYTES = 1 << 21
 # The usual stand-ins for the three discounts where there are too few counts to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -165,7 +164,7 @@ def _suffixes(grams: np.ndarray, order: int) -> list[np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_slices(batch["text"], _CHUNK_BYTES):
+        for rows in text_slices(batch["text"]):
             counts = pc.value_counts(_grams(_symbols(batch["text"][rows]), order))
             yield pa.record_batch(counts.flatten(), names=["gram", "count"])
 
@@ -177,7 +176,7 @@ def _compress(chunk: pa.Array) -> tuple[list[int], list[bytes]]:
 
 def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[slice, pa.Array]]:
     decompressor = zstandard.ZstdDecompressor()
-    for rows in slices(block["n_bytes"].to_numpy(), _CHUNK_BYTES):
+    for rows in slices(block["n_bytes"].to_numpy(), CHUNK_BYTES):
         texts = [decompressor.decompress(text) for text in block["symbols"][rows].to_pylist()]
         yield rows, _grams(texts, order)
 
