@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import Utf8, eight_bytes, mix, numbered, offsets_of, slices
+from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.corpus import stored
 
 _MAX_SEED_BYTES = 16
@@ -78,9 +79,9 @@ def _sort_pairs(
                 yield distinct.filter(pairs.left % _SORT_PARTS == part)
 
     def shared_pairs(part: int) -> DataFrame:
-        equal = Window.partitionBy("left", "right")
+        equal = Window.partitionBy("left", "right", "shard")
         return (
-            blocks.mapInArrow(partial(send, part), ", ".join(f"{name} long" for name in sent))
+            map_and_shuffle(blocks, partial(send, part), sent[:2], *sent[2:])
             .withColumns({"least": F.min(label).over(equal), "n_blocks": F.count("*").over(equal)})
             .where("n_blocks > 1")
             .select(F.shiftright("position", _BYTE_BITS).alias("asker"), "position", "least")

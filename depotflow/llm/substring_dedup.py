@@ -8,6 +8,7 @@ string can only occur in another text if its anchor does.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import MULTIPLIER, Utf8, eight_bytes, numbered, ranges, run_starts, text_slices
+from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.corpus import distinct_texts, stored, stored_for_now, text_key
 from depotflow.llm.prefix_doubling import repeated_spans
 from depotflow.operators.skew import salted_join
@@ -23,11 +25,12 @@ _WORD_BYTES = 8
 # Longer anchors repeat less often by chance, but more strings share a shorter one.
 _ANCHOR_SHARE = 9 / 16
 _FREQUENT_RUNS = 64
+_ANCHOR_CLASSES = 1 << 18
 _ANCHOR_CHUNK_BYTES = 1 << 16
 # Regions are cut at one anchor in so many, which cuts copies alike, and at least this often.
 _ANCHORS_PER_REGION = 128
 _MAX_REGION_BYTES = 1 << 16
-_RUNS = "anchor long, text_no long, span long"
+_RUNS = "anchor long, text_no long, span long, leader long"
 _REGIONS = "leader long, text_no long, start int, end int"
 
 
@@ -69,9 +72,9 @@ def _candidate_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     Regions that hold the same passage mostly have the same ``leader``: the first text with it.
     """
-    runs = texts.select("text_no", "text").mapInArrow(lambda rows: _anchors(rows, min_bytes), _RUNS)
-    by_anchor = runs.repartition("anchor").sortWithinPartitions("anchor")
-    shared = by_anchor.mapInArrow(_shared_runs, f"{_RUNS}, leader long")
+    anchors = partial(_anchors, min_bytes=min_bytes)
+    runs = map_and_shuffle(texts.select("text_no", "text"), anchors, ["anchor"], "text_no", "span")
+    shared = runs.drop("shard").sortWithinPartitions("anchor").mapInArrow(_shared_runs, _RUNS)
     by_text = shared.repartition("text_no").sortWithinPartitions("text_no")
     with stored_for_now(by_text.mapInArrow(_joined_runs, _REGIONS), "bounds") as bounds:
         size = F.col("end") - F.col("start") + min_bytes - 1
@@ -95,11 +98,14 @@ def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
     for batch in batches:
         chunks = text_slices(batch["text"], _ANCHOR_CHUNK_BYTES)
         runs = pa.concat_batches([_runs(batch[rows], min_bytes) for rows in chunks])
-        anchors = runs["anchor"].to_numpy()
-        numbers, is_first = numbered(anchors)
+        anchors = runs["anchor"].to_numpy().copy()
+        classes = anchors & _ANCHOR_CLASSES - 1
+        suspects = np.flatnonzero((np.bincount(classes) >= _FREQUENT_RUNS)[classes])
+        numbers, is_first = numbered(anchors[suspects])
         frequent = (np.bincount(numbers) >= _FREQUENT_RUNS)[numbers]
-        yield runs.filter(frequent & is_first)
-        yield runs.set_column(0, "anchor", anchors + frequent * (runs["text_no"][0].as_py() + 1))
+        yield runs.take(suspects[frequent & is_first])
+        anchors[suspects[frequent]] += runs["text_no"][0].as_py() + 1
+        yield runs.set_column(0, "anchor", anchors)
 
 
 def _runs(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
