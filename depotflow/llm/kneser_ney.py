@@ -15,7 +15,6 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,24 +148,24 @@ def _symbols(chunk: pa.Array) -> list[np.ndarray]:
     return np.split(symbols, texts.offsets[1:-1])
 
 
-def _grams(texts: list, order: int) -> pa.Array:
+def _grams(texts: list, order: int) -> np.ndarray:
     """The key of the n-gram that ends at each symbol of the texts."""
     lengths = np.array([len(text) for text in texts])
     padded = np.frombuffer(bytes([TEXT_START] * (order - 1)).join([b"", *texts]), np.uint8)
     starts = ranges(offsets_of(lengths + order - 1)[:-1], lengths)
     grams = (eight_bytes(padded)[starts] >> np.uint64(64 - 8 * order)).view(np.int64)
-    return pa.array(grams | 1 << 8 * order)
+    return grams | 1 << 8 * order
 
 
-def _suffixes(grams: np.ndarray, order: int) -> list[np.ndarray]:
-    return [grams & (1 << 8 * n) - 1 | 1 << 8 * n for n in range(1, order + 1)]
+def _suffixes(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    return (grams & (1 << 8 * n) - 1 | 1 << 8 * n for n in range(1, order + 1))
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            counts = pc.value_counts(_grams(_symbols(batch["text"][rows]), order))
-            yield pa.record_batch(counts.flatten(), names=["gram", "count"])
+            numbers, grams = pd.factorize(_grams(_symbols(batch["text"][rows]), order))
+            yield pa.record_batch({"gram": grams, "count": np.bincount(numbers)})
 
 
 def _compress(chunk: pa.Array) -> tuple[list[int], list[bytes]]:
@@ -174,7 +173,7 @@ def _compress(chunk: pa.Array) -> tuple[list[int], list[bytes]]:
     return [len(text) for text in texts], [compressor.compress(text) for text in texts]
 
 
-def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[slice, pa.Array]]:
+def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[slice, np.ndarray]]:
     decompressor = zstandard.ZstdDecompressor()
     for rows in slices(block["n_bytes"].to_numpy(), CHUNK_BYTES):
         texts = [decompressor.decompress(text) for text in block["symbols"][rows].to_pylist()]
@@ -183,11 +182,13 @@ def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[slice, pa.Array]
 
 def _wanted(block: pa.Table, order: int) -> pa.Table:
     """The distinct n-grams and contexts of a block, of all lengths."""
-    longest = pa.array([], pa.int64())
+    seen = []
     for _, grams in _block_grams(block, order):
-        longest = pc.unique(pa.chunked_array([longest, grams]))
-    suffixes = _suffixes(longest.to_numpy(), order)
-    keys = pc.unique(pa.chunked_array(suffixes + [grams >> 8 for grams in suffixes])).sort()
+        seen.append(pd.unique(grams))
+        if sum(map(len, seen)) > 2 * len(seen[0]):
+            seen = [pd.unique(np.concatenate(seen))]
+    keys = [pd.unique(grams) for grams in _suffixes(np.concatenate(seen), order)]
+    keys = np.sort(pd.unique(np.concatenate(keys + [grams >> 8 for grams in keys])))
     return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "gram": keys})
 
 
@@ -198,12 +199,12 @@ def _score(block: pa.Table, entries: pa.Table, order: int) -> pa.Table:
     backoffs = np.append(entries["backoff"].to_numpy(), 1.0).astype(float)
     lengths, bits = block["n_bytes"].to_numpy(), np.zeros(len(block))
     for rows, grams in _block_grams(block, order):
-        encoded = pc.dictionary_encode(grams)
+        numbers, distinct = pd.factorize(grams)
         chance = 1 / 256
-        for suffix in _suffixes(encoded.dictionary.to_numpy(), order):
+        for suffix in _suffixes(distinct, order):
             chance *= backoffs[known.get_indexer(suffix >> 8)]
             chance += shares[known.get_indexer(suffix)]
-        costs = -np.log2(chance).take(encoded.indices.to_numpy())
+        costs = -np.log2(chance).take(numbers)
         filled = lengths[rows] > 0
         bits[rows][filled] = np.add.reduceat(costs, offsets_of(lengths[rows])[:-1][filled])
     perplexity = pa.array(np.exp2(bits / np.maximum(lengths, 1)), mask=lengths == 0)
