@@ -124,8 +124,8 @@ def _suspects(texts: DataFrame, width: int, percent: int) -> DataFrame:
 def _shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Per text that may link: the ``shingles`` that it shares with any other, the rarest first.
 
-    The first ``n_prefix`` of them are its prefix. ``leader`` is the first text with any of these,
-    which tends to be the same throughout a group of near copies.
+    The first ``n_prefix`` of them are its prefix. ``leader`` is the first text with any of the
+    rarer half, which tends to be the same throughout a group of near copies.
     """
     postings = _postings(texts, width)
     counts = postings.groupBy("shingle").agg(
@@ -142,6 +142,7 @@ def _shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         # A text's rows are scattered over all tasks, so collecting before the shuffle gains nothing.
         by_text = salted_join(postings, shared, "shingle", hot=hot).repartition("text_no")
         n_prefix = (_spare(percent) + 1 - (F.col("size") - F.size("ranked"))).cast("int")
+        half = F.ceil(F.size("ranked") / 2).cast("int")
         sets = (
             by_text.groupBy("text_no")
             .agg(ranked.alias("ranked"))
@@ -152,7 +153,7 @@ def _shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 "size",
                 "n_rows",
                 n_prefix.alias("n_prefix"),
-                F.array_min(F.slice("ranked.leader", 1, n_prefix)).alias("leader"),
+                F.array_min(F.slice("ranked.leader", 1, half)).alias("leader"),
                 F.col("ranked.shingle").alias("shingles"),
             )
         )
