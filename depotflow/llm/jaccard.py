@@ -139,7 +139,7 @@ def _shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
             for row in commonest.take(4 * n_tasks)
         }
         ranked = F.sort_array(F.collect_list(F.struct("n_texts", "shingle", "leader")))
-        # A text's rows are scattered over all tasks, so collecting before the shuffle gains nothing.
+        # A text's rows lie in all tasks, so collecting them before the shuffle gains nothing.
         by_text = salted_join(postings, shared, "shingle", hot=hot).repartition("text_no")
         n_prefix = (_spare(percent) + 1 - (F.col("size") - F.size("ranked"))).cast("int")
         half = F.ceil(F.size("ranked") / 2).cast("int")
@@ -173,7 +173,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     roots = (
         sets.select("block", "size", F.explode(F.slice("shingles", 1, "n_prefix")).alias("shingle"))
         .groupBy("shingle", "block")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n_texts"))
+        .agg(
+            F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n_texts")
+        )
     )
     tiles = (
         roots.alias("one")
@@ -217,7 +219,8 @@ def _link(tile: pa.Table, percent: int) -> pa.Table:
     on_left, on_right = blocks == blocks.min(), blocks == blocks.max()
 
     tokens = numbered(shingles)[0]
-    left_count, right_count = np.bincount(tokens, on_left[rows]), np.bincount(tokens, on_right[rows])
+    left_count = np.bincount(tokens, on_left[rows])
+    right_count = np.bincount(tokens, on_right[rows])
     useful = (left_count > 0) & (right_count > 0) & (np.bincount(tokens) > 1)
     rows, bits = rows[useful[tokens]], (np.cumsum(useful) - 1)[tokens[useful[tokens]]]
     bitmaps = np.zeros((len(tile), useful.sum() // 64 + 1), np.int64)

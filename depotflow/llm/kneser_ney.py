@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotflow.llm.arrays import CHUNK_BYTES, Utf8, eight_bytes, offsets_of, ranges, slices, text_slices
+from depotflow.llm.arrays import (
+    CHUNK_BYTES,
+    Utf8,
+    eight_bytes,
+    offsets_of,
+    ranges,
+    slices,
+    text_slices,
+)
 from depotflow.llm.corpus import annotate, stored, stored_for_now, whole_text
 
 # Two bytes that never occur in UTF-8.
@@ -85,18 +93,24 @@ def score_perplexity(docs: DataFrame, model: NgramModel, block_bytes: int = 32 <
     docs = docs.drop("n_bytes", "perplexity")
     others = docs.drop("text").columns
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = max(
+        ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    )
     order = model.order
 
     rows = docs.select(F.struct(F.lit(0), *[F.col(f"`{name}`") for name in others]), "text")
     rows = annotate(rows.toDF("row", "text"), _compress, "n_bytes long, symbols binary")
     # Adding the task number spreads identical rows as well.
-    block = F.pmod(F.xxhash64("row", "symbols") % n_blocks + F.spark_partition_id(), F.lit(n_blocks))
+    block = F.pmod(
+        F.xxhash64("row", "symbols") % n_blocks + F.spark_partition_id(), F.lit(n_blocks)
+    )
     blocks = rows.select("row", "n_bytes", "symbols", block.alias("block")).groupBy("block")
     wanted = blocks.applyInArrow(lambda rows: _wanted(rows, order), "asker long, gram long")
     found = wanted.join(model.entries, "gram").groupBy("asker")
     schema = StructType([rows.schema["row"]]).add("n_bytes", "long").add("perplexity", "double")
-    scored = blocks.cogroup(found).applyInArrow(lambda rows, found: _score(rows, found, order), schema)
+    scored = blocks.cogroup(found).applyInArrow(
+        lambda rows, found: _score(rows, found, order), schema
+    )
     return scored.select(*[F.col("row")[name].alias(name) for name in others], *schema.names[1:])
 
 

@@ -68,7 +68,9 @@ def fit_languages(
     sample = texts.where(F.col("draw") <= last_draw).distinct()
     built = sample.groupBy("lang").applyInArrow(build, "lang string, size long, table binary")
     rows = sorted(built.collect())
-    return LanguageModel([(lang, size, np.frombuffer(table, np.uint32)) for lang, size, table in rows])
+    return LanguageModel(
+        [(lang, size, np.frombuffer(table, np.uint32)) for lang, size, table in rows]
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -38,7 +38,7 @@ def read_templates(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5
 ) -> DataFrame:
-    """For every row of ``doc_id, path, text``: ``doc_id, path, license, cosine, origin, declared_in``.
+    """Per row of ``doc_id, path, text``: ``doc_id, path, license, cosine, origin, declared_in``.
 
     ``origin`` is 'license_file', 'header' or 'inherited', and ``declared_in`` is the path of the
     file that names the license. All four are null if nothing applies. A license file that matches
@@ -52,7 +52,9 @@ def scan_licenses(
     templates = builtin_templates(files.sparkSession) if templates is None else templates
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
-    header = F.array_join(F.filter(F.split("text", "\n"), lambda line: line.rlike(_LEGAL_WORDS)), " ")
+    header = F.array_join(
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(_LEGAL_WORDS)), " "
+    )
     notices = files.select(
         "doc_id",
         "path",
@@ -64,7 +66,9 @@ def scan_licenses(
         matches = _best_templates(notices, templates, min_cosine)
         declared = salted_join(notices.drop("text"), matches, "notice", "left").drop("notice")
         unmatched = F.when(F.col("is_license"), UNRECOGNISED)
-        declared = stored(declared.withColumn("license", F.coalesce("license", unmatched)), "declared")
+        declared = stored(
+            declared.withColumn("license", F.coalesce("license", unmatched)), "declared"
+        )
 
     origin = F.when(F.col("is_license"), "license_file").otherwise("header").alias("origin")
     own = F.struct("license", "cosine", origin, F.col("path").alias("declared_in"))

@@ -116,7 +116,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -69,5 +69,5 @@ def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     group = Window.partitionBy("language", "seen")
     reached = F.sum("count").over(group.orderBy("bin_no")) >= quantile * F.sum("count").over(group)
     bins = texts.groupBy("language", "seen", bin_no).count().withColumn("reached", reached)
-    first = F.min(F.struct("seen", "bin_no"))["bin_no"]
-    return bins.where("reached").groupBy("language").agg((first / _BINS_PER_BIT).alias("usual_bits"))
+    bits = F.min(F.struct("seen", "bin_no"))["bin_no"] / _BINS_PER_BIT
+    return bins.where("reached").groupBy("language").agg(bits.alias("usual_bits"))

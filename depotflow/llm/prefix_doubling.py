@@ -28,7 +28,7 @@ from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.corpus import stored
 
 _MAX_SEED_BYTES = 16
-# A pass sorts its pairs in so many parts, one after the other, which divides the disk that it needs.
+# A pass sorts its pairs in so many parts, one after the other, which divides the disk it needs.
 _SORT_PARTS = 2
 _PAIR_MULTIPLIER = 0x2545F4914F6CDD1D
 # A position is the number of a task, of a block of that task, and of a byte in that block.
@@ -100,7 +100,7 @@ def _sort_pairs(
 
 
 class _Pairs:
-    """The distinct rank pairs of a block: ``left``, ``right``, first ``position``, least ``doc_id``.
+    """A block's distinct rank pairs: ``left``, ``right``, first ``position``, least ``doc_id``.
 
     The suffixes that are still wanted begin ``at`` these bytes and have the pairs of ``numbers``.
     """
@@ -170,9 +170,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             data = Utf8(batch["bytes"][rows]).data
             if len(data) >> _BYTE_BITS:
                 raise ValueError(f"A block of {len(data)} bytes is too large")
-            lists = {name: [batch[name][rows].to_numpy()] for name in ("text_no", "doc_id", "start")}
+            lists = {
+                name: [batch[name][rows].to_numpy()] for name in ("text_no", "doc_id", "start")
+            }
             yield pa.record_batch(
-                {"block": [next(numbers)], **lists, "size": [sizes[rows]], "ranks": [data.tobytes()]}
+                {
+                    "block": [next(numbers)],
+                    **lists,
+                    "size": [sizes[rows]],
+                    "ranks": [data.tobytes()],
+                }
             )
 
 

@@ -57,7 +57,7 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets by kind, a digest of those found by pattern, and all their spans."""
+    """Per document: its secrets by kind, a digest of those found by pattern, and all spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda find: find["kind"].isin(*kinds))

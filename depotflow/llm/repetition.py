@@ -45,7 +45,8 @@ def apply_repetition_rules(docs: DataFrame, rules: RepetitionRules | None = None
     ``failed_rules``, ``kept``   the names of all broken rules, and whether there is none
 
     A null text has no words, so its measures are 0 and it is not kept. A value exactly at its limit
-    passes. Rows are judged one by one, so repeated rows stay; columns with these names are replaced.
+    passes. Rows are judged one by one, so repeated rows stay; columns with these names are
+    replaced.
     """
     rules = rules or RepetitionRules()
     lengths = sorted(rules.max_ngram_coverage)

@@ -79,7 +79,8 @@ def learn_identifiers(docs: DataFrame, max_words: int = 2000) -> list[str]:
     strings = F.split("text", "[^A-Za-z0-9+/_-]+")
     names = F.array_join(F.filter(strings, lambda string: ~string.rlike("[0-9+]")), " ")
     parts = F.regexp_extract_all(names, F.lit("[A-Z]{4,20}|[A-Za-z][a-z]{3,19}"), 0)
-    words = lines.where(sensitive).distinct().select(F.explode(F.array_distinct(parts)).alias("word"))
+    lines = lines.where(sensitive).distinct()
+    words = lines.select(F.explode(F.array_distinct(parts)).alias("word"))
     counts = words.groupBy(F.lower("word").alias("word")).count().where(F.col("count") > 1)
     return [row.word for row in counts.orderBy(F.desc("count"), "word").take(max_words)]
 

@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import MULTIPLIER, Utf8, eight_bytes, numbered, ranges, run_starts, text_slices
+from depotflow.llm.arrays import (
+    MULTIPLIER,
+    Utf8,
+    eight_bytes,
+    numbered,
+    ranges,
+    run_starts,
+    text_slices,
+)
 from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.corpus import distinct_texts, stored, stored_for_now, text_key
 from depotflow.llm.prefix_doubling import repeated_spans
@@ -54,7 +62,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
     spans = repeated_spans(regions.orderBy("leader", "text_no", "start"), min_bytes)
     spans = spans.groupBy("text_no").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     changed = catalog.join(spans, "text_no", "left").where("n_rows > 1 OR spans IS NOT NULL")
-    changed = stored(changed.select("text_key", F.col("doc_id").alias("first_id"), "spans"), "spans")
+    changed = stored(
+        changed.select("text_key", F.col("doc_id").alias("first_id"), "spans"), "spans"
+    )
 
     content = F.coalesce("text", F.lit("")).cast("binary").alias("bytes")
     rows = docs.select("doc_id", content, text_key().alias("text_key"))

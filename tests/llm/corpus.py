@@ -57,7 +57,14 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         prose(2, 80),
     ]
     numbered = list(enumerate(texts, start=-2))
-    return [*numbered, numbered[-1], (13, prose(3, 70)), (None, prose(2, 80)), (None, None), (2**62, "x")]
+    return [
+        *numbered,
+        numbered[-1],
+        (13, prose(3, 70)),
+        (None, prose(2, 80)),
+        (None, None),
+        (2**62, "x"),
+    ]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:

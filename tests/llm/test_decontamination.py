@@ -28,7 +28,9 @@ def test_the_bit_parallel_subsequence_equals_the_table(ones, others):
 
 def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     draw = np.random.default_rng(0)
-    terms, idf = (draw.zipf(1.3, (600, PASSAGE_WORDS)) % 1500).astype(np.int32), 1 + draw.random(1500)
+    terms, idf = (
+        draw.zipf(1.3, (600, PASSAGE_WORDS)) % 1500
+    ).astype(np.int32), 1 + draw.random(1500)
     matrix = np.array([np.bincount(row, minlength=1500) for row in terms]) * idf
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     passages = spark.createDataFrame(pa.table({"terms": as_lists(terms), "weight": np.ones(600)}))
@@ -39,7 +41,9 @@ def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
 
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark):
     items = supplied_rows("benchmark")
-    rows = {r.doc_id: r for r in benchmark_contamination(spark, supplied_tables("sf0.01")).collect()}
+    rows = {
+        r.doc_id: r for r in benchmark_contamination(spark, supplied_tables("sf0.01")).collect()
+    }
     for document in supplied_rows():
         held = [item["item_id"] for item in items if item["text"] in document["text"]]
         assert rows[document["doc_id"]][1:] == (bool(held), held, float(bool(held)))
@@ -47,17 +51,25 @@ def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark):
 
 def test_copies_are_all_found_and_rewordings_nearly_all(spark):
     items, draw = supplied_rows("benchmark", "sf0.1"), random.Random(0)
-    clean = [row["text"] for row in supplied_rows() if not any(i["text"] in row["text"] for i in items)]
+    clean = [
+        row["text"] for row in supplied_rows() if not any(i["text"] in row["text"] for i in items)
+    ]
     rows = list(enumerate(clean, 10_000))
     for item in items:
         plain = " ".join(item["text"].split())
-        for form, text in enumerate([plain.replace(",", " ;"), edited(plain, 0, plain.count(" ") // 4)]):
+        for form, text in enumerate(
+            [plain.replace(",", " ;"), edited(plain, 0, plain.count(" ") // 4)]
+        ):
             host = draw.choice(clean).split(" ")
             host.insert(draw.randint(0, len(host)), text)
             rows.append((1000 * form + item["item_id"], " ".join(host)))
     benchmark = spark.createDataFrame(pa.Table.from_pylist(items))
-    found = {(row.doc_id, row.item_id) for row in find_leaks(documents(spark, rows), benchmark).collect()}
-    copies, reworded = ({(1000 * form + i["item_id"], i["item_id"]) for i in items} for form in (0, 1))
+    found = {
+        (row.doc_id, row.item_id) for row in find_leaks(documents(spark, rows), benchmark).collect()
+    }
+    copies, reworded = (
+        {(1000 * form + i["item_id"], i["item_id"]) for i in items} for form in (0, 1)
+    )
     assert copies <= found <= copies | reworded
     assert len(found & reworded) >= 0.97 * len(reworded)
 
@@ -65,17 +77,28 @@ def test_copies_are_all_found_and_rewordings_nearly_all(spark):
 def test_a_loose_rewording_counts_only_with_the_answer(spark):
     question = [f"q{n}" for n in range(30)]
     loose = " ".join(question[:14] + [f"other{n}" for n in range(16)])
-    benchmark = frame(spark, "item_id long, text string, answer string", [(7, " ".join(question), "Blue whale")])
-    docs = documents(spark, [(1, f"{loose} “blue WHALE”"), (2, f"{loose} whale, blue"), (3, "blue whale")])
-    assert bag(find_leaks(docs, benchmark).select("doc_id", "item_id", "answered")) == bag([(1, 7, True)])
+    benchmark = frame(
+        spark, "item_id long, text string, answer string", [(7, " ".join(question), "Blue whale")]
+    )
+    docs = documents(
+        spark, [(1, f"{loose} “blue WHALE”"), (2, f"{loose} whale, blue"), (3, "blue whale")]
+    )
+    assert bag(find_leaks(docs, benchmark).select("doc_id", "item_id", "answered")) == bag(
+        [(1, 7, True)]
+    )
 
 
 def test_odd_rows_short_items_and_several_blocks(strained):
     long, short = prose(70, 40), "who wrote hamlet"
     items = [(1, long), (1, long), (2, short), (3, None), (4, "?!"), (None, "one two"), (5, long)]
-    leaky = [(50, f"{prose(71, 20_000)} {long}"), (None, f"{prose(72, 13)} Who wrote Hamlet? {prose(73, 9)}")]
+    leaky = [
+        (50, f"{prose(71, 20_000)} {long}"),
+        (None, f"{prose(72, 13)} Who wrote Hamlet? {prose(73, 9)}"),
+    ]
     docs = documents(strained, [*odd_documents(), *leaky, leaky[1]])
-    found = find_leaks(docs, frame(strained, "item_id long, text string", items), LeakSearch(block_bytes=400))
+    found = find_leaks(
+        docs, frame(strained, "item_id long, text string", items), LeakSearch(block_bytes=400)
+    )
     assert bag(found.select("doc_id", "item_id")) == bag([(50, 1), (50, 5), (None, 2), (None, 2)])
 
 

@@ -26,7 +26,9 @@ def plain_groups(rows: list[tuple], width: int = 5, percent: int = 80) -> list[t
     links = []
     for at, own in enumerate(sets):
         common = Counter(other for shingle in own for other in holders[shingle] if other != at)
-        links.append({b for b, n in common.items() if 100 * n >= percent * (len(own) + len(sets[b]) - n)})
+        links.append(
+            {b for b, n in common.items() if 100 * n >= percent * (len(own) + len(sets[b]) - n)}
+        )
     groups = []
     for at, (doc_id, _) in enumerate(rows):
         reached = frontier = {at}
@@ -43,14 +45,20 @@ bitmaps = st.lists(st.integers(1, 2**7 - 1), min_size=1, max_size=40)
 @given(bitmaps, bitmaps, st.integers(1, 100))
 def test_the_dual_traversal_finds_exactly_the_similar_pairs(ones, others, percent):
     def tree(sets):
-        return signature_tree(np.array(sets, np.uint64)[:, None], np.array([s.bit_count() for s in sets]))
+        return signature_tree(
+            np.array(sets, np.uint64)[:, None], np.array([s.bit_count() for s in sets])
+        )
 
     def found(left, right):
         return sorted(pair for both in similar_pairs(left, right, percent) for pair in zip(*both))
 
     def expected(left, right):
         pairs = [(i, a, j, b) for i, a in enumerate(left) for j, b in enumerate(right)]
-        return [(i, j) for i, a, j, b in pairs if 100 * (a & b).bit_count() >= percent * (a | b).bit_count()]
+        return [
+            (i, j)
+            for i, a, j, b in pairs
+            if 100 * (a & b).bit_count() >= percent * (a | b).bit_count()
+        ]
 
     own = tree(ones)
     assert found(own, tree(others)) == expected(ones, others)

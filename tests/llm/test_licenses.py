@@ -59,7 +59,9 @@ def test_cosines_with_own_templates_equal_a_dense_calculation(spark, tmp_path):
         (tmp_path / f"{name}.txt").write_text(text)
     words = [re.findall(r"\w+", text) for text in texts]
     counts = [Counter([*own, *zip(own, own[1:])]) for own in words]
-    idf = {term: 1 + log(4 / (1 + sum(term in c for c in counts))) for term in sum(counts, Counter())}
+    idf = {
+        term: 1 + log(4 / (1 + sum(term in c for c in counts))) for term in sum(counts, Counter())
+    }
     strict, _, given = ({t: (1 + log(n)) * idf[t] for t, n in own.items()} for own in counts)
     product = sum(weight * given.get(term, 0) for term, weight in strict.items())
     row = scanned(spark, [("LICENSE", texts[2])], read_templates(spark, str(tmp_path))).first()

@@ -54,14 +54,18 @@ def test_the_bitset_packs_like_a_list_of_open_bins(lengths, limit):
 def test_the_query_places_every_token_and_wastes_little(spark):
     rows = packed_pieces(spark, supplied_tables("sf0.01")).collect()
     expected = plain_pieces([(row["doc_id"], row["text"]) for row in supplied_rows()], 1024)
-    assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
+    assert bag(row[:5] for row in rows) == bag(
+        (*piece[:4], zlib.crc32(piece[4])) for piece in expected
+    )
     assert count_gapless_sequences(rows, 1024) <= 1.01 * sum(row.length for row in rows) / 1024
 
 
 def test_odd_rows_survive_packing_in_many_lanes(strained):
     rows = [*odd_documents(), *((50 + n, " a" * n) for n in (62, 63, 64, 127)), *[(7, "same")] * 50]
     pieces = cut_pieces(documents(strained, rows), vocabulary_path(VOCABULARY), 2, 64)
-    packed = pack_pieces(pieces.selectExpr("*", "1 AS offset", "2 AS lane"), len(rows), 64, open_bins=3)
+    packed = pack_pieces(
+        pieces.selectExpr("*", "1 AS offset", "2 AS lane"), len(rows), 64, open_bins=3
+    )
     placed = packed.collect()
     assert bag(row[:6] for row in placed) == bag((*piece, 2) for piece in plain_pieces(rows, 64))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
@@ -70,6 +74,8 @@ def test_odd_rows_survive_packing_in_many_lanes(strained):
 
 
 def test_nothing_packs_to_nothing_and_an_oversized_piece_is_refused(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), vocabulary_path(VOCABULARY), 2), 0).count() == 0
+    assert pack_pieces(
+        cut_pieces(documents(spark, []), vocabulary_path(VOCABULARY), 2), 0
+    ).count() == 0
     with pytest.raises(Exception, match="does not fit"):
         pack_pieces(frame(spark, "length long", [(1025,)]), 1).collect()

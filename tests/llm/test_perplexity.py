@@ -68,7 +68,9 @@ def test_perplexities_equal_the_textbook_recursion(strained, order):
 
 
 def test_junk_goes_and_good_documents_that_were_not_trained_on_stay(spark):
-    rows = {row.doc_id: row for row in perplexity_verdicts(spark, supplied_tables("sf0.01")).collect()}
+    rows = {
+        row.doc_id: row for row in perplexity_verdicts(spark, supplied_tables("sf0.01")).collect()
+    }
     assert len(rows) == len(supplied_rows())
     unseen = [label for label in supplied_rows("labels") if not rows[label["doc_id"]].trusted]
     for quality in (0, 1):
@@ -92,7 +94,9 @@ def test_limits_are_per_language_and_copies_of_junk_do_not_raise_them(strained):
 
 def test_without_trusted_text_everything_with_a_text_stays(spark):
     nobody = frame(spark, "doc_id long", [])
-    docs = documents(spark, [(1, "abc", "aa"), (2, "### ###", "aa"), (3, None, "bb")], "lang string")
+    docs = documents(
+        spark, [(1, "abc", "aa"), (2, "### ###", "aa"), (3, None, "bb")], "lang string"
+    )
     judged = classify_quality(docs, nobody).select("doc_id", "perplexity", "kept")
     assert bag(judged) == bag([(1, 256.0, True), (2, 256.0, True), (3, None, False)])
     assert classify_quality(documents(spark, [], "lang string"), nobody).count() == 0

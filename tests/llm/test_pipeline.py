@@ -34,19 +34,25 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     }
     rows = [*(clean | special).items(), (100, clean[100]), *odd_documents()]
     rows = [(doc_id, text, "aa", None, text and len(text) or None) for doc_id, text in rows]
-    folder = write_corpus(tmp_path, labels=[(n, 1, 0) for n in range(100, 115)], benchmark=[(1, item)])
+    folder = write_corpus(
+        tmp_path, labels=[(n, 1, 0) for n in range(100, 115)], benchmark=[(1, item)]
+    )
 
     docs, left = documents(spark, rows, "lang string, source string, n_chars long"), []
     for name, stage in corpus_pipeline.STAGES:
         assert not left or docs.schema == read_corpus(spark, folder).schema
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        left.append(sorted(row.doc_id for row in docs.where("doc_id BETWEEN 100 AND 999").collect()))
+        left.append(
+            sorted(row.doc_id for row in docs.where("doc_id BETWEEN 100 AND 999").collect())
+        )
     assert left[0] == [100, *clean, 201, 202, 203, 204]
     assert left[1:4] == [[*clean, 203, 204], [*clean, 204], [*clean, 204]]
     assert set(left[4]) == {*clean, 204}
     ids = b"".join(row.ids for row in docs.where("doc_id = 204").orderBy("piece").collect())
-    text = Tokenizer.from_file(vocabulary_path(VOCABULARY)).decode(np.frombuffer(ids, "<u4")[:-1].tolist())
+    text = Tokenizer.from_file(vocabulary_path(VOCABULARY)).decode(
+        np.frombuffer(ids, "<u4")[:-1].tolist()
+    )
     assert text == f"{prose(204, 300)} [SECRET]"
 
 

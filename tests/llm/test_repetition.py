@@ -44,7 +44,9 @@ def assert_measured(row, text):
 
 
 def test_the_query_measures_like_plain_python_and_keeps_good_documents(spark):
-    rows = {row.doc_id: row for row in repetition_verdicts(spark, supplied_tables("sf0.01")).collect()}
+    rows = {
+        row.doc_id: row for row in repetition_verdicts(spark, supplied_tables("sf0.01")).collect()
+    }
     for document in supplied_rows():
         assert_measured(rows[document["doc_id"]], document["text"])
     judged = [(rows[label["doc_id"]], label["quality"]) for label in supplied_rows("labels")]

@@ -14,7 +14,11 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 
 
 def plain_finds(text: str | None) -> list[tuple[str, int, int]]:
-    rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", ASSIGNMENT, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     finds = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -52,11 +56,15 @@ def test_patterns_hold_at_their_edges_and_on_odd_rows(spark):
 
 
 def test_incompressible_strings_after_sensitive_words_are_reported(spark):
-    forms = ["Authorization: Bearer {0}", 'signing_key = "{0}"\nprint("{0}")', "é credential -> {0};"]
+    forms = [
+        "Authorization: Bearer {0}", 'signing_key = "{0}"\nprint("{0}")', "é credential -> {0};"
+    ]
     keys = [random_key(seed, 20 + seed % 25) for seed in range(90)]
     docs = documents(spark, [(n, forms[n % 3].format(key)) for n, key in enumerate(keys)])
     for row in find_secrets(docs).collect():
-        assert [(f.kind, row.text[f.start : f.end]) for f in row.secrets] == [("novel", keys[row.doc_id])]
+        assert [(f.kind, row.text[f.start : f.end]) for f in row.secrets] == [
+            ("novel", keys[row.doc_id])
+        ]
 
 
 def test_names_placeholders_and_strings_without_context_are_not(spark):
@@ -85,4 +93,6 @@ def test_the_dictionary_learns_the_names_of_a_corpus_but_not_its_keys(spark):
 def test_masking_merges_overlaps_and_leaves_other_texts_alone(spark):
     texts = [f"é token={'a1' * 15} and AKIA{'Q' * 16}.", "plain", "", None]
     masked = mask_secrets(find_secrets(documents(spark, enumerate(texts))))
-    assert bag(masked.select("doc_id", "text")) == bag(enumerate(["é [SECRET] and [SECRET].", *texts[1:]]))
+    assert bag(masked.select("doc_id", "text")) == bag(
+        enumerate(["é [SECRET] and [SECRET].", *texts[1:]])
+    )

@@ -16,7 +16,9 @@ from tests.support import bag, frame, supplied_tables
 def plain_removal(rows: list[tuple], width: int) -> list[tuple]:
     """``doc_id, n_bytes, removed, kept`` from a dictionary of all strings of the width."""
     texts, earliest, results = [(text or "").encode() for _, text in rows], {}, []
-    for doc_id, text in sorted(pair for pair in zip((row[0] for row in rows), texts) if pair[0] is not None):
+    for doc_id, text in sorted(
+        pair for pair in zip((row[0] for row in rows), texts) if pair[0] is not None
+    ):
         for at in range(len(text) - width + 1):
             earliest.setdefault(text[at : at + width], doc_id)
     for (doc_id, _), text in zip(rows, texts):
@@ -25,7 +27,9 @@ def plain_removal(rows: list[tuple], width: int) -> list[tuple]:
             if doc_id is not None and earliest[text[at : at + width]] < doc_id:
                 gone[at : at + width] = b"\x01" * width
         spans = tuple(run.span() for run in re.finditer(b"\x01+", gone))
-        results.append((doc_id, len(text), spans, bytes(b for b, out in zip(text, gone) if not out)))
+        results.append(
+            (doc_id, len(text), spans, bytes(b for b, out in zip(text, gone) if not out))
+        )
     return results
 
 
@@ -54,20 +58,31 @@ def test_edges_overlaps_hot_passages_and_odd_rows(strained, width):
 
 def test_a_passage_that_is_frequent_in_one_text_or_in_many_is_still_matched(spark):
     passage = prose(6, 30)
-    texts = ["".join(f"{n} {passage}" for n in range(100)), *(f"{n}{passage}{n}" for n in range(900))]
-    rows = [*enumerate(texts), (-1, "".join(f"{n} {prose(7, 30)}" for n in range(100))), (1000, prose(7, 30))]
+    texts = [
+        "".join(f"{n} {passage}" for n in range(100)), *(f"{n}{passage}{n}" for n in range(900))
+    ]
+    rows = [
+        *enumerate(texts),
+        (-1, "".join(f"{n} {prose(7, 30)}" for n in range(100))),
+        (1000, prose(7, 30)),
+    ]
     found = remove_repeated_substrings(documents(spark, rows)).select("doc_id", "kept")
     assert bag(found) == bag((doc_id, kept) for doc_id, *_, kept in plain_removal(rows, 50))
 
 
 def test_prefix_doubling_alone_ranks_across_many_blocks(spark):
     draw = random.Random(1)
-    rows = [(draw.randrange(40), "".join(draw.choices("ab", [7, 1], k=draw.randint(1, 120)))) for _ in range(60)]
+    rows = [
+        (draw.randrange(40), "".join(draw.choices("ab", [7, 1], k=draw.randint(1, 120))))
+        for _ in range(60)
+    ]
     regions = [(at, doc_id, 0, text.encode()) for at, (doc_id, text) in enumerate(rows)]
     regions = frame(spark, "text_no long, doc_id long, start long, bytes binary", regions)
     found = repeated_spans(regions.repartition(2), 37, block_bytes=200).collect()
     expected = [(at, *span) for at, row in enumerate(plain_removal(rows, 37)) for span in row[2]]
-    found, expected = ({(no, at) for no, a, b in spans for at in range(a, b)} for spans in (found, expected))
+    found, expected = (
+        {(no, at) for no, a, b in spans for at in range(a, b)} for spans in (found, expected)
+    )
     assert found == expected != set()
 
 

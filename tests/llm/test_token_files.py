@@ -16,7 +16,11 @@ from tests.support import bag
 @pytest.mark.parametrize("name", [VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(spark, name):
     characters = [chr(point) for point in [*range(0x3100), *range(0x1F300, 0x1F400)]]
-    texts = ["".join(f"a{char}'s {char}{char} 1" for char in characters), "a<|endoftext|>b", " " * 600_000]
+    texts = [
+        "".join(f"a{char}'s {char}{char} 1" for char in characters),
+        "a<|endoftext|>b",
+        " " * 600_000,
+    ]
     library = Tokenizer.from_file(vocabulary_path(name))
     docs = documents(spark, [*odd_documents(), *enumerate(texts)])
     for row in tokenize(docs, vocabulary_path(name)).collect():
@@ -35,7 +39,9 @@ def test_written_documents_are_found_again_with_their_texts(spark, tmp_path):
     write_token_files(documents(spark, rows), str(folder), vocabulary_path(VOCABULARY), layout)
     library, texts = Tokenizer.from_file(vocabulary_path(VOCABULARY)), []
     for row in count_tokens(spark, str(folder), layout, block_tokens=1000).collect():
-        ids = np.fromfile(folder / row.file.rpartition("/")[2], "<u2", row.n_tokens, offset=2 * row.start)
+        ids = np.fromfile(
+            folder / row.file.rpartition("/")[2], "<u2", row.n_tokens, offset=2 * row.start
+        )
         texts.append((library.decode(ids.tolist()), row.closed))
     assert bag(texts) == bag((text or "", True) for _, text in rows)
 
@@ -43,11 +49,18 @@ def test_written_documents_are_found_again_with_their_texts(spark, tmp_path):
 @pytest.mark.parametrize(("id_type", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 1000)])
 def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, id_type, block_tokens):
     # The bytes of the separator also occur across two of the other ids.
-    files = {"a": random.Random(0).choices([2, 0x0200, 0x0100, 5, 6, 7], k=150), "b": [9] * 30, "c": [2, 2], "d": []}
+    files = {
+        "a": random.Random(0).choices([2, 0x0200, 0x0100, 5, 6, 7], k=150),
+        "b": [9] * 30,
+        "c": [2, 2],
+        "d": [],
+    }
     expected = []
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, id_type).tobytes() + b"\x02" * (name == "b"))
-        ends = [at for at, token in enumerate(ids) if token == 2] + [len(ids)] * (ids[-1:] not in ([2], []))
+        ends = [at for at, token in enumerate(ids) if token == 2] + [len(ids)] * (
+            ids[-1:] not in ([2], [])
+        )
         for doc_no, (before, end) in enumerate(zip([-1, *ends], ends)):
             expected.append((name, doc_no, before + 1, end - before - 1, end < len(ids)))
     found = count_tokens(spark, str(tmp_path), TokenFormat(2, id_type), block_tokens).collect()
