@@ -32,7 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     any other.
     """
     firsts = jaccard_groups(docs).where("doc_id <=> component_id").select("row_key").distinct()
-    rows = docs.groupBy(row_key().alias("row_key")).agg(F.min(F.struct(DOCUMENT_COLUMNS)).alias("row"))
+    rows = docs.groupBy(row_key().alias("row_key")).agg(
+        F.min(F.struct(DOCUMENT_COLUMNS)).alias("row")
+    )
     return rows.join(firsts, "row_key", "left_semi").select("row.*")
 
 
@@ -43,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and the lengths of those texts brought up to date."""
+    """All documents, with their secrets masked and their lengths brought up to date."""
     masked = mask_secrets(find_secrets(docs.select(DOCUMENT_COLUMNS)))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
