@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from depotflow.sources.files import Folder
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
-_BATCH_BYTES_PER_CORE = 1 << 30
 
 
 class Source(Protocol):
@@ -26,7 +25,7 @@ class Source(Protocol):
 class Landing:
     """A landing folder with a fixed schema, to which ``add`` writes files of ``rows_per_file``.
 
-    A stream takes ``files_per_batch`` files at a time, or else all up to a gigabyte per core.
+    A stream takes ``files_per_batch`` files at a time, or else all up to ``bytes_per_core``.
     """
 
     spark: SparkSession
@@ -34,6 +33,7 @@ class Landing:
     schema: StructType
     rows_per_file: int = DEFAULT_ROWS_PER_FILE
     files_per_batch: int | None = None
+    bytes_per_core: int | None = 1 << 30
 
     @property
     def name(self) -> str:
@@ -62,9 +62,9 @@ class Landing:
         reader = self.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
+        elif self.bytes_per_core:
             cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+            reader = reader.option("maxBytesPerTrigger", cores * self.bytes_per_core)
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{self.path}{{}}" if Folder(self.spark, self.path).is_file() else self.path
         # By default Spark ignores files that are a week older than the newest one it has seen.

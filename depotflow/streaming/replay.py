@@ -30,9 +30,9 @@ def replay(job: StreamJob, data_dir: str, *tables: str, pace: Pace = Pace()) ->
 def empty_landing(
     spark: SparkSession, table: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE
 ) -> Landing:
-    """A scratch landing folder for rows of an input table."""
+    """A scratch landing folder for an input table. What is added at once comes as one batch."""
     path = f"{scratch_path(spark, 'landing')}/{table}"
-    return Landing(spark, path, INPUT_TABLES[table], rows_per_file).create()
+    return Landing(spark, path, INPUT_TABLES[table], rows_per_file, bytes_per_core=None).create()
 
 
 def replay_table(
@@ -58,9 +58,16 @@ def replay_table(
 def ascending_parts(
     rows: DataFrame, order: str, parts: int = DEFAULT_BATCHES
 ) -> Iterator[DataFrame]:
-    """All rows as consecutive ranges of the non-null column ``order``, of about equal size."""
+    """All rows as consecutive ranges of the non-null column ``order``, of about equal size.
+
+    A very large table takes more than ``parts``, so that each fits the cluster's memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(parts, ceil(rows.count() / cores / _MAX_BATCH_ROWS_PER_CORE))
     shares = [number / parts for number in range(1, parts)]
-    borders = rows.select(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
+    borders = rows.select(
+        F.percentile_approx(order, shares, 30 * parts)
+    ).first()[0] if shares else None
     for low, high in pairwise([None, *sorted(set(borders or [])), None]):
         part = rows if low is None else rows.where(F.col(order) > low)
         yield part if high is None else part.where(F.col(order) <= high)
