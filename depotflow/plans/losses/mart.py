@@ -48,7 +48,8 @@ def sync_mart(
 ) -> None:
     """Deliver the mart's final counts, all stamped with the time of this run.
 
-    With a ``StagedReceiver`` or a ``FolderReceiver`` a failure leaves the earlier delivery in place.
+    With a ``StagedReceiver`` or a ``FolderReceiver`` a failure leaves the earlier delivery in
+    place.
     """
     stamped = final_counts(mart.read()).withColumn("dt_last_load", run_time(run_at))
     export_records(stamped.select(SYNCED_COUNT.names), receiver, max_records)

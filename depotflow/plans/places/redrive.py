@@ -26,7 +26,9 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     """
 
     def written_as(name: str, kind: str) -> Column:
-        spellings = [F.try_variant_get("document", f"$.{n}", "variant") for n in (name, name.upper())]
+        spellings = [
+            F.try_variant_get("document", f"$.{n}", "variant") for n in (name, name.upper())
+        ]
         value = F.coalesce(*spellings)
         return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
 

@@ -32,10 +32,13 @@ class WriteBuffer:
         flushed = self.log.read().withColumn("pending", F.lit(False))
         return flushed.unionByName(self.pending().withColumn("pending", F.lit(True)))
 
-    def flush(self, key: str | None = None, offer: Callable[[DataFrame], None] | None = None) -> None:
+    def flush(
+        self, key: str | None = None, offer: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Move the waiting rows to the log as one load of few, large files, once per ``key``.
 
-        ``offer`` gets the same rows first. Rows that are inserted meanwhile wait for the next flush.
+        ``offer`` gets the same rows first. Rows that are inserted meanwhile wait for the next
+        flush.
         """
         if key is None or not self.log.has_load(key):
             flushed, rows = self.waiting.loads(), self.pending()

@@ -148,4 +148,6 @@ def test_maintenance_commands_run_on_a_new_warehouse(run, stored, spark):
         "--split-column shk_id --topic {tmp}/topic {warehouse} "
         f"--jdbc-url '{Database.embedded(spark).url}'"
     )
-    assert bag(stored("warehouse/report/delivered_tares").select("shk_id", "tare_id")) == {(1, 2): 1}
+    assert bag(
+        stored("warehouse/report/delivered_tares").select("shk_id", "tare_id")
+    ) == {(1, 2): 1}

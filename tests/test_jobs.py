@@ -217,7 +217,9 @@ def test_a_redrive_moves_each_repairable_message_once(spark, odd, warehouse, mon
 
 def test_only_items_on_one_side_are_reconciled(spark, tmp_path):
     day, later = at("2024-06-01"), at("2024-06-02")
-    losses = [(item, 1, "STO", dt) for item, dt in [(1, day), (1, later), (1, None), (2, day), (0, day)]]
+    losses = [
+        (item, 1, "STO", dt) for item, dt in [(1, day), (1, later), (1, None), (2, day), (0, day)]
+    ]
     writeoffs = [(item, *[None] * 16) for item in (2, 2, 3, None)]
     data_dir = write_tables(tmp_path, lost_items=losses, writeoff_records=writeoffs)
     assert bag(plans.loss_writeoff_reconciliation(spark, data_dir)) == bag(

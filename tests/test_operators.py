@@ -121,7 +121,9 @@ MOVES = "state string, next_state string, weight long, to_goal boolean"
 
 
 def test_absorption_through_a_cycle_and_a_chain_of_hundreds_of_states(spark):
-    cycle = [("a", "b", 1, False), ("a", None, 99, True), ("b", "a", 1, False), ("b", None, 99, False)]
+    cycle = [
+        ("a", "b", 1, False), ("a", None, 99, True), ("b", "a", 1, False), ("b", None, 99, False)
+    ]
     chain = [(str(n), str(n - 1) if n else None, 1, n == 0) for n in range(600)]
     from_a = 0.99 / (1 - 0.01 * 0.01)
     assert bag(absorption_probabilities(frame(spark, MOVES, cycle + chain))) == bag(

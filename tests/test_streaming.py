@@ -175,7 +175,9 @@ def test_the_cap_sets_the_batches_and_a_stop_does_not_repeat_ledger_rows(spark,
 
 
 def test_one_large_file_is_cut_into_offset_ranges_across_stops(spark, warehouse):
-    topic = land(empty_landing(spark, "place_topic"), [(0, n, at("2024-06-01"), b"") for n in range(1000)])
+    topic = land(
+        empty_landing(spark, "place_topic"), [(0, n, at("2024-06-01"), b"") for n in range(1000)]
+    )
     with pytest.raises(StreamingQueryException, match="PowerCut"):
         BatchLedger(FailingWarehouse(spark, warehouse.root)).catch_up(topic, max_rows=100)
 
@@ -194,17 +196,25 @@ def test_a_query_keeps_the_interval_and_the_cap_that_it_is_given(spark, tmp_path
 
 def test_many_small_inserts_are_one_write_by_default_and_reach_the_current_table(spark, warehouse):
     def insert(number: int) -> tuple:
-        tuples = [(str(number % 20), "2024-07-15 08:00:00", f"{number}.{place}") for place in (1, 2)]
+        tuples = [
+            (str(number % 20), "2024-07-15 08:00:00", f"{number}.{place}") for place in (1, 2)
+        ]
         return number, at("2024-07-15"), tuples
 
-    landing, flush_size = empty_landing(spark, "buffer_inserts", 1), InsertIngest.default_pace.max_rows
-    job = InsertTracking(warehouse).catch_up(land(landing, [*map(insert, range(50))]), max_rows=flush_size)
+    landing, flush_size = empty_landing(
+        spark, "buffer_inserts", 1
+    ), InsertIngest.default_pace.max_rows
+    job = InsertTracking(warehouse).catch_up(
+        land(landing, [*map(insert, range(50))]), max_rows=flush_size
+    )
     assert (landing.count_files(), job.log.appended_loads()) == (50, 1)
     assert (job.log.read().count(), job.read().count()) == (100, 20)
 
     job = InsertTracking(warehouse).catch_up(land(landing, [insert(60), insert(0)]))
 
-    assert bag(job.read().where("shk_id = 0").select("state_id", "n_versions")) == bag([("60.2", 8)])
+    assert bag(job.read().where("shk_id = 0").select("state_id", "n_versions")) == bag(
+        [("60.2", 8)]
+    )
     job.check(landing.read())
     with pytest.raises(RuntimeError, match="102 are logged"):
         job.check(land(landing, [insert(61)]).read())
@@ -222,10 +232,14 @@ def test_a_sink_of_the_callers_gets_each_batch_once_across_restarts(odd, warehou
 
     def enrichment(tables: Warehouse) -> PlaceEnrichment:
         return PlaceEnrichment(
-            tables, lambda: tables.spark.read.parquet(offices), lambda rows, key: calls.append(bag(rows))
+            tables, lambda: tables.spark.read.parquet(offices), lambda rows, key: calls.append(
+                bag(rows)
+            )
         )
 
-    run_through_failures(enrichment, warehouse, replay_table(warehouse.spark, odd.path, "place_topic", 2))
+    run_through_failures(
+        enrichment, warehouse, replay_table(warehouse.spark, odd.path, "place_topic", 2)
+    )
 
     assert len(calls) == 2 and calls[0] + calls[1] == bag(odd.defined("places_with_open_dates"))
 
@@ -234,11 +248,15 @@ def test_a_follower_waits_at_the_end_of_a_topic_for_more(spark, warehouse):
     topic, transcript = empty_landing(spark, "tare_topic"), TopicTranscript(warehouse)
     query = transcript.start(topic, pace=Pace("100 milliseconds"))
     for first, payloads in [(0, [b" a", None]), (7, [b"\xff", b""])]:
-        land(topic, [(0, n, at("2024-06-01"), payload) for n, payload in enumerate(payloads, first)])
+        land(
+            topic, [(0, n, at("2024-06-01"), payload) for n, payload in enumerate(payloads, first)]
+        )
         query.processAllAvailable()
     finish(query)
     lines = ["Received message:  a", "Received an empty message", None, "Received message: "]
-    assert bag(transcript.read().drop("partition_no")) == bag(zip([0, 1, 7, 8], lines, [1, 1, 2, 2]))
+    assert bag(transcript.read().drop("partition_no")) == bag(
+        zip([0, 1, 7, 8], lines, [1, 1, 2, 2])
+    )
 
 
 def test_a_running_stream_skips_empty_batches_and_flushes_before_it_ends(spark, warehouse):

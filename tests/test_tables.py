@@ -121,7 +121,9 @@ def test_the_greatest_version_wins_and_a_deletion_outlives_compaction(spark, war
 
 def test_a_single_load_with_repeated_keys_reads_as_one_row_per_key(spark, warehouse):
     keyed = warehouse.keyed_table("current", "rows", VERSIONED, ["key"], version=["version"])
-    keyed.changes.append(frame(spark, VERSIONED, [(1, "old", 1, False), *[(1, "new", 2, False)] * 2]))
+    keyed.changes.append(
+        frame(spark, VERSIONED, [(1, "old", 1, False), *[(1, "new", 2, False)] * 2])
+    )
     assert bag(keyed.read()) == bag([(1, "new", 2, False)])
     keyed.compact()
     assert bag(keyed.changes.read()) == bag([(1, "new", 2, False)])
