@@ -30,15 +30,13 @@ def absorption_probabilities(moves: DataFrame, max_passes: int = 48) -> DataFram
         "state", "next_state", (F.col("weight") / F.col("total")).alias("p")
     )
     for _ in range(max_passes):
-        walks = materialize(
-            walks.groupBy("state", "next_state").agg(F.sum("p").alias("p")), "walks"
-        )
+        walks = walks.groupBy("state", "next_state").agg(F.sum("p").alias("p"))
+        walks = materialize(walks, "walks")
         if (walks.where(goes_on).agg(F.sum("p")).first()[0] or 0) < _TOLERANCE:
             break
-        halves = walks.where(goes_on).toDF("state", "via", "p"), walks.toDF(
-            "via", "next_state", "q"
-        )
-        doubled = salted_join(*halves, "via").select("state", "next_state", F.col("p") * F.col("q"))
+        first_halves = walks.where(goes_on).toDF("state", "via", "p")
+        both = salted_join(first_halves, walks.toDF("via", "next_state", "q"), "via")
+        doubled = both.select("state", "next_state", F.col("p") * F.col("q"))
         walks = walks.where(~goes_on).union(doubled)
     else:
         raise RuntimeError(f"Some walks have not ended after {max_passes} passes")

@@ -72,6 +72,5 @@ def _look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFram
     """A left join in which null is a key too. Contexts are few, so each may be hot."""
     context = F.to_json(F.struct(*keys))
     known = table.withColumn("_context", context).drop(*keys)
-    return salted_join(
-        rows.withColumn("_context", context), known, "_context", "left"
-    ).drop("_context")
+    placed = rows.withColumn("_context", context)
+    return salted_join(placed, known, "_context", "left").drop("_context")

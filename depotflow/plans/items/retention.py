@@ -52,6 +52,5 @@ def log_retention_archive(
     def rows_of(table: Table | KeyedTable, store: str) -> DataFrame:
         return table.read().select(F.lit(store).alias("store"), *LOGGED_SCAN.names)
 
-    return rows_of(log, "log").union(rows_of(archive, "archive")).union(
-        rows_of(baseline, "baseline")
-    )
+    archived = rows_of(archive, "archive").union(rows_of(baseline, "baseline"))
+    return rows_of(log, "log").union(archived)

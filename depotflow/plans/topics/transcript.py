@@ -48,9 +48,8 @@ class TopicTranscript(StreamJob):
 
 def stream_topic_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcript of the item-container topic, whose follower catches up between arrivals."""
-    transcript, topic = TopicTranscript(Warehouse.scratch(spark)), empty_landing(
-        spark, "tare_topic"
-    )
+    transcript = TopicTranscript(Warehouse.scratch(spark))
+    topic = empty_landing(spark, "tare_topic")
     for part in ascending_parts(read_table(spark, data_dir, "tare_topic"), "offset_no"):
         topic.add(part)
         transcript.catch_up(topic)
