@@ -13,7 +13,7 @@ from depotflow.llm.jaccard import jaccard_groups
 from depotflow.llm.packing import cut_pieces, pack_pieces
 from depotflow.llm.perplexity import classify_quality
 from depotflow.llm.queries import END_OF_DOCUMENT, VOCABULARY, read_corpus, trusted_ids
-from depotflow.llm.secrets import find_secrets, mask_secrets
+from depotflow.llm.secrets import mask_secrets
 from depotflow.llm.tokens import vocabulary_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked and their lengths brought up to date."""
-    masked = mask_secrets(find_secrets(docs.select(DOCUMENT_COLUMNS)))
+    masked = mask_secrets(docs.select(DOCUMENT_COLUMNS))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 

@@ -40,9 +40,14 @@ def row_key(of_text: Column | None = None) -> Column:
     return F.concat_ws(":", "doc_id", text_key() if of_text is None else of_text)
 
 
+def unused_name(docs: DataFrame, stem: str) -> str:
+    """A name for a working column, longer than any that ``docs`` has."""
+    return "_" * max(map(len, docs.columns)) + stem
+
+
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among the rejected ones, with all their columns."""
-    key = "_" * max(map(len, docs.columns)) + "key"
+    key = unused_name(docs, "key")
     keys = stored(rejected.select(F.col("row_key").alias(key)).distinct(), "rejected")
     return salted_join(docs.withColumn(key, row_key()), keys, key, "left_anti").drop(key)
 

@@ -7,7 +7,7 @@ are made of what the compressor has seen and add little; a random key is incompr
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,11 +16,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.corpus import annotate, whole_text
+from depotflow.llm.corpus import annotate, unused_name, whole_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
 NOVEL_KIND = "novel"
 
+_SECRETS = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.ASCII | re.IGNORECASE,
@@ -99,31 +100,48 @@ def find_secrets(
     A null or empty text has no finds. Rows are scanned one by one, so repeated rows stay; a column
     named ``secrets`` is replaced.
     """
-    dictionary = _dictionary(learn_identifiers(docs) if identifiers is None else identifiers)
+    return _scan(docs, identifiers, rule, _SECRETS, lambda text, finds: [finds])
 
-    def scan(texts: pa.Array) -> list[list]:
-        primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
-        finds = [[] for _ in range(len(texts))]
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)).to_pylist():
-            finds[row] = _finds(texts[row].as_py(), compressor, rule)
-        return [finds]
 
-    column = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
-    return annotate(docs, scan, column, 1 << 23)
+def mask_secrets(
+    docs: DataFrame,
+    mask: str = "[SECRET]",
+    identifiers: list[str] | None = None,
+    rule: NoveltyRule = NoveltyRule(),
+) -> DataFrame:
+    """Like ``find_secrets``, and replace the finds in ``text``; overlapping ones share one mask.
 
+    Both happen in one step, since a second would double the Python workers of every executor.
+    """
 
-def mask_secrets(found: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace the finds of ``find_secrets`` in ``text``; overlapping ones share one mask."""
+    def describe(text: str, finds: list[tuple]) -> list:
+        return [finds, _masked(text, finds, mask) if finds else None]
 
-    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        hit = pc.greater(pc.list_value_length(secrets), 0)
-        rows = zip(texts.filter(hit).to_pylist(), secrets.filter(hit).to_pylist())
-        changed = pa.array([_masked(text, finds, mask) for text, finds in rows], texts.type)
-        return pc.replace_with_mask(texts, hit, changed)
+    masked = unused_name(docs, "masked")
+    found = _scan(docs, identifiers, rule, f"{_SECRETS}, {masked} string", describe)
+    return found.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
-    text = F.arrow_udf(masked, "string")(F.make_valid_utf8("text"), "secrets")
-    return found.withColumn("text", text)
+
+def _scan(
+    docs: DataFrame,
+    identifiers: list[str] | None,
+    rule: NoveltyRule,
+    columns: str,
+    describe: Callable[[str, list[tuple]], list],
+) -> DataFrame:
+    """Add the ``columns`` that ``describe`` makes of each text and its finds."""
+    dictionary = _dictionary(learn_identifiers(docs) if identifiers is None else identifiers)
+
+    def scan(texts: pa.Array) -> list[tuple]:
+        primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
+        rows = [describe("", [])] * len(texts)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)).to_pylist():
+            text = texts[row].as_py()
+            rows[row] = describe(text, _finds(text, compressor, rule))
+        return list(zip(*rows))
+
+    return annotate(docs, scan, columns, 1 << 23)
 
 
 def _dictionary(identifiers: list[str]) -> bytes:
@@ -174,10 +192,10 @@ def _novelty(
     return forwards - alone, (forwards - alone) / max(backwards - alone, 1)
 
 
-def _masked(text: str, finds: list[dict], mask: str) -> str:
+def _masked(text: str, finds: list[tuple], mask: str) -> str:
     parts, done = [], 0
-    for find in finds:
-        if find["start"] >= done:
-            parts += [text[done : find["start"]], mask]
-        done = max(done, find["end"])
+    for _, start, end, _ in finds:
+        if start >= done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
     return "".join([*parts, text[done:]])

@@ -92,7 +92,7 @@ def test_the_dictionary_learns_the_names_of_a_corpus_but_not_its_keys(spark):
 
 def test_masking_merges_overlaps_and_leaves_other_texts_alone(spark):
     texts = [f"é token={'a1' * 15} and AKIA{'Q' * 16}.", "plain", "", None]
-    masked = mask_secrets(find_secrets(documents(spark, enumerate(texts))))
+    masked = mask_secrets(documents(spark, enumerate(texts)))
     assert bag(masked.select("doc_id", "text")) == bag(
         enumerate(["é [SECRET] and [SECRET].", *texts[1:]])
     )
