@@ -4,8 +4,9 @@ Links are decided by ``signature_trees``. One tree over a whole corpus would hav
 and fit no task, so Spark builds a forest:
 
 1. Copies of a text are merged, and texts with too many shingles of their own are set aside.
-2. The others are gathered into bounded blocks of likely neighbours, one tree each.
-3. Two blocks meet in a task if their roots allow a link: their size ranges must fit, and they must
+2. Twins, which differ only in shingles that no other text has, are represented by one of them.
+3. The others are gathered into bounded blocks of likely neighbours, one tree each.
+4. Two blocks meet in a task if their roots allow a link: their size ranges must fit, and they must
    share a prefix shingle, one of a set's rarest, as any two linked sets do.
 
 No step can lose a link. A huge group of near copies becomes many blocks, and a task returns its
@@ -56,8 +57,10 @@ def jaccard_groups(
         catalog = stored(texts.drop("text"), "text-keys")
         with stored_for_now(_suspects(texts, width, percent), "suspects") as suspects:
             sets = _shared_sets(suspects, width, percent)
-    with stored_for_now(_in_blocks(sets, block_texts), "blocks") as blocks:
+    twins = stored(_twins(sets, percent), "twins")
+    with stored_for_now(_in_blocks(_representatives(sets, twins), block_texts), "blocks") as blocks:
         links = stored(_links(blocks, percent), "links")
+    links = links.union(stored(_twin_links(twins, links), "twin-links"))
     groups = stored(_groups(catalog, links), "groups")
     rows = stored(docs.select("doc_id", text_key().alias("text_key")), "row-keys")
     has_words = F.col("size") > 0
@@ -125,7 +128,8 @@ def _shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Per text that may link: the ``shingles`` that it shares with any other, the rarest first.
 
     The first ``n_prefix`` of them are its prefix. ``leader`` is the first text with any of the
-    rarer half, which tends to be the same throughout a group of near copies.
+    rarer half, which tends to be the same throughout a group of near copies. Texts of one size with
+    the same ``shingles`` have the same ``twin_key``.
     """
     postings = _postings(texts, width)
     counts = postings.groupBy("shingle").agg(
@@ -152,12 +156,47 @@ def _shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 "text_no",
                 "size",
                 "n_rows",
+                F.size("ranked").cast("long").alias("n_shared"),
                 n_prefix.alias("n_prefix"),
                 F.array_min(F.slice("ranked.leader", 1, half)).alias("leader"),
                 F.col("ranked.shingle").alias("shingles"),
             )
         )
-        return stored(sets, "sets")
+        twin_key = F.concat_ws(":", "leader", "size", F.xxhash64("shingles"))
+        return stored(sets.withColumn("twin_key", twin_key), "sets")
+
+
+def _twins(sets: DataFrame, percent: int) -> DataFrame:
+    """``text_no, first_twin, twin_rows, n_inner`` for the texts that have twins.
+
+    Twins, such as pages filled in from one form, are equally similar to every third text. They have
+    ``twin_rows`` rows in all. Either all or none link to each other; ``n_inner`` counts such links.
+    """
+    mutual = F.expr(f"100 * n_shared >= {percent} * (2 * size - n_shared)")
+    families = sets.groupBy("twin_key").agg(
+        F.min("text_no").alias("first_twin"),
+        F.sum("n_rows").alias("twin_rows"),
+        F.count("*").alias("n_twins"),
+    )
+    n_inner = F.when(mutual, F.col("twin_rows") - F.col("n_rows")).otherwise(0)
+    members = salted_join(sets.drop("shingles"), families.where("n_twins > 1"), "twin_key")
+    return members.select("text_no", "first_twin", "twin_rows", n_inner.alias("n_inner"))
+
+
+def _representatives(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    """The sets without later twins, whose rows are added to the ``n_rows`` of the first."""
+    marked = sets.join(twins, "text_no", "left").where("first_twin IS NULL OR first_twin = text_no")
+    weighted = marked.withColumn("n_rows", F.coalesce("twin_rows", "n_rows"))
+    return weighted.select(sets.drop("twin_key", "n_shared").columns)
+
+
+def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """What ``links`` lacks: the links among twins, and the first twin's for each later one."""
+    totals = links.groupBy("text_no").agg(F.sum("n_links")).toDF("first_twin", "total")
+    n_outer = F.when(F.col("text_no") != F.col("first_twin"), F.col("total"))
+    n_links = F.col("n_inner") + F.coalesce(n_outer, F.lit(0))
+    found = salted_join(twins, totals, "first_twin", "left").where(n_links > 0)
+    return found.select("text_no", F.col("first_twin").alias("piece"), n_links.alias("n_links"))
 
 
 def _in_blocks(sets: DataFrame, block_texts: int) -> DataFrame:

@@ -83,5 +83,23 @@ def test_large_groups_chains_ties_and_odd_rows_lose_no_link(strained, width, per
     assert bag(found.drop("row_key")) == bag(plain_groups(rows, width, percent))
 
 
+def filled_forms(form: str, n_own_words: int, n_texts: int) -> list[str]:
+    tag = f"{form[:9]}-{n_own_words}".replace(" ", "-")
+    return [
+        " ".join([form, *(f"{tag}-{text}-{word}" for word in range(n_own_words))])
+        for text in range(n_texts)
+    ]
+
+
+def test_twins_keep_their_links_to_each_other_and_to_third_texts(strained):
+    linked, through_the_form, apart = (prose(seed, 84) for seed in (21, 22, 23))
+    texts = filled_forms(linked, 1, 40) + filled_forms(linked, 10, 5) + filled_forms(linked, 11, 5)
+    texts += [through_the_form, *filled_forms(through_the_form, 15, 6)]
+    texts += filled_forms(apart, 15, 6)
+    rows = list(enumerate(texts + texts[::7]))
+    found = jaccard_groups(documents(strained, rows), block_texts=2)
+    assert bag(found.drop("row_key")) == bag(plain_groups(rows))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(documents(spark, [])).count() == 0
