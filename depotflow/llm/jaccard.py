@@ -11,6 +11,9 @@ and fit no task, so Spark builds a forest:
 
 No step can lose a link. A huge group of near copies becomes many blocks, and a task returns its
 links as counts and connected pieces, not as pairs. Shingles are compared by 64-bit hashes.
+
+To count the links of such a group, all of its blocks must meet. If only the groups are wanted, each
+block first meets the next one, and texts that are then known to be connected never meet again.
 """
 
 from collections.abc import Iterator
@@ -32,17 +35,24 @@ from depotflow.operators.skew import salted_join
 _SCREEN_MARGIN = 1.5
 _BLOCK_SHINGLES = 1 << 18
 _POSTINGS_PER_SLICE = 100_000
+# With fewer blocks, letting all of them meet costs no more than connecting them first.
+_MIN_CROWD_PARTS = 6
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, block_texts: int = 512
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    block_texts: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """For every row of ``doc_id, text``: ``doc_id, n_shingles, component_id, n_links, row_key``.
 
     A text's set has its distinct runs of ``width`` words, with A-Z in lower case; a shorter text is
     one shingle. Two rows link if their intersection is at least ``percent`` of their union.
     ``n_links`` counts the other rows that a row links to, and ``component_id`` is the least id that
-    chains of links reach from it, its own included.
+    chains of links reach from it, its own included. Without ``count_links`` the groups are the
+    same but ``n_links`` is left out, which saves most of the work on a huge group of near copies.
 
     A null or blank text has no shingles and no links. Repeated rows link to each other like any
     copies. A null id takes part in links but names no component. Other columns are ignored.
@@ -58,19 +68,20 @@ def jaccard_groups(
         with stored_for_now(_suspects(texts, width, percent), "suspects") as suspects:
             sets = _shared_sets(suspects, width, percent)
     twins = stored(_twins(sets, percent), "twins")
-    with stored_for_now(_in_blocks(_representatives(sets, twins), block_texts), "blocks") as blocks:
-        links = stored(_links(blocks, percent), "links")
+    find_links = _all_links if count_links else _connecting_links
+    links = find_links(_representatives(sets, twins), percent, block_texts)
     links = links.union(stored(_twin_links(twins, links), "twin-links"))
     groups = stored(_groups(catalog, links), "groups")
     rows = stored(docs.select("doc_id", text_key().alias("text_key")), "row-keys")
     has_words = F.col("size") > 0
-    return salted_join(rows, groups, "text_key").select(
+    found = salted_join(rows, groups, "text_key").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
         row_key(F.col("text_key")).alias("row_key"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def _shingles(chunk: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,37 +210,97 @@ def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
     return found.select("text_no", F.col("first_twin").alias("piece"), n_links.alias("n_links"))
 
 
-def _in_blocks(sets: DataFrame, block_texts: int) -> DataFrame:
-    """Add ``block``: the texts of one leader, in as many parts as their number and sizes need."""
+def _all_links(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """``text_no, piece, n_links`` from every pair of blocks whose roots allow a link."""
+    with stored_for_now(_in_blocks(sets, block_texts), "blocks") as blocks:
+        return _links(blocks, _tiles(_roots(blocks), percent), percent)
+
+
+def _connecting_links(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """Like ``_all_links``, but with only as many of a crowd's links as hold it together."""
+    if _parts(sets, block_texts).where(F.col("n_parts") >= _MIN_CROWD_PARTS).isEmpty():
+        return _all_links(sets, percent, block_texts)
+    crowds = _crowds(sets, percent, block_texts)
+    # No text has a negative number, so a crowd gets blocks of its own.
+    leader = F.coalesce(-1 - F.col("crowd"), "leader")
+    regrouped = sets.join(crowds, "text_no", "left").withColumn("leader", leader)
+    with (
+        stored_for_now(_in_blocks(regrouped, block_texts), "blocks") as blocks,
+        stored_for_now(_roots(blocks, "crowd"), "roots") as roots,
+    ):
+        tiles = _tiles(roots.where("crowd IS NULL"), percent).union(_crowd_tiles(roots, percent))
+        return _links(blocks, tiles, percent).union(crowds.select("text_no", "crowd", F.lit(1)))
+
+
+def _crowds(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """``text_no, crowd``: the groups too large for a block that consecutive blocks connect."""
+    large = _in_blocks(sets, block_texts).where(F.col("n_parts") >= _MIN_CROWD_PARTS)
+    with stored_for_now(large, "blocks") as blocks:
+        with_next = F.array("block", _block(F.col("part") + 1)).alias("tile")
+        links = _links(blocks, blocks.select(with_next).distinct(), percent)
+    labels = connected_components(links.select("text_no", "piece").toDF("node", "other"))
+    labels = labels.toDF("text_no", "leader").join(sets.select("text_no", "size"), "text_no")
+    with stored_for_now(labels, "labels") as labels:
+        members = salted_join(labels, _parts(labels, block_texts).where("n_parts > 1"), "leader")
+        return stored(members.select("text_no", F.col("leader").alias("crowd")), "crowds")
+
+
+def _parts(sets: DataFrame, block_texts: int) -> DataFrame:
+    """``leader, n_parts``: how many blocks the number and the sizes of a leader's texts need."""
     n_parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / _BLOCK_SHINGLES))
-    parts = sets.groupBy("leader").agg(n_parts.alias("n_parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("text_no"), F.col("n_parts")))
-    return salted_join(sets, parts, "leader").withColumn("block", block)
-
-
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """``text_no, piece, n_links`` from every tile: a pair of blocks whose roots allow a link."""
-    roots = (
-        sets.select("block", "size", F.explode(F.slice("shingles", 1, "n_prefix")).alias("shingle"))
-        .groupBy("shingle", "block")
-        .agg(
-            F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n_texts")
-        )
-    )
-    tiles = (
-        roots.alias("one")
-        .join(roots.alias("other"), "shingle")
-        .where("one.block < other.block OR one.block = other.block AND one.n_texts > 1")
-        .where(f"100 * least(one.most, other.most) >= {percent} * greatest(one.least, other.least)")
-        .select(F.array_distinct(F.array("one.block", "other.block")).alias("tile"))
-        .distinct()
+    return sets.groupBy("leader").agg(n_parts.alias("n_parts"))
+
+
+def _in_blocks(sets: DataFrame, block_texts: int) -> DataFrame:
+    """Deal the texts of each leader into its parts. Adds ``n_parts``, ``part`` and ``block``."""
+    part = F.pmod(F.xxhash64("text_no"), F.col("n_parts"))
+    sized = salted_join(sets, _parts(sets, block_texts), "leader")
+    return sized.withColumns({"part": part, "block": _block(part)})
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("leader", part)
+
+
+def _roots(blocks: DataFrame, *carried: str) -> DataFrame:
+    """Per ``block`` and prefix ``shingle``: the ``n_texts`` that have it and their size range."""
+    shingle = F.explode(F.slice("shingles", 1, "n_prefix")).alias("shingle")
+    prefixes = blocks.select("block", "size", *carried, shingle)
+    return prefixes.groupBy("shingle", "block", *carried).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n_texts")
     )
-    members = sets.select("block", "text_no", "size", "n_rows", "shingles")
-    return (
+
+
+def _tiles(roots: DataFrame, percent: int) -> DataFrame:
+    """Each ``tile`` that must be searched: one block, or two, whose roots allow a link."""
+    pairs = roots.alias("one").join(roots.alias("other"), "shingle")
+    once = "one.block < other.block OR one.block = other.block AND one.n_texts > 1"
+    return _fitting(pairs.where(once), percent)
+
+
+def _crowd_tiles(roots: DataFrame, percent: int) -> DataFrame:
+    """The tiles between a crowd and anything else. Its own blocks are not even paired."""
+    inside = roots.where("crowd IS NOT NULL").withColumnRenamed("crowd", "faced")
+    facing = roots.join(inside.select("shingle", "faced").distinct(), "shingle")
+    outside = facing.where("crowd IS NULL OR crowd < faced")
+    return _fitting(outside.alias("one").join(inside.alias("other"), ["shingle", "faced"]), percent)
+
+
+def _fitting(pairs: DataFrame, percent: int) -> DataFrame:
+    fit = f"100 * least(one.most, other.most) >= {percent} * greatest(one.least, other.least)"
+    tile = F.array_distinct(F.array("one.block", "other.block")).alias("tile")
+    return pairs.where(fit).select(tile).distinct()
+
+
+def _links(blocks: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """``text_no, piece, n_links`` from each of the tiles."""
+    members = blocks.select("block", "text_no", "size", "n_rows", "shingles")
+    links = (
         members.join(tiles.withColumn("block", F.explode("tile")), "block")
         .groupBy("tile")
         .applyInArrow(lambda tile: _link(tile, percent), "text_no long, piece long, n_links long")
     )
+    return stored(links, "links")
 
 
 def _groups(catalog: DataFrame, links: DataFrame) -> DataFrame:
