@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows with the same id and text, the first by their other columns stays. A null id loses to
     any other.
     """
-    firsts = jaccard_groups(docs).where("doc_id <=> component_id").select("row_key").distinct()
+    groups = jaccard_groups(docs, count_links=False)
+    firsts = groups.where("doc_id <=> component_id").select("row_key").distinct()
     rows = docs.groupBy(row_key().alias("row_key")).agg(
         F.min(F.struct(DOCUMENT_COLUMNS)).alias("row")
     )
