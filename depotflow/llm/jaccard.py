@@ -12,8 +12,9 @@ and fit no task, so Spark builds a forest:
 No step can lose a link. A huge group of near copies becomes many blocks, and a task returns its
 links as counts and connected pieces, not as pairs. Shingles are compared by 64-bit hashes.
 
-To count the links of such a group, all of its blocks must meet. If only the groups are wanted, each
-block first meets the next one, and texts that are then known to be connected never meet again.
+Nor do the blocks of a crowd, whose inner links are settled beforehand, meet each other. To count
+links, a crowd is texts so close to a common core that any two of them must link. If only the groups
+are wanted, it is all that gets connected when each block meets just the next one.
 """
 
 from collections.abc import Iterator
@@ -52,7 +53,7 @@ def jaccard_groups(
     one shingle. Two rows link if their intersection is at least ``percent`` of their union.
     ``n_links`` counts the other rows that a row links to, and ``component_id`` is the least id that
     chains of links reach from it, its own included. Without ``count_links`` the groups are the
-    same but ``n_links`` is left out, which saves most of the work on a huge group of near copies.
+    same but ``n_links`` is left out, which saves most of the work on a huge, loosely linked group.
 
     A null or blank text has no shingles and no links. Repeated rows link to each other like any
     copies. A null id takes part in links but names no component. Other columns are ignored.
@@ -68,8 +69,7 @@ def jaccard_groups(
         with stored_for_now(_suspects(texts, width, percent), "suspects") as suspects:
             sets = _shared_sets(suspects, width, percent)
     twins = stored(_twins(sets, percent), "twins")
-    find_links = _all_links if count_links else _connecting_links
-    links = find_links(_representatives(sets, twins), percent, block_texts)
+    links = _search(_representatives(sets, twins), percent, block_texts, count_links)
     links = links.union(stored(_twin_links(twins, links), "twin-links"))
     groups = stored(_groups(catalog, links), "groups")
     rows = stored(docs.select("doc_id", text_key().alias("text_key")), "row-keys")
@@ -210,52 +210,69 @@ def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
     return found.select("text_no", F.col("first_twin").alias("piece"), n_links.alias("n_links"))
 
 
-def _all_links(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """``text_no, piece, n_links`` from every pair of blocks whose roots allow a link."""
-    with stored_for_now(_in_blocks(sets, block_texts), "blocks") as blocks:
-        return _links(blocks, _tiles(_roots(blocks), percent), percent)
+def _search(sets: DataFrame, percent: int, block_texts: int, count_links: bool) -> DataFrame:
+    """``text_no, piece, n_links``, where the counts add up right only with ``count_links``."""
+    parts = _parts(sets, block_texts)
+    large = stored(parts.where(F.col("n_parts") >= _MIN_CROWD_PARTS), "large-leaders")
+    if large.isEmpty():
+        with stored_for_now(_in_blocks(sets, parts), "blocks") as blocks:
+            return _links(blocks, _tiles(_roots(blocks), percent), percent)
 
-
-def _connecting_links(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """Like ``_all_links``, but with only as many of a crowd's links as hold it together."""
-    if _parts(sets, block_texts).where(F.col("n_parts") >= _MIN_CROWD_PARTS).isEmpty():
-        return _all_links(sets, percent, block_texts)
-    crowds = _crowds(sets, percent, block_texts)
+    with stored_for_now(_in_blocks(sets, large), "blocks") as blocks:
+        crowds = _cliques(blocks, percent) if count_links else _chains(blocks, percent, block_texts)
+        crowds = stored(crowds, "crowds")
     # No text has a negative number, so a crowd gets blocks of its own.
     leader = F.coalesce(-1 - F.col("crowd"), "leader")
-    regrouped = sets.join(crowds, "text_no", "left").withColumn("leader", leader)
+    sets = sets.join(crowds, "text_no", "left").withColumn("leader", leader)
     with (
-        stored_for_now(_in_blocks(regrouped, block_texts), "blocks") as blocks,
+        stored_for_now(_in_blocks(sets, _parts(sets, block_texts)), "blocks") as blocks,
         stored_for_now(_roots(blocks, "crowd"), "roots") as roots,
     ):
         tiles = _tiles(roots.where("crowd IS NULL"), percent).union(_crowd_tiles(roots, percent))
-        return _links(blocks, tiles, percent).union(crowds.select("text_no", "crowd", F.lit(1)))
+        return _links(blocks, tiles, percent).union(crowds)
+
+
+def _cliques(blocks: DataFrame, percent: int) -> DataFrame:
+    """``text_no, crowd, n_links`` for those texts of each leader that must all link to each other.
+
+    The core is the shingles that most of the leader's texts have, so it is at most twice as large
+    as their average. Two sets with a and b of its n shingles share at least a + b - n.
+    """
+    held = blocks.select("leader", "n_texts", F.explode("shingles").alias("shingle"))
+    usual = held.groupBy(held.columns).count().where("2 * count > n_texts")
+    cores = stored(usual.groupBy("leader").agg(F.collect_list("shingle").alias("core")), "cores")
+    n_held = F.size(F.array_intersect("shingles", "core")).cast("long")
+    is_close = (100 + percent) * (2 * n_held - F.size("core")) >= 2 * percent * F.col("size")
+    close = salted_join(blocks, cores, "leader").where(is_close)
+    members = stored(close.select("text_no", "leader", "n_rows"), "cliques")
+    totals = members.groupBy("leader").agg(
+        F.min("text_no").alias("crowd"), F.sum("n_rows").alias("total")
+    )
+    linked = salted_join(members, totals, "leader").where("total > n_rows")
+    return linked.selectExpr("text_no", "crowd", "total - n_rows AS n_links")
 
 
-def _crowds(sets: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """``text_no, crowd``: the groups too large for a block that consecutive blocks connect."""
-    large = _in_blocks(sets, block_texts).where(F.col("n_parts") >= _MIN_CROWD_PARTS)
-    with stored_for_now(large, "blocks") as blocks:
-        with_next = F.array("block", _block(F.col("part") + 1)).alias("tile")
-        links = _links(blocks, blocks.select(with_next).distinct(), percent)
+def _chains(blocks: DataFrame, percent: int, block_texts: int) -> DataFrame:
+    """``text_no, crowd, n_links`` for the groups, too large for a block, that a chain connects."""
+    with_next = F.array("block", _block(F.col("part") + 1)).alias("tile")
+    links = _links(blocks, blocks.select(with_next).distinct(), percent)
     labels = connected_components(links.select("text_no", "piece").toDF("node", "other"))
-    labels = labels.toDF("text_no", "leader").join(sets.select("text_no", "size"), "text_no")
-    with stored_for_now(labels, "labels") as labels:
-        members = salted_join(labels, _parts(labels, block_texts).where("n_parts > 1"), "leader")
-        return stored(members.select("text_no", F.col("leader").alias("crowd")), "crowds")
+    sized = labels.toDF("text_no", "leader").join(blocks.select("text_no", "size"), "text_no")
+    sized = stored(sized, "chains")
+    members = salted_join(sized, _parts(sized, block_texts).where("n_parts > 1"), "leader")
+    return members.selectExpr("text_no", "leader AS crowd", "1L AS n_links")
 
 
 def _parts(sets: DataFrame, block_texts: int) -> DataFrame:
-    """``leader, n_parts``: how many blocks the number and the sizes of a leader's texts need."""
+    """Per ``leader``: its ``n_texts``, and the ``n_parts`` that their number and sizes need."""
     n_parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / _BLOCK_SHINGLES))
-    return sets.groupBy("leader").agg(n_parts.alias("n_parts"))
+    return sets.groupBy("leader").agg(F.count("*").alias("n_texts"), n_parts.alias("n_parts"))
 
 
-def _in_blocks(sets: DataFrame, block_texts: int) -> DataFrame:
-    """Deal the texts of each leader into its parts. Adds ``n_parts``, ``part`` and ``block``."""
+def _in_blocks(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Deal the texts of each leader in ``parts`` into its parts. Adds ``part`` and ``block``."""
     part = F.pmod(F.xxhash64("text_no"), F.col("n_parts"))
-    sized = salted_join(sets, _parts(sets, block_texts), "leader")
-    return sized.withColumns({"part": part, "block": _block(part)})
+    return salted_join(sets, parts, "leader").withColumns({"part": part, "block": _block(part)})
 
 
 def _block(part: Column) -> Column:

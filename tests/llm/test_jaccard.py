@@ -102,19 +102,22 @@ def test_twins_keep_their_links_to_each_other_and_to_third_texts(strained):
     assert bag(found.drop("row_key")) == bag(plain_groups(rows))
 
 
-def test_groups_are_the_same_without_counting_links(strained):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_keep_their_links_to_each_other_and_to_outsiders(strained, count_links):
     one, other = prose(4, 150), prose(8, 150)
     texts = [edited(one, seed, seed % 6) for seed in range(150)]
     # Two large groups that only a chain of mixtures joins, and a third that stays apart.
     texts += [edited(other, seed, 1 + seed % 2) for seed in range(80)]
     texts += [" ".join(one.split()[n:] + other.split()[:n]) for n in range(0, 151, 10)]
     texts += [edited(prose(9, 150), seed, 1) for seed in range(80)]
-    rows = [*odd_documents(), *enumerate(texts, 100)]
-    found = jaccard_groups(documents(strained, rows), block_texts=8, count_links=False)
-    assert bag(found.drop("row_key")) == bag(row[:3] for row in plain_groups(rows))
+    rows = [*odd_documents(), *enumerate(texts + texts[::9], 100)]
+    found = jaccard_groups(documents(strained, rows), block_texts=8, count_links=count_links)
+    expected = [row if count_links else row[:-1] for row in plain_groups(rows)]
+    assert bag(found.drop("row_key")) == bag(expected)
 
 
-def test_connecting_a_large_group_takes_about_one_tile_per_block(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_tiles_of_a_large_group_grow_only_with_its_blocks(spark, monkeypatch, count_links):
     n_tiles, search = [], jaccard._links
 
     def counting(blocks, tiles, percent):
@@ -123,8 +126,8 @@ def test_connecting_a_large_group_takes_about_one_tile_per_block(spark, monkeypa
 
     monkeypatch.setattr(jaccard, "_links", counting)
     rows = [(seed, edited(prose(4, 300), seed, 2)) for seed in range(640)]
-    found = jaccard_groups(documents(spark, rows), block_texts=16, count_links=False)
-    assert {row.component_id for row in found.collect()} == {0}
+    found = jaccard_groups(documents(spark, rows), block_texts=16, count_links=count_links)
+    assert {row[2:-1] for row in found.collect()} == {(0, len(rows) - 1) if count_links else (0,)}
     assert sum(n_tiles) <= 2 * len(rows) / 16
 
 
