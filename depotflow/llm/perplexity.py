@@ -54,8 +54,10 @@ def _with_trust(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     ids = stored(trusted_ids.select("doc_id").distinct(), "trusted-ids")
     marks = ids.withColumn("trusted", F.lit(True))
     if ids.count() <= _MAX_BROADCAST_IDS:
-        marks = F.broadcast(marks)
-    return docs.join(marks, "doc_id", "left").fillna({"trusted": False})
+        marked = docs.join(F.broadcast(marks), "doc_id", "left")
+    else:
+        marked = salted_join(docs, marks, "doc_id", "left")
+    return marked.fillna({"trusted": False})
 
 
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:

@@ -92,6 +92,15 @@ def test_limits_are_per_language_and_copies_of_junk_do_not_raise_them(strained):
     assert not kept & {*range(200, 260), -2, -1, 7}
 
 
+def test_trusted_ids_too_many_to_broadcast_give_the_same_verdicts(strained, monkeypatch):
+    rows = [(n if n % 3 else None, prose(n, 100), "aa") for n in range(60)]
+    docs = documents(strained, rows, "lang string")
+    ids = frame(strained, "doc_id long", [(n,) for n in range(20)])
+    expected = bag(classify_quality(docs, ids))
+    monkeypatch.setattr("depotflow.llm.perplexity._MAX_BROADCAST_IDS", 0)
+    assert bag(classify_quality(docs, ids)) == expected
+
+
 def test_without_trusted_text_everything_with_a_text_stays(spark):
     nobody = frame(spark, "doc_id long", [])
     docs = documents(
