@@ -81,36 +81,54 @@ def _directory(parts: Column, depth: Column) -> Column:
     return F.array_join(F.slice(parts, 1, depth), "/")
 
 
-def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """``notice, license, cosine``. Terms are words and word pairs; equal notices count once."""
-    templates = templates.select("license", "text", text_key().alias("notice")).dropna()
-    texts = notices.select("notice", "text").union(templates.select("notice", "text")).dropna()
-    split = texts.distinct().select(
+def _terms(texts: DataFrame) -> DataFrame:
+    """``notice, term, frequency`` for the words and word pairs of each distinct text."""
+    distinct = texts.select("notice", "text").dropna().distinct()
+    split = distinct.select(
         "notice", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
     )
     following = F.slice("words", 2, F.size("words"))
     pairs = F.array_compact(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b)))
     terms = split.select("notice", F.explode(F.concat("words", pairs)).alias("term"))
-    counts = stored(terms.groupBy("notice", "term").count(), "terms")
+    return terms.groupBy("notice", "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
-    n_notices = counts.select("notice").distinct().count()
-    idf = counts.groupBy("term").agg((1 + F.log((n_notices + 1) / (F.count("*") + 1))).alias("idf"))
-    weight = ((1 + F.log("count")) * F.col("idf")).alias("weight")
-    vectors = stored(salted_join(counts, idf, "term").select("notice", "term", weight), "weights")
-    norms = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
 
-    known = vectors.join(templates.drop("text").distinct().join(norms, "notice"), "notice").select(
-        "term",
-        "license",
-        F.col("notice").alias("template"),
-        (F.col("weight") / F.col("norm")).alias("unit"),
+def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """``notice, license, cosine``.
+
+    The IDF is taken over the templates and the one notice that is scored, so a cosine does not
+    depend on what other files there are, or how many.
+    """
+    templates = templates.select("license", "text", text_key().alias("notice")).dropna()
+    wordings = stored(_terms(templates).withColumnRenamed("notice", "template"), "wordings")
+    n_texts = wordings.select("template").distinct().count() + 1
+    usage = stored(wordings.groupBy("term").agg(F.count("*").alias("n_templates")), "usage")
+
+    def weight(in_notice: bool) -> Column:
+        n_with_term = F.coalesce("n_templates", F.lit(0)) + int(in_notice)
+        return F.col("frequency") * (1 + F.log((n_texts + 1) / (n_with_term + 1)))
+
+    known = wordings.join(usage, "term").select(
+        "template", "term", weight(True).alias("shared"), weight(False).alias("unshared")
     )
+    squares = known.groupBy("template").agg(F.sum(F.col("unshared") ** 2).alias("square"))
+    names = templates.select("license", F.col("notice").alias("template")).distinct()
+    counts = salted_join(stored(_terms(notices), "terms"), usage, "term", "left")
+    vectors = stored(counts.select("notice", "term", weight(True).alias("weight")), "weights")
+    norms = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+
+    # The terms that a template shares with the notice weigh less in the template's norm, too.
+    template_norm = F.sqrt(F.col("square") - F.col("discount"))
     cosines = (
         salted_join(vectors, stored(known, "templates"), "term")
-        .groupBy("notice", "license", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+        .groupBy("notice", "template")
+        .agg(
+            F.sum(F.col("weight") * F.col("shared")).alias("product"),
+            F.sum(F.col("unshared") ** 2 - F.col("shared") ** 2).alias("discount"),
+        )
         .join(norms, "notice")
-        .withColumn("cosine", F.round(F.col("product") / F.col("norm"), 6))
+        .join(F.broadcast(names.join(squares, "template")), "template")
+        .withColumn("cosine", F.round(F.col("product") / F.col("norm") / template_norm, 6))
     )
     best = F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best")
     matches = cosines.where(F.col("cosine") >= min_cosine).groupBy("notice").agg(best)

@@ -74,3 +74,16 @@ def test_odd_rows_all_inherit_from_the_root_and_no_rows_give_none(spark):
     found = scan_licenses(documents(spark, rows, "path string")).select("doc_id", "license")
     assert bag(found) == bag((row[0], "MIT") for row in rows)
     assert scanned(spark, []).count() == 0
+
+
+def test_a_notice_scores_the_same_alone_and_beside_many_license_files(spark):
+    line = "This work is licensed under the GNU General Public License, version 3."
+    file = documents(spark, [(-1, line, "a.txt")], "path string").select("doc_id", "path", "text")
+    others = spark.range(40_000).selectExpr(
+        "id", "concat(id, '/LICENSE')", "concat('Owner', id, '. Released under the MIT License')"
+    )
+    alone, beside = (
+        scan_licenses(files).where("doc_id = -1").first() for files in (file, file.union(others))
+    )
+    assert beside.license == "GPL-3.0"
+    assert beside == alone
