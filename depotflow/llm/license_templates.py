@@ -86,7 +86,9 @@ _WORDINGS = {
     },
 }
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 TEMPLATES = {
     **{name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in _WORDINGS.items()},
-    "LicenseRef-Proprietary": ["All rights reserved"],
+    PROPRIETARY: ["All rights reserved"],
 }

@@ -1,25 +1,30 @@
 """The license that applies to each file of a tree, in Spark SQL alone.
 
-License files and the license headers of other files are matched to templates by the cosine of
-their sparse TF-IDF vectors. A file without a recognised header inherits from the nearest directory
-above it that has a license file.
+License files and the notices in other files are matched to templates by the cosine of their sparse
+TF-IDF vectors. A file's header is its best notice, wherever that stands. A file without a
+recognised header inherits from the nearest directory above it that has a license file.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.corpus import stored, stored_for_now, text_key
-from depotflow.llm.license_templates import TEMPLATES
+from depotflow.llm.license_templates import PROPRIETARY, TEMPLATES
 from depotflow.operators.skew import salted_join
 
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)(-[\w.-]+|\.lesser)?(\.(txt|md|rst))?$"
-# A header is made of the lines that have any of these, wherever in the text they stand.
+# These only locate notices; the text between and around them is scored as well.
 _LEGAL_WORDS = (
     r"(?i)licen[cs]|copyright|rights|permission|distribut|warrant|public domain|free software"
 )
 _WORD = r"[\p{L}\p{N}]+"
+# A piece is a line, or the part of a line that belongs to one sentence.
+_PIECE_BORDER = r"(?<=\n|[.!?][ \t])"
+_ENDS_SENTENCE = r"[.!?]\s*\z|\A[^\p{L}\p{N}]*\z"
 
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
@@ -44,7 +49,8 @@ def scan_licenses(
     file that names the license. All four are null if nothing applies. A license file that matches
     no template, an empty one included, is 'NOASSERTION' and still hides those further up. Ties
     between templates, or between the license files of one directory, go to the higher cosine and
-    then to the first name.
+    then to the first name. So do those between the notices of one file, except that "All rights
+    reserved", which also heads many open licenses, yields to any other.
 
     A null text has no header, and a null path no directory. Repeated rows stay. Other columns are
     ignored.
@@ -52,19 +58,17 @@ def scan_licenses(
     templates = builtin_templates(files.sparkSession) if templates is None else templates
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
-    header = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(_LEGAL_WORDS)), " "
-    )
-    notices = files.select(
+    files = files.select(
         "doc_id",
         "path",
         _directory(parts, F.greatest(F.array_size(parts) - 1, F.lit(0))).alias("directory"),
         is_license.alias("is_license"),
-        F.when(is_license, F.col("text")).otherwise(header).alias("text"),
+        F.when(is_license | F.col("text").rlike(_LEGAL_WORDS), F.col("text")).alias("text"),
     )
-    with stored_for_now(notices.withColumn("notice", text_key()), "notices") as notices:
-        matches = _best_templates(notices, templates, min_cosine)
-        declared = salted_join(notices.drop("text"), matches, "notice", "left").drop("notice")
+    content = F.concat_ws(":", "is_license", text_key())
+    with stored_for_now(files.withColumn("content", content), "files") as files:
+        matches = _best_notices(files, templates, min_cosine)
+        declared = salted_join(files.drop("text"), matches, "content", "left").drop("content")
         unmatched = F.when(F.col("is_license"), UNRECOGNISED)
         declared = stored(
             declared.withColumn("license", F.coalesce("license", unmatched)), "declared"
@@ -81,6 +85,105 @@ def _directory(parts: Column, depth: Column) -> Column:
     return F.array_join(F.slice(parts, 1, depth), "/")
 
 
+def _best_notices(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """``content, license, cosine``. A license file is one notice; other files can have many."""
+    whole, others = (
+        files.where(kind).select("content", "text").dropna().distinct()
+        for kind in ("is_license", "NOT is_license")
+    )
+    notices = whole.union(_notices(others, _reach(templates))).withColumn("notice", text_key())
+    with stored_for_now(notices, "notices") as notices:
+        matches = _best_templates(notices, templates, min_cosine)
+        choice = F.struct(F.col("license") == PROPRIETARY, -F.col("cosine"), "license", "cosine")
+        matched = salted_join(notices.drop("text"), matches, "notice")
+        best = matched.groupBy("content").agg(F.min(choice).alias("best"))
+        return stored(best.select("content", "best.license", "best.cosine"), "best")
+
+
+def _reach(templates: DataFrame) -> int:
+    """How far apart the legal words of one notice can be, in characters other than white space.
+
+    That is twice as far as in any template, which leaves room for names and comment marks.
+    """
+    stretches = templates.select(F.explode(F.split("text", _LEGAL_WORDS)).alias("text"))
+    return 2 * (stretches.agg(F.max(_printed_length(F.col("text")))).first()[0] or 0)
+
+
+def _printed_length(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"\s+", ""))
+
+
+def _places(array: str, wanted: Callable[[Column, Column], Column]) -> Column:
+    return F.array_compact(F.transform(array, lambda item, at: F.when(wanted(item, at), at)))
+
+
+def _joined(start: Column, end: Column) -> Column:
+    return F.array_join(F.slice("pieces", start + 1, end - start), "")
+
+
+def _notices(texts: DataFrame, reach: int) -> DataFrame:
+    """``content, text`` for each unbroken stretch of a text that could be a notice.
+
+    Marks are the pieces with legal words, and those within ``reach`` of each other form a run. A
+    run may hold several notices or unrelated sentences, so its ``_windows`` are tried one by one.
+    """
+
+    def begins_run(mark: Column, at: Column) -> Column:
+        between = _joined(F.get("marks", at - 1) + 1, mark)
+        return (at == 0) | (_printed_length(between) > reach)
+
+    def spans_of_run(first: Column, at: Column) -> Column:
+        windows = _windows(first, F.coalesce(F.get("runs", at + 1), F.size("marks")) - 1)
+        return F.flatten(F.transform(windows, lambda window: _spans(window, reach)))
+
+    ends = F.transform(
+        "pieces", lambda piece, at: piece.rlike(_ENDS_SENTENCE) | (at == F.size("pieces") - 1)
+    )
+    steps = {
+        "marks": _places("pieces", lambda piece, _: piece.rlike(_LEGAL_WORDS)),
+        "begins_sentence": F.array_prepend(ends, True),
+        "runs": _places("marks", begins_run),
+        "spans": F.flatten(F.transform("runs", spans_of_run)),
+    }
+    rows = texts.select("content", F.split("text", _PIECE_BORDER).alias("pieces"))
+    for name, step in steps.items():
+        # A generator keeps a step from being computed anew for each element of the next.
+        rows = rows.withColumn(name, F.explode(F.array(step)))
+    spans = rows.select("content", "pieces", F.inline("spans"))
+    return spans.select("content", _joined(F.col("start"), F.col("end")).alias("text"))
+
+
+def _windows(first: Column, last: Column) -> Column:
+    """Overlapping ranges of 1, 2, 4 and more marks of a run, up to the whole of it."""
+
+    def of_size(power: Column) -> Column:
+        size = F.pow(2, power).cast("int")
+        step = F.ceil(size / 4).cast("int")
+        return F.transform(
+            F.sequence(first, F.greatest(last - size + step, first), step),
+            lambda at: F.array(at, F.least(at + size - 1, last)),
+        )
+
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(last - first + 1)))
+    return F.flatten(F.transform(powers, of_size))
+
+
+def _spans(window: Column, reach: int) -> Column:
+    """``start, end`` of a window's pieces: alone, with their neighbours, and as whole sentences."""
+    start, end = F.get("marks", window[0]), F.get("marks", window[1]) + 1
+    before, after = F.greatest(start - 1, F.lit(0)), F.least(end + 1, F.size("pieces"))
+    earliest = F.greatest(start - reach, F.lit(0))
+    back, ahead = (
+        F.greatest(F.array_position(borders, True).cast("int") - 1, F.lit(0))
+        for borders in (
+            F.reverse(F.slice("begins_sentence", earliest + 1, start - earliest + 1)),
+            F.slice("begins_sentence", end + 1, reach),
+        )
+    )
+    spans = [(a, b) for a in (start, before) for b in (end, after)] + [(start - back, end + ahead)]
+    return F.array_distinct(F.array([F.struct(a.alias("start"), b.alias("end")) for a, b in spans]))
+
+
 def _terms(texts: DataFrame) -> DataFrame:
     """``notice, term, frequency`` for the words and word pairs of each distinct text."""
     distinct = texts.select("notice", "text").dropna().distinct()

@@ -87,3 +87,28 @@ def test_a_notice_scores_the_same_alone_and_beside_many_license_files(spark):
     )
     assert beside.license == "GPL-3.0"
     assert beside == alone
+
+
+def test_each_notice_is_scored_whole_and_apart_from_other_legal_words(spark):
+    aside = "The farmers asked for permission to distribute water, citing their ancient rights."
+    cases = [(aside, None), (f"{aside}\nAll rights reserved.", "LicenseRef-Proprietary")]
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-3.0", "MIT"):
+        wording = TEMPLATES[name][0].replace("the copyright holder", "Acme Inc.")
+        for width in (30, 72):
+            header = "\n".join(f"# {line}" for line in textwrap.wrap(wording, width))
+            cases += [
+                (f"{header}\n{prose(1, 50)}", name),
+                (f"# Copyright 2024 Acme Inc.\n# All rights reserved.\n#\n{header}", name),
+                ("\n".join([*[aside] * 21, header, *[aside] * 20]), name),
+            ]
+    for line, name in [
+        ("Released under the MIT License.", "MIT"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under the GNU General Public License,\nversion 3.", "GPL-3.0"),
+    ]:
+        gaps = (" ", "\n", f"\n{prose(2, 500)}\n")
+        cases += [(gap.join([aside, line, aside]), name) for gap in gaps]
+    cases.append((f"{aside}\n{MIT}\n{aside}", "MIT"))
+    found = scanned(spark, [("a.py", text) for text, _ in cases]).collect()
+    assert [row.license for row in found] == [name for _, name in cases]
+    assert found[-1].cosine == 1
