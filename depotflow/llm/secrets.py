@@ -4,9 +4,13 @@ Three fixed patterns catch the well-known forms. Any other long string shortly a
 word is a candidate, and is judged by its novelty: the bytes that it adds when Zstandard compresses
 it after the code around it, primed with a dictionary of identifiers. Names, paths and placeholders
 are made of what the compressor has seen and add little; a random key is incompressible.
+
+A sensitive word also reaches a value on the next line, and on through all adjoining candidates. A
+value in several parts, such as a signed token or a wrapped key, is reported whole if any is novel.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -34,7 +38,24 @@ _SENSITIVE = re.compile(
     r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie)",
     re.ASCII,
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The letter of an escaped line break is not part of the string after it.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-](?<!\\[rn])[A-Za-z0-9+/_-]{15,}={0,2}")
+_NO_WORDS = r"(?:\\[rn]|\W)"
+_ADJOINING = re.compile(rf"{_NO_WORDS}*+")
+_DOTS = re.compile(r"\.(?:[A-Za-z0-9_-]*\.)*")
+# A plain or escaped line break, with the quotes and comment marks of the code that holds a value.
+_WRAP = r"""(?:[ \t\r"'+]*+(?:\\?\r?\n|\\[rn]))++(?:[ \t"'#>*]|\+ |// )*+"""
+_LINE_END = r"""(?=[ \t]*(?:["'`]+[ \t,;)\]}+]*)?(?:[\r\n\\<]|\Z))"""
+_NEXT_LINE = re.compile(rf"{_WRAP}([A-Za-z0-9+/_-]++=*){_LINE_END}")
+_KEY_BLOCK_START = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*KEY(?: BLOCK)?-----"
+    rf"(?:{_NO_WORDS}*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash): [^\n\\]*)*"
+    rf"{_NO_WORDS}*+"
+)
+_KEY_BLOCK_END = re.compile(rf"((?:(?:{_WRAP}| +)[A-Za-z0-9+/=]++){{0,2}}){_NO_WORDS}*?-----END")
+_INDENT = re.compile(r"[ \t]*")
+# A line that ends like this has yet to give its value.
+_OPEN_END = re.compile(r"""(?:[-:=|>(\[{,\\]|[ |>]\+|[ :=(]["'`]|["']{3})\Z""")
 # Keys mix digits or capitals into their letters; a long word does not.
 _MIXED = re.compile(r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]")
 _WORTH_SCANNING = "|".join(pattern.pattern for pattern in (_SENSITIVE, _ACCESS_KEY, _HEX_KEY))
@@ -57,10 +78,13 @@ _FILLER = " " * 64
 
 @dataclass(frozen=True)
 class NoveltyRule:
-    """A candidate begins within ``reach`` characters after a sensitive word, on the same line.
+    """A candidate begins within ``reach`` characters after a sensitive word, or adjoins another.
+
+    The reach passes a line break after an open end like ":" or before a deeper indentation, and the
+    white space there counts as one character.
 
-    It is compressed after ``context`` characters from each side. It is reported if it adds at least
-    ``min_bytes_per_char``, and ``min_novelty`` of what the same characters add when reversed.
+    A candidate is compressed after ``context`` characters from each side. It is novel if it adds at
+    least ``min_bytes_per_char``, and ``min_novelty`` of what the same characters add when reversed.
     """
 
     reach: int = 40
@@ -158,30 +182,89 @@ def _finds(text: str, compressor: zstandard.ZstdCompressor, rule: NoveltyRule) -
     reported = bytearray(len(text))
     for _, start, end, _ in finds:
         reported[start:end] = b"\x01" * (end - start)
-    for start, end in _candidates(text, rule.reach):
-        if not all(reported[start:end]):
-            added, novelty = _novelty(text, start, end, compressor, rule.context)
-            if novelty >= rule.min_novelty and added >= rule.min_bytes_per_char * (end - start):
-                finds.append((NOVEL_KIND, start, end, novelty))
+    for values in _candidates(text, rule.reach):
+        run = values[0][0], values[-1][1]
+        for start, end in values:
+            if all(reported[start:end]):
+                continue
+            novelties = []
+            for part in filter(_MIXED.search, _CANDIDATE.findall(text, start, end)):
+                added, novelty = _novelty(part, text, *run, compressor, rule.context)
+                if novelty >= rule.min_novelty and added >= rule.min_bytes_per_char * len(part):
+                    novelties.append(novelty)
+            if novelties:
+                finds.append((NOVEL_KIND, start, end, max(novelties)))
     return sorted(finds, key=lambda find: find[1])
 
 
-def _candidates(text: str, reach: int) -> Iterator[tuple[int, int]]:
-    for match in _CANDIDATE.finditer(text):
-        lead = text[max(match.start() - reach, 0) : match.start()].rpartition("\n")[2]
-        if _SENSITIVE.search(lead) and _MIXED.search(match[0]):
-            yield match.span()
+def _candidates(text: str, reach: int) -> Iterator[list[tuple[int, int]]]:
+    """The spans of each run of adjoining values that a sensitive word or a key block leads to."""
+    bodies = [match.end() for match in _KEY_BLOCK_START.finditer(text)]
+    run, at = [], 0
+    while match := _CANDIDATE.search(text, at):
+        start, at = match.span()
+        if run and not _ADJOINING.fullmatch(text, run[-1][1], start):
+            yield run
+            run = []
+        in_block = bisect_left(bodies, start) < bisect_left(bodies, at)
+        if run or in_block or _SENSITIVE.search(_lead(text, start, reach)):
+            at = _value_end(text, at, in_block)
+            run.append((start, at))
+    if run:
+        yield run
+
+
+def _lead(text: str, end: int, reach: int) -> str:
+    """The ``reach`` characters before ``end``, on its line and the lines that this continues."""
+    lead = ""
+    while True:
+        indent = _indent(text, end)
+        lead = text[max(indent.end(), end - reach) : end] + lead
+        if len(lead) >= reach:
+            return lead[len(lead) - reach :]
+        end = indent.start()
+        while end and text[end - 1].isspace():
+            end -= 1
+        deeper = end and len(indent[0]) > len(_indent(text, end)[0])
+        if not (deeper or _OPEN_END.search(text, max(end - 3, 0), end)):
+            return lead
+        lead = " " + lead
+
+
+def _indent(text: str, end: int) -> re.Match:
+    return _INDENT.match(text, text.rfind("\n", 0, end) + 1, end)
+
+
+def _value_end(text: str, end: int, in_block: bool) -> int:
+    """Follow a value from its first part through dots and line breaks, to a short last line."""
+    while True:
+        line, part = _NEXT_LINE.match(text, end), _CANDIDATE.search(text, end)
+        if part and (_ADJOINING if in_block else _DOTS).fullmatch(text, end, part.start()):
+            end = part.end()
+        elif in_block and (rest := _KEY_BLOCK_END.match(text, end)):
+            return rest.end(1)
+        elif line and (_MIXED.search(line[1]) or line[1].endswith("=")):
+            end = line.end()
+            if not _CANDIDATE.match(line[1]):
+                return end
+        else:
+            return end
 
 
 def _novelty(
-    text: str, start: int, end: int, compressor: zstandard.ZstdCompressor, context: int
+    candidate: str,
+    text: str,
+    start: int,
+    end: int,
+    compressor: zstandard.ZstdCompressor,
+    context: int,
 ) -> tuple[int, float]:
     """The bytes that a candidate adds to its surroundings, and their ratio to its reversal's.
 
     The reversal has the same characters but none of its words, so the ratio does not depend on the
-    key's alphabet. Other occurrences of the candidate do not count as surroundings.
+    key's alphabet. Neither the candidate's run, from ``start`` to ``end``, nor its other
+    occurrences count as surroundings.
     """
-    candidate = text[start:end]
     margin = context + len(candidate)
     before = text[max(start - margin, 0) : start].replace(candidate, "")[-context:]
     around = _FILLER + text[end : end + margin].replace(candidate, "")[:context] + before

@@ -1,9 +1,11 @@
 """Finding and masking secrets. Every credential here is made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import textwrap
 
 from depotflow.llm.queries import secret_findings
 from depotflow.llm.secrets import find_secrets, learn_identifiers, mask_secrets
@@ -96,3 +98,51 @@ def test_masking_merges_overlaps_and_leaves_other_texts_alone(spark):
     assert bag(masked.select("doc_id", "text")) == bag(
         enumerate(["é [SECRET] and [SECRET].", *texts[1:]])
     )
+
+
+def assert_masked_whole(spark, cases: list[tuple[str, str]]):
+    docs = documents(spark, enumerate(form.format(value) for form, value in cases))
+    masked = [row.text for row in mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == [form.format("[SECRET]") for form, _ in cases]
+
+
+def test_key_blocks_are_masked_to_their_last_line(spark):
+    # The keys are random bytes, made up for the test.
+    cases = []
+    for seed in range(48):
+        lines = textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(1190 + seed)).decode())
+        for gap in ("\n", "\r\n", "\n    ", "\\n", '\\n" +\n  "', "\n# ", " "):
+            form = gap.join(["-----BEGIN PRIVATE KEY-----", "{}", "-----END PRIVATE KEY-----"])
+            cases.append((form, gap.join(lines)))
+        fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,0000000000000000\n"
+        form = f"-----BEGIN RSA PRIVATE KEY-----\n{fields}\n{{}}\n-----END RSA PRIVATE KEY-----"
+        cases.append((form, "\n".join(lines)))
+    assert_masked_whole(spark, cases)
+
+
+def test_signed_tokens_and_values_on_later_lines_are_masked_whole(spark):
+    # The tokens and keys are made up for the test.
+    cases = []
+    for seed in range(20):
+        claims = ",".join(f'"role{n}":"reader"' for n in range(seed))
+        signature = random.Random(seed).randbytes(32 << seed % 4)
+        parts = [b'{"alg":"HS256","typ":"JWT"}', f"{{{claims}}}".encode(), signature]
+        token = ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+        key = random_key(seed, 40)
+        cases += [
+            ("Authorization: Bearer {}\nAccept: text/plain", token),
+            ("Authorization: Bearer\n {}. Thanks", token),
+            (f"api_key:\n{' ' * 50}{{}}\nname: shop", key),
+            ("password:\r\n{}\r\nDefaultAuthenticationProviderFactory()", key),
+            ('SIGNING_KEY: {}\nNAME="shop"', key),
+            ("signing_key: |\n  {}\nend", f"{key}\n  {random_key(100 + seed, 40)}\n  QQ=="),
+        ]
+    assert_masked_whole(spark, cases)
+
+
+def test_a_sensitive_word_reaches_through_a_list_but_not_past_it(spark):
+    # The keys are made up for the test.
+    *keys, commit = (random_key(seed, 40) for seed in range(30))
+    text = "api_keys:\n" + "".join(f"  - {key}\n" for key in keys) + f"commit: {commit}"
+    row = find_secrets(documents(spark, [(1, text)])).first()
+    assert [text[find.start : find.end] for find in row.secrets] == keys
