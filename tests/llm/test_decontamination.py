@@ -106,3 +106,17 @@ def test_empty_tables_have_no_leaks(spark):
     items = frame(spark, "item_id long, text string", [(1, "a b c")])
     assert find_leaks(documents(spark, []), items).count() == 0
     assert find_leaks(documents(spark, [(1, "a b c")]), items.limit(0)).count() == 0
+
+
+def test_a_long_verbatim_part_leaks_whatever_the_length_of_the_item(spark):
+    short, long = prose(80, 59).split(), prose(81, 300).split()
+    items = frame(spark, "item_id long, text string", [(1, " ".join(short)), (2, " ".join(long))])
+    parts = [(short[:35], 1), (long[70:220], 2), (long[50:65], None), (long[66:50:-1], None)]
+    parts += [(long[at : at + 16], 2) for at in range(0, 285, 19)]
+    rows = [
+        (n, " ".join([*["before"] * n, *part, *["after"] * 20]))
+        for n, (part, _) in enumerate(parts)
+    ]
+    halves = [(100, " ".join(long[:8] * 2)), (101, " ".join(long[8:16] * 2))] * 4
+    found = find_leaks(documents(spark, rows + halves), items).select("doc_id", "item_id")
+    assert bag(found) == bag((n, item) for n, (_, item) in enumerate(parts) if item)
