@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from depotflow.llm import decontamination
 from depotflow.llm.decontamination import LeakSearch, common_subsequence_length, find_leaks
 from depotflow.llm.latent_space import PASSAGE_WORDS, as_lists, randomised_svd
 from depotflow.llm.queries import benchmark_contamination
@@ -120,3 +121,18 @@ def test_a_long_verbatim_part_leaks_whatever_the_length_of_the_item(spark):
     halves = [(100, " ".join(long[:8] * 2)), (101, " ".join(long[8:16] * 2))] * 4
     found = find_leaks(documents(spark, rows + halves), items).select("doc_id", "item_id")
     assert bag(found) == bag((n, item) for n, (_, item) in enumerate(parts) if item)
+
+
+def test_items_are_split_so_that_no_space_is_crowded(spark, monkeypatch):
+    sizes, index = [], decontamination._index
+
+    def recorded_index(docs, items, search):
+        sizes.append(len(items))
+        return index(docs, items, search)
+
+    monkeypatch.setattr(decontamination, "_index", recorded_index)
+    rows = [(n, prose(200 + n, 40)) for n in range(40)]
+    docs = documents(spark, [(n, edited(text, n, 4)) for n, text in rows])
+    found = find_leaks(docs, frame(spark, "item_id long, text string", rows), LeakSearch(rank=20))
+    assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n, _ in rows)
+    assert sum(sizes) == 40 and max(sizes) <= 30
