@@ -26,12 +26,12 @@ from depotflow.llm.latent_space import (
     STRIDE_WORDS,
     Passages,
     as_lists,
+    distinct_terms,
     embed,
     inverse_frequencies,
     passages_of,
     plain_words,
     randomised_svd,
-    sample_passages,
     term_vectors,
 )
 
@@ -47,7 +47,7 @@ _LEAKS = "leaks array<struct<item_id: long, cosine: double, overlap: double, ans
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """``rank`` dimensions are fitted on the items and about ``sample_passages`` of the corpus.
+    """``rank`` dimensions are fitted on all passages of the items and of the corpus.
 
     Passages are candidates from ``min_cosine`` on. An item has leaked if ``min_overlap`` of its
     words are found in order, or ``min_answered_overlap`` together with its answer. Either way these
@@ -59,7 +59,6 @@ class LeakSearch:
     """
 
     rank: int = 160
-    sample_passages: int = 50_000
     min_cosine: float = 0.55
     min_overlap: float = 0.6
     min_answered_overlap: float = 0.4
@@ -118,15 +117,13 @@ def _index(docs: DataFrame, items: pa.Table, search: LeakSearch) -> dict | None:
     queries = passages_of(texts, vocabulary)
     if not len(matrix := queries.matrix()):
         return None
-    idf, n_passages = inverse_frequencies(docs, vocabulary)
-    n_sampled = max(1, min(n_passages, search.sample_passages))
-    corpus = sample_passages(docs, vocabulary, n_sampled / max(n_passages, 1))
-    # The sample weighs as much as the items, or its common words would take up all dimensions.
-    corpus = corpus.withColumn("weight", F.lit(sqrt(min(1, len(matrix) / n_sampled))))
-    own = pa.table({"terms": as_lists(matrix), "weight": np.ones(len(matrix))})
-    fitted = corpus.union(docs.sparkSession.createDataFrame(own))
-    with stored_for_now(fitted.repartition(ceil(n_sampled / 10_000)), "passages") as passages:
-        vectors = term_vectors(randomised_svd(passages, idf, search.rank), idf)
+    with stored_for_now(distinct_terms(docs, vocabulary), "terms") as corpus:
+        idf, n_passages = inverse_frequencies(corpus, len(vocabulary))
+        # The corpus weighs as much as the items, or its common words would take up all dimensions.
+        weight = F.lit(sqrt(min(1, len(matrix) / max(n_passages, 1)))).alias("weight")
+        own = pa.table({"terms": as_lists(matrix), "weight": np.ones(len(matrix))})
+        fitted = corpus.select("terms", weight).union(docs.sparkSession.createDataFrame(own))
+        vectors = term_vectors(randomised_svd(fitted, idf, search.rank), idf)
 
     words = _word_lists(queries)
     classes = np.append(np.arange(len(vocabulary)) % _TERM_CLASSES, _TERM_CLASSES)

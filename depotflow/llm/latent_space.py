@@ -2,9 +2,13 @@
 
 Only the words of the queries are dimensions, since no other word adds to a similarity with them.
 All arrays that are collected or broadcast here are therefore as small as that vocabulary.
+
+Every passage counts. The SVD of a matrix A needs only A' A, a sum per pair of terms, so one pass
+adds up those sums and the steps of the SVD read them instead of the corpus.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import Spans, Utf8, offsets_of, owners, ranges, text_slices
-from depotflow.llm.corpus import whole_text
+from depotflow.llm.corpus import stored_for_now, whole_text
 
 # A passage is two strides, so that each word lies in two passages.
 STRIDE_WORDS = 8
@@ -23,6 +27,11 @@ PASSAGE_WORDS = 2 * STRIDE_WORDS
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _TERMS_PER_STRIPE = 1024
+_TERMS_PER_STEP = 128
+_PASSAGES_PER_STEP = 4096
+# A task hands its sums on after so many passages, which bounds its memory.
+_PASSAGES_PER_SUM = 1 << 19
+_PAIRS = "term long, others binary, sums binary"
 _IN_WORDS = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Curly quotes, dashes, no-break spaces and the like.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -69,49 +78,57 @@ def passages_of(texts: pa.Array, vocabulary: np.ndarray) -> Passages:
     )
 
 
-def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """The IDF of each term over all passages of all of ``text``, and the number of passages."""
-    other = len(vocabulary)
+def distinct_terms(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Per distinct ``text`` with words: its padded ``terms``, and ``n_rows`` that have it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(other + 1, np.int64)
-        for matrix in _matrices(batches, vocabulary):
-            matrix.sort(axis=1)
-            matrix[:, 1:][matrix[:, 1:] == matrix[:, :-1]] = other
-            counts[:other] += np.bincount(matrix.ravel(), minlength=other)[:other]
-            counts[other] += len(matrix)
-        yield pa.record_batch([np.arange(other + 1), counts], names=["term", "count"])
-
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "term long, count long")
-    totals = partial.groupBy("term").agg(F.sum("count")).toArrow()
-    counts = np.zeros(other + 1)
-    counts[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
-    return np.log((counts[other] + 2) / (counts[:other] + 1)), int(counts[other])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                passages = passages_of(batch["text"][rows], vocabulary)
+                terms = _packed(passages.terms, passages.offsets)
+                texts = pa.record_batch({"key": batch["key"][rows], "terms": terms})
+                yield texts.filter(passages.n_words > 0)
 
+    texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
+    terms = texts.mapInArrow(cut, "key long, terms binary")
+    return terms.groupBy("key", "terms").agg(F.count("*").alias("n_rows")).drop("key")
 
-def sample_passages(docs: DataFrame, vocabulary: np.ndarray, share: float) -> DataFrame:
-    """``terms`` of the passages of a repeatable ``share`` of the distinct texts."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for matrix in _matrices(batches, vocabulary):
-            yield pa.record_batch([as_lists(matrix)], names=["terms"])
+def inverse_frequencies(texts: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
+    """The IDF of each term over all passages of ``distinct_terms``, and the number of passages.
+
+    A text counts once for each row that has it.
+    """
 
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(2**53)) < share * 2**53)
-    return drawn.select(whole_text().alias("text")).distinct().mapInArrow(cut, "terms array<int>")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_terms + 1)
+        for matrix, n_rows in _matrices(batches, "n_rows"):
+            for terms, n_earlier in zip(*_repeats(matrix)):
+                counts[:-1] += np.bincount(terms, n_rows * (n_earlier == 0), len(counts))[:-1]
+            counts[-1] += n_rows.sum()
+        yield pa.record_batch([np.arange(n_terms + 1), counts], names=["term", "count"])
+
+    partial = texts.mapInArrow(count, "term long, count double")
+    totals = partial.groupBy("term").agg(F.sum("count")).toArrow()
+    counts = np.zeros(n_terms + 1)
+    counts[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
+    return np.log((counts[-1] + 2) / (counts[:-1] + 1)), int(counts[-1])
 
 
-def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
-    """The leading right singular vectors, as columns, of the passages' TF-IDF matrix.
+def randomised_svd(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
+    """The leading right singular vectors, as columns, of the TF-IDF matrix of all passages.
 
-    The row of a passage's ``terms`` is scaled to the length ``weight``. A random basis is
-    multiplied by the matrix and its transpose a few times, each time in one Spark pass, and then
-    spans nearly the same space (Halko, Martinsson and Tropp, 2011).
+    ``terms`` holds a padded text or a single passage, and the row of each of its passages is scaled
+    to the length ``weight``. A random basis is multiplied by the matrix and its transpose a few
+    times, each time in one Spark pass, and then spans nearly the same space (Halko, Martinsson and
+    Tropp, 2011).
     """
     width = min(rank + _OVERSAMPLING, len(idf))
     image = np.random.default_rng(0).standard_normal((len(idf), width))
-    for _ in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(image)[0]
-        image = _gram_times(passages, idf, basis)
+    with stored_for_now(_term_pairs(texts, idf), "term-pairs") as pairs:
+        for _ in range(_POWER_STEPS + 1):
+            basis = np.linalg.qr(image)[0]
+            image = _gram_times(pairs, idf, basis)
     return basis @ np.linalg.eigh(basis.T @ image)[1][:, ::-1][:, :rank]
 
 
@@ -129,33 +146,119 @@ def embed(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+    """Each row as a packed list of ``terms``."""
+    return _packed(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[np.ndarray]:
+def _packed(terms: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of terms as binaries of four bytes a term, which Spark moves faster than arrays."""
+    buffers = map(pa.py_buffer, [4 * offsets.astype(np.int64), terms.astype(np.int32)])
+    lists = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+    return lists.cast(pa.binary())
+
+
+def _matrices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple]:
+    """The passages of ``terms`` as rows, a few at a time, and the ``column`` of each one's text."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
-            yield passages_of(batch["text"][rows], vocabulary).matrix()
+        packed = Utf8(batch["terms"])
+        by_stride = packed.data.view(np.int32).reshape(-1, STRIDE_WORDS)
+        firsts = packed.offsets // (by_stride.itemsize * STRIDE_WORDS)
+        counts = np.diff(firsts) - 1
+        strides = ranges(firsts[:-1], counts)[:, None] + np.arange(2)
+        values = batch[column].to_numpy().astype(float).repeat(counts)
+        for first in range(0, len(strides), _PASSAGES_PER_STEP):
+            step = slice(first, first + _PASSAGES_PER_STEP)
+            yield by_stride.take(strides[step], axis=0).reshape(-1, PASSAGE_WORDS), values[step]
+
+
+def _repeats(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By place and passage: the term, and how often the passage has it at earlier places."""
+    terms = np.ascontiguousarray(matrix.T)
+    n_earlier = np.zeros(terms.shape, np.uint8)
+    for distance in range(1, PASSAGE_WORDS):
+        n_earlier[distance:] += (terms[distance:] == terms[:-distance]).view(np.uint8)
+    return terms, n_earlier
+
+
+def _term_pairs(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Per ``term``, a sparse row of the upper triangle U for which A' A = IDF (U + U') IDF."""
+    n_terms, squares = len(idf), np.append(idf, 0) ** 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        held = np.empty((_PASSAGES_PER_SUM, PASSAGE_WORDS), np.min_scalar_type(n_terms))
+        scales, n_held = np.empty(len(held)), 0
+        for matrix, weights in _matrices(batches, "weight"):
+            if n_held + len(matrix) > len(held):
+                yield from _pair_sums(held[:n_held], scales, n_terms)
+                n_held = 0
+            # The first n odd numbers add up to the square of n.
+            lengths = sum((2 * n + 1) * squares.take(terms) for terms, n in zip(*_repeats(matrix)))
+            rows = slice(n_held, n_held + len(matrix))
+            held[rows], scales[rows] = matrix, weights**2 / np.maximum(lengths, 1e-12)
+            n_held = rows.stop
+        yield from _pair_sums(held[:n_held], scales, n_terms)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for term, parts in groupby(_sparse_rows(batches), lambda row: row[0]):
+            totals = np.zeros(n_terms)
+            for _, others, sums in parts:
+                totals[others] += sums
+            yield term, totals
+
+    partial = texts.select("terms", "weight").mapInArrow(lambda b: _upper_rows(count(b)), _PAIRS)
+    by_term = partial.repartition("term").sortWithinPartitions("term")
+    return by_term.mapInArrow(lambda b: _upper_rows(add_up(b)), _PAIRS)
+
+
+def _pair_sums(matrix: np.ndarray, scales: np.ndarray, n_terms: int) -> Iterator[tuple]:
+    """Each term of the passages, and its scaled count beside every term; half beside itself."""
+    terms = matrix.ravel()
+    rows = np.argsort(terms, kind="stable")
+    offsets = np.searchsorted(terms, np.arange(n_terms + 1, dtype=terms.dtype), sorter=rows)
+    rows //= PASSAGE_WORDS
+    for term in np.flatnonzero(np.diff(offsets)).tolist():
+        own, sums = rows[offsets[term] : offsets[term + 1]], np.zeros(n_terms + 1)
+        for first in range(0, len(own), _PASSAGES_PER_STEP):
+            step = own[first : first + _PASSAGES_PER_STEP]
+            others = matrix.take(step, axis=0).ravel().astype(np.intp)
+            np.add.at(sums, others, scales.take(step).repeat(PASSAGE_WORDS))
+        sums[term] /= 2
+        yield term, sums[:-1]
+
+
+def _upper_rows(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Terms with their dense rows as ``_PAIRS``: what is not zero, from the diagonal on."""
+
+    def sparse(term: int, sums: np.ndarray) -> dict:
+        others = term + np.flatnonzero(sums[term:] > 0).astype(np.int32)
+        kept = sums[others].astype(np.float32)
+        return {"term": term, "others": others.tobytes(), "sums": kept.tobytes()}
+
+    while step := [sparse(*row) for row in islice(rows, _TERMS_PER_STEP)]:
+        yield pa.RecordBatch.from_pylist(step)
+
+
+def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for term, others, sums in zip(*batch.to_pydict().values()):
+            yield term, np.frombuffer(others, np.int32), np.frombuffer(sums, np.float32)
 
 
-def _gram_times(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A' A ``basis`` for the TF-IDF matrix A. The tasks' sums are added up in stripes of terms."""
-    shared = passages.sparkSession.sparkContext.broadcast(term_vectors(basis, idf))
-    shape, squares = (len(idf) + 1, basis.shape[1]), np.append(idf, 0) ** 2
+def _gram_times(pairs: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A' A ``basis`` from the ``_term_pairs``. The tasks' sums are added up in stripes of terms."""
+    shared = pairs.sparkSession.sparkContext.broadcast(term_vectors(basis, idf))
+    shape = (len(idf) + 1, basis.shape[1])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape[::-1])
-        for batch in batches:
-            matrix = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-            frequencies = (matrix[:, :, None] == matrix[:, None, :]).sum(axis=2)
-            squared_lengths = np.maximum((frequencies * squares[matrix]).sum(axis=1), 1e-12)
-            scales = batch["weight"].to_numpy() ** 2 / squared_lengths
-            latent = embed(matrix, shared.value) * scales[:, None]
-            terms = matrix.ravel().astype(np.intp)
-            for total, values in zip(sums, latent.T):
-                total += np.bincount(terms, values.repeat(PASSAGE_WORDS), len(total))
+        sums, rows = np.zeros(shape), _sparse_rows(batches)
+        while step := list(islice(rows, _TERMS_PER_STEP)):
+            terms, upper = [row[0] for row in step], np.zeros((len(step), shape[0]), np.float32)
+            for dense, (_, others, values) in zip(upper, step):
+                dense[others] = values
+            sums[terms] += upper @ shared.value
+            sums += upper.T @ shared.value[terms]
         for first in range(0, shape[0], _TERMS_PER_STRIPE):
-            if (stripe := sums.T[first : first + _TERMS_PER_STRIPE].astype(np.float32)).any():
+            if (stripe := sums[first : first + _TERMS_PER_STRIPE].astype(np.float32)).any():
                 yield pa.record_batch({"first": [first], "stripe": [stripe.tobytes()]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +270,7 @@ def _gram_times(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.n
             yield pa.record_batch({"first": [first], "stripe": [total.tobytes()]})
 
     schema, product = "first long, stripe binary", np.zeros(shape)
-    partial = passages.select("terms", "weight").mapInArrow(multiply, schema)
+    partial = pairs.mapInArrow(multiply, schema)
     for first, stripe in partial.repartition("first").mapInArrow(add_up, schema).collect():
         stripe = np.frombuffer(stripe, np.float32).reshape(-1, shape[1])
         product[first : first + len(stripe)] = stripe

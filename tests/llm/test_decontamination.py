@@ -7,9 +7,9 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from depotflow.llm import decontamination
+from depotflow.llm import decontamination, latent_space
 from depotflow.llm.decontamination import LeakSearch, common_subsequence_length, find_leaks
-from depotflow.llm.latent_space import PASSAGE_WORDS, as_lists, randomised_svd
+from depotflow.llm.latent_space import PASSAGE_WORDS, as_lists, plain_words, randomised_svd
 from depotflow.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, edited, odd_documents, prose, supplied_rows
 from tests.support import bag, frame, supplied_tables
@@ -136,3 +136,39 @@ def test_items_are_split_so_that_no_space_is_crowded(spark, monkeypatch):
     found = find_leaks(docs, frame(spark, "item_id long, text string", rows), LeakSearch(rank=20))
     assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n, _ in rows)
     assert sum(sizes) == 40 and max(sizes) <= 30
+
+
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark):
+    # Made-up texts with 100,000 passages. Each has its own mix of the item's words and one other.
+    names, draw = [f"w{n}" for n in range(20)], np.random.default_rng(0)
+    names = np.append(np.array(names)[plain_words(pa.array(names)).hashes().argsort()], "other")
+    texts = [draw.choice(21, 2005, p=draw.dirichlet(np.full(21, 0.3))) for _ in range(400)]
+    repeated = texts + texts[:1] * 30
+    passages = (text[at : at + PASSAGE_WORDS] for text in repeated for at in range(0, 2000, 8))
+    counts = np.array([np.bincount(terms, minlength=21)[:20] for terms in passages])
+    idf = np.log((len(counts) + 2) / ((counts > 0).sum(axis=0) + 1))
+
+    def gram(counts):
+        rows = counts[counts.any(axis=1)] * idf
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        return rows.T @ rows
+
+    own = np.array([np.arange(20) < 16, np.arange(20) >= 8])
+    whole = gram(own) + gram(counts[:100_000]) * len(own) / len(counts)
+    exact = np.linalg.eigh(whole)[1][:, -4:] * idf[:, None]
+
+    docs = documents(spark, enumerate([*(" ".join(names[text]) for text in repeated), None, "?!"]))
+    items = pa.table({"item_id": [1], "text": [" ".join(names[:20])], "answer": [""]})
+    vectors = decontamination._index(docs, items, LeakSearch(rank=4))["vectors"][:-1]
+    assert np.abs(vectors @ vectors.T - exact @ exact.T).max() < 1e-4
+
+
+def test_the_space_does_not_depend_on_how_the_passages_are_divided(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    terms, idf = draw.zipf(1.3, (60, 20 * PASSAGE_WORDS)) % 257, 1 + draw.random(256)
+    texts = spark.createDataFrame(pa.table({"terms": as_lists(terms), "weight": draw.random(60)}))
+    whole = randomised_svd(texts.coalesce(1), idf, 5)
+    monkeypatch.setattr(latent_space, "_PASSAGES_PER_STEP", 7)
+    monkeypatch.setattr(latent_space, "_PASSAGES_PER_SUM", 100)
+    divided = randomised_svd(texts.repartition(3), idf, 5)
+    assert np.abs(whole @ whole.T - divided @ divided.T).max() < 1e-4
