deduplicated_substrings (op8): rank block-local strings in place

Symptom: Removing repeated passages shuffled over ten times the size of its input.
Evidence: On 0.51 GB, rank pairs were the largest share, 2,291 of 6,002 MB. Every block sent all its pairs, also those of strings that no other block has.
Fix: Blocks first compare the anchors (least hashes) of their strings, and the doubling passes send only the pairs of strings that another block may have. The others are ranked inside their block, with the same result.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1556 -> 1140 s, shuffle 10.46 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13864 -> 10256 s, shuffle 129.29 -> 93.94 GB, spill 0.00 -> 0.00 GB, read 54.43 -> 53.92 GB, longest task 105 -> 22 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 0.6 GB of input CPU 605 -> 656 s, shuffle 1.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -77,6 +77,22 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
 
 
+def least_hashes(data: np.ndarray, width: int, part: int) -> np.ndarray:
+    """At each position, the least hash among the strings of ``part`` bytes in the next ``width``.
+
+    Equal strings have the same one, and neighbours mostly share it. ``part`` is 8 at least.
+    """
+    words = eight_bytes(data) * MULTIPLIER
+    words ^= words >> np.uint64(32)
+    least = words[part - 8 :] * MULTIPLIER
+    for ahead in range(0, part - 8, 8):
+        least = (least + words[ahead : ahead + len(least)]) * MULTIPLIER
+    seen = 1
+    while ahead := min(seen, width - part + 1 - seen):
+        least, seen = np.minimum(least[:-ahead], least[ahead:]), seen + ahead
+    return least.view(np.int64)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where groups of these sizes begin when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(counts) + 1, np.int64)

@@ -9,6 +9,9 @@ suffix array construction", 2008).
 Ranks stay in blocks, in the order of their positions, so pairing them is a shift and not a join. A
 block sends each of its distinct pairs once, so no string is hot however often it occurs, and gets
 an answer only for those that other blocks have too.
+
+Where similar regions are neighbours, most strings occur in one block only, which ranks them without
+asking. To tell which, the blocks first compare anchors: the least hash among a string's long parts.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,16 +21,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import Utf8, eight_bytes, mix, numbered, offsets_of, slices
+from depotflow.llm.arrays import (
+    Utf8,
+    eight_bytes,
+    least_hashes,
+    mix,
+    numbered,
+    offsets_of,
+    ranges,
+    run_starts,
+    slices,
+)
 from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.corpus import stored
 
 _MAX_SEED_BYTES = 16
+# An anchor of nearly a string's length seldom repeats without the string, yet neighbours share it.
+_ANCHOR_SHARE = 7 / 8
 # A pass sorts its pairs in so many parts, one after the other, which divides the disk it needs.
 _SORT_PARTS = 2
 _PAIR_MULTIPLIER = 0x2545F4914F6CDD1D
@@ -38,6 +54,7 @@ _BLOCKS = (
     "block long, text_no array<long>, doc_id array<long>, start array<long>, size array<long>, "
     "ranks binary"
 )
+_MARKED_BLOCKS = f"{_BLOCKS}, shared_at array<long>, n_shared array<long>"
 _SPANS = "text_no long, start long, end long"
 
 
@@ -60,11 +77,50 @@ def repeated_spans(regions: DataFrame, min_bytes: int, block_bytes: int = 1 << 1
         lengths.insert(0, -(-lengths[0] // 2))
     *steps, last = (Pass(n, np.diff(lengths[at:]).tolist()) for at, n in enumerate(lengths[:-1]))
     blocks = regions.mapInArrow(lambda batches: _blocks(batches, block_bytes), _BLOCKS)
+    blocks = _mark_shared(stored(blocks, "blocks"), min_bytes)
     for step in steps:
-        blocks = _sort_pairs(stored(blocks, "ranks"), step, "position", _reranked, _BLOCKS)
+        blocks = _sort_pairs(stored(blocks, "ranks"), step, "position", _reranked, _MARKED_BLOCKS)
     return _sort_pairs(stored(blocks, "ranks"), last, "doc_id", _seen_earlier, _SPANS)
 
 
+def _mark_shared(blocks: DataFrame, min_bytes: int) -> DataFrame:
+    """Add the strings whose anchor another block has, as ``n_shared`` from each ``shared_at``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, asker in enumerate(batch["block"]):
+                anchors = _anchor_runs(batch.slice(row, 1), min_bytes)["anchor"].unique()
+                yield pa.record_batch({"anchor": anchors, "asker": pa.repeat(asker, len(anchors))})
+
+    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
+        runs = _anchor_runs(block, min_bytes)
+        runs = runs.filter(pc.is_in(runs["anchor"], answers["anchor"]))
+        # Where one run ends and the next begins there is no border.
+        borders = np.setxor1d(runs["start"], runs["end"], assume_unique=True)
+        starts, counts = borders[::2], np.diff(borders)[::2]
+        return block.append_column("shared_at", [[starts]]).append_column("n_shared", [[counts]])
+
+    answers = (
+        map_and_shuffle(blocks, send, ["anchor"], "asker")
+        .withColumn("n_blocks", F.count("*").over(Window.partitionBy("anchor", "shard")))
+        .where("n_blocks > 1")
+        .select("asker", "anchor")
+    )
+    by_block = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
+    return by_block.applyInArrow(receive, _MARKED_BLOCKS)
+
+
+def _anchor_runs(block: pa.Table | pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """The ``start`` and ``end`` of each run of consecutive strings that have one ``anchor``."""
+    content = np.frombuffer(block["ranks"][0].as_buffer(), np.uint8)
+    anchors = least_hashes(content, min_bytes, int(min_bytes * _ANCHOR_SHARE))
+    fits = _string_starts(_listed(block, "size"), min_bytes)[: len(anchors)]
+    borders = np.append(np.flatnonzero(run_starts(anchors, fits)), len(anchors))
+    starts, ends = borders[:-1], borders[1:]
+    runs = pa.record_batch({"anchor": anchors[starts], "start": starts, "end": ends})
+    return runs.filter(fits[starts])
+
+
 def _sort_pairs(
     blocks: DataFrame, step: Pass, label: str, finish: Callable, schema: str
 ) -> DataFrame:
@@ -76,7 +132,7 @@ def _sort_pairs(
             for row in range(len(batch)):
                 pairs = _Pairs(batch.slice(row, 1), step)
                 distinct = pa.record_batch({name: getattr(pairs, name) for name in sent})
-                yield distinct.filter(pairs.left % _SORT_PARTS == part)
+                yield distinct.filter(pairs.shared() & (pairs.left % _SORT_PARTS == part))
 
     def shared_pairs(part: int) -> DataFrame:
         equal = Window.partitionBy("left", "right", "shard")
@@ -106,13 +162,9 @@ class _Pairs:
     """
 
     def __init__(self, block: pa.Table | pa.RecordBatch, step: Pass):
-        offset, *later = step.offsets
+        offset, *self._later = step.offsets
         self._block, self.length, self.sizes = block, step.length + offset, _listed(block, "size")
-        n_strings = np.maximum(self.sizes - self.length - sum(later) + 1, 0)
-        extents = np.column_stack([n_strings, self.sizes - n_strings]).ravel()
-        wanted = np.tile([True, False], len(n_strings)).repeat(extents)
-        for ahead in later:
-            wanted[ahead:] |= wanted[:-ahead].copy()
+        wanted = self._parts_of(_string_starts(self.sizes, self.length + sum(self._later)))
         if step.length <= _MAX_SEED_BYTES:
             ranks = _seeds(block["ranks"][0].as_buffer(), step.length)
         else:
@@ -137,6 +189,27 @@ class _Pairs:
     def own_ids(self) -> np.ndarray:
         return _listed(self._block, "doc_id").repeat(self.sizes)[self.at]
 
+    def shared(self) -> np.ndarray:
+        """Marks the pairs that are part of a string which another block may have."""
+        starts = np.zeros(self.sizes.sum(), bool)
+        starts[ranges(_listed(self._block, "shared_at"), _listed(self._block, "n_shared"))] = True
+        numbers = self.numbers[self._parts_of(starts)[self.at]]
+        return np.bincount(numbers, minlength=len(self.left)) > 0
+
+    def _parts_of(self, starts: np.ndarray) -> np.ndarray:
+        """Marks the suffixes from which the later passes put the marked strings together."""
+        parts = starts.copy()
+        for ahead in self._later:
+            parts[ahead:] |= parts[:-ahead].copy()
+        return parts
+
+
+def _string_starts(sizes: np.ndarray, length: int) -> np.ndarray:
+    """Marks the bytes at which a string of ``length`` begins that ends in the same region."""
+    n_strings = np.maximum(sizes - length + 1, 0)
+    extents = np.column_stack([n_strings, sizes - n_strings]).ravel()
+    return np.tile([True, False], len(n_strings)).repeat(extents)
+
 
 def _seeds(content: pa.Buffer, length: int) -> np.ndarray:
     words = eight_bytes(np.frombuffer(content, np.uint8))

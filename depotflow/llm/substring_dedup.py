@@ -15,15 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import (
-    MULTIPLIER,
-    Utf8,
-    eight_bytes,
-    numbered,
-    ranges,
-    run_starts,
-    text_slices,
-)
+from depotflow.llm.arrays import Utf8, least_hashes, numbered, ranges, run_starts, text_slices
 from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.corpus import distinct_texts, stored, stored_for_now, text_key
 from depotflow.llm.prefix_doubling import repeated_spans
@@ -120,16 +112,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
 
 def _runs(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """One row per run of consecutive strings with one anchor; ``span`` is ``start << 32 | end``."""
-    texts, anchor_bytes = Utf8(chunk["text"]), int(min_bytes * _ANCHOR_SHARE)
-    words = eight_bytes(texts.data) * MULTIPLIER
-    words ^= words >> np.uint64(32)
-    least = words[anchor_bytes - _WORD_BYTES :] * MULTIPLIER
-    for ahead in range(0, anchor_bytes - _WORD_BYTES, _WORD_BYTES):
-        least = (least + words[ahead : ahead + len(least)]) * MULTIPLIER
-    seen = 1
-    while ahead := min(seen, min_bytes - anchor_bytes + 1 - seen):
-        least, seen = np.minimum(least[:-ahead], least[ahead:]), seen + ahead
-
+    texts = Utf8(chunk["text"])
+    least = least_hashes(texts.data, min_bytes, int(min_bytes * _ANCHOR_SHARE))
     begins = run_starts(least)
     begins[texts.offsets[:-1]] = begins[::_MAX_REGION_BYTES] = True
     starts = np.flatnonzero(begins)
@@ -137,7 +121,7 @@ def _runs(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     origins, limits = texts.offsets[:-1].repeat(counts), texts.offsets[1:].repeat(counts)
     ends = np.minimum(np.append(starts[1:], len(least)), limits - min_bytes + 1)
     runs = {
-        "anchor": least[starts].view(np.int64),
+        "anchor": least[starts],
         "text_no": chunk["text_no"].to_numpy().repeat(counts),
         "span": (starts - origins) << 32 | (ends - origins),
     }

@@ -10,7 +10,7 @@ from depotflow.llm.prefix_doubling import repeated_spans
 from depotflow.llm.queries import deduplicated_substrings
 from depotflow.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import documents, edited, odd_documents, prose, supplied_rows
-from tests.support import bag, frame, supplied_tables
+from tests.support import bag, frame, supplied_tables, work_done
 
 
 def plain_removal(rows: list[tuple], width: int) -> list[tuple]:
@@ -86,5 +86,15 @@ def test_prefix_doubling_alone_ranks_across_many_blocks(spark):
     assert found == expected != set()
 
 
+def test_strings_that_repeat_in_one_block_only_are_ranked_without_being_shuffled(spark):
+    texts = [random.Random(seed).randbytes(4000) for seed in range(20) for _ in range(2)]
+    regions = [(at, at, 0, text) for at, text in enumerate([*texts, texts[0][100:160], b"", b"x"])]
+    regions = frame(spark, "text_no long, doc_id long, start long, bytes binary", regions)
+    with work_done(spark) as work:
+        found = bag(repeated_spans(regions.coalesce(1), 50, block_bytes=8000))
+    assert found == bag([*((at, 0, 4000) for at in range(1, 40, 2)), (40, 0, 60)])
+    assert work["shuffle_bytes"] < 5 * sum(map(len, texts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0

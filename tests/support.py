@@ -2,8 +2,9 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -59,6 +60,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the ``rows_read`` and ``shuffle_bytes`` of the stages that run inside the block."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(rows_read=stage.inputRecords(), shuffle_bytes=stage.shuffleWriteBytes())
+
+
 class Dataset:
     """A folder of input tables, open in both Spark and DuckDB."""
 
