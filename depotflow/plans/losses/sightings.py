stream_lost_items_seen_again: read stored scans once per batch

Symptom: Every batch read the stored scans within its reach three times and shuffled them all, though few are of lost items.
Evidence: On 4.3 million scans, 26.2 of 45.9 million rows read were the salted join counting, sampling and shuffling the stored scans. The new scans took the same three passes in a join of their own.
Fix: New and stored scans share one join, which keeps only scans after a loss, and empty stores are not searched. If the lost items are too many to broadcast, one pass through the size-capped Bloom filter first sets their scans aside. Hot barcodes are still found in the rows that are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 867 s, shuffle 1.83 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 10.94 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 162 MB; at 6 GB of input CPU 4197 -> 3096 s, shuffle 15.94 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 85.97 -> 57.65 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1079 -> 983 s, shuffle 1.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 14.49 -> 10.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 162 MB.

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.sentinels import known
 from depotflow.functions.times import EPOCH, epoch_seconds, moment
+from depotflow.operators.bloom import BloomFilter
 from depotflow.operators.lookup import as_of_join
 from depotflow.operators.pruning import covering_ranges, in_any_range
-from depotflow.operators.skew import salted_join
+from depotflow.operators.skew import fits_broadcast, salted_join
 from depotflow.schemas import LONG, NUMBERED_SCAN, TEXT, TIME, columns
-from depotflow.sources.scratch import materialize
+from depotflow.sources.scratch import materialize, scratch_path
+from depotflow.sources.tables import Table
 from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import StreamJob
 from depotflow.streaming.replay import replay
@@ -51,16 +53,20 @@ class LostItemSightings(StreamJob):
         """Match the new scans with stored losses, and the new losses with stored scans.
 
         Both tables are sorted by time, and only the stretches within reach of the batch are read.
+        A stored loss may meet a stored scan again, which changes nothing: the earliest scan wins.
         """
         is_loss = F.col("dt_lost").isNotNull()
         new_losses = batch.where(is_loss).select(DATED_LOSS.names)
         new_scans = batch.where(~is_loss).select(NUMBERED_SCAN.names)
-        at_once = timedelta(0)
-        earlier = self.losses.read().where(_near("dt_lost", new_scans, "dt", self.within, at_once))
-        later = self.scans.read().where(_near("dt", new_losses, "dt_lost", at_once, self.within))
-        losses = _of_items_in(earlier, new_scans).unionByName(new_losses)
+        losses, scans, at_once = new_losses, new_scans, timedelta(0)
+        if self.losses.loads():
+            earlier = _near("dt_lost", new_scans, "dt", self.within, at_once)
+            losses = losses.unionByName(_of_items_in(self.losses.read().where(earlier), new_scans))
+        if self.scans.loads():
+            later = _near("dt", new_losses, "dt_lost", at_once, self.within)
+            scans = scans.unionByName(self.scans.read().where(later))
         losses = materialize(losses.distinct(), "losses")
-        candidates = _of_items_in(new_scans, losses).unionByName(_of_items_in(later, new_losses))
+        candidates = _after_a_loss(scans, losses)
         self.sightings.upsert(first_scans_after(losses, candidates, self.within), key)
         self.losses.append(new_losses, key)
         self.scans.append(new_scans, key)
@@ -73,6 +79,25 @@ def _of_items_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     return salted_join(rows, others.select("shk_id").distinct(), "shk_id", "left_semi")
 
 
+def _after_a_loss(scans: DataFrame, losses: DataFrame) -> DataFrame:
+    """The scans that are later than one of their item's losses."""
+    items = losses.groupBy("shk_id").agg(F.min("dt_lost").alias("first_lost"))
+    if not fits_broadcast(items):
+        scans = _screened(scans, losses)
+    return salted_join(scans, items, "shk_id").where("dt > first_lost").drop("first_lost")
+
+
+def _screened(scans: DataFrame, losses: DataFrame) -> DataFrame:
+    """The scans of the lost items and a few others, set aside in one pass without a shuffle.
+
+    A salted join counts, samples and shuffles its left side, yet few scans are of lost items. If
+    even a Bloom filter of those items is too large to broadcast, all the scans are returned.
+    """
+    spark = scans.sparkSession
+    lost = BloomFilter.build(losses, "shk_id", Table(spark, scratch_path(spark, "lost-items")))
+    return materialize(lost.screen(scans, "shk_id"), "scans") if lost.fits_in_memory else scans
+
+
 def _near(time: str, rows: DataFrame, other: str, before: timedelta, after: timedelta) -> Column:
     """Whether ``time`` can be at most so long before or after an ``other`` time of the rows."""
     ranges = [

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow import plans
+from depotflow.operators.bloom import BloomFilter
 from depotflow.plans.definitions import sql_definition
 from depotflow.plans.items.current_state import ItemTracking, latest_scan_table, scan_log
 from depotflow.plans.items.ingest import (
@@ -41,7 +42,7 @@ from depotflow.sources.warehouse import Warehouse
 from depotflow.streaming.job import Pace, StreamJob, finish
 from depotflow.streaming.replay import empty_landing, replay_table
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_table, at, bag, frame, write_tables
+from tests.support import assert_same_table, at, bag, frame, work_done, write_tables
 
 JOBS = [
     (ItemTracking, ["item_state_log"], "item_current_state"),
@@ -326,6 +327,39 @@ def test_a_sighting_is_found_whichever_side_comes_first(spark, warehouse, loss_a
     assert bag(job.read().select("found_state_id")) == bag([("FIRST",)])
 
 
+def test_a_late_loss_reads_the_stored_scans_once(strained, tmp_path):
+    losses, scans = empty_landing(strained, "lost_items"), empty_landing(strained, "item_state_log")
+    stored = [scan(seq, 1 + seq % 600, item=1 + seq) for seq in range(20_000)]
+    job = LostItemSightings(Warehouse(strained, str(tmp_path)))
+    job.catch_up(losses, land(scans, stored))
+    land(losses, [(7, 1, "STO", at("2024-06-01"))])
+
+    with work_done(strained) as work:
+        job.catch_up(losses, scans)
+
+    assert bag(job.read()) == bag([(7, at("2024-06-01"), at("2024-06-01 00:07"), "STO")])
+    assert work["rows_read"] < 1.1 * len(stored)
+
+
+@pytest.mark.parametrize("filter_fits", [True, False])
+def test_sightings_of_repeated_undated_and_successive_losses(
+    strained, tmp_path, monkeypatch, filter_fits
+):
+    monkeypatch.setattr(BloomFilter, "fits_in_memory", filter_fits)
+    losses, scans = empty_landing(strained, "lost_items"), empty_landing(strained, "item_state_log")
+    first, second = at("2024-06-01"), at("2024-06-01 01:00")
+    job = LostItemSightings(Warehouse(strained, str(tmp_path)))
+    land(losses, [(item, 1, "STO", first) for item in (1, 1, 2, 0, None)] + [(3, 1, "STO", None)])
+    land(scans, [scan(1, 0), scan(2, 60, "BETWEEN"), scan(3, 5, item=0), scan(4, 5, item=3)])
+    job.catch_up(losses, scans)
+    land(losses, [(1, None, None, second)])
+    land(scans, [scan(6, 90), scan(5, 90, "WINS THE TIE"), scan(7, 14 * 1440 + 1, item=2)])
+
+    assert bag(job.catch_up(losses, scans).read()) == bag(
+        [(1, first, second, "BETWEEN"), (1, second, at("2024-06-01 01:30"), "WINS THE TIE")]
+    )
+
+
 def test_a_view_forwards_each_later_insert_once_even_across_a_rewrite(spark, warehouse):
     log = scan_log(warehouse)
 
