deduplicated_substrings (op8): shuffle narrower anchor rows

Symptom: Finding candidate passages shuffled over twice the size of the input.
Evidence: On 0.51 GB, anchor rows took 989 MB, and 261 MB more on their way back to the texts. Most of a row was a 64-bit hash and an end offset, which hardly compress.
Fix: The whole hash picks the partition and 32 bits of it are sent; a chance match only adds a candidate, which the doubling discards. Runs carry a count instead of an end, and return with a flag instead of the anchor.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1556 -> 1140 s, shuffle 10.46 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13864 -> 10256 s, shuffle 129.29 -> 93.94 GB, spill 0.00 -> 0.00 GB, read 54.43 -> 53.92 GB, longest task 105 -> 22 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 0.6 GB of input CPU 605 -> 656 s, shuffle 1.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -15,15 +15,24 @@ _ROWS_AT_ONCE = 1 << 19
 
 
 def map_and_shuffle(
-    rows: DataFrame, produce: Callable[[Batches], Batches], keys: Sequence[str], *values: str
+    rows: DataFrame,
+    produce: Callable[[Batches], Batches],
+    keys: Sequence[str],
+    *values: str,
+    int_keys: bool = False,
 ) -> DataFrame:
     """``mapInArrow`` to long columns and ``repartition`` by the ``keys``, with rows sent as arrays.
 
     Each row also gets the number of its partition, ``shard``. A window whose keys include that
     column needs no further shuffle.
+
+    ``int_keys`` cuts hashed keys to 32 bits once all 64 have chosen the shard. Two different keys
+    can then pass for one, but only within a shard, so the chance follows the size of a shard.
     """
     n_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first, *others = names = [*keys, *values]
+    narrow = keys if int_keys else []
+    sent = pa.schema({name: pa.int32() if name in narrow else pa.int64() for name in names})
 
     def bundled(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         batch = pa.concat_batches(held)
@@ -32,6 +41,7 @@ def map_and_shuffle(
         order, counts = np.argsort(shards, kind="stable"), np.bincount(shards)
         filled = np.flatnonzero(counts).astype(np.int32)
         offsets = offsets_of(counts[filled])
+        batch = batch.select(names).cast(sent, safe=False)
         lists = [pa.ListArray.from_arrays(offsets, batch[name].take(order)) for name in names]
         return pa.record_batch([filled, *lists], names=["shard", *names])
 
@@ -46,7 +56,8 @@ def map_and_shuffle(
         if held:
             yield bundled(held)
 
-    schema = ", ".join(["shard int", *(f"{name} array<long>" for name in names)])
+    arrays = [f"{name} array<{'int' if name in narrow else 'long'}>" for name in names]
+    schema = ", ".join(["shard int", *arrays])
     dealt = rows.mapInArrow(bundle, schema).repartitionById(n_shards, "shard")
     spread = dealt.select("shard", *others, F.posexplode(first).alias("at", first))
     return spread.select(first, *[F.get(name, "at").alias(name) for name in others], "shard")

@@ -30,7 +30,7 @@ _ANCHOR_CHUNK_BYTES = 1 << 16
 # Regions are cut at one anchor in so many, which cuts copies alike, and at least this often.
 _ANCHORS_PER_REGION = 128
 _MAX_REGION_BYTES = 1 << 16
-_RUNS = "anchor long, text_no long, span long, leader long"
+_RUNS = "text_no long, span long, leader long, is_cut boolean"
 _REGIONS = "leader long, text_no long, start int, end int"
 
 
@@ -75,7 +75,10 @@ def _candidate_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
     Regions that hold the same passage mostly have the same ``leader``: the first text with it.
     """
     anchors = partial(_anchors, min_bytes=min_bytes)
-    runs = map_and_shuffle(texts.select("text_no", "text"), anchors, ["anchor"], "text_no", "span")
+    # Anchors that are equal by chance only add candidates, which the doubling then discards.
+    runs = map_and_shuffle(
+        texts.select("text_no", "text"), anchors, ["anchor"], "text_no", "span", int_keys=True
+    )
     shared = runs.drop("shard").sortWithinPartitions("anchor").mapInArrow(_shared_runs, _RUNS)
     by_text = shared.repartition("text_no").sortWithinPartitions("text_no")
     with stored_for_now(by_text.mapInArrow(_joined_runs, _REGIONS), "bounds") as bounds:
@@ -111,7 +114,10 @@ def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
 
 
 def _runs(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """One row per run of consecutive strings with one anchor; ``span`` is ``start << 32 | end``."""
+    """One row per run of consecutive strings with one anchor.
+
+    ``span`` is ``start << 32 | count``. Counts have few values, and compress better than ends.
+    """
     texts = Utf8(chunk["text"])
     least = least_hashes(texts.data, min_bytes, int(min_bytes * _ANCHOR_SHARE))
     begins = run_starts(least)
@@ -123,7 +129,7 @@ def _runs(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     runs = {
         "anchor": least[starts],
         "text_no": chunk["text_no"].to_numpy().repeat(counts),
-        "span": (starts - origins) << 32 | (ends - origins),
+        "span": (starts - origins) << 32 | (ends - starts),
     }
     return pa.record_batch(runs).filter(starts < ends)
 
@@ -137,16 +143,24 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = (leaders != np.maximum.reduceat(numbers, firsts)) | (counts >= _FREQUENT_RUNS)
         shared[[0, -1]] = True
         runs = batch.take(ranges(firsts[shared], counts[shared]))
-        yield runs.append_column("leader", pa.array(leaders[shared].repeat(counts[shared])))
+        yield pa.record_batch(
+            {
+                "text_no": runs["text_no"],
+                "span": runs["span"],
+                "leader": leaders[shared].repeat(counts[shared]),
+                "is_cut": runs["anchor"].to_numpy() % _ANCHORS_PER_REGION == 0,
+            }
+        )
 
 
 def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         order = np.lexsort([batch["span"].to_numpy(), batch["text_no"].to_numpy()])
-        anchors, numbers, spans, leaders = (column.to_numpy()[order] for column in batch.columns)
-        starts, ends = (spans >> 32).astype(np.int32), spans.astype(np.int32)
+        numbers, spans, leaders, is_cut = (np.asarray(column)[order] for column in batch.columns)
+        starts = (spans >> 32).astype(np.int32)
+        ends = starts + spans.astype(np.int32)
         begins = run_starts(numbers, starts // _MAX_REGION_BYTES)
-        begins[1:] |= (starts[1:] != ends[:-1]) | (anchors[1:] % _ANCHORS_PER_REGION == 0)
+        begins[1:] |= (starts[1:] != ends[:-1]) | is_cut[1:]
         firsts = np.flatnonzero(begins)
         regions = {
             "leader": np.minimum.reduceat(leaders, firsts),

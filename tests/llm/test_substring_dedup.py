@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from depotflow.llm.bundles import map_and_shuffle
 from depotflow.llm.prefix_doubling import repeated_spans
 from depotflow.llm.queries import deduplicated_substrings
 from depotflow.llm.substring_dedup import remove_repeated_substrings
@@ -96,5 +99,19 @@ def test_strings_that_repeat_in_one_block_only_are_ranked_without_being_shuffled
     assert work["shuffle_bytes"] < 5 * sum(map(len, texts))
 
 
+def test_short_keys_halve_the_shuffle_and_are_dealt_out_by_their_whole_value(spark):
+    def hashes(_):
+        keys = np.random.default_rng(0).integers(-(1 << 63), 1 << 63, 20_000)
+        yield pa.record_batch({"key": keys})
+
+    tasks = spark.range(2, numPartitions=2)
+    with work_done(spark) as whole:
+        expected = map_and_shuffle(tasks, hashes, ["key"]).toArrow()
+    with work_done(spark) as short:
+        found = map_and_shuffle(tasks, hashes, ["key"], int_keys=True).toArrow()
+    assert bag(found) == bag(expected.cast(found.schema, safe=False))
+    assert short["shuffle_bytes"] < 0.55 * whole["shuffle_bytes"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
