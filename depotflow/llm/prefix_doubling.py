deduplicated_substrings (op8): pair up only the strings that are sent

Symptom: The sending stages of the doubling stayed slow after they had little left to send.
Evidence: On 0.51 GB they took 101 s of task time, mostly in Python. Each numbered all pairs of its block and then kept only the shared ones.
Fix: Senders number the pairs of shared strings only. An answer is matched by the suffix that asked, which need not be the first with its pair.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1556 -> 1140 s, shuffle 10.46 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13864 -> 10256 s, shuffle 129.29 -> 93.94 GB, spill 0.00 -> 0.00 GB, read 54.43 -> 53.92 GB, longest task 105 -> 22 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 0.6 GB of input CPU 605 -> 656 s, shuffle 1.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -130,9 +130,9 @@ def _sort_pairs(
     def send(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                pairs = _Pairs(batch.slice(row, 1), step)
+                pairs = _Pairs(batch.slice(row, 1), step, shared_only=True)
                 distinct = pa.record_batch({name: getattr(pairs, name) for name in sent})
-                yield distinct.filter(pairs.shared() & (pairs.left % _SORT_PARTS == part))
+                yield distinct.filter(pairs.left % _SORT_PARTS == part)
 
     def shared_pairs(part: int) -> DataFrame:
         equal = Window.partitionBy("left", "right", "shard")
@@ -146,7 +146,8 @@ def _sort_pairs(
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         pairs = _Pairs(block, step)
         least, repeats = getattr(pairs, label).copy(), np.bincount(pairs.numbers) > 1
-        answered = np.searchsorted(pairs.position, answers["position"].to_numpy())
+        asked_at = answers["position"].to_numpy() - (block["block"][0].as_py() << _BYTE_BITS)
+        answered = pairs.numbers[np.searchsorted(pairs.at, asked_at)]
         least[answered], repeats[answered] = answers["least"].to_numpy(), True
         return finish(block, pairs, least, repeats)
 
@@ -159,12 +160,16 @@ class _Pairs:
     """A block's distinct rank pairs: ``left``, ``right``, first ``position``, least ``doc_id``.
 
     The suffixes that are still wanted begin ``at`` these bytes and have the pairs of ``numbers``.
+    With ``shared_only`` they are just those that make up a string which another block may have.
     """
 
-    def __init__(self, block: pa.Table | pa.RecordBatch, step: Pass):
-        offset, *self._later = step.offsets
+    def __init__(self, block: pa.Table | pa.RecordBatch, step: Pass, shared_only: bool = False):
+        offset, *later = step.offsets
         self._block, self.length, self.sizes = block, step.length + offset, _listed(block, "size")
-        wanted = self._parts_of(_string_starts(self.sizes, self.length + sum(self._later)))
+        whole = self.length + sum(later)
+        wanted = _shared_starts(block) if shared_only else _string_starts(self.sizes, whole)
+        for ahead in later:
+            wanted[ahead:] |= wanted[:-ahead].copy()
         if step.length <= _MAX_SEED_BYTES:
             ranks = _seeds(block["ranks"][0].as_buffer(), step.length)
         else:
@@ -189,19 +194,12 @@ class _Pairs:
     def own_ids(self) -> np.ndarray:
         return _listed(self._block, "doc_id").repeat(self.sizes)[self.at]
 
-    def shared(self) -> np.ndarray:
-        """Marks the pairs that are part of a string which another block may have."""
-        starts = np.zeros(self.sizes.sum(), bool)
-        starts[ranges(_listed(self._block, "shared_at"), _listed(self._block, "n_shared"))] = True
-        numbers = self.numbers[self._parts_of(starts)[self.at]]
-        return np.bincount(numbers, minlength=len(self.left)) > 0
-
-    def _parts_of(self, starts: np.ndarray) -> np.ndarray:
-        """Marks the suffixes from which the later passes put the marked strings together."""
-        parts = starts.copy()
-        for ahead in self._later:
-            parts[ahead:] |= parts[:-ahead].copy()
-        return parts
+
+def _shared_starts(block: pa.RecordBatch) -> np.ndarray:
+    """Marks the bytes at which a string begins that another block may have."""
+    starts = np.zeros(_listed(block, "size").sum(), bool)
+    starts[ranges(_listed(block, "shared_at"), _listed(block, "n_shared"))] = True
+    return starts
 
 
 def _string_starts(sizes: np.ndarray, length: int) -> np.ndarray:

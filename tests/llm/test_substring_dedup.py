@@ -99,6 +99,14 @@ def test_strings_that_repeat_in_one_block_only_are_ranked_without_being_shuffled
     assert work["shuffle_bytes"] < 5 * sum(map(len, texts))
 
 
+def test_a_shared_string_is_found_when_its_halves_occur_earlier_in_the_block(spark):
+    text, filler = random.Random(0).randbytes(50), random.Random(1).randbytes(100)
+    texts = [text[25:] + filler + text[:25], text, text]
+    regions = [(at, at, 0, content) for at, content in enumerate(texts)]
+    regions = frame(spark, "text_no long, doc_id long, start long, bytes binary", regions)
+    assert bag(repeated_spans(regions.coalesce(1), 50, block_bytes=200)) == bag([(2, 0, 50)])
+
+
 def test_short_keys_halve_the_shuffle_and_are_dealt_out_by_their_whole_value(spark):
     def hashes(_):
         keys = np.random.default_rng(0).integers(-(1 << 63), 1 << 63, 20_000)
