deduplicated_substrings (op8): answer only blocks with a later copy

Symptom: The last doubling pass stored and shuffled answers that told a block nothing new.
Evidence: On 0.51 GB it sent 16.1 million answers (125 MB), also to the block that holds a string's earliest document.
Fix: The last pass answers only where another block has a smaller document id.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1556 -> 1140 s, shuffle 10.46 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13864 -> 10256 s, shuffle 129.29 -> 93.94 GB, spill 0.00 -> 0.00 GB, read 54.43 -> 53.92 GB, longest task 105 -> 22 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 0.6 GB of input CPU 605 -> 656 s, shuffle 1.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -136,10 +136,12 @@ def _sort_pairs(
 
     def shared_pairs(part: int) -> DataFrame:
         equal = Window.partitionBy("left", "right", "shard")
+        # That a pair repeats matters only to later passes; the last needs just the lower labels.
+        is_news = "n_blocks > 1" if step.offsets[1:] else f"least < {label}"
         return (
             map_and_shuffle(blocks, partial(send, part), sent[:2], *sent[2:])
             .withColumns({"least": F.min(label).over(equal), "n_blocks": F.count("*").over(equal)})
-            .where("n_blocks > 1")
+            .where(is_news)
             .select(F.shiftright("position", _BYTE_BITS).alias("asker"), "position", "least")
         )
 
