stream_lost_items_seen_again: merge overlapping time ranges

Symptom: One pass over the stored scans was by far the slowest stage of the job.
Evidence: It took 14 s for 3.0 million rows. Its filter had a range for each stretch of loss times, and they overlapped once widened by two weeks.
Fix: Overlapping ranges are merged before they become a filter, which selects exactly the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 867 s, shuffle 1.83 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 10.94 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 162 MB; at 6 GB of input CPU 4197 -> 3096 s, shuffle 15.94 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 85.97 -> 57.65 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1079 -> 983 s, shuffle 1.71 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 14.49 -> 10.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 162 MB.

@@ -100,10 +100,13 @@ def _screened(scans: DataFrame, losses: DataFrame) -> DataFrame:
 
 def _near(time: str, rows: DataFrame, other: str, before: timedelta, after: timedelta) -> Column:
     """Whether ``time`` can be at most so long before or after an ``other`` time of the rows."""
-    ranges = [
-        (timedelta(seconds=low) - before, timedelta(seconds=high) + after)
-        for low, high in covering_ranges(rows, epoch_seconds(F.col(other)))
-    ]
+    ranges = []
+    for low, high in covering_ranges(rows, epoch_seconds(F.col(other))):
+        start = timedelta(seconds=low) - before
+        # Widened ranges mostly overlap, and a stored row would be tested against each of them.
+        if ranges and start <= ranges[-1][1]:
+            start = ranges.pop()[0]
+        ranges.append((start, timedelta(seconds=high) + after))
     return in_any_range(F.col(time), [[moment(EPOCH) + F.lit(end) for end in r] for r in ranges])
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from depotflow import plans
 from depotflow.functions.times import on_days, within
 from depotflow.plans.items.history import real_item_scans, state_runs
+from depotflow.plans.losses import sightings
 from depotflow.plans.quality.report import daily_profile
 from depotflow.sources.inputs import read_table
-from tests.support import physical_plan, supplied_tables
+from tests.support import at, frame, physical_plan, supplied_tables
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +46,18 @@ def test_a_list_of_days_reaches_the_scan_as_ranges(plan_of):
     assert "LessThan(dt_last,1970-01-02" in pushed and "OrEqual(dt_last,2024-06-05" in pushed
 
 
+def test_overlapping_reaches_of_losses_get_to_the_scan_as_one_range(plan_of):
+    def within_reach(spark, data_dir):
+        days = ["1970-01-01", "2024-06-01", "2024-06-01", "2024-06-03", "2024-06-10"]
+        losses = frame(spark, "dt_lost timestamp_ntz", zip([None, *map(at, days)]))
+        near = sightings._near("dt", losses, "dt_lost", timedelta(0), timedelta(days=14))
+        return read_table(spark, data_dir, "item_state_log").where(near)
+
+    pushed = plan_of(within_reach).partition("PushedFilters")[2]
+    ends = ["1970-01-01", "1970-01-15", "2024-06-01", "2024-06-24"]
+    assert re.findall(r"\(dt,([\d-]+)T00:00", pushed) == ends
+
+
 def test_top_places_are_cut_to_the_leaders_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(plans.top_writeoff_places))
 
